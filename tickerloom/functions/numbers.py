@@ -3,11 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import as_column, trim
+from tickerloom.functions.text import WHITE_SPACE, as_column, has_ends_in, trim
 
-_PADDED_NUMBER = (
-    r"(?U)^\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
-)
+_PADDED_NUMBER = r"(?U)^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 NOT_AVAILABLE = "N/A"
 
 
@@ -25,8 +23,9 @@ def number(text: Column | str) -> Column:
     1 to 9 and ends in a digit, so ordinary values skip the pattern, which is the costly part.
     """
     text = as_column(text)
-    ordinary = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
-    digits = F.when(ordinary, text).otherwise(F.regexp_extract(text, _PADDED_NUMBER, 1))
+    ordinary = has_ends_in(text, "19", "09") & ~text.contains(",")
+    unpadded = F.btrim(text, F.lit(WHITE_SPACE))
+    digits = F.when(ordinary, text).when(text.rlike(_PADDED_NUMBER), unpadded)
     return finite(digits.try_cast("double"))
 
 

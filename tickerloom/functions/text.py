@@ -18,9 +18,19 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def has_ends_in(text: Column, first: str, last: str) -> Column:
+    """Whether the first and last character lie in ASCII ranges, given by their two bounds.
+
+    A cheap test that lets tidy values skip the costly general rules.
+    """
+    starts_well = (text >= first[0]) & (text < chr(ord(first[1]) + 1))
+    return starts_well & F.substring(text, -1, 1).between(*last)
+
+
 def trim(text: Column | str) -> Column:
     """The text without white space of any kind at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = as_column(text)
+    return F.when(has_ends_in(text, "!~", "!~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_text(text: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Choosing rows: the usable ones, one per key, the best few."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def each_of(values: Mapping[str, Column]) -> Column:
+    """Repeat a row for each entry, giving two columns: the entry's name and its value."""
+    return F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values())))
+
+
 def evaluated_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters kept from moving below the columns' expressions.
 

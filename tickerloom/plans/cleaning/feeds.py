@@ -51,7 +51,12 @@ def clean_headlines(raw: DataFrame) -> DataFrame:
     return having(typed, "ticker")
 
 
-def labelled_headlines(raw: DataFrame) -> DataFrame:
-    """The headlines with a ticker and an editor's verdict, each once, with their UTC ``date``."""
+def labelled_deliveries(raw: DataFrame) -> DataFrame:
+    """The headlines with a ticker and an editor's verdict, with their UTC ``date``."""
     labelled = clean_headlines(raw.where(F.col("label").isin(*SENTIMENTS)))
-    return labelled.withColumn("date", utc_day("published_at")).drop("published_at").distinct()
+    return labelled.withColumn("date", utc_day("published_at")).drop("published_at")
+
+
+def labelled_headlines(raw: DataFrame) -> DataFrame:
+    """As ``labelled_deliveries``, but each headline once."""
+    return labelled_deliveries(raw).distinct()

@@ -46,6 +46,11 @@ def clean_prices(
     return having(typed_prices(raw, fields, keep), "date", "symbol", "adj_close")
 
 
+def read_positive_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price rows that could be bars. Repeated days stay."""
+    return clean_prices(read_table(spark, data_dir, "company_stocks")).where(F.col("adj_close") > 0)
+
+
 def bars_of(prices: DataFrame, arrival: str = "row_id") -> DataFrame:
     """One bar per symbol and date: the last row to arrive that has a positive adjusted close."""
     return last_per_key(prices.where(F.col("adj_close") > 0), ["symbol", "date"], [arrival])
@@ -90,6 +95,26 @@ def yearly_values(bars: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def read_annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``yearly_values`` without ``days``, at the cost of one pre-aggregated shuffle.
+
+    A year's first and last bar can be picked from the raw rows without settling all other days.
+    """
+    first = F.min(F.struct("date", F.bitwise_not("row_id"), "adj_close"))
+    last = F.max(F.struct("date", "row_id", "adj_close"))
+    return (
+        read_positive_prices(spark, data_dir)
+        .groupBy("symbol", F.year("date").alias("year"))
+        .agg(
+            first["date"].alias("first_date"),
+            last["date"].alias("last_date"),
+            first["adj_close"].alias("first_close"),
+            last["adj_close"].alias("last_close"),
+        )
+        .withColumn("annual_return", percent_change("first_close", "last_close"))
+    )
+
+
 def year_range() -> list[Column]:
     """The aggregates ``year_high`` and ``year_low``, which ignore prices of zero or less."""
     return [F.max(positive("high")).alias("year_high"), F.min(positive("low")).alias("year_low")]

@@ -7,7 +7,7 @@ from tickerloom.functions.numbers import positive
 from tickerloom.functions.text import title_or_unknown
 from tickerloom.operators.rows import last_group, top_per_group
 from tickerloom.plans.cleaning.companies import read_companies
-from tickerloom.plans.cleaning.prices import read_bars, yearly_values
+from tickerloom.plans.cleaning.prices import read_annual_returns
 from tickerloom.sources.scratch import materialize
 
 TOP = 5
@@ -35,7 +35,7 @@ def group_returns(yearly: DataFrame, companies: DataFrame, *levels: str) -> Data
 
 
 def _read_group_returns(spark: SparkSession, data_dir: str, *levels: str) -> DataFrame:
-    yearly = yearly_values(read_bars(spark, data_dir))
+    yearly = read_annual_returns(spark, data_dir)
     return group_returns(yearly, read_companies(spark, data_dir, *levels), *levels)
 
 
@@ -54,7 +54,7 @@ def _best_groups(spark: SparkSession, data_dir: str, level: str, limit: int) ->
 
 def top_five_stocks_latest_year(spark: SparkSession, data_dir: str, limit: int = TOP) -> DataFrame:
     """The stocks with the best annual return in the latest year, whether or not they are listed."""
-    returns = yearly_values(read_bars(spark, data_dir)).select("year", "symbol", "annual_return")
+    returns = read_annual_returns(spark, data_dir).select("year", "symbol", "annual_return")
     return _best_of_latest_year(returns, "symbol", limit)
 
 
@@ -91,6 +91,6 @@ def yearly_rankings(yearly: DataFrame, companies: DataFrame, limit: int = TOP) -
 
 def top_five_per_year(spark: SparkSession, data_dir: str, limit: int = TOP) -> DataFrame:
     """The best stocks, industries and sectors of every year on record."""
-    yearly = yearly_values(read_bars(spark, data_dir)).select("symbol", "year", "annual_return")
+    yearly = read_annual_returns(spark, data_dir).select("symbol", "year", "annual_return")
     companies = read_companies(spark, data_dir, *GROUP_LEVELS)
     return yearly_rankings(materialize(yearly), companies, limit)

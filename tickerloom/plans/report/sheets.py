@@ -12,7 +12,7 @@ from tickerloom.operators.joins import join_summary
 from tickerloom.operators.numbering import number_rows
 from tickerloom.operators.rows import last_per_key
 from tickerloom.plans.cleaning.feeds import CANDLE_FIELDS
-from tickerloom.plans.cleaning.prices import read_bars, yearly_values
+from tickerloom.plans.cleaning.prices import read_annual_returns
 from tickerloom.plans.report.charts import (
     followed_quotes,
     member_coverage,
@@ -35,7 +35,7 @@ def _own_latest_year(yearly: DataFrame, *columns: str) -> DataFrame:
 
 
 def _latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _own_latest_year(yearly_values(read_bars(spark, data_dir)))
+    return _own_latest_year(read_annual_returns(spark, data_dir))
 
 
 def _complete_profiles(

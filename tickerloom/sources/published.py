@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -29,6 +29,9 @@ from tickerloom.sources.folders import Folder
 # so that readers who started earlier can finish.
 RETAINED_VERSIONS = 10
 
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_PARTITION_FOLDERS = 32
+
 _VERSIONS = "_versions"
 _PART = "part"
 
@@ -121,10 +124,13 @@ class Draft(Snapshot):
             balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
             added = {path: int(part) for part, path in self._write_parts(name, balanced).items()}
         self._register(name, rows.schema, added)
+        folder_counts = Counter(self.manifest["folders"][name].values())
+        if crowded := [part for part, n in folder_counts.items() if n > MAX_PARTITION_FOLDERS]:
+            self.replace_partitions(name, self.read(name, crowded), partition, crowded)
         return self._read(name, [self.folder / location for location in added])
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Column, partitions: Collection[int]
+        self, name: str, rows: DataFrame, partition: Column | None, partitions: Collection[int]
     ) -> DataFrame:
         """Put the rows in the place of the given partitions."""
         folders = self.manifest["folders"]
@@ -145,7 +151,7 @@ class Draft(Snapshot):
         """
         if name in self:
             touched = partitions_of(changes, partition) if touched is None else touched
-            changes = changes.unionByName(self.read(name, touched))
+            changes = changes.unionByName(self.read(name, touched), allowMissingColumns=True)
         return self.replace_partitions(name, combine(changes), partition, touched or ())
 
     def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> None:
