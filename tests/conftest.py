@@ -17,10 +17,11 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            "spark.sql.codegen.fallback": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -46,3 +47,29 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each of the three sets of raw tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def root(tmp_path):
+    """An output root of the test's own."""
+    return str(tmp_path / "out put")
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Plan as for large tables: many shuffle partitions, and no side small enough to broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

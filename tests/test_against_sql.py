@@ -6,8 +6,6 @@ from tests.support import STATEMENTS, assert_matches_sql
 from tickerloom.catalog import JOBS
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_job_matches_its_statement(spark, name, data_dir):
     assert_matches_sql(JOBS[name](spark, data_dir).drop("advice"), data_dir, STATEMENTS[name])

@@ -16,7 +16,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def each_of(values: Mapping[str, Column]) -> Column:
     """Repeat a row for each entry, giving two columns: the entry's name and its value."""
-    return F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values())))
+    entries = [F.struct(F.lit(k).alias("name"), v.alias("value")) for k, v in values.items()]
+    return F.inline(F.array(*entries))
 
 
 def evaluated_once(rows: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def month_end_signals(spark: SparkSession, data_dir: str, **carried: Column) ->
 
     ``carried`` are further expressions over the bars, each taken at the month's last bar.
     """
-    assessments = usable_assessments(read_table(spark, data_dir, "company_risk_analysis")).select(
+    raw = read_table(spark, data_dir, "company_risk_analysis")
+    assessments = usable_assessments(raw, "loaded_at").select(
         "symbol", utc_day("loaded_at").alias("date"), "loaded_at", "row_id", "esg_risk_score"
     )
     scores = newest_assessments(assessments, ["symbol", "date"])

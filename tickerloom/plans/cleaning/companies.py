@@ -60,9 +60,7 @@ def assessment_requirements() -> dict[str, Column]:
 def usable_assessments(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """The usable assessments, with ``esg_risk_score``, trimmed sector and industry, and more."""
     required = assessment_requirements()
-    typed = raw.select(
-        "row_id", "loaded_at", *[value.alias(name) for name, value in required.items()], *columns
-    )
+    typed = raw.select("row_id", *[value.alias(name) for name, value in required.items()], *columns)
     return having(typed, *required).withColumnRenamed("score", "esg_risk_score")
 
 

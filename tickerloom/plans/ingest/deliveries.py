@@ -1,8 +1,8 @@
 """Which delivered files count, and how each kind of file is read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -41,6 +41,11 @@ def raw_columns(kind: str) -> list[str]:
     return source_columns(RAW_TABLES[kind])
 
 
+def header_rule(kind: str) -> Callable[[Column], Column]:
+    """How the headers of a kind of file become the names of raw columns."""
+    return index_column if kind == "index" else snake_case
+
+
 def read_records(files: DataFrame, kind: str) -> DataFrame:
     """The records of files of one kind, with ``raw_columns`` added as verbatim text.
 
@@ -48,7 +53,7 @@ def read_records(files: DataFrame, kind: str) -> DataFrame:
     """
     if kind != "historical":
         schema = StructType([StructField(name, StringType()) for name in raw_columns(kind)])
-        return read_columns(files, schema, index_column if kind == "index" else snake_case)
+        return read_columns(files, schema, header_rule(kind))
     return read_documents(files).withColumns(
         {
             "date_text": F.try_element_at("document", F.lit("Date")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import NOT_AVAILABLE, lenient_number, number
 from tickerloom.functions.text import upper_key
 from tickerloom.operators.joins import join_summary
-from tickerloom.operators.rows import having, union_all
+from tickerloom.operators.rows import each_of, having, union_all
 from tickerloom.plans.cleaning.companies import (
     assessment_requirements,
     companies_per_key,
@@ -66,7 +66,7 @@ def numeric_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cells = union_all(
         read_table(spark, data_dir, table)
-        .unpivot([], columns, "column_name", "text")
+        .select(each_of({name: F.col(name) for name in columns}).alias("column_name", "text"))
         .select(F.lit(table).alias("table_name"), "*", number("text").alias("strict"))
         for table, columns in NUMERIC_TEXT_COLUMNS.items()
     ).withColumn("value", F.coalesce("strict", lenient_number("text")))

@@ -66,7 +66,8 @@ def company_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_esg_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest usable ESG assessment; a newer unusable one never hides it."""
     raw = read_table(spark, data_dir, "company_risk_analysis")
-    return newest_assessments(usable_assessments(raw, "esg_risk_level").drop("industry")).select(
+    assessments = usable_assessments(raw, "loaded_at", "esg_risk_level").drop("industry")
+    return newest_assessments(assessments).select(
         "symbol",
         title_case("sector").alias("sector"),
         "esg_risk_score",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import positive
 from tickerloom.functions.text import title_or_unknown
-from tickerloom.operators.rows import last_group, top_per_group
+from tickerloom.operators.rows import each_of, last_group, top_per_group
 from tickerloom.plans.cleaning.companies import read_companies
 from tickerloom.plans.cleaning.prices import read_annual_returns
 from tickerloom.sources.scratch import materialize
@@ -19,11 +19,12 @@ def group_returns(yearly: DataFrame, companies: DataFrame, *levels: str) -> Data
 
     Symbols without a company belong to no group.
     """
-    groups = F.create_map(*[c for level in levels for c in (F.lit(level), title_or_unknown(level))])
+    named = companies.select("symbol", *[title_or_unknown(level).alias(level) for level in levels])
+    groups = each_of({level: F.col(level) for level in levels})
     annual_return = F.col("annual_return")
     return (
-        yearly.join(companies.select("symbol", groups.alias("groups")), "symbol")
-        .select("symbol", "year", annual_return, F.explode("groups").alias("level", "name"))
+        yearly.join(named, "symbol")
+        .select("symbol", "year", annual_return, groups.alias("level", "name"))
         .groupBy("level", "year", "name")
         .agg(
             F.count("*").alias("companies"),

@@ -123,7 +123,7 @@ def merge_esg_scores(load: DataFrame, draft: Draft) -> None:
 
 
 def _esg_loads(raw: DataFrame) -> DataFrame:
-    usable = usable_assessments(raw, title_case("esg_risk_level").alias("esg_level"))
+    usable = usable_assessments(raw, "loaded_at", title_case("esg_risk_level").alias("esg_level"))
     rows = usable.select("symbol", "loaded_at", "row_id", *_TRACKED_ESG_VALUES)
     return first_per_key(rows, ["symbol", "loaded_at"], ["row_id"])
 
