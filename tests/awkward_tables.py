@@ -27,8 +27,8 @@ class _Dirt(random.Random):
         return self.sometimes(symbol, [symbol.lower(), f"\u2003{symbol}\n", f" {symbol}", *MISSING])
 
     def number(self, value):
-        spelled = self.sometimes(str(value), [f" {value}\xa0", f"+{value}", f"{value:e}", "0", "-3"])
-        return self.sometimes(spelled, BAD_NUMBERS, 0.03)
+        forms = [f" {value}\xa0", f"+{value}", f"{value:e}", "0", "-3"]
+        return self.sometimes(self.sometimes(str(value), forms), BAD_NUMBERS, 0.03)
 
     def day(self, day):
         forms = [
@@ -76,7 +76,7 @@ def _stocks(dirt, closes):
                 "date": dirt.day(day),
                 "symbol": dirt.symbol(symbol),
                 "adj_close": dirt.number(close),
-                "close": dirt.number(close),
+                "close": dirt.number(close * (3 if symbol == "BBB" and day.year < 2022 else 1)),
                 "high": dirt.number(close + dirt.choice([2, 1, 0, -2])),
                 "low": dirt.number(close - 1),
                 "open": dirt.number(close + dirt.choice([1, 0, -3])),
@@ -134,7 +134,7 @@ def _companies(dirt):
     listings = [
         {
             "company_ticker": dirt.symbol(symbol),
-            "company_name": dirt.sometimes(f" {symbol.title()} Works", ["Same Name", *MISSING], 0.2),
+            "company_name": dirt.sometimes(f" {symbol.title()} Works", ["Same", *MISSING], 0.2),
             "shortname": dirt.sometimes(f"{symbol.title()}. Works,", [None, "", "nan"], 0.1),
             "ceo": dirt.choice([" A. Chief ", None]),
             "founded": dirt.choice(["1999.9", "-3.9", "1e30", "9223372036854775808", None]),
@@ -308,8 +308,8 @@ FILES = [
     ("a/firms", "no ids.csv", "companies", "company_ticker,,sector\nEEE,,tech\nx,y,z,extra\nF\n"),
     ("a/firms", "empty ids.csv", "companies", 'id,company-ticker\n,GGG\n"",HHH\n'),
     ("a/index", "levels.csv", "index", "Date,A&Z 500,Divi.dend, Earnings\n2025-01-02,5.5,1,2\n"),
-    ("a/index", "more.csv", "index", "A&Z500,DATE,a&z 500,Earn&ings\n6,2025-01-03,7,8\n1,2,3,4,5\n"),
-    ("a/work", "pages.csv", "reviews", "Name,Rating,Ratings\nddd co,4.5,\"{'A': '1', 'B': '2'}\"\n"),
+    ("a/index", "b.csv", "index", "A&Z500,DATE,a&z 500,Earn&ings\n6,2025-01-03,7,8\n1,2,3,4,5\n"),
+    ("a/work", "a.csv", "reviews", "Name,Rating,Ratings\nddd co,4.5,\"{'A': '1', 'B': '2'}\"\n"),
     (
         "a/esg",
         "scores.csv",

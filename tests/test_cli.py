@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_rows, raw_rows
 from tickerloom.catalog import JOBS
 from tickerloom.cli import job_options, main
+from tickerloom.sources.published import TableSet
 from tickerloom.streaming.batches import Pace
 
 
@@ -24,6 +25,17 @@ def test_every_job_is_listed(capsys):
     assert all(f"  {name}(" in listing for name in JOBS)
 
 
+def test_current_and_unused_folders_are_told_apart(spark, command, root, capsys):
+    folders = []
+    for _ in range(2):
+        with TableSet(spark, root).update() as draft:
+            draft.replace("numbers", spark.range(1))
+        folders.append(draft.locations("numbers"))
+    main(["tables", root])
+    listing = json.loads(capsys.readouterr().out)
+    assert listing == {"tables": {"numbers": folders[1]}, "unused": folders[0]}
+
+
 def test_options_are_read_by_their_type():
     assert job_options(JOBS["top_growth_last_years"], ["spans=[2, 4]"]) == {"spans": [2, 4]}
     assert job_options(JOBS["silver_refresh_all"], ["run_id=7"]) == {"run_id": "7"}

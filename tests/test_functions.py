@@ -38,7 +38,8 @@ CASES = {
         "2020-01-01 00:30:00+01:00": date(2019, 12, 31),
         "1969-12-31T23:59:59+00:00": date(1969, 12, 31),
         "2020-01-02 23:59:59Z": date(2020, 1, 2),
-        **dict.fromkeys(["2021-02-29", "2020-1-2", "2020-01", "2020-01-02x", "2020-01-02 24:00:00"]),
+        **dict.fromkeys(["2021-02-29", "2020-1-2", "2020-01", "2020-01-02x"]),
+        "2020-01-02 24:00:00": None,
     },
     names.review_name_key: {
         "Tarvo Inc.": "tarvo inc",

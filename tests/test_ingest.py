@@ -53,6 +53,12 @@ def test_a_name_that_leaves_its_folder_fails_the_job(spark, tmp_path, root, data
     assert not list(Path(root).rglob("x*"))
 
 
+def test_a_name_may_lead_into_a_subfolder(spark, tmp_path, root):
+    files = delivery_rows([("a/b", "2025/..x.csv", "stocks", "x")])
+    landing.land_source_files(spark, write_tables(tmp_path, source_files=files), root)
+    assert files_under(root) == {"datasets/a_b/2025/..x.csv": b"x"}
+
+
 @pytest.mark.parametrize("kind", FLAT_LOADS)
 def test_flat_load_keeps_every_sound_record(spark, data_dir, kind):
     loaded = FLAT_LOADS[kind](spark, data_dir)

@@ -49,8 +49,10 @@ def test_every_headline_gets_one_label(spark, data_dir):
     assert all(len(labels) == 1 for labels in predictions.values())
 
 
-def test_sentiment_is_accurate_and_the_saved_model_scores_new_titles(spark, large_sample_dir, root):
-    _, test = train_and_test(sentiment.headline_sentiment_classifier(spark, large_sample_dir, root))
+@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
+def test_sentiment_is_accurate_and_the_saved_model_scores_new_titles(spark, request, tables, root):
+    data_dir = request.getfixturevalue(tables)
+    _, test = train_and_test(sentiment.headline_sentiment_classifier(spark, data_dir, root))
     assert (test.predicted == test.label).mean() >= 0.8
     # These headlines are made up for the test.
     expected = [("QQQ mejora sus márgenes", "Positivo"), ("QQQ no mejora sus márgenes", "Negativo")]
@@ -60,7 +62,8 @@ def test_sentiment_is_accurate_and_the_saved_model_scores_new_titles(spark, larg
 
 @pytest.mark.parametrize(("known", "expected"), [(["Negativo"], "Negativo"), ([], "Neutro")])
 def test_sentiment_never_learns_from_test_labels(spark, tmp_path, known, expected):
-    labelled = [(label, "2024-09-30T23:59:59") for label in known] + [("Positivo", "2024-10-01")] * 9
+    labelled = [(label, "2024-09-30T23:59:59") for label in known]
+    labelled += [("Positivo", "2024-10-01")] * 9
     headlines = [
         {"headline_id": n, "title": "sube", "label": label, "published_at": instant(time)}
         for n, (label, time) in enumerate(labelled)
@@ -184,7 +187,8 @@ def test_direction_is_learned_where_something_foretells_it(spark, tmp_path, caus
             closes.append((f"S{n}", month.replace(day=28), close))
             omen = exposure or chance.choice([-1, 1])
             label = {1: "Positivo", -1: "Negativo"}[omen] if cause == "news" else "Neutro"
-            headlines.append({"ticker": f"S{n}", "published_at": instant(str(month)), "label": label})
+            published = instant(str(month))
+            headlines.append({"ticker": f"S{n}", "published_at": published, "label": label})
     prices = [
         {"commodity": "oil", "price_date": month.replace(day=day), "price": price}
         for month in months

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows
 from tickerloom.operators import correlation, edit_distance, integrity, joins, numbering, windows
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.integrity import Key
@@ -152,4 +152,4 @@ def test_best_partners_do_not_depend_on_the_blocks(spark, chance):
     )
     for block_size in (2, 100):
         assert_rows(correlation.most_correlated(observations, 3, 13, block_size), expected)
-    assert "flat" not in {row[1] for row in tuples(correlation.most_correlated(observations, 3, 13))}
+    assert "flat" not in {name for row in expected for name in row[1:3]}

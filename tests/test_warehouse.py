@@ -15,6 +15,7 @@ from tests.support import (
     instant,
     price_rows,
     tuples,
+    weekdays,
     write_tables,
 )
 from tickerloom.operators import loads
@@ -71,8 +72,8 @@ def test_price_loads_resume_after_a_stop_and_apply_once(spark, tmp_path, root, m
     data_dir = write_tables(tmp_path, company_stocks=itertools.chain(*PRICE_LOADS))
     merge, merges = incremental.merge_prices, itertools.count(1)
 
-    def stop_in_second_merge(load, draft):
-        merge(load, draft)
+    def stop_in_second_merge(*arguments):
+        merge(*arguments)
         if next(merges) == 2:
             raise OSError("stopped")
 
@@ -87,6 +88,26 @@ def test_price_loads_resume_after_a_stop_and_apply_once(spark, tmp_path, root, m
     assert_rows(tables.read(incremental.SYMBOLS), [(1, "MMM"), (2, "AAA")])
 
 
+def test_scattered_corrections_wait_until_their_month_is_worth_rewriting(spark, tmp_path, root):
+    days = weekdays("2024-01-01", 20)
+    january = [(f"S{n}", day, 1) for n in range(5) for day in days[1:]]
+    arrivals = [
+        (price_rows(january, 100, "2024-02-01"), 0),
+        (price_rows([("S0", days[1], 2), ("S0", days[0], 2)], 200, "2024-03-01"), 2),
+        (price_rows([("S1", days[1], 3)], 1, "2024-04-01"), 3),
+        (price_rows(january[-5:], 300, "2024-05-01"), 0),
+    ]
+    data_dir, folders = write_tables(tmp_path), []
+    for rows, waiting in arrivals:
+        add_rows(data_dir, "company_stocks", rows)
+        prices = incremental.stock_prices_upsert(spark, data_dir, root)
+        assert_matches_sql(prices, data_dir, STATEMENTS["stock_prices_upsert"])
+        tables = TableSet(spark, f"{root}/silver/current_prices")
+        assert tables.read(incremental.CORRECTIONS).count() == waiting
+        folders.append(tables.locations(incremental.PRICES))
+    assert folders[0] == folders[1] == folders[2] != folders[3]
+
+
 def test_a_long_backlog_is_merged_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loads, "MAX_MERGES", 2)
     data_dir = write_tables(tmp_path, company_stocks=itertools.chain(*PRICE_LOADS))

@@ -11,6 +11,7 @@ from tickerloom.plans.analysis import (
     cycles,
     growth,
     influences,
+    market,
     sectors,
     sketches,
 )
@@ -63,6 +64,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         prices.price_source_reconciliation,
         matching.review_fuzzy_name_match,
         matching.company_entity_resolution,
+        prices.price_load_audit,
+        prices.stock_splits,
     ),
     "report": (
         views.publish_report_views,
@@ -111,6 +114,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         sketches.approx_active_symbols,
         sketches.approx_most_mentioned_tickers,
         cycles.bull_bear_phases,
+        market.index_valuation,
+        market.market_breadth,
+        crises.sector_crisis_impact,
     ),
     "streaming": (
         price_files.stream_stock_file_ingest,

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or bring CSV files in."""
+"""The command line: list and run jobs, locate their tables, and bring CSV files in."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from tickerloom.catalog import AREAS, JOBS, Job
 from tickerloom.plans.ingest.deliveries import RAW_TABLES
 from tickerloom.plans.ingest.imports import import_csv, receive_files
 from tickerloom.session import build_session
+from tickerloom.sources.published import TableSet
 from tickerloom.streaming.batches import Pace
 
 # How the text of an option is read, by the type of the job's parameter. The rest is JSON.
@@ -59,6 +60,12 @@ def _run(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _tables(args: argparse.Namespace) -> None:
+    tables = TableSet(build_session(args.master), args.path)
+    current = {name: tables.locations(name) for name in tables.table_names}
+    print(json.dumps({"tables": current, "unused": tables.unused_folders()}, indent=2))
+
+
 def _import(args: argparse.Namespace) -> None:
     import_csv(build_session(args.master), args.path, args.kind, args.data)
 
@@ -68,9 +75,10 @@ def _receive(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="a Spark master, if spark-submit gives none")
+    common = argparse.ArgumentParser(add_help=False, parents=[session])
     common.add_argument("--data", required=True, help="the folder of the raw tables")
-    common.add_argument("--master", help="a Spark master, if spark-submit gives none")
 
     parser = argparse.ArgumentParser(prog="tickerloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -85,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=30, help="how many rows to show")
     run.set_defaults(command=_run)
 
+    tables = commands.add_parser("tables", parents=[session], help="locate published tables")
+    tables.add_argument("path", help="such as OUTPUT/silver/prices")
+    tables.set_defaults(command=_tables)
+
     load = commands.add_parser("import", parents=[common], help="append CSV files to a raw table")
     load.add_argument("kind", choices=RAW_TABLES)
     load.add_argument("path")

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import as_column, trim
+from tickerloom.functions.columns import column_rule
+from tickerloom.functions.text import trim
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
@@ -14,7 +15,8 @@ _US_DAY = rf"^(\d\d)/(\d\d)/({_YEAR})\z"
 _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 
-def utc_day(instant: Column | str) -> Column:
+@column_rule
+def utc_day(instant: Column) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_SECONDS).cast("int"))
 
@@ -29,13 +31,13 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(hour_number(instant) * HOUR_SECONDS)
 
 
-def parse_date(text: Column | str) -> Column:
+@column_rule
+def parse_date(text: Column) -> Column:
     """The UTC day that the text names; null for other forms and for impossible days.
 
     Accepted are ``yyyy-MM-dd``, ``MM/dd/yyyy`` and ``yyyy-MM-dd HH:mm:ss``, the last with a
     space or ``T`` and an optional ``Z`` or offset. The usual form is tried first, untrimmed.
     """
-    text = as_column(text)
     trimmed = trim(text)
     return (
         F.when(text.rlike(rf"{_ISO_DAY}\z"), text.try_cast("date"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import as_column
+from tickerloom.functions.columns import as_column, column_rule
 
 Replacements = tuple[tuple[str, str], ...]
 
@@ -33,7 +33,8 @@ def replace_in_order(text: Column | str, replacements: Replacements) -> Column:
     return result
 
 
-def review_name_key(name: Column | str) -> Column:
+@column_rule
+def review_name_key(name: Column) -> Column:
     """The match key of an employer's name as the review site spells it."""
     return F.lower(replace_in_order(name, REVIEW_NAME_REPLACEMENTS))
 

@@ -3,52 +3,56 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import WHITE_SPACE, as_column, has_ends_in, trim
+from tickerloom.functions.columns import column_rule
+from tickerloom.functions.text import WHITE_SPACE, has_ends_in, trim
 
 _PADDED_NUMBER = r"(?U)^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
 NOT_AVAILABLE = "N/A"
 
 
-def finite(value: Column | str) -> Column:
+@column_rule
+def finite(value: Column) -> Column:
     """The double, with NaN and the infinities as null."""
-    value = as_column(value)
     # Infinity times zero is NaN. Unlike a ``when``, this form lets Spark compute the value once.
     return F.nanvl(value + value * 0.0, F.lit(None))
 
 
-def number(text: Column | str) -> Column:
+@column_rule
+def number(text: Column) -> Column:
     """ASCII digits with optional sign, decimal point and exponent, as a double; else null.
 
     A plain cast would also accept ``2f``, ``0x1p3`` and ``NaN``. None of those both starts with
     1 to 9 and ends in a digit, so ordinary values skip the pattern, which is the costly part.
     """
-    text = as_column(text)
     ordinary = has_ends_in(text, "19", "09") & ~text.contains(",")
     unpadded = F.btrim(text, F.lit(WHITE_SPACE))
     digits = F.when(ordinary, text).when(text.rlike(_PADDED_NUMBER), unpadded)
     return finite(digits.try_cast("double"))
 
 
-def lenient_number(text: Column | str) -> Column:
+@column_rule
+def lenient_number(text: Column) -> Column:
     """A number that may be written with thousands commas or a percent sign."""
     return number(F.translate(text, ",%", ""))
 
 
-def count_or_zero(text: Column | str) -> Column:
+@column_rule
+def count_or_zero(text: Column) -> Column:
     """The number cut toward zero; 0 if it is unreadable or beyond 64 bits."""
     value = number(text)
     return F.coalesce(F.when(value < 2.0**63, value.try_cast("bigint")), F.lit(0))
 
 
-def integer(text: Column | str) -> Column:
+@column_rule
+def integer(text: Column) -> Column:
     """Digits with an optional sign as an exact 64-bit integer; else null."""
     trimmed = trim(text)
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
-def positive(value: Column | str) -> Column:
+@column_rule
+def positive(value: Column) -> Column:
     """The value if it is above zero; else null."""
-    value = as_column(value)
     return F.when(value > 0, value)
 
 

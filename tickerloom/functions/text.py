@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.columns import column_rule
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -13,11 +15,6 @@ MISSING_WORDS = ("nan", "none")
 UNKNOWN = "Unknown"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given as such or by name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def has_ends_in(text: Column, first: str, last: str) -> Column:
     """Whether the first and last character lie in ASCII ranges, given by their two bounds.
 
@@ -27,30 +24,34 @@ def has_ends_in(text: Column, first: str, last: str) -> Column:
     return starts_well & F.substring(text, -1, 1).between(*last)
 
 
-def trim(text: Column | str) -> Column:
+@column_rule
+def trim(text: Column) -> Column:
     """The text without white space of any kind at either end."""
-    text = as_column(text)
     return F.when(has_ends_in(text, "!~", "!~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def clean_text(text: Column | str) -> Column:
+@column_rule
+def clean_text(text: Column) -> Column:
     """The trimmed text; null if it is empty or one of the missing words."""
     trimmed = trim(text)
     return F.when((trimmed != "") & ~F.lower(trimmed).isin(*MISSING_WORDS), trimmed)
 
 
-def upper_key(text: Column | str) -> Column:
+@column_rule
+def upper_key(text: Column) -> Column:
     """The form in which tickers and security codes are compared; null if missing."""
     key = F.upper(trim(text))
     return F.when((key != "") & ~key.isin(*map(str.upper, MISSING_WORDS)), key)
 
 
-def lower_key(text: Column | str) -> Column:
+@column_rule
+def lower_key(text: Column) -> Column:
     """The form in which company names are compared; null if missing."""
     return F.lower(clean_text(text))
 
 
-def title_case(text: Column | str) -> Column:
+@column_rule
+def title_case(text: Column) -> Column:
     """Every run of letters capitalised (``o'neil 3d`` gives ``O'Neil 3D``); null if missing.
 
     ``initcap`` would not do: it starts a new word only after a space.

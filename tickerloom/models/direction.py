@@ -72,8 +72,8 @@ def _commodity_push(months: DataFrame, prices: DataFrame) -> DataFrame:
     x, y = F.col("move"), clipped("month_return", -50, 50)
     sensitivity = F.sum(x * y).over(earlier) / (F.sum(x * x).over(earlier) + _SENSITIVITY_PRIOR)
     return (
-        months.join(moves, "date")
-        .repartition("symbol")
+        months.repartition("symbol")
+        .join(moves, "date")
         .withColumn("push", sensitivity * x)
         .groupBy(*_MONTH_KEY)
         .agg(F.sum("push").alias("commodity_push"))

@@ -13,7 +13,7 @@ from tickerloom.functions.numbers import lenient_number, number
 from tickerloom.functions.text import lower_key, upper_key
 from tickerloom.models.features import clipped, is_absent
 from tickerloom.operators.numbering import number_rows
-from tickerloom.operators.rows import having, last_per_key
+from tickerloom.operators.rows import drop_missing, last_per_key
 from tickerloom.sources.tables import read_table
 
 # Of the scored symbols in alphabetical order, every so many is held out.
@@ -37,7 +37,7 @@ def _best_assessments(raw: DataFrame) -> DataFrame:
         *[lower_key(name).alias(name) for name in _CATEGORIES],
     )
     preference = [F.isnotnull("esg_risk_score"), "loaded_at", F.bitwise_not("row_id")]
-    return last_per_key(having(typed, "symbol"), ["symbol"], preference)
+    return last_per_key(drop_missing(typed, "symbol"), ["symbol"], preference)
 
 
 def _with_features(companies: DataFrame) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerloom.functions.text import as_column
-
 
 def clipped(value: Column | str, low: float, high: float, default: float = 0.0) -> Column:
     """The value held within bounds, so that one wild row cannot steer a fit; never null."""
-    known = F.coalesce(F.nanvl(as_column(value), F.lit(None)), F.lit(default))
+    known = F.coalesce(F.nanvl(value, F.lit(None)), F.lit(default))
     return F.greatest(F.least(known, F.lit(high)), F.lit(low))
 
 
@@ -18,6 +16,6 @@ def is_absent(value: Column | str) -> Column:
     return F.isnull(value).cast("double")
 
 
-def feature_vector(*features: Column) -> Column:
+def feature_vector(*features: Column | str) -> Column:
     """A dense vector of features that are never null."""
     return array_to_vector(F.array(*features))

@@ -36,8 +36,9 @@ def with_shapes(points: DataFrame) -> DataFrame:
     bound = F.col("bound")
     letters = [F.when(x < -bound, "a").when(x > bound, "c").otherwise("b") for x in offsets]
     is_whole = F.row_number().over(order) >= LETTERS * POINTS_PER_LETTER
+    smooth = F.avg("value").over(order.rowsBetween(1 - POINTS_PER_LETTER, 0))
     return (
-        points.withColumn("smooth", F.avg("value").over(order.rowsBetween(1 - POINTS_PER_LETTER, 0)))
+        points.withColumn("smooth", smooth)
         .withColumns({**parts, "is_whole": is_whole})
         .withColumn("centre", sum(moves) / LETTERS)
         .withColumn("bound", LETTER_BOUND * F.sqrt(sum(x * x for x in offsets) / LETTERS))
@@ -95,8 +96,9 @@ def trend_pattern_discovery(
 ) -> DataFrame:
     """Per shape, in the index and in the stocks, how often a rising or falling trend followed.
 
-    ``signal`` names the trend that a shape foretold before ``test_from``; the ``test_`` columns
-    show whether that held afterward. The alphabet bounds the number of shapes.
+    ``signal`` names the trend that followed a shape more often than usual before ``test_from``.
+    Stocks move together, so ``z_score`` overstates the evidence; the ``test_`` columns show
+    whether the signal held afterward. The alphabet bounds the number of shapes.
     """
     scope = F.when(F.col("series") == INDEX_SERIES, "index").otherwise("stocks").alias("scope")
     evidence = F.when(F.col("occurrences") >= MIN_OCCURRENCES, F.col("z_score"))

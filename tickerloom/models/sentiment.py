@@ -1,14 +1,14 @@
 """Headline sentiment, learned from the editors' labels.
 
-The model is naive Bayes on a title's words and word pairs; the pairs carry negations such as
-"no mejora". Terms are hashed, so the model has a fixed size, one pass trains it, and scoring
-needs no shuffle.
+The model is a logistic regression on a title's runs of one to three words; the longer ones carry
+negations such as "no mejora". Terms are hashed, so the model has a fixed size and scoring needs
+no shuffle.
 """
 
 from datetime import date
 from uuid import uuid4
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.signals import NEUTRAL, SENTIMENTS
 from tickerloom.functions.text import lower_key
-from tickerloom.operators.rows import having
+from tickerloom.operators.rows import drop_missing
 from tickerloom.sources.published import TableSet
 from tickerloom.sources.scratch import materialize, output_folder
 from tickerloom.sources.tables import read_table
 
 TEST_FROM = date(2024, 10, 1)
 TERM_BUCKETS = 1 << 16
+RIDGE = 0.002
+PASSES = 15
 # A word or number, or a single symbol such as an emoji.
 _TOKEN = r"[\p{L}\p{M}\p{N}]++|\p{So}"
 
@@ -33,37 +35,44 @@ def _model_store(spark: SparkSession, root: str) -> TableSet:
 
 
 def _with_features(headlines: DataFrame) -> DataFrame:
-    words = headlines.withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(_TOKEN), 0))
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(words)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True)
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    rows = headlines.withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(_TOKEN), 0))
+    for length, name in enumerate(("pairs", "triples"), 2):
+        rows = NGram(n=length, inputCol="words", outputCol=name).transform(rows)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True
+    )
+    return hashing.transform(rows.withColumn("terms", F.concat("words", "pairs", "triples")))
 
 
 def train_sentiment(examples: DataFrame, output_root: str) -> None:
     """Learn from each example's ``title`` and ``label``, and publish the model under the root."""
     labels = sorted(row.label for row in examples.select("label").distinct().collect())
     with _model_store(examples.sparkSession, output_root).update() as draft:
-        draft.notes.update(labels=labels, model=f"model/{uuid4().hex}")
-        if labels:
+        draft.notes.update(labels=labels, model=None)
+        if len(labels) > 1:
             label_no = F.array_position(F.lit(labels), F.col("label")) - 1
-            model = NaiveBayes().fit(_with_features(examples).withColumn("label", label_no))
+            # Standardizing would free the rarest terms, such as tickers, from the penalty.
+            regression = LogisticRegression(regParam=RIDGE, maxIter=PASSES, standardization=False)
+            model = regression.fit(_with_features(examples).withColumn("label", label_no))
+            draft.notes["model"] = f"model/{uuid4().hex}"
             model.save(draft.folder / draft.notes["model"])
 
 
 def score_sentiment(headlines: DataFrame, output_root: str) -> DataFrame:
     """Add ``predicted`` and ``confidence`` to rows with a ``title``, by the published model.
 
-    A model that saw no examples calls everything neutral.
+    A model that saw only one label gives that, and one that saw none calls everything neutral.
     """
     store = _model_store(headlines.sparkSession, output_root)
     if not store.version:
         raise FileNotFoundError(f"No sentiment model has been trained under {output_root}")
-    if not store.notes["labels"]:
-        return headlines.withColumns({"predicted": F.lit(NEUTRAL), "confidence": F.lit(0.0)})
-    model = NaiveBayesModel.load(store.folder / store.notes["model"])
+    labels = store.notes["labels"] or [NEUTRAL]
+    if store.notes["model"] is None:
+        return headlines.withColumns({"predicted": F.lit(labels[0]), "confidence": F.lit(0.0)})
+    model = LogisticRegressionModel.load(store.folder / store.notes["model"])
     return model.transform(_with_features(headlines)).select(
         *headlines.columns,
-        F.get(F.lit(store.notes["labels"]), F.col("prediction").cast("int")).alias("predicted"),
+        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
@@ -80,7 +89,7 @@ def headline_sentiment_classifier(
         F.when(is_labelled, F.col("label")).alias("label"),
         lower_key("title").alias("title"),
     )
-    headlines = materialize(having(typed, "title").distinct())
+    headlines = materialize(drop_missing(typed, "title").distinct())
     root = output_folder(spark, output_root)
     train_sentiment(headlines.where(F.col("split") == "train"), root)
     return score_sentiment(headlines, root).drop("title")

@@ -48,7 +48,9 @@ def _months(bars: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def volatility_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
+def volatility_forecast(
+    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
+) -> DataFrame:
     """For every stock and month, forecast the next month's volatility from the months so far."""
     months = materialize(_months(read_bars(spark, data_dir), test_from)).withColumns(
         {"features": feature_vector(*MEMORIES), "label": _logarithm("next_volatility")}
@@ -58,6 +60,6 @@ def volatility_forecast(spark: SparkSession, data_dir: str, test_from: date = TE
     if not train.isEmpty():
         months = LinearRegression(solver="normal", regParam=RIDGE).fit(train).transform(months)
         forecast = clipped(F.exp("prediction"), 0, HIGHEST)
-    return months.select(
-        "symbol", "month_start", "split", "volatility", "next_volatility", forecast.alias("forecast")
+    return months.withColumn("forecast", forecast).select(
+        "symbol", "month_start", "split", "volatility", "next_volatility", "forecast"
     )

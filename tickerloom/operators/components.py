@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.sources.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.least("node", F.min("root")).alias("lowest"))
-    return join_summary(edges, lowest, ["node"])
+    return join_skewed(edges, lowest, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import top_per_group
 from tickerloom.sources.scratch import materialize
 
@@ -146,7 +146,7 @@ def most_correlated(
     )
     sizes = series.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     tiles = (
-        join_summary(series, sizes, ["group"])
+        join_skewed(series, sizes, ["group"])
         .withColumn("block", F.pmod(F.xxhash64("series"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low_block", F.least("block", "other"))

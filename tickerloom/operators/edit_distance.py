@@ -7,9 +7,13 @@ equi-join on the signature finds the candidates, and ``levenshtein`` on the whol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.rows import spread
+
 MAX_DISTANCE = 2
 # Deletion signatures grow with the square of a text's length, so longer targets use thirds.
 LONG_TEXT = 64
+# A text of ordinary length has a few hundred signatures.
+TEXTS_PER_TASK = 50_000
 
 
 def _without(text: Column, position: Column) -> Column:
@@ -52,10 +56,10 @@ def _third_signatures(texts: DataFrame, slack: int) -> DataFrame:
 def close_pairs(texts: DataFrame, targets: DataFrame) -> DataFrame:
     """``text``, ``target`` and ``distance`` of all pairs within ``MAX_DISTANCE``.
 
-    Each input is one column of distinct, non-null strings.
+    Each input is one stored column of distinct, non-null strings.
     """
     length = F.length("text")
-    texts, targets = texts.toDF("text"), targets.toDF("text")
+    texts, targets = (spread(t.toDF("text"), "text", TEXTS_PER_TASK) for t in (texts, targets))
     probes = _deletion_signatures(texts.where(length <= LONG_TEXT + MAX_DISTANCE)).unionByName(
         _third_signatures(texts.where(length > LONG_TEXT - MAX_DISTANCE), MAX_DISTANCE)
     )

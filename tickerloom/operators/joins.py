@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 _FIRST_MONTH, _LAST_MONTH = 1900 * 12, 2100 * 12
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows with a hot key to an aggregate over that key.
+    """Join rows that may have a hot key to a lookup table of any size.
 
-    Adaptive execution broadcasts the summary if it turns out small. Otherwise it splits the hot
-    key, but only when both inputs come straight from the join's own shuffle, and an aggregate
-    that is partitioned by the key already gets none. Rebalancing it brings that shuffle back.
+    Adaptive execution broadcasts the lookup if it measures small, and otherwise splits the hot
+    key. But it does not split a join that shares its partitioning with an aggregate before or
+    after it. Joining on a digest of the keys as well gives the join a partitioning of its own.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    left, right = (side.withColumn("key_digest", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "key_digest"], how).drop("key_digest")
 
 
 def _month_bucket(day: str) -> Column:

@@ -7,10 +7,11 @@ changes, so a stopped run resumes at the first load that is missing and none is
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.sources.published import Draft, Snapshot, TableSet
+from tickerloom.sources.published import Draft, TableSet
+from tickerloom.sources.scratch import Scratch
 from tickerloom.steps import run_together
 
 LEDGER = "applied_loads"
@@ -18,29 +19,49 @@ LEDGER = "applied_loads"
 MAX_MERGES = 16
 
 
-def unapplied(raw: DataFrame, target: Snapshot) -> DataFrame:
-    """The rows of the loads that the ledger does not list."""
-    return raw.join(target.read(LEDGER), "loaded_at", "left_anti") if LEDGER in target else raw
-
-
-def _merge_boundaries(rows: DataFrame) -> list[int]:
+def _merge_boundaries(loads: DataFrame) -> list[int]:
     """The last load of each merge in microseconds: every load, if there are few enough."""
     shares = [step / MAX_MERGES for step in range(1, MAX_MERGES + 1)]
-    loads = rows.select(F.unix_micros("loaded_at").alias("load")).distinct()
-    return sorted(set(loads.agg(F.percentile_approx("load", shares)).first()[0] or []))
-
-
-def apply_loads(
-    rows: DataFrame, target: TableSet, merge: Callable[[DataFrame, Draft], object]
-) -> None:
-    """Merge stored rows into the target, oldest load first, publishing after each merge."""
-    remaining = rows
-    for boundary in _merge_boundaries(rows):
-        is_due = F.col("loaded_at") <= F.timestamp_micros(F.lit(boundary))
-        due, remaining = remaining.where(is_due), rows.where(~is_due)
-        with target.update() as draft:
-            steps = {
-                "merge": partial(merge, due, draft),
-                "record": partial(draft.append, LEDGER, due.select("loaded_at").distinct()),
-            }
-            run_together(target.spark, steps)
+    boundaries = loads.agg(F.percentile_approx(F.unix_micros("loaded_at"), shares)).first()[0]
+    return sorted(set(boundaries or []))
+
+
+class Backlog:
+    """The loads of a raw table that a target lacks. ``rows`` holds them, cleaned only once."""
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        clean: Callable[[DataFrame], DataFrame],
+        target: TableSet,
+        scratch: Scratch,
+    ):
+        if LEDGER in target:
+            raw = raw.join(target.read(LEDGER), "loaded_at", "left_anti")
+        self._target = target
+        self._loads = scratch.table(raw.select("loaded_at").distinct())
+        self._boundaries = _merge_boundaries(self._loads)
+        self.rows = scratch.table(clean(raw).withColumn("merge_no", self._merge_no()), "merge_no")
+
+    def has_backdated_load(self) -> bool:
+        """Whether a load is older than one that is applied already."""
+        if LEDGER not in self._target:
+            return False
+        newest_applied = self._target.read(LEDGER).select(F.max("loaded_at")).scalar()
+        return not self._loads.where(F.col("loaded_at") < newest_applied).isEmpty()
+
+    def apply(self, merge: Callable[[DataFrame, Draft], object]) -> None:
+        """Merge the rows into the target, oldest load first, publishing after each merge."""
+        loads = self._loads.withColumn("merge_no", self._merge_no())
+        for merge_no in range(len(self._boundaries)):
+            is_due = F.col("merge_no") == merge_no
+            with self._target.update() as draft:
+                steps = {
+                    "merge": partial(merge, self.rows.where(is_due), draft),
+                    "record": partial(draft.append, LEDGER, loads.where(is_due).drop("merge_no")),
+                }
+                run_together(draft.spark, steps)
+
+    def _merge_no(self) -> Column:
+        load = F.unix_micros("loaded_at")
+        return sum(((load > boundary).cast("int") for boundary in self._boundaries), F.lit(0))

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import Order
 from tickerloom.sources.scratch import Scratch
 
@@ -47,7 +47,7 @@ def number_within(
         F.min("position").alias("group_start"), F.count("*").alias("group_size")
     )
     return (
-        join_summary(numbered, extents, groups)
+        join_skewed(numbered, extents, groups)
         .withColumn("position", F.col("position") - F.col("group_start") + 1)
         .drop("group_start")
     )
@@ -71,4 +71,4 @@ def rank_within(
     """
     numbered = number_within(rows, groups, [F.desc(value), unique])
     ranks = numbered.groupBy(*groups, value).agg(F.min("position").alias(name))
-    return join_summary(numbered, ranks, [*groups, value]).drop("position", "group_size")
+    return join_skewed(numbered, ranks, [*groups, value]).drop("position", "group_size")

@@ -20,6 +20,12 @@ def each_of(values: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*entries))
 
 
+def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Stored rows that each mean much work, divided among tasks by their number, not their size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, rows.count() // rows_per_task), key)
+
+
 def evaluated_once(rows: DataFrame) -> DataFrame:
     """The same rows, with later filters kept from moving below the columns' expressions.
 
@@ -30,7 +36,7 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct("*"))))
 
 
-def having(rows: DataFrame, *required: str) -> DataFrame:
+def drop_missing(rows: DataFrame, *required: str) -> DataFrame:
     """The freshly parsed rows in which all required columns could be read."""
     present = reduce(lambda a, b: a & b, map(F.isnotnull, required))
     return evaluated_once(rows).where(present)

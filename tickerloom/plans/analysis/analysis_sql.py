@@ -105,6 +105,29 @@ SELECT *, (recovery_date - trough_date)::INT AS recovery_days FROM (
               AND trough_value < base_value) AS recovery_date
     FROM bases JOIN troughs USING (crisis_name, series))"""
 
+SECTOR_CRISIS_IMPACT_SQL = f"""WITH {COMPANIES}
+SELECT crisis_name, sector, count(*) AS companies, avg(change_pct) AS mean_change_pct,
+       first(symbol ORDER BY change_pct, symbol) AS worst_symbol,
+       count(*) FILTER (trough_value < base_value) AS fallen, count(recovery_date) AS recovered,
+       avg(recovery_days) AS mean_recovery_days
+FROM ({CRISIS_FALL_AND_RECOVERY_SQL}) JOIN companies ON symbol = series GROUP BY 1, 2"""
+
+INDEX_VALUATION_SQL = f"""WITH {LEVELS}
+SELECT year(date)::INT AS year, count(*) AS days, arg_max(index_value, date) AS last_level,
+       (last_level / arg_min(index_value, date) - 1) * 100 AS return_pct,
+       avg(100 * dividend / index_value) FILTER (dividend > 0) AS dividend_yield_pct,
+       avg(index_value / nullif(earnings, 0)) FILTER (earnings > 0) AS price_earnings
+FROM levels GROUP BY 1"""
+
+MARKET_BREADTH_SQL = f"""WITH {BARS}, {LEVELS},
+changes AS (
+    SELECT *, (adj_close / first(adj_close) OVER w - 1) * 100 AS change
+    FROM steps WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS 59 PRECEDING))
+SELECT date, count(*) AS stocks, count(*) FILTER (growth > 1) AS advancers,
+       count(*) FILTER (growth < 1) AS decliners, 100 * avg((change >= 5)::INT) AS rising_pct,
+       100 * avg((change <= -5)::INT) AS falling_pct, min(index_value) AS index_value
+FROM changes LEFT JOIN levels USING (date) WHERE date - previous_date <= 7 GROUP BY date"""
+
 SUSTAINED_GROWTH_COMPANIES_SQL = f"""WITH {BARS}, {COMPANIES},
 steady AS (
     SELECT symbol, min(annual_return) AS worst_return, avg(annual_return) AS mean_return

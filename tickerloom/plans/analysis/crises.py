@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent_change
 from tickerloom.functions.statistics import deviation
+from tickerloom.functions.text import title_or_unknown
 from tickerloom.operators.joins import join_intervals
 from tickerloom.operators.windows import along
+from tickerloom.plans.cleaning.companies import read_companies
 from tickerloom.plans.cleaning.prices import read_series
 from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import read_table
@@ -78,3 +80,23 @@ def crisis_fall_and_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("date").alias("recovery_date"))
         .withColumn("recovery_days", F.datediff("recovery_date", "trough_date"))
     )
+
+
+def sector_crisis_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard each crisis hit each sector, and how many of its fallen stocks have recovered."""
+    sectors = read_companies(spark, data_dir, "sector").select(
+        F.col("symbol").alias("series"), title_or_unknown("sector").alias("sector")
+    )
+    return (
+        crisis_fall_and_recovery(spark, data_dir)
+        .join(sectors, "series")
+        .groupBy("crisis_name", "sector")
+        .agg(
+            F.count("*").alias("companies"),
+            F.avg("change_pct").alias("mean_change_pct"),
+            F.min_by("series", F.struct("change_pct", "series")).alias("worst_symbol"),
+            F.count_if(F.col("trough_value") < F.col("base_value")).alias("fallen"),
+            F.count("recovery_date").alias("recovered"),
+            F.avg("recovery_days").alias("mean_recovery_days"),
+        )
+    )

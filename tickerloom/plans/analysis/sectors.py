@@ -12,9 +12,9 @@ from tickerloom.functions.signals import HIGH_RISK_SCORE
 from tickerloom.functions.statistics import slope
 from tickerloom.functions.text import UNKNOWN, title_case, title_or_unknown
 from tickerloom.operators.correlation import most_correlated
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.numbering import exact_median, number_within, rank_within
-from tickerloom.operators.rows import having
+from tickerloom.operators.rows import drop_missing
 from tickerloom.operators.windows import so_far
 from tickerloom.plans.analysis.growth import recent_returns
 from tickerloom.plans.cleaning.companies import keyed_companies, rated_reviews, read_companies
@@ -98,7 +98,7 @@ def stock_vs_index_and_sector(spark: SparkSession, data_dir: str) -> DataFrame:
         yearly.join(sectors, "symbol"), group, "annual_return", "symbol", "sector_rank"
     )
     means = ranked.groupBy(*group).agg(F.avg("annual_return").alias("sector_return"))
-    return join_summary(ranked, means, group).select(
+    return join_skewed(ranked, means, group).select(
         "symbol",
         "year",
         "sector_name",
@@ -158,10 +158,10 @@ def _category_scores(company_reviews: DataFrame) -> DataFrame:
         rated_reviews(company_reviews, "ratings")
         .select("name_key", F.explode(found).alias("entry"))
         .select("name_key", parts[1].alias("category"), parts[3].alias("score"))
-        .select("name_key", title_case("category").alias("category"), number("score").alias("score"))
+        .withColumns({"category": title_case("category"), "score": number("score")})
     )
     return (
-        having(entries, "category", "score")
+        drop_missing(entries, "category", "score")
         .groupBy("name_key", "category")
         .agg(F.count("*").alias("entries"), F.avg("score").alias("mean_score"))
     )
@@ -175,9 +175,9 @@ def review_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     sector = title_or_unknown("sector").alias("sector")
     listings = keyed_companies(read_table(spark, data_dir, "company_info"), sector)
     by_name = _category_scores(read_table(spark, data_dir, "company_reviews"))
-    scores = materialize(join_summary(listings, by_name, ["name_key"]).drop("name_key"))
+    scores = materialize(join_skewed(listings, by_name, ["name_key"]).drop("name_key"))
     means = scores.groupBy("sector", "category").agg(F.avg("mean_score").alias("sector_score"))
-    return join_summary(scores, means, ["sector", "category"]).select(
+    return join_skewed(scores, means, ["sector", "category"]).select(
         "company_id", "category", "sector", "entries", "mean_score", "sector_score"
     )
 
@@ -194,7 +194,7 @@ def correlated_peers(spark: SparkSession, data_dir: str, limit: int = 3) -> Data
     returns = (
         with_previous_bar(bars_of(prices.where(F.year("date") == latest_year)))
         .where(F.isnotnull("previous_date"))
-        .join(having(industries, "industry"), "symbol")
+        .join(drop_missing(industries, "industry"), "symbol")
         .select("industry", "symbol", slot, relative_change("previous_adj_close", "adj_close"))
         .toDF("group", "series", "slot", "value")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_day
 from tickerloom.functions.text import UNKNOWN, title_case, upper_key
-from tickerloom.operators.rows import having
+from tickerloom.operators.rows import drop_missing
 from tickerloom.plans.cleaning.companies import read_companies
 from tickerloom.plans.cleaning.feeds import clean_quotes
 from tickerloom.plans.cleaning.prices import daily_growth, read_bars, read_positive_prices
@@ -58,9 +58,9 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("observations"),
         *[F.hll_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(name) for name, key in counted.items()],
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     return (
-        months.withColumn("period", F.explode(periods))
+        months.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("period")
         .agg(
             F.sum("observations").alias("observations"),
@@ -77,7 +77,7 @@ def approx_most_mentioned_tickers(spark: SparkSession, data_dir: str) -> DataFra
     )
     frequent = F.expr(f"approx_top_k(ticker, {_TICKERS_ABOVE_ONE_PERMILLE}, {MENTION_COUNTERS})")
     return (
-        having(headlines, "ticker")
+        drop_missing(headlines, "ticker")
         .groupBy("month_start")
         .agg(frequent.alias("frequent"), F.count("*").alias("month_total"))
         .select("month_start", F.inline("frequent").alias("ticker", "mentions"), "month_total")

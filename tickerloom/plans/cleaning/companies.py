@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.names import review_name_key, short_name_key
 from tickerloom.functions.numbers import number
 from tickerloom.functions.text import clean_text, upper_key
-from tickerloom.operators.rows import first_per_key, having, last_per_key
+from tickerloom.operators.rows import drop_missing, first_per_key, last_per_key
 from tickerloom.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def read_companies(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     listings = read_table(spark, data_dir, "company_info").select(
         upper_key("company_ticker").alias("symbol"), "id", *columns
     )
-    return first_per_key(having(listings, "symbol"), ["symbol"], ["id"])
+    return first_per_key(drop_missing(listings, "symbol"), ["symbol"], ["id"])
 
 
 def keyed_companies(raw: DataFrame, *columns: Column | str) -> DataFrame:
@@ -44,7 +44,7 @@ def keyed_reviews(raw: DataFrame, *columns: Column | str) -> DataFrame:
 def rated_reviews(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """``name_key``, ``rating`` and more columns of the named pages with a numeric rating."""
     keyed = keyed_reviews(raw, number("rating").alias("rating"), *columns)
-    return having(keyed, "name_key", "rating")
+    return drop_missing(keyed, "name_key", "rating")
 
 
 def assessment_requirements() -> dict[str, Column]:
@@ -61,7 +61,7 @@ def usable_assessments(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """The usable assessments, with ``esg_risk_score``, trimmed sector and industry, and more."""
     required = assessment_requirements()
     typed = raw.select("row_id", *[value.alias(name) for name, value in required.items()], *columns)
-    return having(typed, *required).withColumnRenamed("score", "esg_risk_score")
+    return drop_missing(typed, *required).withColumnRenamed("score", "esg_risk_score")
 
 
 def newest_assessments(assessments: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:

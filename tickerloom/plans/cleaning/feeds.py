@@ -12,7 +12,7 @@ from tickerloom.functions.dates import utc_day
 from tickerloom.functions.numbers import finite
 from tickerloom.functions.signals import SENTIMENTS
 from tickerloom.functions.text import upper_key
-from tickerloom.operators.rows import having, last_per_key
+from tickerloom.operators.rows import drop_missing, last_per_key
 
 # The index's own ticker, and the share classes that the report leaves out.
 INDEX_TICKER = "^GSPC"
@@ -31,7 +31,7 @@ def clean_quotes(raw: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         finite("close").alias("close"),
         *[finite(field).alias(field) if field in CANDLE_FIELDS else field for field in fields],
     )
-    return having(typed, "ticker", "close")
+    return drop_missing(typed, "ticker", "close")
 
 
 def daily_quotes(quotes: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def member_symbols(raw: DataFrame) -> DataFrame:
 def clean_headlines(raw: DataFrame) -> DataFrame:
     """``headline_id``, ``ticker``, ``published_at`` and ``label`` of headlines with a ticker."""
     typed = raw.select("headline_id", upper_key("ticker").alias("ticker"), "published_at", "label")
-    return having(typed, "ticker")
+    return drop_missing(typed, "ticker")
 
 
 def labelled_deliveries(raw: DataFrame) -> DataFrame:

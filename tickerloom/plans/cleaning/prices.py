@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.numbers import finite, number, percent_change, positive
 from tickerloom.functions.text import upper_key
-from tickerloom.operators.rows import evaluated_once, having, last_per_key
+from tickerloom.operators.rows import drop_missing, evaluated_once, last_per_key
 from tickerloom.operators.windows import along
 from tickerloom.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def clean_prices(
     raw: DataFrame, fields: Sequence[str] = (), keep: Sequence[str] = ("row_id",)
 ) -> DataFrame:
     """The usable price rows. Repeated days, zeros and negative values stay."""
-    return having(typed_prices(raw, fields, keep), "date", "symbol", "adj_close")
+    return drop_missing(typed_prices(raw, fields, keep), "date", "symbol", "adj_close")
 
 
 def read_positive_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +129,18 @@ def clean_index(raw: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The usable index rows. Repeated days, zeros and negative values stay."""
     parsed = {**index_requirements(), **{field: number(field) for field in fields}}
     typed = raw.select("row_id", *[value.alias(name) for name, value in parsed.items()])
-    return having(typed, "date", "index_value")
+    return drop_missing(typed, "date", "index_value")
 
 
-def read_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``series``, ``date`` and ``value`` of the index: each day's last positive level.
+def read_levels(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """``series``, ``date``, ``value`` and the fields of each day's last positive index level.
 
     With one row per date, the calendar bounds its size.
     """
-    rows = clean_index(read_table(spark, data_dir, "company_index"))
+    rows = clean_index(read_table(spark, data_dir, "company_index"), fields)
     levels = last_per_key(rows.where(F.col("index_value") > 0), ["date"], ["row_id"])
     return levels.select(
-        F.lit(INDEX_SERIES).alias("series"), "date", F.col("index_value").alias("value")
+        F.lit(INDEX_SERIES).alias("series"), "date", F.col("index_value").alias("value"), *fields
     )
 
 
@@ -179,7 +179,7 @@ def unnest_history(raw: DataFrame) -> DataFrame:
             "repeated_keys": F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys),
         }
     )
-    dated = having(described.withColumn("trade_date", parse_date("date_text")), "trade_date")
+    dated = drop_missing(described.withColumn("trade_date", parse_date("date_text")), "trade_date")
     key, value = F.col("entry.key"), F.col("entry.value")
     counts = F.isnull("repeated_keys") | (F.array_position("repeated_keys", key) - 1 == F.col("at"))
     return (
@@ -205,11 +205,11 @@ def clean_history(
         upper_key("key").alias("ticker"),
         *[number(F.get("packed", OHLCV.index(field))).alias(field) for field in fields],
     )
-    return having(typed, "ticker", "close")
+    return drop_missing(typed, "ticker", "close")
 
 
 def read_history_days(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """``symbol``, ``date`` and the fields of each day's last history entry with a positive close."""
+    """``symbol``, ``date`` and the fields of each day's last entry with a positive close."""
     entries = clean_history(read_table(spark, data_dir, "company_historical_stocks"), fields)
     latest = last_per_key(
         entries.where(F.col("close") > 0), ["ticker", "trade_date"], ["row_id", "key"]

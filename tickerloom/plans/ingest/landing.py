@@ -12,7 +12,7 @@ from tickerloom.sources.tables import read_table
 
 def _path_segment(name: str) -> Column:
     """The name, unless it could lead out of its folder: that fails the job."""
-    unsafe = F.col(name).rlike(r"\A\.{0,2}\z|[/\x00]")
+    unsafe = F.col(name).rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")
     complaint = F.format_string(f"Unsafe {name} in a delivery: '%s'", name)
     return F.when(unsafe, F.raise_error(complaint)).otherwise(F.col(name))
 

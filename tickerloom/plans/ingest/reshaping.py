@@ -7,7 +7,7 @@ from tickerloom.functions import headers
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.numbers import integer, number
 from tickerloom.functions.text import upper_key
-from tickerloom.operators.rows import having
+from tickerloom.operators.rows import drop_missing
 from tickerloom.plans.cleaning.prices import OHLCV
 from tickerloom.plans.ingest.deliveries import current_files, read_records
 from tickerloom.sources.csv_files import explode_records, split_fields, with_header
@@ -90,11 +90,11 @@ def wide_prices_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
         "fields",
         "layouts",
     )
-    cells = having(records, "date").select("file_id", "date", "fields", F.inline("layouts"))
+    cells = drop_missing(records, "date").select("file_id", "date", "fields", F.inline("layouts"))
     prices = cells.select(
         "file_id",
         "date",
         "ticker",
         *[number(F.get("fields", F.col(field))).alias(field) for field in OHLCV],
     )
-    return having(prices, "ticker").where(F.coalesce(*OHLCV).isNotNull())
+    return drop_missing(prices, "ticker").where(F.coalesce(*OHLCV).isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.text import upper_key
 from tickerloom.operators.integrity import unsound_keys
-from tickerloom.operators.rows import having, union_all
+from tickerloom.operators.rows import drop_missing, union_all
 from tickerloom.plans.cleaning.feeds import INDEX_TICKER
 from tickerloom.sources.tables import read_table
 
@@ -63,7 +63,7 @@ def _value_counts(spark: SparkSession, data_dir: str, columns: dict[str, list[st
         .groupBy("table_name", "column_name", "spelling")
         .agg(F.count("*").alias("rows"))
         .select("table_name", "column_name", is_date.alias("is_date"), value.alias("value"), "rows")
-        .transform(having, "value")
+        .transform(drop_missing, "value")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.text import lower_key, upper_key
 from tickerloom.operators.components import connected_components
 from tickerloom.operators.edit_distance import close_pairs
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import first_per_key
 from tickerloom.plans.cleaning.companies import companies_per_key, keyed_reviews
 from tickerloom.sources.scratch import materialize
@@ -22,7 +22,7 @@ def review_name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     companies = companies_per_key(read_table(spark, data_dir, "company_info"))
     matches = F.coalesce("matches", F.lit(0))
     status = F.when(matches == 0, "unmatched").when(matches == 1, "matched").otherwise("ambiguous")
-    return join_summary(pages, companies, ["name_key"], "left").select(
+    return join_skewed(pages, companies, ["name_key"], "left").select(
         "row_id", "name_key", matches.alias("matches"), "company_id", status.alias("status")
     )
 
@@ -52,7 +52,7 @@ def review_fuzzy_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     nearest = first_per_key(by_distance, ["name_key"], ["distance"])
-    return join_summary(pages, nearest, ["name_key"]).select(
+    return join_skewed(pages, nearest, ["name_key"]).select(
         "row_id", "name_key", "company_id", "company_key", "distance", "candidates"
     )
 
@@ -74,7 +74,7 @@ def company_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     values = listings.unpivot("company_id", ["symbol", "isin", "name"], "kind", "value").dropna()
     first_holders = values.groupBy("kind", "value").agg(F.min("company_id").alias("first_id"))
     links = (
-        join_summary(values, first_holders, ["kind", "value"])
+        join_skewed(values, first_holders, ["kind", "value"])
         .where(F.col("company_id") != F.col("first_id"))
         .select("company_id", "first_id")
     )
@@ -85,6 +85,6 @@ def company_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     entities = assigned.groupBy("entity_id").agg(
         F.count("*").alias("entity_size"), F.count_distinct("symbol").alias("entity_tickers")
     )
-    return join_summary(assigned, entities, ["entity_id"]).select(
+    return join_skewed(assigned, entities, ["entity_id"]).select(
         "company_id", "symbol", "entity_id", "entity_size", "entity_tickers"
     )

@@ -1,17 +1,20 @@
-"""Checks on the daily prices: implausible bars, missing days, and sources that disagree."""
+"""Checks on the daily prices: implausible bars, gaps, disagreeing sources, loads and splits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.operators.joins import join_intervals
+from tickerloom.operators.windows import along
 from tickerloom.plans.cleaning.prices import (
     OHLCV,
+    clean_prices,
     follows_closely,
     read_bars,
     read_history_days,
     read_levels,
     with_previous_bar,
 )
+from tickerloom.sources.tables import read_table
 
 # Ratios to the previous bar beyond which a move is more likely an error or an unadjusted split.
 JUMP_UP, JUMP_DOWN = 1.25, 0.8
@@ -84,3 +87,58 @@ def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
             F.min(F.when(mismatch, F.col("date"))).alias("first_mismatch"),
         )
     )
+
+
+def price_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load of prices brought: new days, corrected ones, mere repeats and unusable rows.
+
+    A day is corrected if its adjusted close differs from that in the last load that had the day.
+    """
+    raw = read_table(spark, data_dir, "company_stocks")
+    usable = clean_prices(raw, keep=["row_id", "loaded_at"]).where(F.col("adj_close") > 0)
+    close, before = F.col("adj_close"), F.col("before")
+    days = (
+        usable.groupBy("symbol", "date", "loaded_at")
+        .agg(F.count("*").alias("rows"), F.max_by(close, "row_id").alias("adj_close"))
+        .withColumn(
+            "before", F.lag(close).over(Window.partitionBy("symbol", "date").orderBy("loaded_at"))
+        )
+    )
+    received = raw.groupBy("loaded_at").agg(F.count("*").alias("received"))
+    return (
+        days.unionByName(received, allowMissingColumns=True)
+        .groupBy("loaded_at")
+        .agg(
+            F.sum("received").alias("raw_rows"),
+            (F.sum("received") - F.coalesce(F.sum("rows"), F.lit(0))).alias("unusable_rows"),
+            (F.count(close) - F.count(before)).alias("new_days"),
+            F.count_if(close != before).alias("corrected_days"),
+            F.count_if(close == before).alias("repeated_days"),
+            F.min("date").alias("oldest_date"),
+            F.max("date").alias("newest_date"),
+        )
+    )
+
+
+def stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a stock was split, after which its unadjusted highs and lows mislead.
+
+    A split makes the ratio of close to adjusted close jump, while that ratio is steady on either
+    side; a single wrong price does not. ``split_ratio`` is the new shares for each old one.
+    """
+
+    def step(offset: int) -> Column:
+        factors = [F.lead("factor", at).over(along("symbol")) for at in (offset - 1, offset)]
+        return F.try_divide(*factors)
+
+    def is_steady(name: str) -> Column:
+        return F.col(name).between(JUMP_DOWN, JUMP_UP)
+
+    return (
+        read_bars(spark, data_dir, "close")
+        .where(F.col("close") > 0)
+        .withColumn("factor", F.col("close") / F.col("adj_close"))
+        .withColumns({"step_before": step(-1), "split_ratio": step(0), "step_after": step(1)})
+        .where(is_steady("step_before") & ~is_steady("split_ratio") & is_steady("step_after"))
+        .select("symbol", "date", "split_ratio", "close")
+    )

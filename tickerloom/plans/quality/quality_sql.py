@@ -126,3 +126,26 @@ SELECT symbol, count(difference) AS both_days, count(*) - count(other) AS only_s
        count(*) FILTER (difference > 0.005) AS mismatch_days, max(difference) AS max_difference,
        min(date) FILTER (difference > 0.005) AS first_mismatch
 FROM compared GROUP BY symbol"""
+
+PRICE_LOAD_AUDIT_SQL = f"""WITH {PRICES},
+sent AS (
+    SELECT * FROM prices WHERE adj_close > 0
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, date, loaded_at)),
+compared AS (
+    SELECT a.row_id, a.date AS day, a.adj_close = b.adj_close AS same
+    FROM sent a ASOF LEFT JOIN sent b
+        ON a.symbol = b.symbol AND a.date = b.date AND a.loaded_at > b.loaded_at)
+SELECT loaded_at, count(*) AS raw_rows,
+       count(*) - count(symbol) FILTER (adj_close > 0 AND date IS NOT NULL) AS unusable_rows,
+       count(day) FILTER (same IS NULL) AS new_days, count(*) FILTER (NOT same) AS corrected_days,
+       count(*) FILTER (same) AS repeated_days, min(day) AS oldest_date, max(day) AS newest_date
+FROM typed_prices LEFT JOIN compared USING (row_id) GROUP BY loaded_at"""
+
+STOCK_SPLITS_SQL = f"""WITH {BARS}
+SELECT symbol, date, split_ratio, close
+FROM (SELECT *, lag(close / adj_close) OVER (PARTITION BY symbol ORDER BY date)
+                / (close / adj_close) AS split_ratio,
+             split_ratio BETWEEN 0.8 AND 1.25 AS steady
+      FROM bars WHERE close > 0)
+WINDOW w AS (PARTITION BY symbol ORDER BY date)
+QUALIFY NOT steady AND lag(steady) OVER w AND lead(steady) OVER w"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import NOT_AVAILABLE, lenient_number, number
 from tickerloom.functions.text import upper_key
-from tickerloom.operators.joins import join_summary
-from tickerloom.operators.rows import each_of, having, union_all
+from tickerloom.operators.joins import join_skewed
+from tickerloom.operators.rows import drop_missing, each_of, union_all
 from tickerloom.plans.cleaning.companies import (
     assessment_requirements,
     companies_per_key,
@@ -33,7 +33,7 @@ VALUE_CLASSES = ("missing", "strict", "lenient", "unreadable")
 def _rejections(table: str, raw: DataFrame, required: Mapping[str, Column]) -> DataFrame:
     """The raw rows that lack a required value, with the first such value as ``reason``."""
     reason = F.coalesce(*[F.when(value.isNull(), f"no_{name}") for name, value in required.items()])
-    return having(raw.select(*SCHEMAS[table].names, reason.alias("reason")), "reason")
+    return drop_missing(raw.select(*SCHEMAS[table].names, reason.alias("reason")), "reason")
 
 
 def rejected_rows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -45,12 +45,15 @@ def rejected_rows(spark: SparkSession, data_dir: str, output_root: str | None =
         "company_index": (raw("company_index"), index_requirements()),
         "company_risk_analysis": (raw("company_risk_analysis"), assessment_requirements()),
         "company_reviews": (
-            join_summary(pages, companies_per_key(raw("company_info")), ["name_key"], "left"),
+            join_skewed(pages, companies_per_key(raw("company_info")), ["name_key"], "left"),
             {"company": F.col("company_id"), "rating": number("rating")},
         ),
     }
     with TableSet(spark, f"{output_folder(spark, output_root)}/quarantine").update() as draft:
-        steps = {t: partial(draft.replace, t, _rejections(t, *check)) for t, check in checks.items()}
+        steps = {
+            table: partial(draft.replace, table, _rejections(table, *check))
+            for table, check in checks.items()
+        }
         quarantines = run_together(spark, steps)
     return union_all(
         rows.select(F.lit(table).alias("table_name"), "row_id", "reason")

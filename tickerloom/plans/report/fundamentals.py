@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import count_or_zero
 from tickerloom.functions.signals import esg_band, rating_band
 from tickerloom.functions.text import clean_text, lower_key, title_case, title_or_unknown
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.plans.cleaning.companies import (
     keyed_companies,
     newest_assessments,
@@ -56,7 +56,7 @@ def company_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.sum(F.col("pages") * F.col("listings"))
     points = F.sum(F.col("points") * F.col("listings"))
     return (
-        join_summary(listings, pages, ["name_key"])
+        join_skewed(listings, pages, ["name_key"])
         .groupBy("company_name_key")
         .agg(pairs.alias("review_count"), F.round(points / pairs, 6).alias("rating"))
         .withColumn("rating_band", rating_band(F.col("rating")))

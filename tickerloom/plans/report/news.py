@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.signals import NEGATIVE, NEUTRAL, POSITIVE, sentiment_color
 from tickerloom.functions.text import clean_text, upper_key
-from tickerloom.operators.rows import having, top_per_group
+from tickerloom.operators.rows import drop_missing, top_per_group
 from tickerloom.plans.cleaning.feeds import labelled_headlines
 from tickerloom.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def recent_headlines(spark: SparkSession, data_dir: str, limit: int = 5) -> Data
         clean_text("title").alias("title"),
         "label",
     )
-    headlines = having(typed, "ticker", "title").distinct()
+    headlines = drop_missing(typed, "ticker", "title").distinct()
     newest_first = [F.desc("published_at"), F.desc("headline_id")]
     return top_per_group(headlines, ["ticker"], newest_first, limit).select(
         "ticker",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions import signals
 from tickerloom.functions.numbers import percent_text, price_text, score_text
-from tickerloom.operators.joins import join_summary
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.numbering import number_rows
 from tickerloom.operators.rows import last_per_key
 from tickerloom.plans.cleaning.feeds import CANDLE_FIELDS
@@ -48,7 +48,7 @@ def _complete_profiles(
         .join(latest_year, "symbol")
         .join(company_esg_risk(spark, data_dir), "symbol")
     )
-    return join_summary(profiles, company_rating(spark, data_dir), ["company_name_key"])
+    return join_skewed(profiles, company_rating(spark, data_dir), ["company_name_key"])
 
 
 def with_recommendation(stocks: DataFrame) -> DataFrame:

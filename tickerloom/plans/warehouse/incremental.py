@@ -1,12 +1,15 @@
 """Tables that are kept current by merging each new load instead of being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import title_case
-from tickerloom.operators.loads import LEDGER, apply_loads, unapplied
+from tickerloom.operators.joins import join_skewed
+from tickerloom.operators.loads import LEDGER, Backlog
 from tickerloom.operators.numbering import number_rows
-from tickerloom.operators.rows import first_per_key, last_per_key
+from tickerloom.operators.rows import first_per_key
 from tickerloom.plans.cleaning.companies import usable_assessments
 from tickerloom.plans.cleaning.prices import PRICE_FIELDS, clean_prices
 from tickerloom.sources.published import Draft, Snapshot, TableSet
@@ -14,20 +17,27 @@ from tickerloom.sources.scratch import Scratch, output_folder
 from tickerloom.sources.tables import read_table
 from tickerloom.steps import run_together
 
-PRICES, SYMBOLS = "stock_prices", "dim_symbol"
+PRICES, CORRECTIONS, SYMBOLS = "stock_prices", "stock_price_corrections", "dim_symbol"
 ESG_HISTORY = "esg_score_history"
 
-_PRICE_KEY = ("symbol", "date", "symbol_id")
+# A month is rewritten once its changes amount to this share of its rows.
+REWRITE_SHARE = 0.05
+
+_PRICE_KEY = ["symbol", "date", "symbol_id"]
 _PRICE_VALUES = ("adj_close", *PRICE_FIELDS, "row_id", "loaded_at")
 _TRACKED_ESG_VALUES = ("esg_risk_score", "esg_level")
 
 
-def _month(day: str) -> Column:
-    return F.year(day) * 100 + F.month(day)
+def _month() -> Column:
+    return F.year("date") * 100 + F.month("date")
+
 
+def _usable_prices(raw: DataFrame) -> DataFrame:
+    return clean_prices(raw, PRICE_FIELDS, ["row_id", "loaded_at"]).where(F.col("adj_close") > 0)
 
-def _with_symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFrame:
-    """Add ``symbol_id``, and ``introduced_at`` for symbols that the dimension lacks.
+
+def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFrame:
+    """``symbol_id`` of all symbols, with ``introduced_at`` for those that the dimension lacks.
 
     New symbols follow the known ones in the order of their first load, so the ids do not depend
     on how the loads were spread over runs.
@@ -35,15 +45,17 @@ def _with_symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> D
     first_loads = prices.groupBy("symbol").agg(F.min("loaded_at").alias("introduced_at"))
     order = ["introduced_at", "symbol"]
     if SYMBOLS not in target:
-        return prices.join(number_rows(first_loads, order, "symbol_id", scratch), "symbol")
+        return number_rows(first_loads, order, "symbol_id", scratch)
     known = target.read(SYMBOLS)
     new = number_rows(first_loads.join(known, "symbol", "left_anti"), order, "symbol_id", scratch)
     new = new.withColumn("symbol_id", F.col("symbol_id") + known.count())
-    return prices.join(new.unionByName(known, allowMissingColumns=True), "symbol")
+    return new.unionByName(known, allowMissingColumns=True)
 
 
-def _as_stored_prices(load: DataFrame) -> DataFrame:
-    return load.select(*_PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at"))
+def _as_stored_prices(load: DataFrame, symbol_ids: DataFrame) -> DataFrame:
+    return join_skewed(load, symbol_ids, ["symbol"]).select(
+        *_PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at")
+    )
 
 
 def _winning_prices(candidates: DataFrame) -> DataFrame:
@@ -53,17 +65,38 @@ def _winning_prices(candidates: DataFrame) -> DataFrame:
     )
 
 
-def merge_prices(load: DataFrame, draft: Draft) -> None:
-    """Insert and correct the load's days in the months that it touches, and add its symbols."""
-    introduced = load.where(F.col("loaded_at") == F.col("introduced_at"))
-    changes = _as_stored_prices(load)
+def merge_prices(symbol_ids: DataFrame, load: DataFrame, draft: Draft) -> None:
+    """Insert and correct the load's days, and add its new symbols.
+
+    A load corrects a few days in nearly every month, so rewriting all months that it touches
+    would rebuild the table. Such scattered rows wait in a small table of corrections instead.
+    """
+    arrived = _as_stored_prices(load, symbol_ids)
+    changes = arrived.unionByName(draft.read_or_empty(CORRECTIONS, like=arrived))
+    merged_rows, due = draft.notes.setdefault("rows_merged_per_month", {}), []
+    for month, rows in changes.groupBy(_month()).count().collect():
+        before = merged_rows.get(str(month), 0)
+        if rows >= REWRITE_SHARE * before:
+            merged_rows[str(month)] = before + rows
+            due.append(month)
+
+    is_due = _month().isin(due)
+    introduced = symbol_ids.where(F.col("introduced_at").isin(load.select("loaded_at").distinct()))
     steps = {
-        PRICES: lambda: draft.merge(PRICES, changes, _month("date"), _winning_prices),
-        SYMBOLS: lambda: draft.append(SYMBOLS, introduced.select("symbol_id", "symbol").distinct()),
+        PRICES: partial(draft.merge, PRICES, changes.where(is_due), _month(), _winning_prices, due),
+        CORRECTIONS: partial(draft.replace, CORRECTIONS, _winning_prices(changes.where(~is_due))),
+        SYMBOLS: partial(draft.append, SYMBOLS, introduced.select("symbol_id", "symbol")),
     }
     run_together(draft.spark, steps)
 
 
+def read_current_prices(tables: Snapshot) -> DataFrame:
+    """The stored prices with their waiting corrections applied: one row per symbol and date."""
+    months, corrections = tables.read(PRICES), tables.read(CORRECTIONS)
+    contested = months.join(corrections, _PRICE_KEY, "left_semi").unionByName(corrections)
+    return months.join(corrections, _PRICE_KEY, "left_anti").unionByName(_winning_prices(contested))
+
+
 def stock_prices_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -73,13 +106,14 @@ def stock_prices_upsert(
     adjusted close never overwrite anything, and a symbol keeps its id for good.
     """
     target = TableSet(spark, f"{output_folder(spark, output_root)}/silver/current_prices")
-    raw = unapplied(read_table(spark, data_dir, "company_stocks"), target)
-    usable = clean_prices(raw, PRICE_FIELDS, ["row_id", "loaded_at"]).where(F.col("adj_close") > 0)
+    raw = read_table(spark, data_dir, "company_stocks")
     with Scratch(spark) as scratch:
-        loads = scratch.table(last_per_key(usable, ["loaded_at", "symbol", "date"], ["row_id"]))
-        loads = _with_symbol_ids(loads, target, scratch)
-        apply_loads(loads, target, merge_prices)
-        return target.read_or_empty(PRICES, like=_as_stored_prices(loads))
+        backlog = Backlog(raw, _usable_prices, target, scratch)
+        symbol_ids = _symbol_ids(backlog.rows, target, scratch)
+        backlog.apply(partial(merge_prices, symbol_ids))
+        if PRICES in target:
+            return read_current_prices(target)
+        return target.read_or_empty(PRICES, like=_as_stored_prices(backlog.rows, symbol_ids))
 
 
 def esg_versions(history: DataFrame, observed: DataFrame) -> DataFrame:
@@ -128,18 +162,11 @@ def _esg_loads(raw: DataFrame) -> DataFrame:
     return first_per_key(rows, ["symbol", "loaded_at"], ["row_id"])
 
 
-def _has_backdated_load(loads: DataFrame, target: Snapshot) -> bool:
-    if LEDGER not in target:
-        return False
-    newest_applied = target.read(LEDGER).select(F.max("loaded_at")).scalar()
-    return not loads.where(F.col("loaded_at") < newest_applied).isEmpty()
-
-
-def _rebuild_esg_history(loads: DataFrame, target: TableSet) -> None:
+def _rebuild_esg_history(raw: DataFrame, target: TableSet) -> None:
     with target.update() as draft:
         draft.drop(ESG_HISTORY)
-        merge_esg_scores(loads, draft)
-        draft.replace(LEDGER, loads.select("loaded_at").distinct())
+        merge_esg_scores(_esg_loads(raw), draft)
+        draft.replace(LEDGER, raw.select("loaded_at").distinct())
 
 
 def esg_score_history(
@@ -153,9 +180,9 @@ def esg_score_history(
     target = TableSet(spark, f"{output_folder(spark, output_root)}/silver/esg_history")
     raw = read_table(spark, data_dir, "company_risk_analysis")
     with Scratch(spark) as scratch:
-        loads = scratch.table(_esg_loads(unapplied(raw, target)))
-        if _has_backdated_load(loads, target):
-            _rebuild_esg_history(scratch.table(_esg_loads(raw)), target)
+        backlog = Backlog(raw, _esg_loads, target, scratch)
+        if backlog.has_backdated_load():
+            _rebuild_esg_history(raw, target)
         else:
-            apply_loads(loads, target, merge_esg_scores)
-        return target.read_or_empty(ESG_HISTORY, like=_as_observations(loads))
+            backlog.apply(merge_esg_scores)
+        return target.read_or_empty(ESG_HISTORY, like=_as_observations(backlog.rows))

@@ -28,7 +28,8 @@ from tickerloom.sources.folders import Folder
 # A long-running writer keeps the folders that it has replaced for this many further versions,
 # so that readers who started earlier can finish.
 RETAINED_VERSIONS = 10
-
+# Rows for at most this many partitions are written without a shuffle to group them.
+FEW_PARTITIONS = 4
 # A partition that appends have spread over more folders than this is rewritten as one.
 MAX_PARTITION_FOLDERS = 32
 
@@ -88,9 +89,6 @@ class Snapshot:
         """As ``read``, but a table that was never written is empty and shaped ``like`` this."""
         return self.read(name, partitions) if name in self else empty_table(self.spark, like.schema)
 
-    def folders_in_use(self) -> set[str]:
-        return {location for table in self.manifest["folders"].values() for location in table}
-
     def _read(self, name: str, locations: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self.manifest["schemas"][name])
         if not locations:
@@ -101,8 +99,7 @@ class Snapshot:
 class Draft(Snapshot):
     """The next state of a set of tables. It sees its own writes; nobody else does yet.
 
-    Partitions are named by an integer expression over the rows. The writing methods return the
-    rows that they wrote, read back from their files.
+    Partitions are named by an integer expression over the rows.
     """
 
     def __init__(self, base: Snapshot):
@@ -111,31 +108,27 @@ class Draft(Snapshot):
         self.written: list[str] = []
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table."""
+        """Make the rows the whole table, and return them as written."""
         self.drop(name)
         return self.append(name, rows)
 
-    def append(self, name: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table."""
-        if partition is None:
-            added = {self._write(name, rows): None}
-        else:
-            # Rebalancing gives files of even size: it merges small partitions, splits hot ones.
-            balanced = rows.withColumn(_PART, partition).hint("rebalance", _PART)
-            added = {path: int(part) for part, path in self._write_parts(name, balanced).items()}
-        self._register(name, rows.schema, added)
-        folder_counts = Counter(self.manifest["folders"][name].values())
-        if crowded := [part for part, n in folder_counts.items() if n > MAX_PARTITION_FOLDERS]:
-            self.replace_partitions(name, self.read(name, crowded), partition, crowded)
-        return self._read(name, [self.folder / location for location in added])
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        touched: Collection[int] = (),
+    ) -> DataFrame:
+        """Add rows to a table, and return them as written. Give their partitions if known."""
+        return self._read(name, self._add(name, rows, partition, touched))
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Column | None, partitions: Collection[int]
-    ) -> DataFrame:
-        """Put the rows in the place of the given partitions."""
+        self, name: str, rows: DataFrame, partition: Column, touched: Collection[int]
+    ) -> None:
+        """Put the rows in the place of the touched partitions."""
         folders = self.manifest["folders"]
-        folders[name] = {k: v for k, v in folders.get(name, {}).items() if v not in partitions}
-        return self.append(name, rows, partition)
+        folders[name] = {k: v for k, v in folders.get(name, {}).items() if v not in touched}
+        self._add(name, rows, partition, touched)
 
     def merge(
         self,
@@ -144,7 +137,7 @@ class Draft(Snapshot):
         partition: Column,
         combine: Callable[[DataFrame], DataFrame],
         touched: Collection[int] | None = None,
-    ) -> DataFrame:
+    ) -> None:
         """Upsert: ``combine`` reduces the changes and the stored rows of their partitions.
 
         Other partitions are neither read nor written. Pass ``touched`` if it is known already.
@@ -152,7 +145,7 @@ class Draft(Snapshot):
         if name in self:
             touched = partitions_of(changes, partition) if touched is None else touched
             changes = changes.unionByName(self.read(name, touched), allowMissingColumns=True)
-        return self.replace_partitions(name, combine(changes), partition, touched or ())
+        self.replace_partitions(name, combine(changes), partition, touched or ())
 
     def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass; ``target`` names the table of each row."""
@@ -167,6 +160,23 @@ class Draft(Snapshot):
         self.manifest["schemas"].pop(name, None)
         self.manifest["folders"].pop(name, None)
 
+    def _add(
+        self, name: str, rows: DataFrame, partition: Column | None, touched: Collection[int]
+    ) -> list[str]:
+        if partition is None:
+            added = {self._write(name, rows): None}
+        else:
+            placed = rows.withColumn(_PART, partition)
+            if not touched or len(touched) > FEW_PARTITIONS:
+                # Rebalancing gives files of even size: it merges small partitions, splits hot ones.
+                placed = placed.hint("rebalance", _PART)
+            added = {path: int(part) for part, path in self._write_parts(name, placed).items()}
+        self._register(name, rows.schema, added)
+        folder_counts = Counter(self.manifest["folders"][name].values())
+        if crowded := [part for part, n in folder_counts.items() if n > MAX_PARTITION_FOLDERS]:
+            self.replace_partitions(name, self.read(name, crowded), partition, crowded)
+        return [self.folder / location for location in added]
+
     def _register(self, name: str, schema: StructType, folders: dict[str, int | None]) -> None:
         self.manifest["schemas"][name] = schema.jsonValue()
         self.manifest["folders"].setdefault(name, {}).update(folders)
@@ -214,9 +224,17 @@ class TableSet(Snapshot):
         self._own_writes.update(draft.written)
         self._remove_own_expired_writes()
 
+    def unused_folders(self) -> list[str]:
+        """The written folders that this version does not need. Those of earlier runs stay."""
+        written = {f"{t}/{write}" for t in self.table_names for write in self.folder.names(t)}
+        return [self.folder / location for location in sorted(written - self._writes_in_use())]
+
+    def _writes_in_use(self) -> set[str]:
+        tables = self.manifest["folders"].values()
+        return {location.partition(f"/{_PART}=")[0] for table in tables for location in table}
+
     def _remove_own_expired_writes(self) -> None:
-        writes_in_use = {location.split(f"/{_PART}=")[0] for location in self.folders_in_use()}
-        self._recently_in_use.append(writes_in_use)
+        self._recently_in_use.append(self._writes_in_use())
         for location in self._own_writes.difference(*self._recently_in_use):
             self.folder.remove(location)
             self._own_writes.remove(location)

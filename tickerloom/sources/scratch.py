@@ -48,10 +48,10 @@ class Scratch:
         self._shared.create_until_exit(_APPLICATION_SCRATCH)
         self._name = f"{_APPLICATION_SCRATCH}/{uuid4().hex}"
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and read them back."""
         path = self._shared / f"{self._name}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -74,7 +74,8 @@ def log_unseen(draft: Draft, log: str, rows: DataFrame, key: str) -> DataFrame:
     A redelivered row has the ``date`` of the first delivery, so only that partition is searched.
     """
     partition = time_partition("date")
-    unseen = rows.distinct()
+    unseen, touched = rows.distinct(), []
     if log in draft:
-        unseen = unseen.join(draft.read(log, partitions_of(rows, partition)), key, "left_anti")
-    return draft.append(log, unseen, partition)
+        touched = partitions_of(rows, partition)
+        unseen = unseen.join(draft.read(log, touched), key, "left_anti")
+    return draft.append(log, unseen, partition, touched)

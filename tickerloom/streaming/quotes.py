@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import utc_day, utc_hour
 from tickerloom.functions.numbers import percent_change
 from tickerloom.functions.signals import TREND_CLOSES, trend_columns
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.rows import first_per_key, top_per_group
 from tickerloom.operators.windows import along
 from tickerloom.plans.cleaning.feeds import CANDLE_FIELDS, clean_quotes, daily_quotes
@@ -157,7 +158,7 @@ def merge_price_alerts(quotes: DataFrame, closes: DataFrame, draft: Draft) -> No
     move = percent_change("previous_close", "close")
     direction = F.when(move >= ALERT_MOVE_PCT, "up").when(move <= -ALERT_MOVE_PCT, "down")
     alerts = (
-        quotes.join(previous, ["ticker", "date"])
+        join_skewed(quotes, previous, ["ticker", "date"])
         .withColumns({"move_pct": move, "direction": direction})
         .where(F.isnotnull("direction"))
     )

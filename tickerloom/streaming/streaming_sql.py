@@ -33,7 +33,8 @@ moves AS (
 SELECT ticker, date, if(move_pct > 0, 'up', 'down') AS direction, quote_id, quote_time, close,
        previous_close, move_pct
 FROM moves WHERE abs(move_pct) >= 5
-QUALIFY row_number() OVER (PARTITION BY ticker, date, direction ORDER BY quote_time, quote_id) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY ticker, date, direction ORDER BY quote_time, quote_id) = 1"""
 
 STREAM_SENTIMENT_WINDOWS_SQL = f"""WITH {HEADLINES}
 SELECT ticker, window_start, count(*) AS headlines,
