@@ -63,10 +63,13 @@ def root(tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan as for large tables: many shuffle partitions, and no side small enough to broadcast."""
+    """Plan as for large tables: many partitions, no broadcasts, and hot keys that count."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     }
     for name, value in settings.items():
         spark.conf.set(name, value)

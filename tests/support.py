@@ -76,10 +76,18 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+def plan_of(rows):
+    """The physical plan as text; once the rows are computed, as adaptive execution left it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def _as_table(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def tuples(result):
     """The rows of a DataFrame or an Arrow table."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_table(result).columns)))
 
 
 def _sort_key(row):
@@ -113,6 +121,6 @@ def assert_matches_sql(result, data_dir, statement):
     def columns(table):
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
+    actual, expected = _as_table(result), run_sql(data_dir, statement)
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_rows(actual, tuples(expected))

@@ -1,11 +1,47 @@
 """Every job that SQL can state gives the same columns and rows as its DuckDB statement."""
 
+import re
+
 import pytest
 
-from tests.support import STATEMENTS, assert_matches_sql
+from tests.support import STATEMENTS, assert_matches_sql, plan_of
 from tickerloom.catalog import JOBS
+from tickerloom.sources.published import Draft
+from tickerloom.sources.scratch import Scratch
+
+pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
+
+# Cross joins, row-at-a-time Python, and a window over a whole table.
+UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that a job writes on the way to its result."""
+    plans, write_scratch, write_draft = [], Scratch.table, Draft._write
+
+    def scratch_spy(scratch, rows, *more):
+        plans.append(plan_of(rows))
+        return write_scratch(scratch, rows, *more)
+
+    def draft_spy(draft, table, rows, *more):
+        plans.append(plan_of(rows))
+        return write_draft(draft, table, rows, *more)
+
+    monkeypatch.setattr(Scratch, "table", scratch_spy)
+    monkeypatch.setattr(Draft, "_write", draft_spy)
+    return plans
+
+
+def test_awkward_tables_give_the_right_rows_by_plans_that_scale(
+    spark, name, awkward_dir, written_plans
+):
+    result = JOBS[name](spark, awkward_dir).drop("advice")
+    assert not re.findall(UNSCALABLE, "\n".join([*written_plans, plan_of(result)]))
+    rows = result.toArrow()
+    assert len(rows) > 0
+    assert_matches_sql(rows, awkward_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_statement(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir).drop("advice"), data_dir, STATEMENTS[name])
+def test_empty_tables(spark, name, empty_dir):
+    assert_matches_sql(JOBS[name](spark, empty_dir).drop("advice"), empty_dir, STATEMENTS[name])

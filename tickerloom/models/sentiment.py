@@ -1,15 +1,16 @@
 """Headline sentiment, learned from the editors' labels.
 
 The model is a logistic regression on a title's runs of one to three words; the longer ones carry
-negations such as "no mejora". Terms are hashed, so the model has a fixed size and scoring needs
-no shuffle.
+negations such as "no mejora". The vocabulary holds the most frequent terms, so the model has a
+bounded size and scoring needs no shuffle.
 """
 
 from datetime import date
 from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +24,31 @@ from tickerloom.sources.scratch import materialize, output_folder
 from tickerloom.sources.tables import read_table
 
 TEST_FROM = date(2024, 10, 1)
-TERM_BUCKETS = 1 << 16
+VOCABULARY_SIZE = 1 << 16
 RIDGE = 0.002
 PASSES = 15
-# A word or number, or a single symbol such as an emoji.
-_TOKEN = r"[\p{L}\p{M}\p{N}]++|\p{So}"
+# A word or number, or any other visible character.
+_TOKEN = r"[\p{L}\p{M}\p{N}]++|\S"
 
 
 def _model_store(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, f"{root}/models/headline_sentiment")
 
 
-def _with_features(headlines: DataFrame) -> DataFrame:
+def _with_terms(headlines: DataFrame) -> DataFrame:
     rows = headlines.withColumn("words", F.regexp_extract_all(F.lower("title"), F.lit(_TOKEN), 0))
     for length, name in enumerate(("pairs", "triples"), 2):
         rows = NGram(n=length, inputCol="words", outputCol=name).transform(rows)
-    hashing = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True
+    return rows.withColumn("terms", F.concat("words", "pairs", "triples"))
+
+
+def _classifier() -> Pipeline:
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
     )
-    return hashing.transform(rows.withColumn("terms", F.concat("words", "pairs", "triples")))
+    # Standardizing would free the rarest terms, such as tickers, from the penalty.
+    regression = LogisticRegression(regParam=RIDGE, maxIter=PASSES, standardization=False)
+    return Pipeline(stages=[vocabulary, regression])
 
 
 def train_sentiment(examples: DataFrame, output_root: str) -> None:
@@ -51,9 +58,7 @@ def train_sentiment(examples: DataFrame, output_root: str) -> None:
         draft.notes.update(labels=labels, model=None)
         if len(labels) > 1:
             label_no = F.array_position(F.lit(labels), F.col("label")) - 1
-            # Standardizing would free the rarest terms, such as tickers, from the penalty.
-            regression = LogisticRegression(regParam=RIDGE, maxIter=PASSES, standardization=False)
-            model = regression.fit(_with_features(examples).withColumn("label", label_no))
+            model = _classifier().fit(_with_terms(examples).withColumn("label", label_no))
             draft.notes["model"] = f"model/{uuid4().hex}"
             model.save(draft.folder / draft.notes["model"])
 
@@ -69,8 +74,8 @@ def score_sentiment(headlines: DataFrame, output_root: str) -> DataFrame:
     labels = store.notes["labels"] or [NEUTRAL]
     if store.notes["model"] is None:
         return headlines.withColumns({"predicted": F.lit(labels[0]), "confidence": F.lit(0.0)})
-    model = LogisticRegressionModel.load(store.folder / store.notes["model"])
-    return model.transform(_with_features(headlines)).select(
+    model = PipelineModel.load(store.folder / store.notes["model"])
+    return model.transform(_with_terms(headlines)).select(
         *headlines.columns,
         F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),

@@ -32,10 +32,6 @@ def _month() -> Column:
     return F.year("date") * 100 + F.month("date")
 
 
-def _usable_prices(raw: DataFrame) -> DataFrame:
-    return clean_prices(raw, PRICE_FIELDS, ["row_id", "loaded_at"]).where(F.col("adj_close") > 0)
-
-
 def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFrame:
     """``symbol_id`` of all symbols, with ``introduced_at`` for those that the dimension lacks.
 
@@ -52,10 +48,16 @@ def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFr
     return new.unionByName(known, allowMissingColumns=True)
 
 
-def _as_stored_prices(load: DataFrame, symbol_ids: DataFrame) -> DataFrame:
-    return join_skewed(load, symbol_ids, ["symbol"]).select(
-        *_PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at")
-    )
+def _keyed_prices(target: Snapshot, scratch: Scratch, raw: DataFrame) -> DataFrame:
+    prices = clean_prices(raw, PRICE_FIELDS, ["row_id", "loaded_at"])
+    keys = clean_prices(raw, keep=["loaded_at"])
+    usable = F.col("adj_close") > 0
+    symbol_ids = _symbol_ids(keys.where(usable), target, scratch)
+    return join_skewed(prices.where(usable), symbol_ids, ["symbol"])
+
+
+def _as_stored_prices(load: DataFrame) -> DataFrame:
+    return load.select(*_PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at"))
 
 
 def _winning_prices(candidates: DataFrame) -> DataFrame:
@@ -65,13 +67,13 @@ def _winning_prices(candidates: DataFrame) -> DataFrame:
     )
 
 
-def merge_prices(symbol_ids: DataFrame, load: DataFrame, draft: Draft) -> None:
+def merge_prices(load: DataFrame, draft: Draft) -> None:
     """Insert and correct the load's days, and add its new symbols.
 
     A load corrects a few days in nearly every month, so rewriting all months that it touches
     would rebuild the table. Such scattered rows wait in a small table of corrections instead.
     """
-    arrived = _as_stored_prices(load, symbol_ids)
+    arrived = _as_stored_prices(load)
     changes = arrived.unionByName(draft.read_or_empty(CORRECTIONS, like=arrived))
     merged_rows, due = draft.notes.setdefault("rows_merged_per_month", {}), []
     for month, rows in changes.groupBy(_month()).count().collect():
@@ -81,11 +83,12 @@ def merge_prices(symbol_ids: DataFrame, load: DataFrame, draft: Draft) -> None:
             due.append(month)
 
     is_due = _month().isin(due)
-    introduced = symbol_ids.where(F.col("introduced_at").isin(load.select("loaded_at").distinct()))
+    introduced = load.where(F.col("loaded_at") == F.col("introduced_at"))
+    new_symbols = introduced.select("symbol_id", "symbol").distinct()
     steps = {
         PRICES: partial(draft.merge, PRICES, changes.where(is_due), _month(), _winning_prices, due),
         CORRECTIONS: partial(draft.replace, CORRECTIONS, _winning_prices(changes.where(~is_due))),
-        SYMBOLS: partial(draft.append, SYMBOLS, introduced.select("symbol_id", "symbol")),
+        SYMBOLS: partial(draft.append, SYMBOLS, new_symbols),
     }
     run_together(draft.spark, steps)
 
@@ -108,12 +111,11 @@ def stock_prices_upsert(
     target = TableSet(spark, f"{output_folder(spark, output_root)}/silver/current_prices")
     raw = read_table(spark, data_dir, "company_stocks")
     with Scratch(spark) as scratch:
-        backlog = Backlog(raw, _usable_prices, target, scratch)
-        symbol_ids = _symbol_ids(backlog.rows, target, scratch)
-        backlog.apply(partial(merge_prices, symbol_ids))
+        backlog = Backlog(raw, partial(_keyed_prices, target, scratch), target, scratch)
+        backlog.apply(merge_prices)
         if PRICES in target:
             return read_current_prices(target)
-        return target.read_or_empty(PRICES, like=_as_stored_prices(backlog.rows, symbol_ids))
+        return target.read_or_empty(PRICES, like=_as_stored_prices(backlog.rows))
 
 
 def esg_versions(history: DataFrame, observed: DataFrame) -> DataFrame:
