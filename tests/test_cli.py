@@ -60,6 +60,13 @@ def test_a_later_import_corrects_an_earlier_one(command, tmp_path):
     assert_rows(pq.read_table(tmp_path / "best"), [(1, 2024, "AAA", 50.0)])
 
 
+def test_an_unusual_header_can_be_renamed(command, tmp_path):
+    (tmp_path / "index.csv").write_text("Date,Level (pts)\n2024-01-02,5\n2024-01-03,6\n")
+    command("import", "index", tmp_path / "index.csv", "--rename", "Level (pts)", "index_value")
+    command("run", "silver_index_clean", "--where", "index_value > 5", "--save", tmp_path / "high")
+    assert_rows(pq.read_table(tmp_path / "high"), [(date(2024, 1, 3), 6.0, None, None)])
+
+
 def test_wide_history_is_imported_as_json(command, tmp_path):
     (tmp_path / "wide.csv").write_text("Date,AAA,B.B\n2024-01-02,1//2//3//4,\n")
     command("import", "historical", tmp_path / "wide.csv")

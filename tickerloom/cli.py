@@ -53,6 +53,8 @@ def _run(args: argparse.Namespace) -> None:
     output = [f"output_root={args.output}"] if args.output else []
     options = job_options(job, [*args.option, *output])
     result = job(build_session(args.master), args.data, **options)
+    if args.where:
+        result = result.where(args.where)
     if args.save:
         csv_dialect = {"header": True, "escape": '"'} if args.format == "csv" else {}
         result.write.save(args.save, args.format, **csv_dialect)
@@ -67,7 +69,7 @@ def _tables(args: argparse.Namespace) -> None:
 
 
 def _import(args: argparse.Namespace) -> None:
-    import_csv(build_session(args.master), args.path, args.kind, args.data)
+    import_csv(build_session(args.master), args.path, args.kind, args.data, dict(args.rename))
 
 
 def _receive(args: argparse.Namespace) -> None:
@@ -88,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help="the root of the tables that the job keeps")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--where", help="a SQL condition on the rows to show or save")
     run.add_argument("--save", help="a new folder for the result, which is otherwise shown")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     run.add_argument("--rows", type=int, default=30, help="how many rows to show")
@@ -100,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("import", parents=[common], help="append CSV files to a raw table")
     load.add_argument("kind", choices=RAW_TABLES)
     load.add_argument("path")
+    load.add_argument("--rename", nargs=2, action="append", default=[], metavar=("HEADER", "NAME"))
     load.set_defaults(command=_import)
 
     receive = commands.add_parser("receive", parents=[common], help="record files as deliveries")

@@ -114,7 +114,8 @@ def bronze_refresh_all(
     Every step replaces its output, so after a stop the job is simply run again.
     """
     root = output_folder(spark, output_root)
-    manifest = land(read_table(spark, data_dir, "source_files"), root)
+    deliveries = read_table(spark, data_dir, "source_files")
+    manifest = retry_once(partial(land, deliveries, root), retry_delay_seconds)
     counts = [
         rows.agg(F.lit(RAW_TABLES[kind]).alias("table_name"), F.lit(measure), F.count("*"))
         for kind, loaded in load_all(manifest, root, retry_delay_seconds).items()

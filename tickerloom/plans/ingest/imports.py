@@ -3,6 +3,8 @@
 Both ways append, and stamp ids above those already there, so what comes later wins.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,15 +51,22 @@ def _first_of_each(names: list[str]) -> dict[str, Column]:
     return {name: F.col(f"field_{names.index(name)}") for name in names}
 
 
-def import_csv(spark: SparkSession, path: str, kind: str, data_dir: str) -> None:
+def import_csv(
+    spark: SparkSession,
+    path: str,
+    kind: str,
+    data_dir: str,
+    renames: Mapping[str, str] | None = None,
+) -> None:
     """Append CSV files of any size that share one header to the raw table of their kind.
 
     Spark splits a large file over many tasks, unless it is of a kind that holds free text.
+    ``renames`` gives the column for headers that the usual cleaning would not recognise.
     """
     records = spark.read.csv(
         path, header=True, escape='"', multiLine=kind in FREE_TEXT_KINDS, enforceSchema=False
     )
-    headers = records.columns
+    headers = [(renames or {}).get(header, header) for header in records.columns]
     records = records.toDF(*[f"field_{place}" for place in range(len(headers))])
     table = RAW_TABLES[kind]
     if kind == "historical":

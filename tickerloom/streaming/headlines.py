@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import hour_number, utc_day
 from tickerloom.functions.signals import NEGATIVE, POSITIVE, news_alert
-from tickerloom.operators.rows import first_per_key, union_all
+from tickerloom.operators.joins import join_skewed
+from tickerloom.operators.rows import first_per_key
 from tickerloom.plans.cleaning.feeds import clean_headlines, clean_quotes, labelled_deliveries
 from tickerloom.sources.published import Draft, partitions_of
+from tickerloom.sources.scratch import Scratch
 from tickerloom.streaming.batches import Pace, follow, log_unseen, read_feed, time_partition
 
 SENTIMENT_WINDOWS, SEEN_HEADLINES = "sentiment_windows", "seen_headlines"
@@ -54,7 +56,7 @@ def stream_sentiment_windows(
 
 
 def _hours_after(instant: str, hours: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + hours * 3_600_000_000)
+    return F.col(instant) + F.make_dt_interval(hours=F.lit(hours))
 
 
 def _partitions_within_an_hour(rows: DataFrame, instant: str, direction: int) -> list[int]:
@@ -62,55 +64,61 @@ def _partitions_within_an_hour(rows: DataFrame, instant: str, direction: int) ->
     return partitions_of(rows, F.explode(F.array(*ends)))
 
 
-def with_next_quote(headlines: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each headline once, with the first quote in the hour after it: its own so far, or a new one.
+def _next_quotes(instants: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each ``ticker`` and ``published_at``, the ``next`` quote within an hour, if any.
 
-    Headlines and quotes are laid on one timeline per ticker and clock hour, which is read
-    backward. That forms no pairs, and spreads a busy ticker over its hours. A headline is also
-    laid at the start of the next hour, where its match may lie.
+    Instants and quotes are laid on one timeline per ticker and clock hour, which is read
+    backward. That forms no pairs, and spreads a busy ticker over its hours. An instant is also
+    laid before the start of the next hour, where its match may lie, so it can come back twice.
     """
     hours = F.array(*[hour_number("published_at") + later for later in (0, 1)])
-    asking = headlines.select(
-        *_HEADLINE,
-        F.when(F.isnotnull("quote_id"), F.struct(*_QUOTE)).alias("known"),
-        F.col("published_at").alias("instant"),
-        F.explode(hours).alias("hour"),
-    )
+    asking = instants.select("*", F.explode(hours).alias("hour"))
     offering = quotes.select(
-        "ticker",
-        F.struct(*_QUOTE).alias("offered"),
-        F.col("quote_time").alias("instant"),
-        hour_number("quote_time").alias("hour"),
+        "ticker", F.struct(*_QUOTE).alias("quote"), hour_number("quote_time").alias("hour")
     )
+    time = F.coalesce("published_at", "quote.quote_time")
     backward = (
         Window.partitionBy("ticker", "hour")
-        .orderBy(F.desc("instant"), F.desc_nulls_last("offered.quote_id"))
+        .orderBy(time.desc(), F.desc_nulls_last("quote.quote_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_time = F.col("next.quote_time") <= _hours_after("published_at", 1)
     return (
         asking.unionByName(offering, allowMissingColumns=True)
-        .withColumn("next", F.last("offered", ignorenulls=True).over(backward))
-        .where(F.isnotnull("headline_id"))
+        .withColumn("next", F.last("quote", ignorenulls=True).over(backward))
+        .where(F.col("next.quote_time") <= _hours_after("published_at", 1))
+        .select("ticker", "published_at", "next")
+    )
+
+
+def with_next_quote(headlines: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each headline once, with the first quote after it: the one it has so far, or a new one."""
+    instant = ["ticker", "published_at"]
+    found = _next_quotes(headlines.select(*instant).distinct(), quotes)
+    so_far = F.when(F.isnotnull("quote_id"), F.struct(*_QUOTE))
+    return (
+        join_skewed(headlines, found, instant, "left")
         .groupBy(*_HEADLINE)
-        .agg(F.min(F.least("known", F.when(in_time, F.col("next")))).alias("match"))
+        .agg(F.min(F.least(so_far, "next")).alias("match"))
         .select(*_HEADLINE, "match.quote_id", "match.quote_time", "match.close")
     )
 
 
 def merge_next_quotes(arrivals: DataFrame, draft: Draft) -> None:
     """Match new headlines against the logged quotes, and stored headlines against new quotes."""
-    headlines = arrivals.where(F.isnotnull("headline_id"))
     new_quotes = arrivals.where(F.isnull("headline_id")).select("ticker", *_QUOTE)
-    logged, stored, touched = [], [], []
-    if NEXT_QUOTES in draft:
-        ahead = _partitions_within_an_hour(headlines, "published_at", 1)
-        touched = {*ahead, *_partitions_within_an_hour(new_quotes, "quote_time", -1)}
-        logged, stored = [draft.read(QUOTE_LOG, ahead)], [draft.read(NEXT_QUOTES, touched)]
     first_at_instant = first_per_key(new_quotes, ["ticker", "quote_time"], ["quote_id"])
-    quotes = draft.append(QUOTE_LOG, first_at_instant, time_partition(utc_day("quote_time")))
-    matched = with_next_quote(union_all([headlines, *stored]), union_all([quotes, *logged]))
-    draft.replace_partitions(NEXT_QUOTES, matched, time_partition(utc_day("published_at")), touched)
+    with Scratch(draft.spark) as scratch:
+        headlines = scratch.table(arrivals.where(F.isnotnull("headline_id")))
+        quotes = draft.append(QUOTE_LOG, first_at_instant, time_partition(utc_day("quote_time")))
+        touched = set()
+        if NEXT_QUOTES in draft:
+            ahead = _partitions_within_an_hour(headlines, "published_at", 1)
+            touched = {*ahead, *_partitions_within_an_hour(quotes, "quote_time", -1)}
+            quotes = quotes.unionByName(draft.read(QUOTE_LOG, ahead))
+            headlines = headlines.unionByName(draft.read(NEXT_QUOTES, touched))
+        partition = time_partition(utc_day("published_at"))
+        matched = with_next_quote(headlines, quotes)
+        draft.replace_partitions(NEXT_QUOTES, matched, partition, touched)
 
 
 def stream_headline_next_quote(
