@@ -38,7 +38,9 @@ def add_rows(folder, table, rows):
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, path / f"part-{len(list(path.iterdir()))}.parquet")
+    # A running stream must not see the file half written.
+    pq.write_table(content, path / "_staged")
+    (path / "_staged").rename(path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
 def write_tables(folder, **rows):

@@ -54,29 +54,30 @@ def test_a_later_import_corrects_an_earlier_one(command, tmp_path):
     first, second = tmp_path / "first.csv", tmp_path / "second.csv"
     first.write_text("\ufeffDate,Symbol,Adj Close\n2024-01-02,AAA,10\n2024-06-03,AAA,11\n")
     second.write_text("symbol,unused,Adj-Close,date\naaa,x,12,06/03/2024\naaa,x,15,06/03/2024\n")
-    command("import", "stocks", first)
-    command("import", "stocks", second)
+    command("import", "company_stocks", first)
+    command("import", "company_stocks", second)
     command("run", "top_five_stocks_latest_year", "--save", tmp_path / "best")
     assert_rows(pq.read_table(tmp_path / "best"), [(1, 2024, "AAA", 50.0)])
 
 
 def test_an_unusual_header_can_be_renamed(command, tmp_path):
     (tmp_path / "index.csv").write_text("Date,Level (pts)\n2024-01-02,5\n2024-01-03,6\n")
-    command("import", "index", tmp_path / "index.csv", "--rename", "Level (pts)", "index_value")
+    rename = ["--rename", "Level (pts)", "index_value"]
+    command("import", "company_index", tmp_path / "index.csv", *rename)
     command("run", "silver_index_clean", "--where", "index_value > 5", "--save", tmp_path / "high")
     assert_rows(pq.read_table(tmp_path / "high"), [(date(2024, 1, 3), 6.0, None, None)])
 
 
 def test_wide_history_is_imported_as_json(command, tmp_path):
     (tmp_path / "wide.csv").write_text("Date,AAA,B.B\n2024-01-02,1//2//3//4,\n")
-    command("import", "historical", tmp_path / "wide.csv")
+    command("import", "company_historical_stocks", tmp_path / "wide.csv")
     (row,) = raw_rows(tmp_path / "raw", "company_historical_stocks")
     assert json.loads(row["data"]) == {"Date": "2024-01-02", "AAA": "1//2//3//4", "B.B": None}
 
 
 def test_imported_descriptions_keep_their_line_breaks(command, tmp_path):
     (tmp_path / "firms.csv").write_text('Company Ticker,Description\nAAA,"a ""b""\nc\\d"\nBBB,\n')
-    command("import", "companies", tmp_path / "firms.csv")
+    command("import", "company_info", tmp_path / "firms.csv")
     rows = raw_rows(tmp_path / "raw", "company_info")
     assert [(row["id"], row["description"]) for row in rows] == [(1, 'a "b"\nc\\d'), (2, None)]
 
@@ -89,3 +90,21 @@ def test_received_files_land_byte_for_byte(command, tmp_path, capsys):
     command("run", "land_source_files", "--output", tmp_path / "lake")
     assert (tmp_path / "lake/datasets/some_one/año 1.csv").read_bytes() == content
     assert "año 1.csv" in capsys.readouterr().out
+
+
+def test_a_file_keeps_its_own_ids_and_a_foreign_file_is_refused(command, tmp_path):
+    (tmp_path / "firms.csv").write_text("ID,Company Ticker\n70,AAA\n")
+    command("import", "company_info", tmp_path / "firms.csv")
+    assert [row["id"] for row in raw_rows(tmp_path / "raw", "company_info")] == [70]
+    with pytest.raises(ValueError, match="None of the headers"):
+        command("import", "company_stocks", tmp_path / "firms.csv")
+
+
+def test_downloads_and_a_member_list_give_trends(command, tmp_path):
+    (tmp_path / "members.csv").write_text("Symbol\nAAA\n")
+    (tmp_path / "wide.csv").write_text("Price,Close\nTicker,AAA\n2024-01-02,8\n2024-01-03,10\n")
+    command("import", "index_members", tmp_path / "members.csv")
+    command("receive", "download", tmp_path / "wide.csv", "--dataset", "some/feed")
+    command("import-downloads")
+    command("run", "price_trend", "--save", tmp_path / "trends")
+    assert_rows(pq.read_table(tmp_path / "trends"), [("AAA", 2, 8.0, 10.0, 25.0, "ALCISTA")])

@@ -2,18 +2,22 @@
 
 import hashlib
 import json
+import random
 import re
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests import plain
 from tests.awkward_tables import delivery_rows
 from tests.support import assert_rows, raw_rows, tuples, write_tables
 from tickerloom.plans.ingest import bronze, landing, reshaping
 from tickerloom.plans.ingest.deliveries import RAW_TABLES
+from tickerloom.sources import raw_zone
 from tickerloom.sources.published import TableSet
+from tickerloom.sources.tables import read_table
 from tickerloom.steps import StepsFailed
 
 FLAT_LOADS = {
@@ -53,6 +57,21 @@ def test_a_name_that_leaves_its_folder_fails_the_job(spark, tmp_path, root, data
     assert not list(Path(root).rglob("x*"))
 
 
+def test_landing_survives_a_task_that_dies_after_writing(spark, awkward_dir, root):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    files = read_table(spark, awkward_dir, "source_files").selectExpr(
+        "concat('datasets/', file_id) AS path", "content"
+    )
+    landed = raw_zone.write_files(files, f"file:{root}")
+    manifest = tuples(landed.mapInArrow(die_once, landed.schema).select("path", "size_bytes"))
+    assert sorted(manifest) == sorted((path, len(data)) for path, data in files_under(root).items())
+    assert sum(path.is_file() for path in Path(root).rglob("*")) == files.count()
+
+
 def test_a_name_may_lead_into_a_subfolder(spark, tmp_path, root):
     files = delivery_rows([("a/b", "2025/..x.csv", "stocks", "x")])
     landing.land_source_files(spark, write_tables(tmp_path, source_files=files), root)
@@ -77,6 +96,19 @@ def test_history_records_become_json_documents(spark, data_dir):
     )
 
 
+def test_random_text_splits_as_in_pythons_reader(spark, tmp_path):
+    # These files are made-up noise, with stray and unclosed quotes.
+    chance = random.Random(11)
+    pieces = ["a", "📈", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n", "\u2028", "#", "\x00"]
+    bodies = ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(3_000)]
+    files = [("a/b", str(n), "companies", f"id,ceo,isin\n{body}") for n, body in enumerate(bodies)]
+    data_dir = write_tables(tmp_path, source_files=delivery_rows(files))
+    assert_rows(
+        bronze.bronze_load_company_info(spark, data_dir).select("file_id", "id", "ceo", "isin"),
+        [(file_id, *record.values()) for file_id, record in plain.records(data_dir, "companies")],
+    )
+
+
 def test_a_very_long_field_survives_whole(spark, tmp_path):
     description = 'a "quoted", line\n' * 30_000
     content = 'id,description\n1,"{}"\n2,short\n'.format(description.replace('"', '""'))

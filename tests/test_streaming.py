@@ -2,16 +2,29 @@
 
 import itertools
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
-from tests.support import STATEMENTS, add_rows, assert_matches_sql, assert_rows, raw_rows, tuples
+from tests.support import (
+    STATEMENTS,
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    instant,
+    price_rows,
+    raw_rows,
+    tuples,
+    write_tables,
+)
 from tickerloom.catalog import AREAS
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.published import TableSet
-from tickerloom.streaming import price_files
+from tickerloom.streaming import price_files, quotes
 from tickerloom.streaming.batches import Pace
 
 FEEDS = ("market_quotes", "news_headlines", "source_files")
@@ -55,6 +68,31 @@ def test_shuffled_batches_and_a_replay_change_nothing(
     assert next(publications) == 5
 
 
+def test_a_running_stream_picks_up_new_quotes_and_new_closes(spark, tmp_path, root):
+    data_dir = write_tables(tmp_path / "raw")
+
+    def alerts_after(day, close, quote):
+        bar = ("AAA", date(2024, 1, day), close)
+        add_rows(data_dir, "company_stocks", price_rows([bar], first_id=day))
+        row = {"quote_id": day, "ticker": "AAA", "quote_time": instant(f"2024-01-{day + 1}")}
+        add_rows(data_dir, "market_quotes", [{**row, "close": quote}])
+        query.processAllAvailable()
+        alerts = TableSet(spark, f"{root}/live/price_alerts").read(quotes.PRICE_ALERTS)
+        return alerts.select("direction", "previous_close")
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(quotes.stream_price_alerts, spark, data_dir, root, Pace(1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            assert_rows(alerts_after(10, close=100, quote=110.0), [("up", 100.0)])
+            assert_rows(alerts_after(11, close=200, quote=110.0), [("up", 100.0), ("down", 200.0)])
+        finally:
+            query.stop()
+    assert running.result().count() == 2
+
+
 def test_price_files_are_ingested(spark, data_dir):
     assert_rows(price_files.stream_stock_file_ingest(spark, data_dir), plain.file_prices(data_dir))
 

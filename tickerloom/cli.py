@@ -9,9 +9,10 @@ from datetime import date
 
 from tickerloom.catalog import AREAS, JOBS, Job
 from tickerloom.plans.ingest.deliveries import RAW_TABLES
-from tickerloom.plans.ingest.imports import import_csv, receive_files
+from tickerloom.plans.ingest.imports import import_csv, import_downloads, receive_files
 from tickerloom.session import build_session
 from tickerloom.sources.published import TableSet
+from tickerloom.sources.tables import SCHEMAS
 from tickerloom.streaming.batches import Pace
 
 # How the text of an option is read, by the type of the job's parameter. The rest is JSON.
@@ -69,13 +70,17 @@ def _tables(args: argparse.Namespace) -> None:
 
 
 def _import(args: argparse.Namespace) -> None:
-    import_csv(build_session(args.master), args.path, args.kind, args.data, dict(args.rename))
+    import_csv(build_session(args.master), args.path, args.table, args.data, dict(args.rename))
 
 
 def _receive(args: argparse.Namespace) -> None:
     receive_files(build_session(args.master), args.path, args.dataset, args.kind, args.data)
 
 
+def _import_downloads(args: argparse.Namespace) -> None:
+    import_downloads(build_session(args.master), args.data)
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="a Spark master, if spark-submit gives none")
@@ -101,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     tables.set_defaults(command=_tables)
 
     load = commands.add_parser("import", parents=[common], help="append CSV files to a raw table")
-    load.add_argument("kind", choices=RAW_TABLES)
+    load.add_argument("table", choices=[name for name in SCHEMAS if name != "source_files"])
     load.add_argument("path")
     load.add_argument("--rename", nargs=2, action="append", default=[], metavar=("HEADER", "NAME"))
     load.set_defaults(command=_import)
@@ -111,6 +116,11 @@ def _parser() -> argparse.ArgumentParser:
     receive.add_argument("path")
     receive.add_argument("--dataset", required=True, metavar="OWNER/NAME")
     receive.set_defaults(command=_receive)
+
+    downloads = commands.add_parser(
+        "import-downloads", parents=[common], help="append received price downloads to the quotes"
+    )
+    downloads.set_defaults(command=_import_downloads)
     return parser
 
 

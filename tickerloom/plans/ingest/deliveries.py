@@ -41,9 +41,9 @@ def raw_columns(kind: str) -> list[str]:
     return source_columns(RAW_TABLES[kind])
 
 
-def header_rule(kind: str) -> Callable[[Column], Column]:
-    """How the headers of a kind of file become the names of raw columns."""
-    return index_column if kind == "index" else snake_case
+def header_rule(table: str) -> Callable[[Column], Column]:
+    """How the headers of files become the names of a raw table's columns."""
+    return index_column if table == "company_index" else snake_case
 
 
 def read_records(files: DataFrame, kind: str) -> DataFrame:
@@ -53,7 +53,7 @@ def read_records(files: DataFrame, kind: str) -> DataFrame:
     """
     if kind != "historical":
         schema = StructType([StructField(name, StringType()) for name in raw_columns(kind)])
-        return read_columns(files, schema, header_rule(kind))
+        return read_columns(files, schema, header_rule(RAW_TABLES[kind]))
     return read_documents(files).withColumns(
         {
             "date_text": F.try_element_at("document", F.lit("Date")),

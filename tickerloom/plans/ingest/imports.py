@@ -1,33 +1,38 @@
-"""Bringing CSV files from a folder into the raw tables that all jobs read.
-
-Both ways append, and stamp ids above those already there, so what comes later wins.
-"""
+"""Bringing files from a folder into the raw tables that all jobs read. Everything here appends."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tickerloom.plans.ingest.deliveries import RAW_TABLES, header_rule
+from tickerloom.functions.dates import DAY_SECONDS
+from tickerloom.plans.ingest.deliveries import header_rule
+from tickerloom.plans.ingest.reshaping import wide_prices_to_long
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.tables import SCHEMAS, read_table, source_columns
 
-# The kinds of file whose fields may hold line breaks.
-FREE_TEXT_KINDS = ("companies", "reviews", "risk")
+# The tables whose fields may hold line breaks.
+FREE_TEXT_TABLES = ("company_info", "company_reviews", "company_risk_analysis", "news_headlines")
 
 
-def _append(rows: DataFrame, data_dir: str, table: str) -> None:
-    """Add rows to a raw table with rising ids and the current time. Absent columns are null."""
-    spark, schema = rows.sparkSession, SCHEMAS[table]
-    key, greatest = schema.names[0], None
+def _with_ids(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """Give rows that bring no ids at all rising ones, above those that the table holds."""
+    spark, key, greatest = rows.sparkSession, SCHEMAS[table].names[0], None
+    if key in rows.columns and not rows.where(F.isnotnull(key)).isEmpty():
+        return rows
     if Folder(spark, data_dir).names(f"{table}.parquet"):
         greatest = read_table(spark, data_dir, table).agg(F.max(key)).first()[0]
-    values = {
-        **{name: F.col(name) for name in rows.columns},
-        key: F.monotonically_increasing_id() + (greatest or 0) + 1,
-        "loaded_at": F.current_timestamp(),
-        "delivered_at": F.current_timestamp(),
-    }
+    return rows.withColumn(key, F.monotonically_increasing_id() + (greatest or 0) + 1)
+
+
+def _append(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Add rows to a raw table, stamped with the current time. Absent columns are null."""
+    schema = SCHEMAS[table]
+    if schema[0].dataType == LongType():
+        rows = _with_ids(rows, data_dir, table)
+    values = dict.fromkeys(("loaded_at", "delivered_at", "received_at"), F.current_timestamp())
+    values |= {name: F.col(name) for name in rows.columns}
     columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
     rows.select(*columns).write.parquet(f"{data_dir}/{table}.parquet", mode="append")
 
@@ -54,27 +59,38 @@ def _first_of_each(names: list[str]) -> dict[str, Column]:
 def import_csv(
     spark: SparkSession,
     path: str,
-    kind: str,
+    table: str,
     data_dir: str,
     renames: Mapping[str, str] | None = None,
 ) -> None:
-    """Append CSV files of any size that share one header to the raw table of their kind.
+    """Add CSV files of any size that share one header to a raw table.
 
-    Spark splits a large file over many tasks, unless it is of a kind that holds free text.
+    Spark splits a large file over many tasks, unless the table is one that holds free text.
     ``renames`` gives the column for headers that the usual cleaning would not recognise.
     """
     records = spark.read.csv(
-        path, header=True, escape='"', multiLine=kind in FREE_TEXT_KINDS, enforceSchema=False
+        path, header=True, escape='"', multiLine=table in FREE_TEXT_TABLES, enforceSchema=False
     )
     headers = [(renames or {}).get(header, header) for header in records.columns]
     records = records.toDF(*[f"field_{place}" for place in range(len(headers))])
-    table = RAW_TABLES[kind]
-    if kind == "historical":
+    if table == "company_historical_stocks":
         fields = _first_of_each(headers)
         document = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
         columns = [F.to_json(document).alias("data")]
     else:
-        names = spark.range(1).select(F.transform(F.lit(headers), header_rule(kind))).first()[0]
+        names = spark.range(1).select(F.transform(F.lit(headers), header_rule(table))).first()[0]
         fields = _first_of_each(names)
         columns = [fields[name].alias(name) for name in source_columns(table) if name in fields]
+    if not columns:
+        raise ValueError(f"None of the headers {headers} names a column of {table}")
     _append(records.select(*columns), data_dir, table)
+
+
+def import_downloads(spark: SparkSession, data_dir: str) -> None:
+    """Add the days of the delivered price downloads to the quotes, for charts without a live feed.
+
+    They are timed at the start of their day, so any live quote of that day takes precedence.
+    """
+    days = wide_prices_to_long(spark, data_dir).orderBy("file_id")
+    midnight = F.timestamp_seconds(F.unix_date("date").cast("bigint") * DAY_SECONDS)
+    _append(days.withColumn("quote_time", midnight), data_dir, "market_quotes")

@@ -31,7 +31,7 @@ def _unquoted(field: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of one record as an array; an empty field is empty text."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(
         F.split(record, ",")
     )
