@@ -31,6 +31,13 @@ def test_phases_equal_a_walk_along_each_series(spark, data_dir):
     )
 
 
+def test_a_series_may_span_many_batches(spark, tmp_path):
+    points = [(day, float(n * n % 7 + 1)) for n, day in enumerate(weekdays("1900-01-01", 30_000))]
+    data_dir = write_tables(tmp_path, company_stocks=price_rows(("AAA", *p) for p in points))
+    expected = [("AAA", n, *row) for n, row in enumerate(phases_of(points), 1)]
+    assert_rows(cycles.bull_bear_phases(spark, data_dir), expected)
+
+
 def test_a_reversal_of_exactly_a_fifth_counts(spark, tmp_path):
     days = weekdays("2024-01-01", 5)
     closes = [("AAA", day, close) for day, close in zip(days, [100, 80, 80, 96, 90])]

@@ -5,6 +5,7 @@ grows with the logarithm of the longest chain, and the number of edges never gro
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import join_skewed
 from tickerloom.sources.scratch import materialize
 
+_BATCHES_AT_ONCE = 100
+
 
 def lowest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of some edges, and for each the lowest node that those edges connect it to."""
@@ -29,9 +32,9 @@ def lowest_connected(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by stars: a combiner that saves passes."""
-    for batch in batches:
-        nodes, roots = lowest_connected(batch["node"].to_numpy(), batch["root"].to_numpy())
+    """Replace a bounded number of edges at a time by stars: a combiner that saves passes."""
+    for edges in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        nodes, roots = lowest_connected(edges["node"].to_numpy(), edges["root"].to_numpy())
         linked = nodes != roots
         yield pa.record_batch({"node": nodes[linked], "root": roots[linked]})
 

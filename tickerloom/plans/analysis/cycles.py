@@ -1,14 +1,15 @@
 """The ups and downs of the index and of every stock.
 
-A series holds one point per date, so the calendar bounds what a window or a fold over it sees.
+A series holds one point per date, so the calendar bounds what a window over it sees.
 Each job shuffles the points by series once, and all its later steps keep that partitioning.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import percent_change, positive
 from tickerloom.functions.signals import FALLING, RISING, TREND_CLOSES, trend_label
+from tickerloom.operators.reversals import reversal_phases
 from tickerloom.operators.rows import each_of, top_per_group
 from tickerloom.operators.windows import (
     along,
@@ -117,59 +118,12 @@ def moving_average_crosses(
     )
 
 
-def _turning_points(points: Column) -> Column:
-    """The ends of a series' phases, from its first point to its last, with ``confirmed_date``.
-
-    Where one phase ends depends on where the one before ended, so this is a fold, not a window.
-    """
-
-    def turn(point: Column, confirmed_date: Column) -> Column:
-        return point.withField("confirmed_date", confirmed_date)
-
-    def state(extreme: Column, turns: Column) -> Column:
-        return F.struct(extreme.alias("extreme"), turns.alias("turns"))
-
-    def advance(before: Column, point: Column) -> Column:
-        value, extreme, turns = point["value"], before["extreme"]["value"], before["turns"]
-        in_bull = F.size(turns) % 2 == 1
-        extends = F.when(in_bull, value > extreme).otherwise(value < extreme)
-        reverses = F.when(in_bull, value <= BULL_END_RATIO * extreme).otherwise(
-            value >= BEAR_END_RATIO * extreme
-        )
-        confirmed = F.concat(turns, F.array(turn(before["extreme"], point["date"])))
-        return (
-            F.when(reverses, state(point, confirmed))
-            .when(extends, state(point, turns))
-            .otherwise(before)
-        )
-
-    first, last = F.element_at(points, 1), F.element_at(points, -1)
-    unconfirmed = F.lit(None).cast("date")
-    start = state(first, F.array(turn(first, unconfirmed)))
-    return F.concat(F.aggregate(points, start, advance)["turns"], F.array(turn(last, unconfirmed)))
-
-
 def bull_bear_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history cut into bull and bear markets: a phase ends where a 20% reversal began."""
-    order = Window.partitionBy("series").orderBy("phase_no")
-    return (
-        read_series(spark, data_dir)
-        .repartition("series")
-        .groupBy("series")
-        .agg(F.sort_array(F.collect_list(F.struct("date", "value"))).alias("points"))
-        .select("series", F.posexplode(_turning_points(F.col("points"))).alias("phase_no", "turn"))
-        .select(
-            "series",
-            "phase_no",
-            F.when(F.col("phase_no") % 2 == 1, "bull").otherwise("bear").alias("phase"),
-            F.lag("turn.date").over(order).alias("start_date"),
-            F.lag("turn.value").over(order).alias("start_value"),
-            F.col("turn.date").alias("end_date"),
-            F.col("turn.value").alias("end_value"),
-            "turn.confirmed_date",
-        )
-        .where(F.col("phase_no") > 0)
-    )
+    phases = reversal_phases(read_series(spark, data_dir), BULL_END_RATIO, BEAR_END_RATIO)
+    phase = F.when(F.col("phase_no") % 2 == 1, "bull").otherwise("bear").alias("phase")
+    ends = ["start_date", "start_value", "end_date", "end_value"]
+    return phases.select("series", "phase_no", phase, *ends, "confirmed_date")
 
 
 def rolling_52_week_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.arrays import first_of_runs, sorted_places
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.numbers import finite, number, percent_change, positive
 from tickerloom.functions.text import upper_key
@@ -168,24 +169,27 @@ def unnest_history(raw: DataFrame) -> DataFrame:
     parsed = F.from_json("data", "map<string, variant>", {"allowSingleQuotes": "false"})
     # The parser would overlook anything that follows the object.
     ends_with_object = F.btrim("data", F.lit(" \t\r\n")).endswith("}")
-    documents = raw.where(ends_with_object).select(
-        "row_id", F.reverse(F.map_entries(parsed)).alias("entries")
-    )
     keys = F.col("entries.key")
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    winners = first_of_runs("places", "name")
+    settled = F.transform(winners, lambda place: F.get("entries", place["index"]))
     date_entry = F.get("entries", F.array_position(keys, "Date").cast("int") - 1)
-    described = documents.withColumns(
-        {
-            "date_text": F.try_variant_get(date_entry["value"], "$", "string"),
-            "repeated_keys": F.when(F.size(F.array_distinct(keys)) < F.size(keys), keys),
-        }
+    documents = (
+        raw.where(ends_with_object)
+        .select("row_id", F.reverse(F.map_entries(parsed)).alias("entries"))
+        .withColumn("places", F.when(has_repeats, sorted_places(keys)))
+        .withColumn("date_text", F.try_variant_get(date_entry["value"], "$", "string"))
+        .select(
+            "row_id",
+            parse_date("date_text").alias("trade_date"),
+            F.coalesce(settled, "entries").alias("entries"),
+        )
     )
-    dated = drop_missing(described.withColumn("trade_date", parse_date("date_text")), "trade_date")
-    key, value = F.col("entry.key"), F.col("entry.value")
-    counts = F.isnull("repeated_keys") | (F.array_position("repeated_keys", key) - 1 == F.col("at"))
     return (
-        dated.select("*", F.posexplode("entries").alias("at", "entry"))
-        .where((key != "Date") & counts & (F.schema_of_variant(value) == "STRING"))
-        .select("row_id", "trade_date", key, value.cast("string").alias("packed"))
+        drop_missing(documents, "trade_date")
+        .select("row_id", "trade_date", F.inline("entries"))
+        .where((F.col("key") != "Date") & (F.schema_of_variant("value") == "STRING"))
+        .select("row_id", "trade_date", "key", F.col("value").cast("string").alias("packed"))
     )
 
 

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions import headers
+from tickerloom.functions.arrays import first_of_runs, sorted_places
 from tickerloom.functions.dates import parse_date
 from tickerloom.functions.numbers import integer, number
 from tickerloom.functions.text import upper_key
-from tickerloom.operators.rows import drop_missing
+from tickerloom.operators.rows import drop_missing, evaluated_once
 from tickerloom.plans.cleaning.prices import OHLCV
 from tickerloom.plans.ingest.deliveries import current_files, read_records
 from tickerloom.sources.csv_files import explode_records, split_fields, with_header
@@ -64,17 +65,27 @@ def company_id_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ticker_layouts(files: DataFrame) -> DataFrame:
     """Add ``layouts``: for each ticker of a download, the index of each of its price columns."""
 
-    def layout(ticker: Column) -> Column:
-        def index_of(field: str) -> Column:
-            wanted = F.struct(F.lit(field.title()).alias("header"), ticker.alias("tickers"))
-            return (F.array_position("labels", wanted).cast("int") - 1).alias(field)
+    def label(field: Column, ticker: Column) -> Column:
+        return F.struct(upper_key(ticker).alias("ticker"), field.alias("field"))
 
-        return F.struct(ticker.alias("ticker"), *map(index_of, OHLCV))
+    def price_column(place: Column) -> Column:
+        name = place["name"]
+        is_price = name["field"].isin(*map(str.title, OHLCV)) & name["ticker"].isNotNull()
+        return F.when(is_price, name.withField("index", place["index"]))
 
+    def layout(column: Column, at: Column) -> Column:
+        own = F.filter(F.slice("columns", at + 1, len(OHLCV)), lambda c: c.ticker == column.ticker)
+        indexes = F.map_from_arrays(own["field"], own["index"])
+        return F.struct(column.ticker.alias("ticker"), indexes.alias("indexes"))
+
+    labels = F.zip_with("header", split_fields(F.get("lines", 1)), label)
+    distinct_places = first_of_runs("places", "name")
+    # Sorted by ticker, a ticker's columns lie side by side, and its first sees them all.
     return (
-        files.withColumn("tickers", F.transform(split_fields(F.get("lines", 1)), upper_key))
-        .withColumn("labels", F.arrays_zip("header", "tickers"))
-        .withColumn("layouts", F.transform(F.array_distinct(F.array_compact("tickers")), layout))
+        files.withColumn("places", sorted_places(labels))
+        .withColumn("columns", F.array_compact(F.transform(distinct_places, price_column)))
+        .withColumn("layouts", F.transform("columns", layout))
+        .withColumn("layouts", first_of_runs("layouts", "ticker"))
     )
 
 
@@ -95,6 +106,6 @@ def wide_prices_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id",
         "date",
         "ticker",
-        *[number(F.get("fields", F.col(field))).alias(field) for field in OHLCV],
+        *[number(F.get("fields", F.col("indexes")[name.title()])).alias(name) for name in OHLCV],
     )
-    return drop_missing(prices, "ticker").where(F.coalesce(*OHLCV).isNotNull())
+    return evaluated_once(prices).where(F.coalesce(*OHLCV).isNotNull())

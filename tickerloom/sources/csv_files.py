@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerloom.functions.arrays import first_of_runs, sorted_places
+
 # Possessive quantifiers never backtrack, so time is linear and long fields cannot overflow the
 # stack. An unclosed quote runs to the end of the file.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -60,7 +62,8 @@ def explode_records(files: DataFrame, header_lines: int = 1) -> DataFrame:
     ``too_long``, which is true if it has more fields than the header.
     """
     return (
-        files.select("*", F.posexplode("lines").alias("line_no", "record"))
+        files.withColumn("width", F.size("header"))
+        .select("*", F.posexplode("lines").alias("line_no", "record"))
         .drop("lines")
         .where(F.col("line_no") >= header_lines)
         .withColumns(
@@ -69,7 +72,7 @@ def explode_records(files: DataFrame, header_lines: int = 1) -> DataFrame:
                 "fields": split_fields(F.col("record")),
             }
         )
-        .withColumn("too_long", F.size("fields") > F.size("header"))
+        .withColumn("too_long", F.size("fields") > F.col("width"))
     )
 
 
@@ -97,10 +100,9 @@ def read_documents(files: DataFrame) -> DataFrame:
     """The files' records with a ``document`` added: a map from each header name to its field."""
     located = (
         with_header(files)
+        .withColumn("places", sorted_places("header"))
+        .withColumn("indexes", F.sort_array(first_of_runs("places", "name")["index"]))
         .withColumn("names", F.array_distinct("header"))
-        .withColumn(
-            "indexes", F.transform("names", lambda name: F.array_position("header", name) - 1)
-        )
     )
     return explode_records(located).withColumn(
         "document", F.map_from_arrays("names", F.transform("indexes", field_at))

@@ -5,9 +5,10 @@ Every batch is aggregated before it is shuffled, so a busy ticker does not burde
 
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.arrays import first_of_runs
 from tickerloom.functions.dates import utc_day, utc_hour
 from tickerloom.functions.numbers import percent_change
 from tickerloom.functions.signals import TREND_CLOSES, trend_columns
@@ -110,13 +111,9 @@ def _with_trend(tickers: DataFrame) -> DataFrame:
 
 def _combine_trends(trends: DataFrame) -> DataFrame:
     """Merge the at most two rows of each ticker, the stored one and the batch's."""
-
-    def opens_a_day(quote: Column, place: Column) -> Column:
-        return ~quote["date"].eqNullSafe(F.get("recent", place - 1)["date"])
-
     newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
     merged = trends.groupBy("ticker").agg(newest_first.alias("recent"))
-    latest_days = F.slice(F.filter("recent", opens_a_day), 1, TREND_CLOSES)
+    latest_days = F.slice(first_of_runs("recent", "date"), 1, TREND_CLOSES)
     return _with_trend(merged.withColumn("recent", latest_days))
 
 
