@@ -15,7 +15,7 @@ from tests.awkward_tables import delivery_rows
 from tests.support import assert_rows, raw_rows, tuples, write_tables
 from tickerloom.plans.ingest import bronze, landing, reshaping
 from tickerloom.plans.ingest.deliveries import RAW_TABLES
-from tickerloom.sources import raw_zone
+from tickerloom.sources import csv_files, raw_zone
 from tickerloom.sources.published import TableSet
 from tickerloom.sources.tables import read_table
 from tickerloom.steps import StepsFailed
@@ -109,6 +109,16 @@ def test_random_text_splits_as_in_pythons_reader(spark, tmp_path):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_file_is_shared_among_tasks_and_keeps_its_order(spark, tmp_path, root, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_PIECE", 10)
+    content = "\n".join(["symbol", *map(str, range(1, 101))])
+    data_dir = write_tables(tmp_path, source_files=delivery_rows([("a/b", "c", "stocks", content)]))
+    assert len(bronze.bronze_load_stocks(spark, data_dir, root).inputFiles()) > 2
+    loaded = TableSet(spark, f"{root}/bronze/company_stocks").read("company_stocks")
+    assert_rows(loaded.select("line_no", "symbol"), [(n, str(n)) for n in range(1, 101)])
+
+
 def test_a_very_long_field_survives_whole(spark, tmp_path):
     description = 'a "quoted", line\n' * 30_000
     content = 'id,description\n1,"{}"\n2,short\n'.format(description.replace('"', '""'))

@@ -92,7 +92,7 @@ def _ticker_layouts(files: DataFrame) -> DataFrame:
 def wide_prices_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticker and day from downloads that have a column per field and ticker.
 
-    Each file's two header lines are resolved once, so the reshaping needs no shuffle.
+    Each file's two header lines are resolved once, so the cells need no grouping.
     """
     files = _ticker_layouts(with_header(current_files(spark, data_dir, "download")))
     records = explode_records(files, header_lines=2).select(

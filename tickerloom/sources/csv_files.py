@@ -5,8 +5,7 @@ an absent one. Here the order differs from file to file and the field count deci
 record is sound, so files are split with Spark's pattern functions instead.
 
 The dialect: commas; LF or CRLF; double-quoted fields may hold commas, line breaks and doubled
-quotes; a backslash is an ordinary character; blank lines are no records. A file is one value of
-one row, so splitting it needs no shuffle.
+quotes; a backslash is an ordinary character; blank lines are no records.
 """
 
 from collections.abc import Callable
@@ -16,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerloom.functions.arrays import first_of_runs, sorted_places
+from tickerloom.functions.columns import column_rule
+
+RECORDS_PER_PIECE = 10_000
 
 # Possessive quantifiers never backtrack, so time is linear and long fields cannot overflow the
 # stack. An unclosed quote runs to the end of the file.
@@ -31,6 +33,7 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after_quotes)).otherwise(field)
 
 
+@column_rule
 def split_fields(record: Column) -> Column:
     """The fields of one record as an array; an empty field is empty text."""
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
@@ -55,24 +58,31 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def _in_pieces(files: DataFrame, header_lines: int) -> DataFrame:
+    """The files' records in pieces, spread so that a large file does not burden one task."""
+
+    def piece(before: Column) -> Column:
+        records = F.slice("lines", before + header_lines + 1, RECORDS_PER_PIECE)
+        return F.struct(before.alias("records_before"), records.alias("records"))
+
+    pieces = F.transform(F.sequence(F.lit(0), F.size("lines"), F.lit(RECORDS_PER_PIECE)), piece)
+    cut = files.select("*", F.inline(pieces)).drop("lines")
+    return cut.hint("rebalance", "file_id", "records_before")
+
+
 def explode_records(files: DataFrame, header_lines: int = 1) -> DataFrame:
-    """One row per record of files that went through ``with_header``.
+    """One row per record of files that have a ``file_id`` and went through ``with_header``.
 
     Adds ``line_no`` (from 1 after the header), the ``record`` as text, its ``fields``, and
     ``too_long``, which is true if it has more fields than the header.
     """
     return (
-        files.withColumn("width", F.size("header"))
-        .select("*", F.posexplode("lines").alias("line_no", "record"))
-        .drop("lines")
-        .where(F.col("line_no") >= header_lines)
-        .withColumns(
-            {
-                "line_no": F.col("line_no") + (1 - header_lines),
-                "fields": split_fields(F.col("record")),
-            }
-        )
+        _in_pieces(files.withColumn("width", F.size("header")), header_lines)
+        .select("*", F.posexplode("records").alias("place", "record"))
+        .withColumn("line_no", F.col("records_before") + F.col("place") + 1)
+        .withColumn("fields", split_fields("record"))
         .withColumn("too_long", F.size("fields") > F.col("width"))
+        .drop("records", "records_before", "place", "width")
     )
 
 
