@@ -29,6 +29,12 @@ def test_jobs_read_and_shuffle_no_more_than_needed(spark, sample_dir, name, colu
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
+def test_falls_and_recoveries_share_one_scan_of_the_prices(spark, sample_dir):
+    falls = JOBS["crisis_fall_and_recovery"](spark, sample_dir)
+    falls.collect()
+    assert re.search(r"ReusedExchange.*hashpartitioning\(series", plan_of(falls))
+
+
 def test_the_label_filter_reaches_the_scan(spark, sample_dir):
     assert "PushedFilters: [In(label" in plan_of(JOBS["sentiment_share"](spark, sample_dir))
 

@@ -4,15 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import column_rule
-from tickerloom.functions.text import trim
+from tickerloom.functions.text import padded, trim
 
 HOUR_SECONDS = 3_600
 DAY_SECONDS = 86_400
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DAY = rf"^{_YEAR}-\d\d-\d\d"
-_US_DAY = rf"^(\d\d)/(\d\d)/({_YEAR})\z"
+_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_IN_UTC = padded(rf"({_ISO_DAY})(?:{_CLOCK}Z?)?")
+_WITH_OFFSET = padded(rf"{_ISO_DAY}{_CLOCK}[+-]\d\d:\d\d")
+_US_DAY = padded(rf"(\d\d)/(\d\d)/({_YEAR})")
 
 
 @column_rule
@@ -38,22 +40,13 @@ def parse_date(text: Column) -> Column:
     Accepted are ``yyyy-MM-dd``, ``MM/dd/yyyy`` and ``yyyy-MM-dd HH:mm:ss``, the last with a
     space or ``T`` and an optional ``Z`` or offset. The usual form is tried first, untrimmed.
     """
-    trimmed = trim(text)
-    return (
-        F.when(text.rlike(rf"{_ISO_DAY}\z"), text.try_cast("date"))
-        .when(
-            trimmed.rlike(rf"{_ISO_DAY}(?:{_CLOCK}Z?)?\z"),
-            F.substring(trimmed, 1, 10).try_cast("date"),
-        )
-        .when(
-            trimmed.rlike(_US_DAY),
-            F.regexp_replace(trimmed, _US_DAY, "$3-$1-$2").try_cast("date"),
-        )
-        .when(
-            trimmed.rlike(rf"{_ISO_DAY}{_CLOCK}[+-]\d\d:\d\d\z"),
-            utc_day(trimmed.try_cast("timestamp")),
-        )
+    day = (
+        F.when(text.rlike(rf"\A{_ISO_DAY}\z"), text)
+        .when(text.rlike(_IN_UTC), F.regexp_extract(text, _IN_UTC, 1))
+        .when(text.rlike(_US_DAY), F.regexp_replace(text, _US_DAY, "$3-$1-$2"))
     )
+    instant = F.when(text.rlike(_WITH_OFFSET), trim(text))
+    return F.coalesce(day.try_cast("date"), utc_day(instant.try_cast("timestamp")))
 
 
 def date_parts(day: Column | str) -> dict[str, Column]:

@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import column_rule
-from tickerloom.functions.text import WHITE_SPACE, has_ends_in, trim
+from tickerloom.functions.text import has_ends_in, padded, trim
 
-_PADDED_NUMBER = r"(?U)^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+_NUMBER = padded(r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+")
+_INTEGER = padded(r"[+-]?+\d++")
 NOT_AVAILABLE = "N/A"
 
 
@@ -25,8 +26,7 @@ def number(text: Column) -> Column:
     1 to 9 and ends in a digit, so ordinary values skip the pattern, which is the costly part.
     """
     ordinary = has_ends_in(text, "19", "09") & ~text.contains(",")
-    unpadded = F.btrim(text, F.lit(WHITE_SPACE))
-    digits = F.when(ordinary, text).when(text.rlike(_PADDED_NUMBER), unpadded)
+    digits = F.when(ordinary, text).when(text.rlike(_NUMBER), trim(text))
     return finite(digits.try_cast("double"))
 
 
@@ -46,8 +46,7 @@ def count_or_zero(text: Column) -> Column:
 @column_rule
 def integer(text: Column) -> Column:
     """Digits with an optional sign as an exact 64-bit integer; else null."""
-    trimmed = trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
+    return F.when(text.rlike(_INTEGER), trim(text).try_cast("bigint"))
 
 
 @column_rule

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import column_rule
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
 # What exports write in place of an absent value, in any case.
-MISSING_WORDS = ("nan", "none")
+MISSING_WORDS = ("NAN", "NONE")
 UNKNOWN = "Unknown"
 
+_SPACE = r"\p{IsWhite_Space}"
+_PADDING = rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
+
+
+def padded(pattern: str) -> str:
+    """A pattern for a whole text that matches the given one once it is trimmed."""
+    return rf"\A{_SPACE}*+{pattern}{_SPACE}*+\z"
+
 
 def has_ends_in(text: Column, first: str, last: str) -> Column:
     """Whether the first and last character lie in ASCII ranges, given by their two bounds.
@@ -27,21 +30,21 @@ def has_ends_in(text: Column, first: str, last: str) -> Column:
 @column_rule
 def trim(text: Column) -> Column:
     """The text without white space of any kind at either end."""
-    return F.when(has_ends_in(text, "!~", "!~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.regexp_replace(text, _PADDING, "")
 
 
 @column_rule
 def clean_text(text: Column) -> Column:
     """The trimmed text; null if it is empty or one of the missing words."""
-    trimmed = trim(text)
-    return F.when((trimmed != "") & ~F.lower(trimmed).isin(*MISSING_WORDS), trimmed)
+    is_tidy = has_ends_in(text, "!~", "!~") & ~F.upper(text).isin(*MISSING_WORDS)
+    is_missing = text.rlike(padded(f"(?i:{'|'.join(MISSING_WORDS)})?"))
+    return F.when(is_tidy, text).when(~is_missing, trim(text))
 
 
 @column_rule
 def upper_key(text: Column) -> Column:
     """The form in which tickers and security codes are compared; null if missing."""
-    key = F.upper(trim(text))
-    return F.when((key != "") & ~key.isin(*map(str.upper, MISSING_WORDS)), key)
+    return F.upper(clean_text(text))
 
 
 @column_rule

@@ -10,7 +10,6 @@ from tickerloom.operators.joins import join_intervals
 from tickerloom.operators.windows import along
 from tickerloom.plans.cleaning.companies import read_companies
 from tickerloom.plans.cleaning.prices import read_series
-from tickerloom.sources.scratch import materialize
 from tickerloom.sources.tables import read_table
 
 # Days before a crisis that give its usual volatility, and in which its base level must lie.
@@ -64,7 +63,8 @@ def _falls(points: DataFrame, crises: DataFrame) -> DataFrame:
 
 def crisis_fall_and_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each series fell in each crisis, and when it was back at its earlier level."""
-    points = materialize(read_series(spark, data_dir))
+    # Both passes over the points read this one shuffle.
+    points = read_series(spark, data_dir).where(F.isnotnull("value")).repartition("series")
     falls = _falls(points, read_table(spark, data_dir, "crisis_periods"))
     recovered = (
         (F.col("later_series") == F.col("series"))

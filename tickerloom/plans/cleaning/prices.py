@@ -168,7 +168,7 @@ def unnest_history(raw: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("data", "map<string, variant>", {"allowSingleQuotes": "false"})
     # The parser would overlook anything that follows the object.
-    ends_with_object = F.btrim("data", F.lit(" \t\r\n")).endswith("}")
+    ends_with_object = F.col("data").endswith("}") | F.col("data").rlike(r"\}[ \t\r\n]++\z")
     keys = F.col("entries.key")
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     winners = first_of_runs("places", "name")
