@@ -4,6 +4,7 @@ import itertools
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -24,7 +25,7 @@ from tests.support import (
 from tickerloom.catalog import AREAS
 from tickerloom.sources.folders import Folder
 from tickerloom.sources.published import TableSet
-from tickerloom.streaming import price_files, quotes
+from tickerloom.streaming import headlines, price_files, quotes
 from tickerloom.streaming.batches import Pace
 
 FEEDS = ("market_quotes", "news_headlines", "source_files")
@@ -64,10 +65,24 @@ def test_shuffled_batches_and_a_replay_change_nothing(
     with pytest.raises(StreamingQueryException, match="stopped"):
         job(spark, data_dir, root, FILE_BY_FILE)
     deliver(2)
-    assert_complete(job, job(spark, data_dir, root, FILE_BY_FILE), awkward_dir)
+    other_partitions = replace(FILE_BY_FILE, partition_days=30)
+    assert_complete(job, job(spark, data_dir, root, other_partitions), awkward_dir)
     assert next(publications) == 5
 
 
+@pytest.mark.parametrize("direction", [1, -1], ids=["headline first", "quote first"])
+def test_a_headline_finds_its_quote_in_the_next_partition(spark, tmp_path, root, direction):
+    data_dir = write_tables(tmp_path / "raw")
+    arrivals = [
+        ("news_headlines", {"headline_id": 1, "published_at": instant("2024-01-01T23:30")}),
+        ("market_quotes", {"quote_id": 2, "quote_time": instant("2024-01-02T00:30"), "close": 1.0}),
+    ]
+    for feed, row in arrivals[::direction]:
+        add_rows(data_dir, feed, [{"ticker": "AAA", **row}])
+        joined = headlines.stream_headline_next_quote(spark, data_dir, root, Pace(partition_days=1))
+    assert_rows(joined.select("headline_id", "quote_id"), [(1, 2)])
+
+
 def test_a_running_stream_picks_up_new_quotes_and_new_closes(spark, tmp_path, root):
     data_dir = write_tables(tmp_path / "raw")
 

@@ -18,8 +18,10 @@ from tests.support import (
     weekdays,
     write_tables,
 )
+from tickerloom.catalog import JOBS
 from tickerloom.operators import loads
 from tickerloom.operators.integrity import KeyViolation
+from tickerloom.plans.cleaning import stored_prices
 from tickerloom.plans.warehouse import from_files, incremental, silver, stars
 from tickerloom.sources.published import TableSet
 from tickerloom.sources.tables import read_table
@@ -103,11 +105,27 @@ def test_scattered_corrections_wait_until_their_month_is_worth_rewriting(spark,
         prices = incremental.stock_prices_upsert(spark, data_dir, root)
         assert_matches_sql(prices, data_dir, STATEMENTS["stock_prices_upsert"])
         tables = TableSet(spark, f"{root}/silver/current_prices")
-        assert tables.read(incremental.CORRECTIONS).count() == waiting
-        folders.append(tables.locations(incremental.PRICES))
+        assert tables.read(stored_prices.CORRECTIONS).count() == waiting
+        folders.append(tables.locations(stored_prices.PRICES))
     assert folders[0] == folders[1] == folders[2] != folders[3]
 
 
+def test_jobs_can_take_their_bars_from_the_stored_prices(spark, tmp_path, root, empty_dir):
+    days = weekdays("2024-01-01", 23)
+    rows = price_rows((("AAA", day, n + 1) for n, day in enumerate(days)), 1, "2024-02-01")
+    rows += price_rows([("AAA", days[-1], 2)], 99, "2024-03-01")
+    data_dir = write_tables(tmp_path, company_stocks=rows)
+    spark.conf.set(stored_prices.ROOT_SETTING, root)
+    try:
+        with pytest.raises(FileNotFoundError):
+            JOBS["company_value_year"](spark, data_dir)
+        incremental.stock_prices_upsert(spark, data_dir, root)
+        for name in ("company_value_year", "top_five_stocks_latest_year", "price_bar_anomalies"):
+            assert_matches_sql(JOBS[name](spark, empty_dir), data_dir, STATEMENTS[name])
+    finally:
+        spark.conf.unset(stored_prices.ROOT_SETTING)
+
+
 def test_a_long_backlog_is_merged_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loads, "MAX_MERGES", 2)
     data_dir = write_tables(tmp_path, company_stocks=itertools.chain(*PRICE_LOADS))

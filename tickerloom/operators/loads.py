@@ -1,7 +1,7 @@
 """Applying a raw table to stored tables load by load, with a ledger of what is applied.
 
-A load is the rows with one ``loaded_at``. The ledger is published together with each load's
-changes, so a stopped run resumes at the first load that is missing and none is applied twice.
+A load is the rows with one ``loaded_at``, which arrive together. The ledger is published along with
+each load's changes, so a stopped run resumes at the first missing load and none is applied twice.
 """
 
 from collections.abc import Callable
@@ -41,7 +41,10 @@ class Backlog:
         self._target = target
         self._loads = scratch.table(raw.select("loaded_at").distinct())
         self._boundaries = _merge_boundaries(self._loads)
-        self.rows = scratch.table(clean(raw).withColumn("merge_no", self._merge_no()), "merge_no")
+        # Unlike the join with the ledger, this bound lets the scan skip the files of old loads.
+        oldest = self._loads.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
+        cleaned = clean(raw.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest or 0))))
+        self.rows = scratch.table(cleaned.withColumn("merge_no", self._merge_no()), "merge_no")
 
     def has_backdated_load(self) -> bool:
         """Whether a load is older than one that is applied already."""

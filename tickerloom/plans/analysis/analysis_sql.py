@@ -112,12 +112,16 @@ SELECT crisis_name, sector, count(*) AS companies, avg(change_pct) AS mean_chang
        avg(recovery_days) AS mean_recovery_days
 FROM ({CRISIS_FALL_AND_RECOVERY_SQL}) JOIN companies ON symbol = series GROUP BY 1, 2"""
 
-INDEX_VALUATION_SQL = f"""WITH {LEVELS}
+INDEX_VALUATION_SQL = f"""WITH {BARS}, {LEVELS},
+outcomes AS (
+    SELECT year AS later, avg(annual_return) AS mean, 100 * avg((annual_return > 0)::INT) AS gainers
+    FROM yearly GROUP BY year)
 SELECT year(date)::INT AS year, count(*) AS days, arg_max(index_value, date) AS last_level,
        (last_level / arg_min(index_value, date) - 1) * 100 AS return_pct,
        avg(100 * dividend / index_value) FILTER (dividend > 0) AS dividend_yield_pct,
-       avg(index_value / nullif(earnings, 0)) FILTER (earnings > 0) AS price_earnings
-FROM levels GROUP BY 1"""
+       avg(index_value / nullif(earnings, 0)) FILTER (earnings > 0) AS price_earnings,
+       min(mean) AS next_mean_return, min(gainers) AS next_gainers_pct
+FROM levels LEFT JOIN outcomes ON later = year(date) + 1 GROUP BY 1"""
 
 MARKET_BREADTH_SQL = f"""WITH {BARS}, {LEVELS},
 changes AS (

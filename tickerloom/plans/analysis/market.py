@@ -8,6 +8,7 @@ from tickerloom.functions.signals import FALLING, RISING, TREND_CLOSES, trend_la
 from tickerloom.operators.windows import oldest_of_last
 from tickerloom.plans.cleaning.prices import (
     follows_closely,
+    read_annual_returns,
     read_bars,
     read_levels,
     with_previous_bar,
@@ -15,11 +16,19 @@ from tickerloom.plans.cleaning.prices import (
 
 
 def index_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, the index's return beside its mean dividend yield and price-earnings ratio.
+    """Per year, the index's dividend yield and price-earnings ratio, and how stocks fared next.
 
-    Days without a positive dividend, or without positive earnings, are left out of that mean.
+    Both are means over the days with a positive dividend, or with positive earnings.
     """
     level = F.col("value")
+    next_years = (
+        read_annual_returns(spark, data_dir)
+        .groupBy((F.col("year") - 1).alias("year"))
+        .agg(
+            F.avg("annual_return").alias("next_mean_return"),
+            (100 * F.count_if(F.col("annual_return") > 0) / F.count("*")).alias("next_gainers_pct"),
+        )
+    )
     return (
         read_levels(spark, data_dir, "dividend", "earnings")
         .groupBy(F.year("date").alias("year"))
@@ -30,6 +39,7 @@ def index_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg(positive("dividend") / level * 100).alias("dividend_yield_pct"),
             F.avg(level / positive("earnings")).alias("price_earnings"),
         )
+        .join(next_years, "year", "left")
     )
 
 

@@ -21,9 +21,9 @@ from tickerloom.plans.cleaning.companies import keyed_companies, rated_reviews,
 from tickerloom.plans.cleaning.prices import (
     bars_of,
     daily_growth,
+    read_bar_candidates,
     read_bars,
     read_levels,
-    read_positive_prices,
     with_previous_bar,
     yearly_values,
 )
@@ -184,7 +184,7 @@ def review_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """For every stock, those of its industry whose daily returns were most alike this year."""
-    prices = read_positive_prices(spark, data_dir)
+    prices = read_bar_candidates(spark, data_dir)
     latest_year = prices.select(F.year(F.max("date"))).scalar()
     industries = read_companies(spark, data_dir, "industry").select(
         "symbol", title_case("industry").alias("industry")

@@ -11,6 +11,7 @@ from tickerloom.functions.numbers import finite, number, percent_change, positiv
 from tickerloom.functions.text import upper_key
 from tickerloom.operators.rows import drop_missing, evaluated_once, last_per_key
 from tickerloom.operators.windows import along
+from tickerloom.plans.cleaning.stored_prices import configured_bars
 from tickerloom.sources.tables import read_table
 
 # The numbers of a price row besides the adjusted close, which every row needs.
@@ -58,10 +59,18 @@ def bars_of(prices: DataFrame, arrival: str = "row_id") -> DataFrame:
 
 
 def read_bars(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The bars of the raw price table, with the given fields beside the adjusted close."""
+    """The bars of the price table, with the given fields beside the adjusted close."""
+    if (stored := configured_bars(spark, *fields)) is not None:
+        return stored
     return bars_of(clean_prices(read_table(spark, data_dir, "company_stocks"), fields))
 
 
+def read_bar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars, and possibly rows that they replaced, for jobs that settle only some days."""
+    stored = configured_bars(spark)
+    return read_positive_prices(spark, data_dir) if stored is None else stored
+
+
 def with_previous_bar(bars: DataFrame) -> DataFrame:
     """Add ``previous_date`` and ``previous_adj_close``; null at a symbol's first bar."""
     return bars.withColumns(
@@ -104,7 +113,7 @@ def read_annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     first = F.min(F.struct("date", F.bitwise_not("row_id"), "adj_close"))
     last = F.max(F.struct("date", "row_id", "adj_close"))
     return (
-        read_positive_prices(spark, data_dir)
+        read_bar_candidates(spark, data_dir)
         .groupBy("symbol", F.year("date").alias("year"))
         .agg(
             first["date"].alias("first_date"),

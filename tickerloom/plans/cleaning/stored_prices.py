@@ -1,0 +1,46 @@
+"""Reading the bars that ``stock_prices_upsert`` keeps current.
+
+They lie in a table of months, and in a small one of corrections that are not merged into it yet.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickerloom.sources.published import Snapshot, TableSet
+
+# Set this to the upsert's output root, and jobs take their bars from there, already cleaned.
+ROOT_SETTING = "spark.tickerloom.prices.root"
+
+PRICES, CORRECTIONS = "stock_prices", "stock_price_corrections"
+PRICE_KEY = ["symbol", "date"]
+
+
+def price_store(spark: SparkSession, root: str) -> TableSet:
+    """The stored prices under an output root."""
+    return TableSet(spark, f"{root}/silver/current_prices")
+
+
+def winning_prices(candidates: DataFrame) -> DataFrame:
+    """Per symbol and date, the row that arrived last, with the time of the day's first load."""
+    return candidates.groupBy(*PRICE_KEY).agg(
+        *[
+            (F.min(name) if name == "first_loaded_at" else F.max_by(name, "row_id")).alias(name)
+            for name in candidates.columns
+            if name not in PRICE_KEY
+        ]
+    )
+
+
+def read_current_prices(store: Snapshot) -> DataFrame:
+    """The stored prices with their waiting corrections applied: one row per symbol and date."""
+    months, corrections = store.read(PRICES), store.read(CORRECTIONS)
+    contested = months.join(corrections, PRICE_KEY, "left_semi").unionByName(corrections)
+    return months.join(corrections, PRICE_KEY, "left_anti").unionByName(winning_prices(contested))
+
+
+def configured_bars(spark: SparkSession, *fields: str) -> DataFrame | None:
+    """The stored bars with the given fields, if the session is set to use them."""
+    if root := spark.conf.get(ROOT_SETTING, None):
+        prices = read_current_prices(price_store(spark, root))
+        return prices.select(*PRICE_KEY, "row_id", "adj_close", *fields)
+    return None

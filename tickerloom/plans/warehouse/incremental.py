@@ -12,19 +12,26 @@ from tickerloom.operators.numbering import number_rows
 from tickerloom.operators.rows import first_per_key
 from tickerloom.plans.cleaning.companies import usable_assessments
 from tickerloom.plans.cleaning.prices import PRICE_FIELDS, clean_prices
+from tickerloom.plans.cleaning.stored_prices import (
+    CORRECTIONS,
+    PRICES,
+    PRICE_KEY,
+    price_store,
+    read_current_prices,
+    winning_prices,
+)
 from tickerloom.sources.published import Draft, Snapshot, TableSet
 from tickerloom.sources.scratch import Scratch, output_folder
 from tickerloom.sources.tables import read_table
 from tickerloom.steps import run_together
 
-PRICES, CORRECTIONS, SYMBOLS = "stock_prices", "stock_price_corrections", "dim_symbol"
+SYMBOLS = "dim_symbol"
 ESG_HISTORY = "esg_score_history"
 
 # A month is rewritten once its changes amount to this share of its rows.
 REWRITE_SHARE = 0.05
 
-_PRICE_KEY = ["symbol", "date", "symbol_id"]
-_PRICE_VALUES = ("adj_close", *PRICE_FIELDS, "row_id", "loaded_at")
+_PRICE_VALUES = ("symbol_id", "adj_close", *PRICE_FIELDS, "row_id", "loaded_at")
 _TRACKED_ESG_VALUES = ("esg_risk_score", "esg_level")
 
 
@@ -57,14 +64,7 @@ def _keyed_prices(target: Snapshot, scratch: Scratch, raw: DataFrame) -> DataFra
 
 
 def _as_stored_prices(load: DataFrame) -> DataFrame:
-    return load.select(*_PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at"))
-
-
-def _winning_prices(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy(*_PRICE_KEY).agg(
-        *[F.max_by(name, "row_id").alias(name) for name in _PRICE_VALUES],
-        F.min("first_loaded_at").alias("first_loaded_at"),
-    )
+    return load.select(*PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at"))
 
 
 def merge_prices(load: DataFrame, draft: Draft) -> None:
@@ -86,20 +86,13 @@ def merge_prices(load: DataFrame, draft: Draft) -> None:
     introduced = load.where(F.col("loaded_at") == F.col("introduced_at"))
     new_symbols = introduced.select("symbol_id", "symbol").distinct()
     steps = {
-        PRICES: partial(draft.merge, PRICES, changes.where(is_due), _month(), _winning_prices, due),
-        CORRECTIONS: partial(draft.replace, CORRECTIONS, _winning_prices(changes.where(~is_due))),
+        PRICES: partial(draft.merge, PRICES, changes.where(is_due), _month(), winning_prices, due),
+        CORRECTIONS: partial(draft.replace, CORRECTIONS, winning_prices(changes.where(~is_due))),
         SYMBOLS: partial(draft.append, SYMBOLS, new_symbols),
     }
     run_together(draft.spark, steps)
 
 
-def read_current_prices(tables: Snapshot) -> DataFrame:
-    """The stored prices with their waiting corrections applied: one row per symbol and date."""
-    months, corrections = tables.read(PRICES), tables.read(CORRECTIONS)
-    contested = months.join(corrections, _PRICE_KEY, "left_semi").unionByName(corrections)
-    return months.join(corrections, _PRICE_KEY, "left_anti").unionByName(_winning_prices(contested))
-
-
 def stock_prices_upsert(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -108,7 +101,7 @@ def stock_prices_upsert(
     For each symbol and day the row that arrived last wins as a whole. Rows without a positive
     adjusted close never overwrite anything, and a symbol keeps its id for good.
     """
-    target = TableSet(spark, f"{output_folder(spark, output_root)}/silver/current_prices")
+    target = price_store(spark, output_folder(spark, output_root))
     raw = read_table(spark, data_dir, "company_stocks")
     with Scratch(spark) as scratch:
         backlog = Backlog(raw, partial(_keyed_prices, target, scratch), target, scratch)

@@ -73,6 +73,8 @@ class Snapshot:
 
     def locations(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions."""
+        if name not in self:
+            raise FileNotFoundError(f"No table {name} is published at {self.folder.uri}")
         return [
             self.folder / location
             for location, partition in self.manifest["folders"][name].items()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 from uuid import uuid4
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _APPLICATION_SCRATCH = f"tickerloom/scratch-{uuid4().hex}"
@@ -34,7 +37,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_root: str | None) -> str:
     """Where a job writes: the given root, or a new folder in the shared one for a trial run."""
-    return Folder(spark, output_root or f"{shared_folder(spark)}/tickerloom/run-{uuid4().hex}").uri
+    if output_root is None:
+        output_root = f"{shared_folder(spark)}/tickerloom/run-{uuid4().hex}"
+        log.info("No output root was given; this trial run writes to %s", output_root)
+    return Folder(spark, output_root).uri
 
 
 class Scratch:

@@ -16,8 +16,6 @@ from tickerloom.sources.published import Draft, TableSet, empty_table, partition
 from tickerloom.sources.scratch import output_folder
 from tickerloom.sources.tables import stream_table
 
-PARTITION_DAYS = 7
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,10 +23,14 @@ class Pace:
 
     By default a job catches up with what has arrived and stops; the next run resumes there. With
     ``interval_seconds`` it keeps running and looks for new files that often.
+
+    ``partition_days`` trades the number of files against the rows that a batch rewrites. Tables
+    keep the value that they were started with.
     """
 
     interval_seconds: int | None = None
     max_batch_bytes: int = 256 << 30
+    partition_days: int = 7
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
@@ -36,9 +38,9 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Data
     return stream_table(spark, data_dir, name, maxBytesPerTrigger=str(pace.max_batch_bytes))
 
 
-def time_partition(day: Column | str) -> Column:
+def time_partition(draft: Draft, day: Column | str) -> Column:
     """The partition in which a stream's tables keep a date."""
-    return F.floor(F.unix_date(day) / PARTITION_DAYS)
+    return F.floor(F.unix_date(day) / draft.notes["partition_days"])
 
 
 def follow(
@@ -54,6 +56,7 @@ def follow(
 
     def publish(batch: DataFrame, batch_id: int | None = None) -> None:
         with target.update() as draft:
+            draft.notes.setdefault("partition_days", pace.partition_days)
             apply_batch(batch, draft)
             draft.notes["batch_id"] = batch_id
 
@@ -62,7 +65,11 @@ def follow(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    writer.start(checkpointLocation=target.folder / "_checkpoint").awaitTermination()
+    query = writer.start(checkpointLocation=target.folder / "_checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if name not in target:
         publish(empty_table(spark, stream.schema))
     return target.read(name)
@@ -73,7 +80,7 @@ def log_unseen(draft: Draft, log: str, rows: DataFrame, key: str) -> DataFrame:
 
     A redelivered row has the ``date`` of the first delivery, so only that partition is searched.
     """
-    partition = time_partition("date")
+    partition = time_partition(draft, "date")
     unseen, touched = rows.distinct(), []
     if log in draft:
         touched = partitions_of(rows, partition)

@@ -44,7 +44,8 @@ def merge_sentiment_windows(headlines: DataFrame, draft: Draft) -> None:
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
         .withColumn("window_start", F.date_sub("date", "age"))
     )
-    draft.merge(SENTIMENT_WINDOWS, additions, time_partition("window_start"), _combine_windows)
+    partition = time_partition(draft, "window_start")
+    draft.merge(SENTIMENT_WINDOWS, additions, partition, _combine_windows)
 
 
 def stream_sentiment_windows(
@@ -59,8 +60,9 @@ def _hours_after(instant: str, hours: int) -> Column:
     return F.col(instant) + F.make_dt_interval(hours=F.lit(hours))
 
 
-def _partitions_within_an_hour(rows: DataFrame, instant: str, direction: int) -> list[int]:
-    ends = [time_partition(utc_day(_hours_after(instant, hours))) for hours in (0, direction)]
+def _partitions_near(draft: Draft, rows: DataFrame, instant: str, hours: int) -> list[int]:
+    """The partitions of the rows' instants, and of those instants moved by so many hours."""
+    ends = [time_partition(draft, utc_day(_hours_after(instant, shift))) for shift in (0, hours)]
     return partitions_of(rows, F.explode(F.array(*ends)))
 
 
@@ -106,17 +108,17 @@ def with_next_quote(headlines: DataFrame, quotes: DataFrame) -> DataFrame:
 def merge_next_quotes(arrivals: DataFrame, draft: Draft) -> None:
     """Match new headlines against the logged quotes, and stored headlines against new quotes."""
     new_quotes = arrivals.where(F.isnull("headline_id")).select("ticker", *_QUOTE)
-    first_at_instant = first_per_key(new_quotes, ["ticker", "quote_time"], ["quote_id"])
+    new_quotes = first_per_key(new_quotes, ["ticker", "quote_time"], ["quote_id"])
     with Scratch(draft.spark) as scratch:
         headlines = scratch.table(arrivals.where(F.isnotnull("headline_id")))
-        quotes = draft.append(QUOTE_LOG, first_at_instant, time_partition(utc_day("quote_time")))
+        quotes = draft.append(QUOTE_LOG, new_quotes, time_partition(draft, utc_day("quote_time")))
         touched = set()
         if NEXT_QUOTES in draft:
-            ahead = _partitions_within_an_hour(headlines, "published_at", 1)
-            touched = {*ahead, *_partitions_within_an_hour(quotes, "quote_time", -1)}
+            ahead = _partitions_near(draft, headlines, "published_at", 1)
+            touched = {*ahead, *_partitions_near(draft, quotes, "quote_time", -1)}
             quotes = quotes.unionByName(draft.read(QUOTE_LOG, ahead))
             headlines = headlines.unionByName(draft.read(NEXT_QUOTES, touched))
-        partition = time_partition(utc_day("published_at"))
+        partition = time_partition(draft, utc_day("published_at"))
         matched = with_next_quote(headlines, quotes)
         draft.replace_partitions(NEXT_QUOTES, matched, partition, touched)
 

@@ -38,7 +38,7 @@ def _sorted_records(files: DataFrame) -> dict[str, DataFrame]:
 
 def merge_deliveries(deliveries: DataFrame, draft: Draft) -> None:
     """Load the deliveries that are newer than the known ones, and drop what they replace."""
-    partition = time_partition("delivered_on")
+    partition = time_partition(draft, "delivered_on")
     arrived = deliveries.select(*FILE_IDENTITY, *_ORIGIN)
     known = draft.read_or_empty(CURRENT_FILES, like=arrived)
     newest = last_per_key(arrived.unionByName(known), FILE_IDENTITY, ["file_id"])

@@ -17,9 +17,8 @@ from tickerloom.operators.rows import first_per_key, top_per_group
 from tickerloom.operators.windows import along
 from tickerloom.plans.cleaning.feeds import CANDLE_FIELDS, clean_quotes, daily_quotes
 from tickerloom.plans.cleaning.prices import MAX_RETURN_GAP_DAYS, OHLCV, read_bars
-from tickerloom.sources.published import Draft
+from tickerloom.sources.published import Draft, partitions_of
 from tickerloom.sources.scratch import Scratch
-from tickerloom.sources.tables import read_table
 from tickerloom.streaming.batches import Pace, follow, log_unseen, read_feed, time_partition
 
 DAILY_BARS = "daily_bars"
@@ -34,7 +33,7 @@ TREND_BUCKETS = 16
 
 def merge_daily_bars(quotes: DataFrame, draft: Draft) -> None:
     """Keep the last snapshot of each ticker and day, among the stored one and the new ones."""
-    draft.merge(DAILY_BARS, quotes, time_partition("date"), daily_quotes)
+    draft.merge(DAILY_BARS, quotes, time_partition(draft, "date"), daily_quotes)
 
 
 def stream_daily_bars(
@@ -73,7 +72,8 @@ def merge_hourly_stats(quotes: DataFrame, draft: Draft) -> None:
         F.col("close").alias("low_price"),
         in_order.alias("last_quote"),
     )
-    draft.merge(HOURLY_STATS, additions, time_partition(utc_day("hour_start")), _combine_hours)
+    partition = time_partition(draft, utc_day("hour_start"))
+    draft.merge(HOURLY_STATS, additions, partition, _combine_hours)
 
 
 def stream_hourly_quote_stats(
@@ -122,7 +122,9 @@ def merge_live_trends(quotes: DataFrame, draft: Draft) -> None:
     days = top_per_group(daily_quotes(quotes), ["ticker"], [F.desc("date")], TREND_CLOSES)
     recent = F.collect_list(F.struct("date", "quote_time", "quote_id", "close"))
     changes = _with_trend(days.groupBy("ticker").agg(recent.alias("recent")))
-    draft.merge(LIVE_TRENDS, changes, F.pmod(F.xxhash64("ticker"), TREND_BUCKETS), _combine_trends)
+    bucket = F.pmod(F.xxhash64("ticker"), TREND_BUCKETS)
+    touched = partitions_of(quotes, bucket) if LIVE_TRENDS in draft else None
+    draft.merge(LIVE_TRENDS, changes, bucket, _combine_trends, touched)
 
 
 def stream_live_trend(
@@ -149,9 +151,11 @@ def _first_alerts(alerts: DataFrame) -> DataFrame:
 
 def merge_price_alerts(quotes: DataFrame, closes: DataFrame, draft: Draft) -> None:
     """Store the batch's large moves, unless that day has an earlier one in the same direction."""
-    first_day, last_day = quotes.agg(F.min("date"), F.max("date")).first()
-    lookback = F.date_sub(F.lit(first_day), MAX_RETURN_GAP_DAYS)
-    previous = _previous_closes(closes.where(F.col("date").between(lookback, last_day)))
+    partition = time_partition(draft, "date")
+    touched = partitions_of(quotes, partition)
+    valid_until = time_partition(draft, F.date_add("date", MAX_RETURN_GAP_DAYS))
+    is_near = (valid_until >= min(touched, default=0)) & (partition <= max(touched, default=0))
+    previous = _previous_closes(closes.where(is_near))
     move = percent_change("previous_close", "close")
     direction = F.when(move >= ALERT_MOVE_PCT, "up").when(move <= -ALERT_MOVE_PCT, "down")
     alerts = (
@@ -159,7 +163,7 @@ def merge_price_alerts(quotes: DataFrame, closes: DataFrame, draft: Draft) -> No
         .withColumns({"move_pct": move, "direction": direction})
         .where(F.isnotnull("direction"))
     )
-    draft.merge(PRICE_ALERTS, alerts, time_partition("date"), _first_alerts)
+    draft.merge(PRICE_ALERTS, alerts, partition, _first_alerts, touched)
 
 
 def stream_price_alerts(
@@ -179,7 +183,7 @@ def stream_price_alerts(
             return scratch.table(closes.sortWithinPartitions("date"))
 
         def apply_batch(batch: DataFrame, draft: Draft) -> None:
-            price_files = read_table(spark, data_dir, "company_stocks").inputFiles()
+            price_files = read_bars(spark, data_dir).inputFiles()
             merge_price_alerts(batch, closes_of(frozenset(price_files)), draft)
 
         priced = quotes.where(F.col("close") > 0)
