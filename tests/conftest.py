@@ -7,6 +7,8 @@ from tests.awkward_tables import awkward_rows
 from tests.support import write_tables
 from tickerloom.session import build_session
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -20,7 +20,7 @@ from tickerloom.functions.signals import NEUTRAL, SENTIMENTS
 from tickerloom.functions.text import lower_key
 from tickerloom.operators.rows import drop_missing
 from tickerloom.sources.published import TableSet
-from tickerloom.sources.scratch import materialize, output_folder
+from tickerloom.sources.scratch import Scratch, materialize, output_folder
 from tickerloom.sources.tables import read_table
 
 TEST_FROM = date(2024, 10, 1)
@@ -58,7 +58,9 @@ def train_sentiment(examples: DataFrame, output_root: str) -> None:
         draft.notes.update(labels=labels, model=None)
         if len(labels) > 1:
             label_no = F.array_position(F.lit(labels), F.col("label")) - 1
-            model = _classifier().fit(_with_terms(examples).withColumn("label", label_no))
+            with Scratch(draft.spark) as scratch:
+                terms = _with_terms(examples).select("terms", label_no.alias("label"))
+                model = _classifier().fit(scratch.table(terms))
             draft.notes["model"] = f"model/{uuid4().hex}"
             model.save(draft.folder / draft.notes["model"])
 

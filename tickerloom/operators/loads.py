@@ -43,7 +43,7 @@ class Backlog:
         self._boundaries = _merge_boundaries(self._loads)
         # Unlike the join with the ledger, this bound lets the scan skip the files of old loads.
         oldest = self._loads.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
-        cleaned = clean(raw.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest or 0))))
+        cleaned = clean(raw.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest))))
         self.rows = scratch.table(cleaned.withColumn("merge_no", self._merge_no()), "merge_no")
 
     def has_backdated_load(self) -> bool:

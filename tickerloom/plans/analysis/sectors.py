@@ -19,10 +19,9 @@ from tickerloom.operators.windows import so_far
 from tickerloom.plans.analysis.growth import recent_returns
 from tickerloom.plans.cleaning.companies import keyed_companies, rated_reviews, read_companies
 from tickerloom.plans.cleaning.prices import (
-    bars_of,
     daily_growth,
-    read_bar_candidates,
     read_bars,
+    read_latest_year_bars,
     read_levels,
     with_previous_bar,
     yearly_values,
@@ -184,15 +183,13 @@ def review_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlated_peers(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """For every stock, those of its industry whose daily returns were most alike this year."""
-    prices = read_bar_candidates(spark, data_dir)
-    latest_year = prices.select(F.year(F.max("date"))).scalar()
     industries = read_companies(spark, data_dir, "industry").select(
         "symbol", title_case("industry").alias("industry")
     )
     # Two returns are comparable if they start on the same day and end on the same day.
     slot = F.dayofyear("date").cast("bigint") * 1_000 + F.dayofyear("previous_date")
     returns = (
-        with_previous_bar(bars_of(prices.where(F.year("date") == latest_year)))
+        with_previous_bar(read_latest_year_bars(spark, data_dir))
         .where(F.isnotnull("previous_date"))
         .join(drop_missing(industries, "industry"), "symbol")
         .select("industry", "symbol", slot, relative_change("previous_adj_close", "adj_close"))

@@ -65,10 +65,11 @@ def read_bars(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return bars_of(clean_prices(read_table(spark, data_dir, "company_stocks"), fields))
 
 
-def read_bar_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars, and possibly rows that they replaced, for jobs that settle only some days."""
+def read_latest_year_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the latest year that has any. Earlier rows never reach a shuffle."""
     stored = configured_bars(spark)
-    return read_positive_prices(spark, data_dir) if stored is None else stored
+    prices = read_positive_prices(spark, data_dir) if stored is None else stored
+    return bars_of(prices.where(F.year("date") == prices.select(F.year(F.max("date"))).scalar()))
 
 
 def with_previous_bar(bars: DataFrame) -> DataFrame:
@@ -110,10 +111,12 @@ def read_annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A year's first and last bar can be picked from the raw rows without settling all other days.
     """
+    if (stored := configured_bars(spark)) is not None:
+        return yearly_values(stored).drop("days")
     first = F.min(F.struct("date", F.bitwise_not("row_id"), "adj_close"))
     last = F.max(F.struct("date", "row_id", "adj_close"))
     return (
-        read_bar_candidates(spark, data_dir)
+        read_positive_prices(spark, data_dir)
         .groupBy("symbol", F.year("date").alias("year"))
         .agg(
             first["date"].alias("first_date"),
