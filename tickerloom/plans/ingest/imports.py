@@ -40,7 +40,8 @@ def _append(rows: DataFrame, data_dir: str, table: str) -> None:
 def receive_files(spark: SparkSession, path: str, dataset: str, kind: str, data_dir: str) -> None:
     """Record each file at a path as a delivery in ``source_files``, unchanged.
 
-    This suits many files of moderate size, whose headers may all differ.
+    This suits many files of moderate size, whose headers may all differ. As in any Spark read,
+    empty files and names that start with a dot or an underscore are passed over.
     """
     files = spark.read.format("binaryFile").load(path)
     deliveries = files.select(
