@@ -29,6 +29,8 @@ def number_rows(
     slice_no = F.shiftright(name, _PLACE_BITS).cast("int")
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
 
+    if len(placed.inputFiles()) <= 1:
+        return placed.withColumn(name, place + 1)
     sizes = dict(placed.groupBy(slice_no).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
