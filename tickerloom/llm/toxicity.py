@@ -25,11 +25,12 @@ from tickerloom.llm.label_model import LabelModel, fit_label_model, posterior
 from tickerloom.llm.slabs import annotate
 from tickerloom.llm.voters import (
     SEED_VOTERS,
+    Lexicon,
     Voters,
     cast_votes,
     lower_words,
     telling_terms,
-    term_counts,
+    term_densities,
 )
 from tickerloom.sources.scratch import Scratch
 
@@ -39,8 +40,12 @@ MAX_TERMS = 1000
 # A pattern of votes is one number, and there can be no more of them than two to this power.
 MAX_VOTERS = 20
 
-_MINED_LEXICONS = 4
-_PENALTY = 0.01
+# Mined terms also have harmless uses, so they vote by their number in a hundred words.
+_MINED_DENSITIES = (0.5, 0.75, 1.0, 1.25)
+_MIN_PRECISION = 0.45
+_MIN_EVIDENCE = 12
+_HIGHEST_DENSITY = 3
+_PENALTY = 0.3
 _SLAB_BYTES = 1 << 20
 
 
@@ -72,22 +77,23 @@ def fit_toxicity_model(
     with Scratch(docs.sparkSession) as scratch:
         labelled = corpus.where(F.col("label").isNotNull()).select("text", "label")
         examples = sample_texts(labelled, max_examples, scratch)
-        mined = telling_terms(examples, min_precision=0.9, min_evidence=12, limit=max_terms)
+        mined = telling_terms(examples, _MIN_PRECISION, _MIN_EVIDENCE, max_terms)
         voters = _with_lexicons(seeds, mined)
         label_model = _fit_on_votes(corpus, voters)
 
         def soft_labels(texts: pa.Array) -> dict:
-            return {"label": posterior(label_model, cast_votes(texts, voters))}
+            return {"posterior": posterior(label_model, cast_votes(texts, voters))}
 
-        sample = sample_texts(corpus.select("text"), max_examples, scratch)
-        taught = scratch.table(annotate(sample, soft_labels, "label DOUBLE", _SLAB_BYTES))
-        own = telling_terms(taught, min_precision=0.6, min_evidence=16, limit=max_terms)
-        terms = sorted({*own}.union(*voters.lexicons.values()))
+        sample = sample_texts(corpus.select("text", "label"), max_examples, scratch)
+        voted = annotate(sample, soft_labels, "posterior DOUBLE", _SLAB_BYTES)
+        taught = scratch.table(voted.select("text", F.coalesce("label", "posterior").alias("label")))
+        own = telling_terms(taught, _MIN_PRECISION, _MIN_EVIDENCE, max_terms)
+        terms = sorted({*own}.union(*(lexicon.terms for lexicon in voters.lexicons.values())))
         described = annotate(
             taught, lambda texts: sparse_rows(_features(texts, terms)), SPARSE_ROW, _SLAB_BYTES
         )
         table = described.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
-    features = dense_matrix(table, len(terms) + 2)
+    features = dense_matrix(table, len(terms) + 1)
     weights = fit_logistic(features, table["label"].to_numpy(), _PENALTY)
     return ToxicityModel(terms, weights, voters, label_model)
 
@@ -110,29 +116,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _features(texts: pa.Array, terms: list[str]) -> np.ndarray:
-    """The damped count of each term, that of all words, and whether there is a word."""
+    """The density of each term, and whether there is any word."""
     words = lower_words(texts)
-    lengths = np.diff(words.offsets).astype(np.float32)
-    return np.column_stack([np.log1p(term_counts(words, terms)), np.log1p(lengths), lengths > 0])
+    densities = np.minimum(term_densities(words, terms), _HIGHEST_DENSITY)
+    return np.column_stack([densities, np.diff(words.offsets) > 0])
 
 
 def _with_lexicons(seeds: Voters, terms: list[str]) -> Voters:
-    """The seeds and new lexicons, to which the words and the stems are each dealt in turn."""
-    lexicons = dict(seeds.lexicons)
-    for kind, is_stem in (("words", False), ("stems", True)):
-        some = [term for term in terms if term.endswith("*") == is_stem]
-        for turn in range(min(_MINED_LEXICONS, len(some))):
-            lexicons[f"mined_{kind}_{turn}"] = some[turn::_MINED_LEXICONS]
-    return Voters(lexicons, seeds.patterns)
+    """The seeds, and voters at each density on all mined terms and on their more telling half."""
+    mined = {
+        f"{name}_{density}": Lexicon(some, density)
+        for name, some in (("mined", terms), ("best_mined", terms[: len(terms) // 2]))
+        for density in _MINED_DENSITIES
+        if some
+    }
+    return Voters(seeds.lexicons | mined, seeds.patterns)
 
 
 def _fit_on_votes(corpus: DataFrame, voters: Voters) -> LabelModel:
     bits = 1 << np.arange(len(voters.lexicons) + len(voters.patterns))
     if len(bits) > MAX_VOTERS:
         raise ValueError(f"There may be {MAX_VOTERS} voters at most, the mined ones included")
-    voted = annotate(
-        corpus, lambda texts: {"votes": cast_votes(texts, voters) @ bits}, "votes BIGINT", _SLAB_BYTES
-    )
+
+    def pattern(texts: pa.Array) -> dict:
+        return {"votes": cast_votes(texts, voters) @ bits}
+
+    voted = annotate(corpus, pattern, "votes BIGINT", _SLAB_BYTES)
     patterns = voted.groupBy("votes", "label").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = patterns["votes"].to_numpy()[:, None] & bits > 0

@@ -15,32 +15,43 @@ from pyspark.sql import functions as F
 from tickerloom.llm.slabs import owners_of, text_slabs
 from tickerloom.llm.words import LETTER_OR_DIGIT, Words, split_words
 
-_STEM_LENGTHS = (3, 4, 5)
+_STEM_LENGTHS = range(3, 10)
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{2BFF}\x{3000}-\x{303F}\x{1F000}-\x{1FAFF}]"
 
 # How many different words of one document may speak for a stem.
-_MOST_PER_DOCUMENT = 3
+_MOST_PER_DOCUMENT = 5
+
+# Words that are added to every text's length, so that one hit in a short text is not a high share.
+_PADDING_WORDS = 100
+
+
+class Lexicon(NamedTuple):
+    """Terms that vote toxic where their words reach a ``density``, or occur at all if that is 0."""
+
+    terms: Sequence[str]
+    density: float = 0
 
 
 class Voters(NamedTuple):
-    """A lexicon fires on any of its terms, and a pattern, in RE2 syntax, on any match."""
+    """Lexicons, and patterns in RE2 syntax that vote toxic on any match, by name."""
 
-    lexicons: dict[str, Sequence[str]]
+    lexicons: dict[str, Lexicon]
     patterns: dict[str, str]
 
 
 # Everyday abuse, which needs no labels to be known.
+_SEED_TERMS = {
+    "insults": "clown cretin dumbass fool idiot* imbecile jerk loser moron* stupid",
+    "contempt": "disgusting filth* garbage pathetic scum* trash vermin vile worthless",
+    "profanity": "asshole bastard bitch* bullshit crap damn fuck* prick shit*",
+    "german_abuse": "abschaum arschloch depp dummkopf mistkerl scheiße trottel",
+    "french_abuse": "abruti connard connasse crétin imbécile merde ordure salaud",
+    "spanish_abuse": "basura cabrón escoria estúpido gilipollas imbécil mierda pendejo",
+}
 SEED_VOTERS = Voters(
-    lexicons={
-        "insults": "clown cretin dumbass fool idiot* imbecile jerk loser moron* stupid".split(),
-        "contempt": "disgusting filth* garbage pathetic scum* trash vermin vile worthless".split(),
-        "profanity": "asshole bastard bitch* bullshit crap damn fuck* prick shit*".split(),
-        "german_abuse": "abschaum arschloch depp dummkopf mistkerl scheiße trottel".split(),
-        "french_abuse": "abruti connard connasse crétin imbécile merde ordure salaud".split(),
-        "spanish_abuse": "basura cabrón escoria estúpido gilipollas imbécil mierda pendejo".split(),
-    },
+    lexicons={name: Lexicon(terms.split()) for name, terms in _SEED_TERMS.items()},
     patterns={
-        "direct_attack": r"(?i)you( are|'re)? (so |such an? |an? )?(dumb|idiot|stupid|ugly|useless)",
+        "direct_attack": r"(?i)you( are|'re)? (so |an? )?(dumb|idiot|stupid|ugly|useless)",
         "threat": r"(?i)i('ll| will|'m going to) (beat|destroy|hurt|kill) you",
         "dismissal": r"(?i)drop dead|go to hell|kill yourself|nobody likes you|shut up",
         "masked_profanity": r"(?i)f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole",
@@ -63,22 +74,43 @@ def _terms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(letters, length), stems, None)
 
 
-def term_counts(words: Words, terms: Sequence[str]) -> np.ndarray:
-    """How often each text has each of some distinct terms."""
-    counts = np.zeros((len(words.offsets) - 1, len(terms)), np.float32)
-    wanted = pa.array(terms, pa.large_string())
-    for term_of_word in _terms(words.vocabulary):
-        term = pc.index_in(term_of_word, wanted).fill_null(-1).to_numpy()[words.ids]
-        hits = np.flatnonzero(term >= 0)
-        np.add.at(counts, (np.searchsorted(words.offsets, hits, "right") - 1, term[hits]), 1)
-    return counts
+def _term_hits(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of words and the numbers of the terms that they match. Terms must be distinct."""
+    wanted, shortest = pa.array(terms, pa.large_string()), _STEM_LENGTHS[0]
+    heads = (pc.utf8_slice_codeunits(each, 0, shortest) for each in (words.vocabulary, wanted))
+    begins_alike = pc.is_in(*heads).to_numpy(zero_copy_only=False)
+    candidates = _terms(words.vocabulary.filter(begins_alike))
+    matches = np.stack([pc.index_in(each, wanted).fill_null(-1) for each in candidates], axis=1)
+    has_match = (matches >= 0).any(axis=1)
+    row_of_word = np.full(len(begins_alike), -1)
+    row_of_word[np.flatnonzero(begins_alike)[has_match]] = np.flatnonzero(has_match)
+    places = np.flatnonzero(row_of_word[words.ids] >= 0)
+    found = matches[row_of_word[words.ids[places]]]
+    return places[np.nonzero(found >= 0)[0]], found[found >= 0]
+
+
+def _per_hundred_words(words: Words) -> np.ndarray:
+    return 100 / (np.diff(words.offsets) + _PADDING_WORDS)
+
+
+def term_densities(words: Words, terms: Sequence[str]) -> np.ndarray:
+    """How often each text has each of some distinct terms, per hundred words."""
+    places, term = _term_hits(words, terms)
+    doc = np.searchsorted(words.offsets, places, "right") - 1
+    densities = np.zeros((len(words.offsets) - 1, len(terms)), np.float32)
+    np.add.at(densities, (doc, term), _per_hundred_words(words)[doc])
+    return densities
 
 
 def cast_votes(texts: pa.Array, voters: Voters) -> np.ndarray:
     """Whether each voter fires on each whole text: the lexicons, then the patterns."""
-    terms = sorted({term for lexicon in voters.lexicons.values() for term in lexicon})
-    present = term_counts(lower_words(texts), terms) > 0
-    votes = [present[:, np.isin(terms, each)].any(axis=1) for each in voters.lexicons.values()]
+    terms = sorted({term for lexicon in voters.lexicons.values() for term in lexicon.terms})
+    words, votes = lower_words(texts), []
+    places, term = _term_hits(words, terms)
+    for lexicon in voters.lexicons.values():
+        own = np.unique(places[np.isin(terms, lexicon.terms)[term]])
+        hits = np.diff(np.searchsorted(own, words.offsets))
+        votes.append(hits * _per_hundred_words(words) > lexicon.density)
     for pattern in voters.patterns.values():
         votes.append(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
     return np.column_stack(votes)
@@ -107,7 +139,8 @@ def telling_terms(
         .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(total).alias("total"))
         .withColumn("evidence", surprise(toxic, base_rate) + surprise(total - toxic, 1 - base_rate))
-        .where((toxic >= max(min_precision, base_rate) * total) & (F.col("evidence") >= min_evidence))
+        .where(toxic >= max(min_precision, base_rate) * total)
+        .where(F.col("evidence") >= min_evidence)
         .orderBy(F.round("evidence", 6).desc(), "term")
         .limit(limit)
     )
