@@ -70,14 +70,20 @@ def chain_loss(
 
 
 def fit_chain_model(
-    prior: ChainModel, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float
+    prior: ChainModel,
+    features: np.ndarray,
+    labels: np.ndarray,
+    offsets: np.ndarray,
+    penalties: tuple[float, float],
 ) -> ChainModel:
-    """The most likely model under a Gaussian prior around ``prior``."""
+    """The most likely model, with ``penalties`` on emissions and transitions far from ``prior``."""
     center, split = np.vstack(prior), [len(prior.emission)]
+    penalty = np.repeat(penalties, list(map(len, prior)))[:, None]
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = chain_loss(ChainModel(*np.split(weights, split)), features, labels, offsets)
+        model = ChainModel(*np.split(weights, split))
+        loss, gradient = chain_loss(model, features, labels, offsets)
         away = weights - center
-        return loss + penalty * (away**2).sum() / 2, np.vstack(gradient) + penalty * away
+        return loss + (penalty * away**2).sum() / 2, np.vstack(gradient) + penalty * away
 
     return ChainModel(*np.split(minimize(objective, center), split))

@@ -59,7 +59,7 @@ _PRIOR_WEIGHTS = {
     "ends_sentence": -1.0,
     "has_notice": 3.0,
     "is_duplicate": 3.0,
-    "symbol_share": 25.0,
+    "symbols_per_word": 12.0,
     "mark_share": 10.0,
     "capital_share": 6.0,
     "digit_share": 5.0,
@@ -116,11 +116,14 @@ def judge_quality(
     )
 
 
-def fit_line_model(examples: DataFrame, max_chains: int = MAX_CHAINS) -> ChainModel:
+def fit_line_model(
+    examples: DataFrame, max_chains: int = MAX_CHAINS, stiffness: float = 0
+) -> ChainModel:
     """Learn from ``text`` with ``is_content`` for each of its lines that has a word.
 
     Texts are cut into chains of 64 lines, and at most ``max_chains`` of those are drawn. Without
-    examples the result is ``PRIOR_MODEL``.
+    examples the result is ``PRIOR_MODEL``. ``stiffness`` is a penalty for each line that holds the
+    transitions near that model's.
     """
     width = len(_PRIOR_WEIGHTS)
 
@@ -145,7 +148,8 @@ def fit_line_model(examples: DataFrame, max_chains: int = MAX_CHAINS) -> ChainMo
     is_content, offsets = flat_lists(chains["is_content"])
     matrix = flat_lists(chains["features"])[0].reshape(-1, width)
     labels = np.where(is_content, CONTENT, BOILERPLATE)
-    return fit_chain_model(PRIOR_MODEL, matrix, labels, offsets, _PENALTY)
+    penalties = _PENALTY, _PENALTY + stiffness * len(labels)
+    return fit_chain_model(PRIOR_MODEL, matrix, labels, offsets, penalties)
 
 
 def fit_on_document_labels(
@@ -153,8 +157,9 @@ def fit_on_document_labels(
 ) -> ChainModel:
     """Learn from at most ``max_examples`` documents whose ``quality`` is labelled as a whole.
 
-    The lines of a good document are taken as content, unless they recur within it. All lines of a
-    bad one are taken as boilerplate.
+    The lines of a good document are taken as content, except for notices and repeats, and all lines
+    of a bad one as boilerplate. Such labels hardly ever change within a text, so they are given
+    little say in the transitions.
     """
     labelled = docs.select("doc_id", "text").join(
         bounded_labels(labels, "quality", max_examples), "doc_id"
@@ -164,15 +169,15 @@ def fit_on_document_labels(
         lines = sample.withColumn("example", F.xxhash64("text")).select(
             "example", "label", F.posexplode(F.split("text", "\n")).alias("place", "line")
         )
-        is_unique = F.count("*").over(Window.partitionBy("example", "line")) == 1
+        is_new = F.row_number().over(Window.partitionBy("example", "line").orderBy("place")) == 1
         examples = (
             lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("is_content", (F.col("label") == 1) & is_unique)
+            .withColumn("is_content", (F.col("label") == 1) & is_new & ~F.col("line").rlike(_NOTICE))
             .groupBy("example")
             .agg(F.sort_array(F.collect_list(F.struct("place", "line", "is_content"))).alias("all"))
             .select(F.array_join("all.line", "\n").alias("text"), "all.is_content")
         )
-        return fit_line_model(examples)
+        return fit_line_model(examples, stiffness=0.05)
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -219,7 +224,7 @@ def _read_lines(texts: pa.Array) -> _Lines:
         "ends_sentence": translate(last_bytes, _SENTENCE_END),
         "has_notice": pc.match_substring_regex(lines, _NOTICE).to_numpy(zero_copy_only=False),
         "is_duplicate": counts["n_dup_lines"],
-        "symbol_share": counts["n_symbols"] / word_bytes,
+        "symbols_per_word": np.minimum(counts["n_symbols"] / n_words, 1),
         "mark_share": count(_OTHER_MARK) / word_bytes,
         "capital_share": count(_CAPITAL) / word_bytes,
         "digit_share": count(_DIGIT) / word_bytes,
