@@ -91,8 +91,7 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     is replaced.
     """
     docs, row = docs.drop("spans"), unused_name()
-    telling = [part.pattern for part in _PARTS if part in _STRONG or part.role == _SECRET]
-    suspect = F.coalesce(F.col("text").rlike("|".join(telling)), F.lit(False))
+    suspect = F.coalesce(_may_report(F.col("text")), F.lit(False))
     suspects = materialize(docs.where(suspect).withColumn(row, F.monotonically_increasing_id()))
 
     parts = materialize(_locate_parts(suspects.select(F.col(row).alias("row"), "text")))
@@ -113,6 +112,17 @@ def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = REACH
     return found.select(F.col("source_row").withField("text", masked).alias("row")).select("row.*")
 
 
+def _may_report(text: Column) -> Column:
+    """Whether a text has a strong part or a possible secret, without which nothing is reported.
+
+    Each of them needs an assignment or a long run, which are far quicker to look for.
+    """
+    telling = [part.pattern for part in _PARTS if part in _STRONG or part.role == _SECRET]
+    has_mark = text.contains("=") | text.contains(":") | text.contains("AKIA")
+    has_long_run = text.rlike(rf"\A(?:{_BASE64}{{0,31}}+[^{_BASE64}]++)*+{_BASE64}{{32}}")
+    return (has_mark | has_long_run) & text.rlike("|".join(telling))
+
+
 def _of_part(attribute: str, part: Column) -> Column:
     return F.lit([getattr(each, attribute) for each in _PARTS])[part]
 
