@@ -126,14 +126,21 @@ def _over_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray, targets: np.ndarray, penalty: float, importance: np.ndarray | float = 1
+    features: np.ndarray,
+    targets: np.ndarray,
+    penalty: float,
+    importance: np.ndarray | float = 1,
+    prior: np.ndarray | float = 0,
 ) -> np.ndarray:
-    """Weights of a logistic regression on targets from 0 to 1; one for each column of several."""
+    """Weights of a logistic regression on targets from 0 to 1; one for each column of several.
+
+    ``penalty`` draws the weights toward ``prior``.
+    """
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = (features @ weights.astype(features.dtype)).astype(float)
+        margins, away = (features @ weights.astype(features.dtype)).astype(float), weights - prior
         value = (importance * (np.logaddexp(0, margins) - targets * margins)).sum()
         errors = (importance * (sigmoid(margins) - targets)).astype(features.dtype)
-        return value + penalty * (weights**2).sum() / 2, (errors.T @ features).T + penalty * weights
+        return value + penalty * (away**2).sum() / 2, (errors.T @ features).T + penalty * away
 
-    return minimize(loss, np.zeros(features.shape[1:] + targets.shape[1:]))
+    return minimize(loss, np.zeros(features.shape[1:] + targets.shape[1:]) + prior)

@@ -14,6 +14,9 @@ from tickerloom.llm.fitting import sigmoid
 _SMOOTHING = 0.05
 _STEPS = 100
 
+# A weaker correlation may only mean that the labels are not yet right, and is not modelled.
+_MIN_CORRELATION = 0.25
+
 
 class LabelModel(NamedTuple):
     """``chances[voter, label, parent's vote, own vote]``. A voter without a parent is its own.
@@ -62,21 +65,23 @@ def _maximize(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> Lab
     single, totals = joint[:, :, :, 0].sum(axis=3), joint[:, 0, :, 0].sum(axis=(1, 2))
 
     if_independent = np.einsum("yia,yjb,y->yiajb", single, single, 1 / totals)
+    covariance = (joint - if_independent)[:, :, 1, :, 1].sum(axis=0)
+    spread = np.sqrt((single.prod(axis=2) / totals[:, None]).sum(axis=0))
+    correlations = covariance / np.outer(spread, spread)
     gains = (joint * np.log(joint / if_independent)).sum(axis=(0, 2, 4))
     # A dependency adds two parameters, which the Bayesian information criterion prices so.
-    parents = _heaviest_forest(gains - np.log1p(totals.sum()))
+    gains -= np.log1p(totals.sum())
+    parents = _heaviest_forest(gains * (np.abs(correlations) >= _MIN_CORRELATION))
 
     with_parent = joint[:, parents, :, voters]
     alone = single.transpose(1, 0, 2)[:, :, None]
     chances = np.where((parents == voters)[:, None, None, None], alone, with_parent)
-    covariance = (joint - if_independent)[:, :, 1, :, 1].sum(axis=0)
-    spread = np.sqrt((single.prod(axis=2) / totals[:, None]).sum(axis=0))
     return LabelModel(
         prior=totals / totals.sum(),
         parents=parents,
         chances=chances / chances.sum(axis=3, keepdims=True),
         accuracies=single[1, :, 1] / single[:, :, 1].sum(axis=0),
-        correlations=covariance / np.outer(spread, spread),
+        correlations=correlations,
     )
 
 

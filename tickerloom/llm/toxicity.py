@@ -44,6 +44,10 @@ MAX_VOTERS = 20
 _MINED_DENSITIES = (0.5, 0.75, 1.0, 1.25)
 _MIN_PRECISION = 0.45
 _MIN_EVIDENCE = 12
+
+# The classifier's weights before it has seen a text: two seed terms make a short text toxic.
+# Other terms start lower, because a learned word comes with several stems that all count.
+_SEED_WEIGHT, _LEARNED_WEIGHT, _WEIGHT_OF_ANY_TEXT = 6.0, 1.0, -4.0
 _HIGHEST_DENSITY = 3
 _PENALTY = 0.3
 _SLAB_BYTES = 1 << 20
@@ -94,7 +98,9 @@ def fit_toxicity_model(
         )
         table = described.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
     features = dense_matrix(table, len(terms) + 1)
-    weights = fit_logistic(features, table["label"].to_numpy(), _PENALTY)
+    is_seed = np.isin(terms, [term for each in seeds.lexicons.values() for term in each.terms])
+    prior = np.append(np.where(is_seed, _SEED_WEIGHT, _LEARNED_WEIGHT), _WEIGHT_OF_ANY_TEXT)
+    weights = fit_logistic(features, table["label"].to_numpy(), _PENALTY, prior=prior)
     return ToxicityModel(terms, weights, voters, label_model)
 
 
