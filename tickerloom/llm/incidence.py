@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.corpus import count_shards, shard_of
@@ -21,7 +21,7 @@ from tickerloom.llm.words import shingle_hashes
 _REPORTS = "block BIGINT, sender BIGINT, keys ARRAY<INT>, counts ARRAY<TINYINT>"
 _ANSWERS = "sender BIGINT, block BIGINT, commonness ARRAY<TINYINT>"
 _ROWS = (
-    "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, columns ARRAY<BIGINT>,"
+    "doc_id BIGINT, digest BIGINT, n_shingles BIGINT, fingerprint BINARY, columns ARRAY<BIGINT>,"
     " rarest ARRAY<BIGINT>"
 )
 
@@ -42,7 +42,8 @@ def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, shard_bytes
     shards = count_shards(docs, shard_bytes)
     by_shard = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .withColumn("shard", shard_of(shards, "doc_id", "text"))
+        .withColumn("digest", text_digest())
+        .withColumn("shard", shard_of(shards, "doc_id", "digest"))
         .groupBy("shard")
     )
     answers = (
@@ -55,6 +56,11 @@ def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, shard_bytes
     )
 
 
+def text_digest() -> Column:
+    """The ``digest`` that tells apart rows which share a ``doc_id`` but not their text."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def _shingle_sets(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct shingles of each text end to end, and the texts' offsets."""
     hashes, offsets = shingle_hashes(as_slab(shard["text"].combine_chunks()), width)
@@ -119,6 +125,7 @@ def _rows(
     return pa.table(
         {
             "doc_id": shard["doc_id"],
+            "digest": shard["digest"],
             "n_shingles": sizes,
             "fingerprint": [hashlib.sha256(each).digest()[:16] for each in sets],
             "columns": lists_by_row(row, columns, len(sizes)),

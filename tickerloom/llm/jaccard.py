@@ -11,10 +11,10 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.incidence import incidence_rows
+from tickerloom.llm.incidence import incidence_rows, text_digest
 from tickerloom.llm.slabs import flat_lists, unused_name
 from tickerloom.llm.sparse_product import overlap_counts
 from tickerloom.operators.components import connected_components, lowest_connected
@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 SHARD_BYTES = 4 << 20
 BLOCK_ROWS = 1024
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 # A row with more shingles takes the room of several in its block.
 _ROW_SHINGLES = 512
@@ -49,6 +49,49 @@ def jaccard_join(
     ones count whole. Rows with a repeated or null id are documents like any other, and a component
     of only null ids has a null id. Other columns are ignored, and no rows give no rows.
     """
+    grouped = _group_documents(docs, width, threshold, shard_bytes, block_rows)
+    component_id = F.col("first.doc_id").alias("component_id")
+    return grouped.select("doc_id", "n_shingles", component_id, "n_links")
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    shard_bytes: int = SHARD_BYTES,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Of each component of ``jaccard_join`` keep the one row with the lowest id, with all columns.
+
+    A null id counts as the highest, and a row that is repeated stays once. Rows without words all
+    stay. The rows that go are broadcast if a count shows them to be few, and joined otherwise.
+    """
+    key, leads = unused_name(), unused_name()
+    is_first = F.col("first").eqNullSafe(_precedence())
+    verdicts = materialize(
+        _group_documents(docs, width, threshold, shard_bytes, block_rows)
+        .where(F.col("n_links") > 0)
+        .groupBy(F.struct("doc_id", "digest").alias(key), is_first.alias(leads))
+        .count()
+        .where(~F.col(leads) | (F.col("count") > 1))
+    )
+    if verdicts.count() <= MAX_BROADCAST_ROWS:
+        verdicts = F.broadcast(verdicts)
+    identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
+    unique = docs.join(verdicts.select(key), identity == F.col(key), "left_anti")
+    if (repeats := verdicts.where(leads).select(key)).isEmpty():
+        return unique
+    return unique.union(docs.join(repeats, identity == F.col(key)).dropDuplicates([key]).drop(key))
+
+
+def _precedence() -> Column:
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+
+
+def _group_documents(
+    docs: DataFrame, width: int, threshold: float, shard_bytes: int, block_rows: int
+) -> DataFrame:
+    """Each row with its ``n_links`` and the ``first`` row of its component."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1")
     exact = Fraction(threshold).limit_denominator(10**6)
@@ -59,7 +102,7 @@ def jaccard_join(
         sets = scratch.table(
             worded.groupBy("fingerprint").agg(
                 F.min("node").alias("node"),
-                F.min("doc_id").alias("first_id"),
+                F.min(_precedence()).alias("first_copy"),
                 F.count("*").alias("copies"),
             )
         )
@@ -71,43 +114,17 @@ def jaccard_join(
             .applyInArrow(lambda tile: _multiply(tile, exact), _LINKS)
         )
         classes = join_skewed(
-            worded.select("doc_id", "n_shingles", "fingerprint"),
+            worded.select("doc_id", "digest", "n_shingles", "fingerprint"),
             _classify(sets, links),
             ["fingerprint"],
         )
         blank = rows.where(F.col("n_shingles") == 0).withColumns(
-            {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
+            {"first": _precedence(), "n_links": F.lit(0)}
         )
-        columns = ["doc_id", "n_shingles", "component_id", "n_links"]
+        columns = ["doc_id", "digest", "n_shingles", "first", "n_links"]
         return materialize(classes.select(columns).union(blank.select(columns)))
 
 
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """Of each component of ``jaccard_join`` keep the document with the lowest id, with all columns.
-
-    Documents without links all stay. An id names a document here: of linked rows that share one,
-    a single row stays if the id leads a component, and none otherwise. Null ids stay.
-    """
-    key, leads, shared = unused_name(), unused_name(), unused_name()
-    verdicts = materialize(
-        jaccard_join(docs, **options)
-        .where((F.col("n_links") > 0) & F.col("doc_id").isNotNull())
-        .groupBy(F.col("doc_id").alias(key))
-        .agg(
-            F.bool_or(F.col("doc_id") == F.col("component_id")).alias(leads),
-            (F.count("*") > 1).alias(shared),
-        )
-        .where(~F.col(leads) | F.col(shared))
-    )
-    if verdicts.count() <= MAX_BROADCAST_IDS:
-        verdicts = F.broadcast(verdicts)
-    judged = F.col("doc_id") == F.col(key)
-    repeated = docs.join(verdicts.where(leads).select(key), judged, "left_semi")
-    return docs.join(verdicts.select(key), judged, "left_anti").union(
-        repeated.dropDuplicates(["doc_id"])
-    )
-
-
 def _plan_tiles(
     rows: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch
 ) -> DataFrame:
@@ -172,15 +189,15 @@ def _multiply(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _classify(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``fingerprint`` the ``component_id`` and the ``n_links`` of its documents."""
+    """For each ``fingerprint`` the ``first`` row of its component, and its rows' ``n_links``."""
     forest = links.where(F.col("node") != F.col("root")).select("node", "root")
     rooted = (
         sets.join(connected_components(forest), "node", "left")
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    names = rooted.groupBy("root").agg(F.min("first_copy").alias("first"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     return join_skewed(rooted, names, ["root"]).select(
-        "fingerprint", "component_id", n_links.alias("n_links")
+        "fingerprint", "first", n_links.alias("n_links")
     )
