@@ -123,7 +123,7 @@ def test_no_close_pair_is_missed_at_any_length(spark, chance):
             word = word[:at] + chance.choice(["", "a", "📈"]) + word[at + chance.randrange(2) :]
         return word
 
-    lengths = [1, 2, 3, 6, 7, 20, 62, 63, 64, 65, 66, 67, 150]
+    lengths = [1, 2, 3, 6, 7, 20, 31, 32, 33, 34, 62, 63, 64, 65, 66, 67, 150]
     targets = {"".join(chance.choices("abé📈", k=length)) for length in lengths}
     texts = {edited(target) for target in sorted(targets) * 8}
     distances = [(a, b, plain.edit_distance(a, b)) for a in texts for b in targets]
@@ -131,6 +131,28 @@ def test_no_close_pair_is_missed_at_any_length(spark, chance):
     assert_rows(edit_distance.close_pairs(*frames), [row for row in distances if row[2] <= 2])
 
 
+def test_two_edits_are_found_wherever_they_fall_among_wide_segments(spark, monkeypatch):
+    def edits(word):
+        places = range(len(word) + 1)
+        return {word[:at] + new + word[at + n :] for at in places for new in ("", "#") for n in (0, 1)}
+
+    monkeypatch.setattr(edit_distance, "SEGMENTS", 4)
+    target = "abcdefghijklm"
+    texts = sorted({twice for once in edits(target) for twice in edits(once)})
+    frames = [spark.createDataFrame(zip(side), "text STRING") for side in (texts, [target])]
+    assert_rows(edit_distance.close_pairs(*frames).select("text"), list(zip(texts)))
+
+
+def test_a_long_shared_prefix_makes_no_candidates(spark, chance):
+    def candidates(count):
+        prefix = "the consolidated international holding company of "
+        names = [prefix + "".join(chance.choices("abcdefgh", k=40)) for _ in range(count)]
+        sides = [spark.createDataFrame(zip(names), "text STRING") for _ in range(2)]
+        return edit_distance.candidate_pairs(*sides).distinct().count()
+
+    assert (candidates(1_000), candidates(2_000)) == (1_000, 2_000)
+
+
 def test_best_partners_do_not_depend_on_the_blocks(spark, chance):
     series = {
         f"s{n:02}": {slot: chance.gauss(0, 1) for slot in chance.sample(range(30), 20)}

@@ -1,6 +1,8 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Both sides are expanded into hashed signatures such that any two close texts share one. An
+A text is read as segments of equal width, and each way to cut two of them out gives a signature:
+the hash of all that is left. Cutting out the segments that hold the edits makes two close texts
+equal, so they share a signature. Texts that differ in more segments do not. An
 equi-join on the signature finds the candidates, and ``levenshtein`` on the whole texts decides.
 """
 
@@ -10,47 +12,49 @@ from pyspark.sql import functions as F
 from tickerloom.operators.rows import spread
 
 MAX_DISTANCE = 2
-# Deletion signatures grow with the square of a text's length, so longer targets use thirds.
-LONG_TEXT = 64
+# Segments are as narrow as this count allows, which bounds the signatures of a text of any length.
+SEGMENTS = 32
 # A text of ordinary length has a few hundred signatures.
 TEXTS_PER_TASK = 50_000
 
 
-def _without(text: Column, position: Column) -> Column:
-    """The text without the character at a position from 1; position 0 deletes nothing."""
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+def _segment_width(length: Column) -> Column:
+    return F.greatest(F.ceil(length / SEGMENTS), F.lit(1)).cast("int")
 
 
-def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """Every way of deleting up to two characters.
+def _cut_once(texts: DataFrame) -> DataFrame:
+    """Every way to cut a segment out of ``rest``, at or after the last cut.
 
-    Texts share such a signature only if they are nearly equal as a whole, so a word that many
-    of them have in common does not make them candidates.
+    A cut may also be one character narrower, which evens out an insertion in the other text.
     """
-    first, second = F.col("first"), F.col("second")
+    width, size, place = F.col("width"), F.col("size"), F.col("place")
+    # A cut of nothing is the same in every place.
+    last_place = F.when(size > 0, F.greatest(F.length("rest"), place)).otherwise(place)
     return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .withColumn("shorter", _without(F.col("text"), first))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest(first - 1, F.lit(0)))))
-        .select("text", F.xxhash64(_without(F.col("shorter"), second)).alias("signature"))
+        texts.withColumn("size", F.explode(F.array(width - 1, width)))
+        .withColumn("place", F.explode(F.sequence(place, last_place, width)))
+        .withColumn("rest", F.concat(F.left("rest", place), F.substr("rest", place + size + 1)))
     )
 
 
-def _third_signatures(texts: DataFrame, slack: int) -> DataFrame:
-    """The thirds of a target; with slack, all pieces of a text that could be such a third.
-
-    Two edits leave one third of a target whole, shifted by at most two characters.
-    """
-    leeway = F.sequence(F.lit(-slack), F.lit(slack))
-    length = F.length("text") + F.col("growth")
-    width = F.floor(length / 3).cast("int")
-    piece = F.substr("text", F.col("third") * width + F.col("shift") + 1, width)
-    return (
-        texts.withColumn("growth", F.explode(leeway))
-        .withColumn("shift", F.explode(leeway))
-        .withColumn("third", F.explode(F.lit([0, 1, 2])))
-        .select("text", F.xxhash64(length, "third", piece).alias("signature"))
+def _signatures(texts: DataFrame, slack: int) -> DataFrame:
+    """The texts' signatures, for the segments of all lengths within ``slack`` of their own."""
+    widths = [_segment_width(F.length("text") + growth) for growth in (-slack, slack)]
+    whole = spread(texts.toDF("text"), "text", TEXTS_PER_TASK).select(
+        "text",
+        F.col("text").alias("rest"),
+        F.lit(0).alias("place"),
+        F.explode(F.array_distinct(F.array(*widths))).alias("width"),
     )
+    cut = _cut_once(_cut_once(whole))
+    return cut.select("text", F.xxhash64("width", "rest").alias("signature")).distinct()
+
+
+def candidate_pairs(texts: DataFrame, targets: DataFrame) -> DataFrame:
+    """``text`` and ``target`` once for each signature that they share."""
+    # Size estimates do not account for the expansion, so they must not lead to a broadcast.
+    index = _signatures(targets, 0).withColumnRenamed("text", "target").hint("merge")
+    return _signatures(texts, MAX_DISTANCE).join(index, "signature").drop("signature")
 
 
 def close_pairs(texts: DataFrame, targets: DataFrame) -> DataFrame:
@@ -58,19 +62,9 @@ def close_pairs(texts: DataFrame, targets: DataFrame) -> DataFrame:
 
     Each input is one stored column of distinct, non-null strings.
     """
-    length = F.length("text")
-    texts, targets = (spread(t.toDF("text"), "text", TEXTS_PER_TASK) for t in (texts, targets))
-    probes = _deletion_signatures(texts.where(length <= LONG_TEXT + MAX_DISTANCE)).unionByName(
-        _third_signatures(texts.where(length > LONG_TEXT - MAX_DISTANCE), MAX_DISTANCE)
-    )
-    index = _deletion_signatures(targets.where(length <= LONG_TEXT)).unionByName(
-        _third_signatures(targets.where(length > LONG_TEXT), 0)
-    )
-    # Size estimates do not account for the expansion, so they must not lead to a broadcast.
-    index = index.withColumnRenamed("text", "target").hint("merge")
     return (
-        probes.join(index, "signature")
-        .select("text", "target", F.levenshtein("text", "target", MAX_DISTANCE).alias("distance"))
+        candidate_pairs(texts, targets)
+        .withColumn("distance", F.levenshtein("text", "target", MAX_DISTANCE))
         .where(F.col("distance") >= 0)
         .distinct()
     )
