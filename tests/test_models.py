@@ -94,7 +94,7 @@ def test_esg_estimates_beat_the_mean_without_seeing_test_scores(spark, large_sam
     assert_rows(altered.select("symbol", "estimate"), tuples(result.select("symbol", "estimate")))
 
 
-@pytest.mark.parametrize("score", [None, 0.0, 12.5])
+@pytest.mark.parametrize("score", [None, 0.0, 12.5, 640.0])
 def test_esg_estimates_from_one_score_or_none(spark, tmp_path, score):
     rows = [
         {"row_id": n, "symbol": symbol, "total_esg_risk_score": str(total)}
@@ -173,6 +173,12 @@ def test_every_month_gets_a_probability_of_rising(spark, data_dir):
     assert all(0 <= chance <= 1 for chance in result["rise_probability"].to_pylist())
 
 
+def test_direction_is_no_worse_than_the_base_rate_on_later_months(spark, large_sample_dir):
+    train, test = train_and_test(direction.price_direction_forecast(spark, large_sample_dir))
+    brier = ((test.rise_probability - test.rose) ** 2).mean()
+    assert brier <= ((train.rose.mean() - test.rose) ** 2).mean() + 0.002
+
+
 @pytest.mark.parametrize("cause", ["news", "commodity"])
 def test_direction_is_learned_where_something_foretells_it(spark, tmp_path, cause):
     chance = random.Random(2)
@@ -192,7 +198,7 @@ def test_direction_is_learned_where_something_foretells_it(spark, tmp_path, caus
     prices = [
         {"commodity": "oil", "price_date": month.replace(day=day), "price": price}
         for month in months
-        for day, price in ((1, 50.0), (28, 50.0 + 5 * oil[month]))
+        for day, price in ((1, 50.0), (26, 50.0 + 5 * oil[month]))
     ]
     data_dir = write_tables(
         tmp_path,

@@ -1,11 +1,13 @@
 """How likely each stock is to rise next month: a learned alternative to the traffic light.
 
 A logistic regression weighs what was known at each month's end: the trend, the year's return, the
-ESG score, the month's news, and the commodity moves that the stock has followed in the past.
+ESG score, the month's news, and the commodity moves that the stock has followed in the past. Its
+probabilities are drawn toward the base rate, as far as a trial on later training months demands.
 """
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +26,7 @@ from tickerloom.sources.tables import read_table
 TEST_FROM = date(2024, 7, 1)
 RIDGE = 0.01
 MAX_ITERATIONS = 20
+VALIDATION_SHARE = 1 / 3
 # A stock's sensitivity to a commodity starts from 0, as if a year of 5% moves had left it unmoved.
 _SENSITIVITY_PRIOR = 12 * 5.0**2
 
@@ -67,7 +70,11 @@ def _commodity_push(months: DataFrame, prices: DataFrame) -> DataFrame:
     """The month's commodity moves, each weighted by how the stock followed it in earlier months."""
     in_month = Window.partitionBy("commodity", F.trunc("date", "month")).orderBy("date")
     move = clipped(percent_change(F.first("price").over(in_month), "price"), -50, 50)
-    moves = prices.select("commodity", "date", move.alias("move"))
+    # A price stands until the next one, or until the end of its month.
+    stands_until = F.coalesce(F.date_sub(F.lead("date").over(in_month), 1), F.last_day("date"))
+    moves = prices.withColumns({"move": move, "until": stands_until}).select(
+        "commodity", F.explode(F.sequence("date", "until")).alias("date"), "move"
+    )
     earlier = along("symbol", "commodity").rowsBetween(Window.unboundedPreceding, -1)
     x, y = F.col("move"), clipped("month_return", -50, 50)
     sensitivity = F.sum(x * y).over(earlier) / (F.sum(x * x).over(earlier) + _SENSITIVITY_PRIOR)
@@ -92,6 +99,40 @@ def _features() -> Column:
     )
 
 
+def _with_lean(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the train rows' ``base_rate``, and by how much a model of them would ``lean`` from it."""
+    base_rate, lean = train.agg(F.avg("label")).first()[0], F.lit(0.0)
+    if base_rate not in (None, 0, 1):
+        rows = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(train).transform(rows)
+        lean = vector_to_array(F.col("probability"))[1] - base_rate
+    base_rate = F.lit(0.5 if base_rate is None else base_rate)
+    return rows.withColumns({"base_rate": base_rate, "lean": lean})
+
+
+def _trust(train: DataFrame) -> float:
+    """The share of its lean, 0 to 1, that a model of the earlier months earns in the later ones.
+
+    It is the share with the best Brier score there, less two standard errors. Stocks rise and fall
+    together, so a month counts as one observation however many it has.
+    """
+    months = sorted(row[0] for row in train.select("month_start").distinct().collect())
+    later_months = int(len(months) * VALIDATION_SHARE)
+    if later_months < 2:
+        return 0.0
+    is_later, lean = F.col("month_start") >= months[-later_months], F.col("lean")
+    sums = (
+        _with_lean(train.where(~is_later), train.where(is_later))
+        .groupBy("month_start")
+        .agg(F.sum(lean * (F.col("label") - F.col("base_rate"))), F.sum(lean * lean))
+    )
+    borne_out, claimed = np.array([row[1:] for row in sorted(sums.collect())]).T
+    if not claimed.any():
+        return 0.0
+    share = borne_out.sum() / claimed.sum()
+    error = np.linalg.norm(borne_out - share * claimed) / claimed.sum()
+    return float(np.clip(share - 2 * error, 0, 1))
+
+
 def price_direction_forecast(
     spark: SparkSession, data_dir: str, test_from: date = TEST_FROM
 ) -> DataFrame:
@@ -112,12 +153,8 @@ def price_direction_forecast(
     ).withColumns({"features": _features(), "label": F.col("rose").cast("double")})
 
     train = rows.where(F.col("split") == "train")
-    base_rate = train.agg(F.avg("label")).first()[0]
-    probability = F.lit(0.5 if base_rate is None else base_rate)
-    if base_rate not in (None, 0, 1):
-        rows = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(train).transform(rows)
-        probability = vector_to_array(F.col("probability"))[1]
-    return rows.select(
+    probability = F.col("base_rate") + _trust(train) * F.col("lean")
+    return _with_lean(train, rows).select(
         *_MONTH_KEY,
         "split",
         "trend_pct",

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import lenient_number, number
 from tickerloom.functions.text import lower_key, upper_key
-from tickerloom.models.features import clipped, is_absent
+from tickerloom.models.features import clipped, is_absent, not_negative
 from tickerloom.operators.numbering import number_rows
 from tickerloom.operators.rows import drop_missing, last_per_key
 from tickerloom.sources.tables import read_table
 
 # Of the scored symbols in alphabetical order, every so many is held out.
 TEST_EVERY = 5
-MAX_SCORE = 100.0
 FEATURE_BUCKETS = 512
 RIDGE = 0.1
 
@@ -59,11 +58,11 @@ def esg_score_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
     unscored = F.isnull("esg_risk_score")
     split = F.when(unscored, "unscored").when(F.col("place") % TEST_EVERY == 0, "test")
     rows = _with_features(number_rows(companies, [unscored, "symbol"], "place")).withColumns(
-        {"split": split.otherwise("train"), "label": clipped("esg_risk_score", 0, MAX_SCORE)}
+        {"split": split.otherwise("train"), "label": F.col("esg_risk_score")}
     )
     train = rows.where(F.col("split") == "train")
     estimate = F.lit(None).cast("double")
     if not train.isEmpty():
         rows = LinearRegression(solver="normal", regParam=RIDGE).fit(train).transform(rows)
-        estimate = clipped("prediction", 0, MAX_SCORE)
+        estimate = not_negative("prediction")
     return rows.select("symbol", "split", "esg_risk_score", estimate.alias("estimate"))

@@ -1,5 +1,7 @@
 """Turning columns into the feature vectors that MLlib takes."""
 
+import sys
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ def clipped(value: Column | str, low: float, high: float, default: float = 0.0)
     return F.greatest(F.least(known, F.lit(high)), F.lit(low))
 
 
+def not_negative(value: Column | str) -> Column:
+    """An estimate of something that cannot be below 0, as a finite number of any size."""
+    return clipped(value, 0, sys.float_info.max)
+
+
 def is_absent(value: Column | str) -> Column:
     """1 for null, else 0. Beside a filled-in feature, it lets a model learn what absence means."""
     return F.isnull(value).cast("double")

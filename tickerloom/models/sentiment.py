@@ -1,8 +1,8 @@
 """Headline sentiment, learned from the editors' labels.
 
 The model is a logistic regression on a title's runs of one to three words; the longer ones carry
-negations such as "no mejora". The vocabulary holds the most frequent terms, so the model has a
-bounded size and scoring needs no shuffle.
+negations such as "no mejora". Terms are hashed, so every one of them counts, yet the model has a
+fixed size and scoring needs no shuffle.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tickerloom.sources.scratch import Scratch, materialize, output_folder
 from tickerloom.sources.tables import read_table
 
 TEST_FROM = date(2024, 10, 1)
-VOCABULARY_SIZE = 1 << 16
+FEATURE_BUCKETS = 1 << 17
 RIDGE = 0.002
 PASSES = 15
 # A word or number, or any other visible character.
@@ -43,12 +43,12 @@ def _with_terms(headlines: DataFrame) -> DataFrame:
 
 
 def _classifier() -> Pipeline:
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True
     )
     # Standardizing would free the rarest terms, such as tickers, from the penalty.
     regression = LogisticRegression(regParam=RIDGE, maxIter=PASSES, standardization=False)
-    return Pipeline(stages=[vocabulary, regression])
+    return Pipeline(stages=[hashing, regression])
 
 
 def train_sentiment(examples: DataFrame, output_root: str) -> None:

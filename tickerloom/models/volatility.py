@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.statistics import deviation
-from tickerloom.models.features import clipped, feature_vector
+from tickerloom.models.features import feature_vector, not_negative
 from tickerloom.plans.cleaning.prices import daily_growth, read_bars
 from tickerloom.sources.scratch import materialize
 
@@ -18,13 +18,13 @@ TEST_FROM = date(2023, 12, 1)
 MIN_MONTH_RETURNS = 10
 # The months that each input averages.
 MEMORIES = {"last_month": 1, "last_quarter": 3, "last_year": 12, "last_five_years": 60}
-# The model sees volatilities within these bounds, which keeps their logarithms finite.
-LOWEST, HIGHEST = 1e-4, 10.0
+# The model sees no volatility below this, which keeps the logarithm of a flat month finite.
+LOWEST = 1e-4
 RIDGE = 1e-3
 
 
 def _logarithm(volatility: str) -> Column:
-    return F.log(clipped(volatility, LOWEST, HIGHEST))
+    return F.log(F.greatest(not_negative(volatility), F.lit(LOWEST)))
 
 
 def _months(bars: DataFrame, test_from: date) -> DataFrame:
@@ -59,7 +59,7 @@ def volatility_forecast(
     forecast = F.col("volatility")
     if not train.isEmpty():
         months = LinearRegression(solver="normal", regParam=RIDGE).fit(train).transform(months)
-        forecast = clipped(F.exp("prediction"), 0, HIGHEST)
+        forecast = not_negative(F.exp("prediction"))
     return months.withColumn("forecast", forecast).select(
         "symbol", "month_start", "split", "volatility", "next_volatility", "forecast"
     )
