@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import awkward_rows
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 from tickerloom.session import build_session
+from tickerloom.sources.published import Draft
+from tickerloom.sources.scratch import Scratch
 
 JVM_OPTIONS = "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m"
 
@@ -63,6 +65,24 @@ def root(tmp_path):
     return str(tmp_path / "out put")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that a job writes on the way to its result."""
+    plans, write_scratch, write_draft = [], Scratch.table, Draft._write
+
+    def scratch_spy(scratch, rows, *more):
+        plans.append(plan_of(rows))
+        return write_scratch(scratch, rows, *more)
+
+    def draft_spy(draft, table, rows, *more):
+        plans.append(plan_of(rows))
+        return write_draft(draft, table, rows, *more)
+
+    monkeypatch.setattr(Scratch, "table", scratch_spy)
+    monkeypatch.setattr(Draft, "_write", draft_spy)
+    return plans
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Plan as for large tables: many partitions, no broadcasts, and hot keys that count."""

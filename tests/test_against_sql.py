@@ -6,8 +6,6 @@ import pytest
 
 from tests.support import STATEMENTS, assert_matches_sql, plan_of
 from tickerloom.catalog import JOBS
-from tickerloom.sources.published import Draft
-from tickerloom.sources.scratch import Scratch
 
 pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
 
@@ -15,24 +13,6 @@ pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in S
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plans of all that a job writes on the way to its result."""
-    plans, write_scratch, write_draft = [], Scratch.table, Draft._write
-
-    def scratch_spy(scratch, rows, *more):
-        plans.append(plan_of(rows))
-        return write_scratch(scratch, rows, *more)
-
-    def draft_spy(draft, table, rows, *more):
-        plans.append(plan_of(rows))
-        return write_draft(draft, table, rows, *more)
-
-    monkeypatch.setattr(Scratch, "table", scratch_spy)
-    monkeypatch.setattr(Draft, "_write", draft_spy)
-    return plans
-
-
 def test_awkward_tables_give_the_right_rows_by_plans_that_scale(
     spark, name, awkward_dir, written_plans
 ):

@@ -108,3 +108,30 @@ def test_downloads_and_a_member_list_give_trends(command, tmp_path):
     command("import-downloads")
     command("run", "price_trend", "--save", tmp_path / "trends")
     assert_rows(pq.read_table(tmp_path / "trends"), [("AAA", 2, 8.0, 10.0, 25.0, "ALCISTA")])
+
+
+def test_every_file_is_received_and_an_empty_redelivery_replaces_its_file(command, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for name in ("a.csv", "_2024.csv", ".hidden"):
+        (inbox / name).write_text("Date\n")
+    command("receive", "index", inbox, "--dataset", "x/y")
+    (inbox / "a.csv").write_text("")
+    command("receive", "index", inbox / "a.*", "--dataset", "x/y")
+    command("run", "land_source_files", "--output", tmp_path / "lake")
+    landed = {path.name: path.read_text() for path in (tmp_path / "lake/datasets/x_y").iterdir()}
+    assert landed == {"a.csv": "", "_2024.csv": "Date\n", ".hidden": "Date\n"}
+
+
+@pytest.mark.parametrize(
+    ("table", "columns"),
+    [("company_stocks", ["adj_close", "close"]), ("company_reviews", ["rating", "name"])],
+)
+def test_a_record_with_too_many_fields_is_set_aside(command, tmp_path, table, columns):
+    records = ['"1,204.50",2', "1,204.50,1204.50", "3", "4,5,"]
+    (tmp_path / "rows.csv").write_text("\n".join([",".join(columns), *records, ""]))
+    command("import", table, tmp_path / "rows.csv")
+    loaded = [[row[name] for name in columns] for row in raw_rows(tmp_path / "raw", table)]
+    assert loaded == [["1,204.50", "2"], ["3", None]]
+    aside = raw_rows(tmp_path / "raw", f"{table}_set_aside")
+    assert [row["record"].strip() for row in aside] == records[1::2]

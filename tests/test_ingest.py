@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
 
 from tests import plain
 from tests.awkward_tables import delivery_rows
@@ -72,6 +73,20 @@ def test_landing_survives_a_task_that_dies_after_writing(spark, awkward_dir, roo
     assert sum(path.is_file() for path in Path(root).rglob("*")) == files.count()
 
 
+def test_a_rerun_leaves_nothing_of_files_that_every_attempt_left_staged(spark, tmp_path, root):
+    files = delivery_rows([("a/b", "x.csv", "stocks", "whole")])
+    data_dir, obstacle = write_tables(tmp_path, source_files=files), Path(root, "datasets/a_b/x.csv")
+    obstacle.mkdir(parents=True)
+    with pytest.raises(PythonException):
+        landing.land_source_files(spark, data_dir, root)
+    (staged,) = Path(root, "_incoming").iterdir()
+    staged.write_text("who")
+    obstacle.rmdir()
+    landing.land_source_files(spark, data_dir, root)
+    assert files_under(root) == {"datasets/a_b/x.csv": b"whole"}
+    assert not list(staged.parent.iterdir())
+
+
 def test_a_name_may_lead_into_a_subfolder(spark, tmp_path, root):
     files = delivery_rows([("a/b", "2025/..x.csv", "stocks", "x")])
     landing.land_source_files(spark, write_tables(tmp_path, source_files=files), root)

@@ -1,6 +1,7 @@
 """Publishing tables together, and the shared folder for intermediate ones."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,15 +56,16 @@ def test_many_small_appends_are_compacted(spark, root, monkeypatch):
 
 
 def test_a_writer_removes_only_its_own_expired_folders(spark, root, monkeypatch):
-    monkeypatch.setattr(published, "RETAINED_VERSIONS", 1)
+    clock = SimpleNamespace(monotonic=iter([0, 1, 2, published.RETENTION_SECONDS + 2]).__next__)
     with TableSet(spark, root).update() as draft:
         draft.replace("numbers", spark.range(1))
     later_run = TableSet(spark, root)
-    for _ in range(3):
+    monkeypatch.setattr(published, "time", clock)
+    for _ in range(4):
         with later_run.update() as draft:
             draft.replace("numbers", spark.range(1))
     versions = sorted(path.name.split("-")[0] for path in (Path(root) / "numbers").iterdir())
-    assert versions == ["v1", "v3", "v4"]
+    assert versions == ["v1", "v3", "v4", "v5"]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_until_the_block_ends(spark):

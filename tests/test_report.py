@@ -1,10 +1,13 @@
 """Publishing the report's views, and the edges of its price windows."""
 
+import json
+
 import pytest
 
-from tests.support import STATEMENTS, assert_matches_sql, instant, weekdays, write_tables
+from tests.support import STATEMENTS, assert_matches_sql, instant, run_sql, weekdays, write_tables
+from tickerloom import cli
 from tickerloom.catalog import JOBS
-from tickerloom.plans.report import fundamentals, views
+from tickerloom.plans.report import fundamentals, pages, views
 from tickerloom.sources.published import TableSet
 from tickerloom.steps import StepsFailed
 
@@ -30,6 +33,24 @@ def test_no_view_is_exported_if_one_has_a_repeated_key(spark, awkward_dir, root,
     assert TableSet(spark, f"{root}/report/views").table_names == []
 
 
+def test_a_lookup_reads_a_whole_page_and_not_all(spark, sample_dir, root, monkeypatch, capsys):
+    published = pages.publish_ticker_pages(spark, sample_dir, root)
+    symbol = published.first().symbol
+    page = pages.ticker_page(spark, root, f" {symbol.lower()}\t")
+    assert set(page.inputFiles()) < set(published.inputFiles())
+    candles = run_sql(sample_dir, f"FROM ({STATEMENTS['candlestick_series']}) ORDER BY date")
+    assert [{"symbol": symbol, **candle.asDict()} for candle in page.first().candles] == [
+        candle for candle in candles.to_pylist() if candle["symbol"] == symbol
+    ]
+    for unknown in ("no such ticker", "nan", None):
+        assert pages.ticker_page(spark, root, unknown).isEmpty()
+
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["page", symbol, "--output", root])
+    sections = ["symbol", "fact_sheet", "signal_sheet", "year_chart", "candles", "headlines"]
+    assert list(json.loads(capsys.readouterr().out)) == sections
+
+
 DAYS = weekdays("2023-01-02", 260)
 QUOTED_DAYS = {
     "more than a year": {"^GSPC": DAYS, "AAA": DAYS},

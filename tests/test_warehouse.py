@@ -1,4 +1,4 @@
-"""What the warehouse jobs promise beyond their rows: safe publishing, resuming and merging."""
+"""What the warehouse jobs promise beyond their rows: safe publishing and resuming."""
 
 import itertools
 from functools import partial
@@ -7,23 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import (
-    STATEMENTS,
-    add_rows,
-    assert_matches_sql,
-    assert_rows,
-    instant,
-    price_rows,
-    tuples,
-    weekdays,
-    write_tables,
-)
-from tickerloom.catalog import JOBS
-from tickerloom.operators import loads
+from tests.awkward_tables import delivery_rows
+from tests.support import STATEMENTS, assert_matches_sql, assert_rows, tuples, write_tables
 from tickerloom.operators.integrity import KeyViolation
-from tickerloom.plans.cleaning import stored_prices
-from tickerloom.plans.warehouse import from_files, incremental, silver, stars
-from tickerloom.sources.published import TableSet
+from tickerloom.plans.report import views
+from tickerloom.plans.warehouse import from_files, silver, stars
 from tickerloom.sources.tables import read_table
 from tickerloom.steps import StepsFailed
 
@@ -62,90 +50,10 @@ def test_a_failed_star_stops_only_its_dependents(spark, awkward_dir, root, monke
     assert_matches_sql(resumed, awkward_dir, STATEMENTS["silver_refresh_all"])
     assert set(versions().values()) == {1}
 
-
-PRICE_LOADS = [
-    price_rows([("MMM", "2023-12-29", 1), ("MMM", "2024-01-02", 2)], 10, "2024-02-01"),
-    price_rows([("AAA", "2024-01-02", 3), ("MMM", "2024-01-02", 4)], 20, "2024-03-01"),
-    price_rows([("MMM", "2024-01-02", 5), ("AAA", "2024-01-03", 0)], 1, "2024-04-01"),
-]
-
-
-def test_price_loads_resume_after_a_stop_and_apply_once(spark, tmp_path, root, monkeypatch):
-    data_dir = write_tables(tmp_path, company_stocks=itertools.chain(*PRICE_LOADS))
-    merge, merges = incremental.merge_prices, itertools.count(1)
-
-    def stop_in_second_merge(*arguments):
-        merge(*arguments)
-        if next(merges) == 2:
-            raise OSError("stopped")
-
-    monkeypatch.setattr(incremental, "merge_prices", stop_in_second_merge)
-    with pytest.raises(StepsFailed):
-        incremental.stock_prices_upsert(spark, data_dir, root)
-    for _ in range(2):
-        prices = incremental.stock_prices_upsert(spark, data_dir, root)
-        assert_matches_sql(prices, data_dir, STATEMENTS["stock_prices_upsert"])
-    tables = TableSet(spark, f"{root}/silver/current_prices")
-    assert tables.version == tables.read(loads.LEDGER).count() == len(PRICE_LOADS)
-    assert_rows(tables.read(incremental.SYMBOLS), [(1, "MMM"), (2, "AAA")])
-
-
-def test_scattered_corrections_wait_until_their_month_is_worth_rewriting(spark, tmp_path, root):
-    days = weekdays("2024-01-01", 20)
-    january = [(f"S{n}", day, 1) for n in range(5) for day in days[1:]]
-    arrivals = [
-        (price_rows(january, 100, "2024-02-01"), 0),
-        (price_rows([("S0", days[1], 2), ("S0", days[0], 2)], 200, "2024-03-01"), 2),
-        (price_rows([("S1", days[1], 3)], 1, "2024-04-01"), 3),
-        (price_rows(january[-5:], 300, "2024-05-01"), 0),
-    ]
-    data_dir, folders = write_tables(tmp_path), []
-    for rows, waiting in arrivals:
-        add_rows(data_dir, "company_stocks", rows)
-        prices = incremental.stock_prices_upsert(spark, data_dir, root)
-        assert_matches_sql(prices, data_dir, STATEMENTS["stock_prices_upsert"])
-        tables = TableSet(spark, f"{root}/silver/current_prices")
-        assert tables.read(stored_prices.CORRECTIONS).count() == waiting
-        folders.append(tables.locations(stored_prices.PRICES))
-    assert folders[0] == folders[1] == folders[2] != folders[3]
-
-
-def test_jobs_can_take_their_bars_from_the_stored_prices(spark, tmp_path, root, empty_dir):
-    days = weekdays("2024-01-01", 23)
-    rows = price_rows((("AAA", day, n + 1) for n, day in enumerate(days)), 1, "2024-02-01")
-    rows += price_rows([("AAA", days[-1], 2)], 99, "2024-03-01")
-    data_dir = write_tables(tmp_path, company_stocks=rows)
-    spark.conf.set(stored_prices.ROOT_SETTING, root)
-    try:
-        with pytest.raises(FileNotFoundError):
-            JOBS["company_value_year"](spark, data_dir)
-        incremental.stock_prices_upsert(spark, data_dir, root)
-        for name in ("company_value_year", "top_five_stocks_latest_year", "price_bar_anomalies"):
-            assert_matches_sql(JOBS[name](spark, empty_dir), data_dir, STATEMENTS[name])
-    finally:
-        spark.conf.unset(stored_prices.ROOT_SETTING)
-
-
-def test_a_long_backlog_is_merged_whole(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loads, "MAX_MERGES", 2)
-    data_dir = write_tables(tmp_path, company_stocks=itertools.chain(*PRICE_LOADS))
-    prices = incremental.stock_prices_upsert(spark, data_dir)
-    assert_matches_sql(prices, data_dir, STATEMENTS["stock_prices_upsert"])
-
-
-def test_esg_history_follows_new_repeated_and_backdated_loads(spark, tmp_path, root):
-    data_dir = write_tables(tmp_path)
-    company = {"symbol": "AAA", "sector": "x", "industry": "y"}
-    arrivals = [{2020: "20", 2022: "20"}, {2023: "25"}, {}, {2021: "30"}]
-    for scores in arrivals:
-        rows = [
-            {"row_id": year, "total_esg_risk_score": score, "loaded_at": instant(f"{year}-01-01")}
-            for year, score in scores.items()
-        ]
-        add_rows(data_dir, "company_risk_analysis", [company | row for row in rows])
-        history = incremental.esg_score_history(spark, data_dir, root)
-        assert_matches_sql(history, data_dir, STATEMENTS["esg_score_history"])
-    assert history.count() == 4
+    report = from_files.report_tables(silver.Warehouse(spark, root))
+    assert_matches_sql(report.overview, awkward_dir, STATEMENTS["company_overview"])
+    assert_matches_sql(report.ratings, awkward_dir, STATEMENTS["company_rating"])
+    assert_matches_sql(report.years, awkward_dir, STATEMENTS["company_value_year"])
 
 
 def test_price_files_reach_the_ranked_report(spark, data_dir):
@@ -170,6 +78,35 @@ def test_files_reach_the_warehouse_with_sound_keys(spark, awkward_dir):
     sizes = {table: rows for table, rows, violations in audit if not violations}
     assert len(sizes) == 21
     assert sizes["fact_stock_prices"] == len(plain.file_prices(awkward_dir))
-    # Two listings carry the same id.
-    assert sizes["fact_company_info"] == len(plain.records(awkward_dir, "companies")) - 1
+    assert sizes["fact_company_info"] == len(plain.records(awkward_dir, "companies"))
     assert sizes["fact_company_reviews"] == sizes["fact_company_risk"] == 1
+
+
+def test_files_of_datasets_that_share_a_folder_both_reach_the_report(spark, tmp_path):
+    files = [
+        (dataset, "p.csv", "stocks", f"Date,Symbol,Adj Close\n2024-01-02,{symbol},1\n")
+        for dataset, symbol in [("a/b", "OLD"), ("a/b", "AAA"), ("a_b", "BBB")]
+    ]
+    data_dir = write_tables(tmp_path, source_files=delivery_rows(files))
+    report = from_files.price_files_to_report(spark, data_dir)
+    assert_rows(report.select("symbol", "rank_no"), [("AAA", 1), ("BBB", 2)])
+
+
+def test_csv_text_reaches_a_looked_up_row_and_clashing_ids_lose_no_listing(spark, tmp_path, root):
+    companies = "Id,Company Ticker,Company Name,Shortname,Sector\n"
+    contents = [
+        ("companies", companies + "1,AAA,Alpha,alpha,tech\n2,BBB,Beta,beta,tech\n"),
+        ("companies", companies + "1,CCC,Gamma,gamma,oil\n2,DDD,Delta,delta,\n"),
+        ("stocks", "Date,Symbol,Adj Close\n2024-01-02,ccc,8\n2024-12-30,ccc,10\n"),
+        ("reviews", "Name,Rating\ngamma,4\ngamma,5\nalpha,1\n"),
+    ]
+    files = [("a/b", f"{n}.csv", *content) for n, content in enumerate(contents)]
+    data_dir = write_tables(tmp_path, source_files=delivery_rows(files))
+    sizes = dict(row[:2] for row in tuples(from_files.files_to_report_views(spark, data_dir, root)))
+    assert (sizes["v_company_risk"], sizes["v_top5_actions_sector"]) == (0, 1)
+    assert_rows(
+        spark.table("v_company_overview").select("symbol", "company_id"),
+        [("AAA", 1), ("BBB", 2), ("CCC", 3), ("DDD", 4)],
+    )
+    assert views.look_up(spark.table("v_company_value_year"), " ccc").first().annual_return == 25
+    assert views.look_up(spark.table("v_company_reviews"), "GAMMA").first().rating == 4.5

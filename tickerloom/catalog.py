@@ -17,8 +17,25 @@ from tickerloom.plans.analysis import (
 )
 from tickerloom.plans.ingest import bronze, landing, reshaping
 from tickerloom.plans.quality import keys, matching, prices, values
-from tickerloom.plans.report import charts, fundamentals, news, rankings, sheets, views
-from tickerloom.plans.warehouse import from_files, incremental, silver, sql_database, unified
+from tickerloom.plans.report import (
+    charts,
+    fundamentals,
+    news,
+    pages,
+    rankings,
+    refresh,
+    sheets,
+    views,
+)
+from tickerloom.plans.warehouse import (
+    downloads,
+    from_files,
+    incremental,
+    mart,
+    silver,
+    sql_database,
+    unified,
+)
 from tickerloom.streaming import headlines, price_files, quotes
 
 Job = Callable[..., DataFrame]
@@ -52,6 +69,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         incremental.esg_score_history,
         unified.unified_price_history,
         from_files.files_to_warehouse,
+        from_files.files_to_report_views,
+        downloads.price_downloads_refresh,
+        mart.company_month_mart,
     ),
     "quality": (
         keys.primary_key_violations,
@@ -69,6 +89,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
     ),
     "report": (
         views.publish_report_views,
+        refresh.report_refresh_by_load,
+        pages.ticker_page_lookup,
         rankings.top_five_stocks_latest_year,
         rankings.top_five_industries_latest_year,
         rankings.top_five_sectors_latest_year,

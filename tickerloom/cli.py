@@ -10,8 +10,10 @@ from datetime import date
 from tickerloom.catalog import AREAS, JOBS, Job
 from tickerloom.plans.ingest.deliveries import RAW_TABLES
 from tickerloom.plans.ingest.imports import import_csv, import_downloads, receive_files
+from tickerloom.plans.report.pages import ticker_page
 from tickerloom.session import build_session
 from tickerloom.sources.published import TableSet
+from tickerloom.sources.stored import DataDir
 from tickerloom.sources.tables import SCHEMAS
 from tickerloom.streaming.batches import Pace
 
@@ -53,7 +55,8 @@ def _run(args: argparse.Namespace) -> None:
     job = JOBS[args.job]
     output = [f"output_root={args.output}"] if args.output else []
     options = job_options(job, [*args.option, *output])
-    result = job(build_session(args.master), args.data, **options)
+    data_dir = DataDir(args.data, args.stored_prices, args.stored_history)
+    result = job(build_session(args.master), data_dir, **options)
     if args.where:
         result = result.where(args.where)
     if args.save:
@@ -63,6 +66,12 @@ def _run(args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _page(args: argparse.Namespace) -> None:
+    page = ticker_page(build_session(args.master), args.output, args.ticker).first()
+    content = page.asDict(recursive=True) if page else {}
+    print(json.dumps(content, indent=2, default=str, ensure_ascii=False))
+
+
 def _tables(args: argparse.Namespace) -> None:
     tables = TableSet(build_session(args.master), args.path)
     current = {name: tables.locations(name) for name in tables.table_names}
@@ -94,6 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--output", help="the root of the tables that the job keeps")
+    run.add_argument("--stored-prices", metavar="ROOT", help="read the bars kept under this root")
+    run.add_argument("--stored-history", metavar="ROOT", help="chart the history kept under this")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--where", help="a SQL condition on the rows to show or save")
     run.add_argument("--save", help="a new folder for the result, which is otherwise shown")
@@ -101,6 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=30, help="how many rows to show")
     run.set_defaults(command=_run)
 
+    page = commands.add_parser("page", parents=[session], help="print a ticker's published page")
+    page.add_argument("ticker")
+    page.add_argument("--output", required=True, help="the output root of ticker_page_lookup")
+    page.set_defaults(command=_page)
+
     tables = commands.add_parser("tables", parents=[session], help="locate published tables")
     tables.add_argument("path", help="such as OUTPUT/silver/prices")
     tables.set_defaults(command=_tables)

@@ -62,3 +62,8 @@ def calendar_parts(day: Column | str) -> dict[str, Column]:
         "quarter": F.quarter(day),
         "is_weekend": F.weekday(day) >= 5,
     }
+
+
+def month_number(day: Column | str) -> Column:
+    """The calendar month of a date as a number such as 202401."""
+    return F.year(day) * 100 + F.month(day)

@@ -1,33 +1,39 @@
 """Applying a raw table to stored tables load by load, with a ledger of what is applied.
 
-A load is the rows with one ``loaded_at``, which arrive together. The ledger is published along with
-each load's changes, so a stopped run resumes at the first missing load and none is applied twice.
+A load is the rows with one ``loaded_at``. The ledger is published along with each load's changes,
+so a stopped run resumes at the first missing load. It holds each load's number of rows, by which
+a load that has grown since it was applied is told from one that is done.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.sources.published import Draft, TableSet
 from tickerloom.sources.scratch import Scratch
 from tickerloom.steps import run_together
 
+log = logging.getLogger(__name__)
+
 LEDGER = "applied_loads"
-# A longer backlog is caught up with several consecutive loads in each merge.
-MAX_MERGES = 16
+
+Merge = Callable[[DataFrame, Draft], object]
 
 
-def _merge_boundaries(loads: DataFrame) -> list[int]:
-    """The last load of each merge in microseconds: every load, if there are few enough."""
-    shares = [step / MAX_MERGES for step in range(1, MAX_MERGES + 1)]
-    boundaries = loads.agg(F.percentile_approx(F.unix_micros("loaded_at"), shares)).first()[0]
-    return sorted(set(boundaries or []))
+def _sizes(loads: DataFrame) -> dict[int, int]:
+    """Each load's ``raw_rows`` by its time in microseconds; of several entries, the greatest."""
+    return dict(sorted(loads.select(F.unix_micros("loaded_at"), "raw_rows").collect()))
 
 
 class Backlog:
-    """The loads of a raw table that a target lacks. ``rows`` holds them, cleaned only once."""
+    """The loads of a raw table that a target lacks. ``rows`` holds them, cleaned only once.
+
+    A load that has grown, or that turns up after newer ones, is merged like any other. If merges
+    only work ``in_order``, it makes all loads due again, and the target is built anew from them.
+    """
 
     def __init__(
         self,
@@ -35,36 +41,44 @@ class Backlog:
         clean: Callable[[DataFrame], DataFrame],
         target: TableSet,
         scratch: Scratch,
+        in_order: bool = False,
     ):
-        if LEDGER in target:
-            raw = raw.join(target.read(LEDGER), "loaded_at", "left_anti")
+        sizes = _sizes(raw.groupBy("loaded_at").agg(F.count("*").alias("raw_rows")))
+        applied = _sizes(target.read(LEDGER)) if LEDGER in target else {}
+        self._due = {load: rows for load, rows in sizes.items() if rows > applied.get(load, 0)}
+        self._anew = bool(in_order and applied and self._due and min(self._due) <= max(applied))
+        if self._anew:
+            log.warning("An earlier load has changed, so %s is built anew", target.folder.uri)
+            self._due = sizes
         self._target = target
-        self._loads = scratch.table(raw.select("loaded_at").distinct())
-        self._boundaries = _merge_boundaries(self._loads)
-        # Unlike the join with the ledger, this bound lets the scan skip the files of old loads.
-        oldest = self._loads.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
-        cleaned = clean(raw.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(oldest))))
-        self.rows = scratch.table(cleaned.withColumn("merge_no", self._merge_no()), "merge_no")
-
-    def has_backdated_load(self) -> bool:
-        """Whether a load is older than one that is applied already."""
-        if LEDGER not in self._target:
-            return False
-        newest_applied = self._target.read(LEDGER).select(F.max("loaded_at")).scalar()
-        return not self._loads.where(F.col("loaded_at") < newest_applied).isEmpty()
-
-    def apply(self, merge: Callable[[DataFrame, Draft], object]) -> None:
-        """Merge the rows into the target, oldest load first, publishing after each merge."""
-        loads = self._loads.withColumn("merge_no", self._merge_no())
-        for merge_no in range(len(self._boundaries)):
-            is_due = F.col("merge_no") == merge_no
-            with self._target.update() as draft:
-                steps = {
-                    "merge": partial(merge, self.rows.where(is_due), draft),
-                    "record": partial(draft.append, LEDGER, loads.where(is_due).drop("merge_no")),
-                }
-                run_together(draft.spark, steps)
+        self.raw_rows = sum(sizes.values())
 
-    def _merge_no(self) -> Column:
+        # Unlike the list of loads, the bound lets the scan skip the files of old ones.
+        recent = F.col("loaded_at") >= F.timestamp_micros(F.lit(min(self._due, default=None)))
         load = F.unix_micros("loaded_at")
-        return sum(((load > boundary).cast("int") for boundary in self._boundaries), F.lit(0))
+        cleaned = clean(raw.where(recent & load.isin(list(self._due))))
+        self.rows = scratch.table(cleaned.withColumn("load", load), "load")
+
+    def apply(self, merge: Merge) -> None:
+        """Merge each load, oldest first, and publish it. A rebuild is published at its end."""
+        if self._anew:
+            with self._target.update() as draft:
+                for name in draft.table_names:
+                    draft.drop(name)
+                for load in self._due:
+                    self._apply_one(load, merge, draft)
+        else:
+            for load in self._due:
+                with self._target.update() as draft:
+                    self._apply_one(load, merge, draft)
+
+    def _apply_one(self, load: int, merge: Merge, draft: Draft) -> None:
+        entry = draft.spark.range(1, numPartitions=1).select(
+            F.timestamp_micros(F.lit(load)).alias("loaded_at"),
+            F.lit(self._due[load]).cast("bigint").alias("raw_rows"),
+        )
+        steps = {
+            "merge": partial(merge, self.rows.where(F.col("load") == load).drop("load"), draft),
+            "record": partial(draft.append, LEDGER, entry),
+        }
+        run_together(draft.spark, steps)

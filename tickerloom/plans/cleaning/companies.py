@@ -12,12 +12,15 @@ from tickerloom.operators.rows import drop_missing, first_per_key, last_per_key
 from tickerloom.sources.tables import read_table
 
 
+def first_listings(listings: DataFrame, *columns: str) -> DataFrame:
+    """``symbol``, ``id`` and the given columns of each ticker's first listing."""
+    keyed = listings.select(upper_key("company_ticker").alias("symbol"), "id", *columns)
+    return first_per_key(drop_missing(keyed, "symbol"), ["symbol"], ["id"])
+
+
 def read_companies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``symbol``, ``id`` and the given raw columns of each ticker's first listing."""
-    listings = read_table(spark, data_dir, "company_info").select(
-        upper_key("company_ticker").alias("symbol"), "id", *columns
-    )
-    return first_per_key(drop_missing(listings, "symbol"), ["symbol"], ["id"])
+    """The ``first_listings`` of the raw table."""
+    return first_listings(read_table(spark, data_dir, "company_info"), *columns)
 
 
 def keyed_companies(raw: DataFrame, *columns: Column | str) -> DataFrame:

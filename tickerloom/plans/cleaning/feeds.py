@@ -45,6 +45,12 @@ def member_symbols(raw: DataFrame) -> DataFrame:
     return symbols.where(~F.col("symbol").isin(INDEX_TICKER, *EXCLUDED_MEMBERS)).distinct()
 
 
+def followed_symbols(raw: DataFrame) -> DataFrame:
+    """The ``symbol`` of those members and of the index."""
+    index = raw.sparkSession.range(1).select(F.lit(INDEX_TICKER).alias("symbol"))
+    return member_symbols(raw).unionByName(index)
+
+
 def clean_headlines(raw: DataFrame) -> DataFrame:
     """``headline_id``, ``ticker``, ``published_at`` and ``label`` of headlines with a ticker."""
     typed = raw.select("headline_id", upper_key("ticker").alias("ticker"), "published_at", "label")

@@ -11,7 +11,7 @@ from tickerloom.functions.numbers import finite, number, percent_change, positiv
 from tickerloom.functions.text import upper_key
 from tickerloom.operators.rows import drop_missing, evaluated_once, last_per_key
 from tickerloom.operators.windows import along
-from tickerloom.plans.cleaning.stored_prices import configured_bars
+from tickerloom.sources.stored import stored_bars
 from tickerloom.sources.tables import read_table
 
 # The numbers of a price row besides the adjusted close, which every row needs.
@@ -48,6 +48,11 @@ def clean_prices(
     return drop_missing(typed_prices(raw, fields, keep), "date", "symbol", "adj_close")
 
 
+def loaded_prices(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The price rows that could be bars, each with the time of its load."""
+    return clean_prices(raw, fields, ["row_id", "loaded_at"]).where(F.col("adj_close") > 0)
+
+
 def read_positive_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw price rows that could be bars. Repeated days stay."""
     return clean_prices(read_table(spark, data_dir, "company_stocks")).where(F.col("adj_close") > 0)
@@ -60,14 +65,14 @@ def bars_of(prices: DataFrame, arrival: str = "row_id") -> DataFrame:
 
 def read_bars(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The bars of the price table, with the given fields beside the adjusted close."""
-    if (stored := configured_bars(spark, *fields)) is not None:
+    if (stored := stored_bars(spark, data_dir, *fields)) is not None:
         return stored
     return bars_of(clean_prices(read_table(spark, data_dir, "company_stocks"), fields))
 
 
 def read_latest_year_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the latest year that has any. Earlier rows never reach a shuffle."""
-    stored = configured_bars(spark)
+    stored = stored_bars(spark, data_dir)
     prices = read_positive_prices(spark, data_dir) if stored is None else stored
     return bars_of(prices.where(F.year("date") == prices.select(F.year(F.max("date"))).scalar()))
 
@@ -111,7 +116,7 @@ def read_annual_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A year's first and last bar can be picked from the raw rows without settling all other days.
     """
-    if (stored := configured_bars(spark)) is not None:
+    if (stored := stored_bars(spark, data_dir)) is not None:
         return yearly_values(stored).drop("days")
     first = F.min(F.struct("date", F.bitwise_not("row_id"), "adj_close"))
     last = F.max(F.struct("date", "row_id", "adj_close"))

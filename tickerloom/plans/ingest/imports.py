@@ -1,5 +1,6 @@
 """Bringing files from a folder into the raw tables that all jobs read. Everything here appends."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,16 @@ from pyspark.sql.types import LongType
 from tickerloom.functions.dates import DAY_SECONDS
 from tickerloom.plans.ingest.deliveries import header_rule
 from tickerloom.plans.ingest.reshaping import wide_prices_to_long
+from tickerloom.sources.csv_files import split_fields
 from tickerloom.sources.folders import Folder
+from tickerloom.sources.raw_zone import read_files
+from tickerloom.sources.scratch import Scratch
 from tickerloom.sources.tables import SCHEMAS, read_table, source_columns
 
+log = logging.getLogger(__name__)
+
+# The column in which Spark's reader hands over a record with too many or too few fields.
+_MISFIT = "_misfit_record"
 # The tables whose fields may hold line breaks.
 FREE_TEXT_TABLES = ("company_info", "company_reviews", "company_risk_analysis", "news_headlines")
 
@@ -40,17 +48,31 @@ def _append(rows: DataFrame, data_dir: str, table: str) -> None:
 def receive_files(spark: SparkSession, path: str, dataset: str, kind: str, data_dir: str) -> None:
     """Record each file at a path as a delivery in ``source_files``, unchanged.
 
-    This suits many files of moderate size, whose headers may all differ. As in any Spark read,
-    empty files and names that start with a dot or an underscore are passed over.
+    This suits many files of moderate size, whose headers may all differ. Every file counts, also
+    an empty one and one whose name starts with a dot or an underscore, which Spark would skip.
     """
-    files = spark.read.format("binaryFile").load(path)
-    deliveries = files.select(
-        F.lit(dataset).alias("dataset"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(kind).alias("kind"),
-        F.validate_utf8(F.col("content").cast("string")).alias("content"),
+    inbox = Folder(spark, path)
+    sizes = sorted(inbox.files().items())
+    manifest = spark.createDataFrame(
+        [(n, uri.removeprefix(inbox.top), size, None) for n, (uri, size) in enumerate(sizes)],
+        "file_id BIGINT, path STRING, size_bytes BIGINT, sha256 STRING",
     )
-    _append(deliveries, data_dir, "source_files")
+    deliveries = read_files(manifest, inbox.top).join(manifest, "file_id")
+    origin = [F.lit(dataset).alias("dataset"), F.lit(kind).alias("kind")]
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    _append(deliveries.select(*origin, name, "content"), data_dir, "source_files")
+
+
+def _set_long_records_aside(records: DataFrame, width: int, path: str) -> DataFrame:
+    """Append the records with more fields than their header to a table, and return the others."""
+    too_long = F.coalesce(F.size(split_fields(_MISFIT)) > width, F.lit(False))
+    aside = records.where(too_long).select(
+        "source_file", F.col(_MISFIT).alias("record"), F.current_timestamp().alias("loaded_at")
+    )
+    if count := aside.count():
+        aside.write.parquet(path, mode="append")
+        log.warning("%d records have too many fields and were set aside in %s", count, path)
+    return records.where(~too_long)
 
 
 def _first_of_each(names: list[str]) -> dict[str, Column]:
@@ -67,13 +89,20 @@ def import_csv(
     """Add CSV files of any size that share one header to a raw table.
 
     Spark splits a large file over many tasks, unless the table is one that holds free text.
-    ``renames`` gives the column for headers that the usual cleaning would not recognise.
+    ``renames`` gives the column for headers that the usual cleaning would not recognise. A record
+    with more fields than the header cannot be assigned to columns, and goes to
+    ``<table>_set_aside.parquet``.
     """
-    records = spark.read.csv(
-        path, header=True, escape='"', multiLine=table in FREE_TEXT_TABLES, enforceSchema=False
+    reader = spark.read.options(
+        header=True, escape='"', multiLine=table in FREE_TEXT_TABLES, enforceSchema=False
+    )
+    layout = reader.csv(path).schema
+    headers = [(renames or {}).get(header, header) for header in layout.names]
+    records = (
+        reader.csv(path, layout.add(_MISFIT, "string"), columnNameOfCorruptRecord=_MISFIT)
+        .toDF(*[f"field_{place}" for place in range(len(headers))], _MISFIT)
+        .withColumn("source_file", F.input_file_name())
     )
-    headers = [(renames or {}).get(header, header) for header in records.columns]
-    records = records.toDF(*[f"field_{place}" for place in range(len(headers))])
     if table == "company_historical_stocks":
         fields = _first_of_each(headers)
         document = F.map_from_arrays(F.lit(list(fields)), F.array(*fields.values()))
@@ -84,7 +113,11 @@ def import_csv(
         columns = [fields[name].alias(name) for name in source_columns(table) if name in fields]
     if not columns:
         raise ValueError(f"None of the headers {headers} names a column of {table}")
-    _append(records.select(*columns), data_dir, table)
+    with Scratch(spark) as scratch:
+        # Only a read of all columns tells which records do not fit the header.
+        aside = f"{data_dir}/{table}_set_aside.parquet"
+        sound = _set_long_records_aside(scratch.table(records), len(headers), aside)
+        _append(sound.select(*columns), data_dir, table)
 
 
 def import_downloads(spark: SparkSession, data_dir: str) -> None:

@@ -17,20 +17,41 @@ def _path_segment(name: str) -> Column:
     return F.when(unsafe, F.raise_error(complaint)).otherwise(F.col(name))
 
 
-def land(deliveries: DataFrame, root: str, kind: str | None = None) -> DataFrame:
-    """Write the last delivery to each path, optionally of one kind, and publish a manifest."""
+def _addressed(deliveries: DataFrame) -> DataFrame:
     path = F.concat_ws(
         "/", F.lit("datasets"), _path_segment("dataset_folder"), _path_segment("file_name")
     )
-    addressed = deliveries.withColumn("dataset_folder", F.translate("dataset", "/", "_"))
-    files = newest_deliveries(addressed.withColumn("path", path), ["path"])
-    if kind:
-        files = files.where(F.col("kind") == kind)
+    in_folders = deliveries.withColumn("dataset_folder", F.translate("dataset", "/", "_"))
+    return in_folders.withColumn("path", path)
+
+
+def _publish(files: DataFrame, root: str) -> DataFrame:
     files = files.select("file_id", "kind", "path", "dataset_folder", "file_name", "content")
-    with TableSet(deliveries.sparkSession, f"{root}/landing").update() as draft:
+    with TableSet(files.sparkSession, f"{root}/landing").update() as draft:
         return draft.replace("landed_files", write_files(files, root))
 
 
+def land(deliveries: DataFrame, root: str) -> DataFrame:
+    """Write the last delivery to each path, and publish a manifest."""
+    return _publish(newest_deliveries(_addressed(deliveries), ["path"]), root)
+
+
+def land_current_files(deliveries: DataFrame, root: str, kind: str | None = None) -> DataFrame:
+    """Write the last delivery of each file, optionally of one kind, and publish a manifest.
+
+    Datasets such as ``a/b`` and ``a_b`` share a folder. A file that loses its path there to a
+    newer one of the other dataset is landed under ``displaced/<digest of its dataset>/``.
+    """
+    addressed = _addressed(deliveries)
+    holders = newest_deliveries(addressed, ["path"]).select("file_id", F.col("path").alias("held"))
+    elsewhere = F.concat_ws("/", F.lit("displaced"), F.md5("dataset"), _path_segment("file_name"))
+    files = newest_deliveries(addressed)
+    if kind:
+        files = files.where(F.col("kind") == kind)
+    placed = files.join(holders, "file_id", "left").withColumn("path", F.coalesce("held", elsewhere))
+    return _publish(placed, root)
+
+
 def landed_files(manifest: DataFrame, root: str, kind: str) -> DataFrame:
     """``file_id`` and ``content`` of the landed files of a kind, read from the raw zone."""
     return read_files(manifest.where(F.col("kind") == kind), root)

@@ -90,20 +90,25 @@ def _ticker_layouts(files: DataFrame) -> DataFrame:
 
 
 def wide_prices_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ticker and day from downloads that have a column per field and ticker.
+    """One row per ticker and day from downloads that have a column per field and ticker."""
+    return ticker_days(with_header(current_files(spark, data_dir, "download"))).drop("line_no")
+
+
+def ticker_days(files: DataFrame) -> DataFrame:
+    """The prices of each ticker in each record of wide files that went through ``with_header``.
 
     Each file's two header lines are resolved once, so the cells need no grouping.
     """
-    files = _ticker_layouts(with_header(current_files(spark, data_dir, "download")))
-    records = explode_records(files, header_lines=2).select(
-        "file_id",
+    origin = ["file_id", "line_no"]
+    records = explode_records(_ticker_layouts(files), header_lines=2).select(
+        *origin,
         F.when(~F.col("too_long"), parse_date(F.get("fields", 0))).alias("date"),
         "fields",
         "layouts",
     )
-    cells = drop_missing(records, "date").select("file_id", "date", "fields", F.inline("layouts"))
+    cells = drop_missing(records, "date").select(*origin, "date", "fields", F.inline("layouts"))
     prices = cells.select(
-        "file_id",
+        *origin,
         "date",
         "ticker",
         *[number(F.get("fields", F.col("indexes")[name.title()])).alias(name) for name in OHLCV],

@@ -13,9 +13,10 @@ from tickerloom.plans.cleaning.feeds import (
     INDEX_TICKER,
     clean_quotes,
     daily_quotes,
-    member_symbols,
+    followed_symbols,
 )
 from tickerloom.sources.scratch import materialize
+from tickerloom.sources.stored import stored_daily_quotes
 from tickerloom.sources.tables import read_table
 
 # Trading days in the one-year chart and in the candlestick chart.
@@ -25,13 +26,12 @@ CANDLE_DAYS = 30
 
 def followed_quotes(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """``symbol``, ``date``, the fields and ``close`` of the index's and members' daily quotes."""
-    index = spark.range(1).select(F.lit(INDEX_TICKER).alias("symbol"))
-    followed = member_symbols(read_table(spark, data_dir, "index_members")).unionByName(index)
-    return (
-        daily_quotes(clean_quotes(read_table(spark, data_dir, "market_quotes"), fields))
-        .select(F.col("ticker").alias("symbol"), "date", *fields, "close")
-        .join(followed, "symbol", "left_semi")
-    )
+    days = stored_daily_quotes(spark, data_dir)
+    if days is None:
+        days = daily_quotes(clean_quotes(read_table(spark, data_dir, "market_quotes"), fields))
+    followed = followed_symbols(read_table(spark, data_dir, "index_members"))
+    named = days.select(F.col("ticker").alias("symbol"), "date", *fields, "close")
+    return named.join(followed, "symbol", "left_semi")
 
 
 def _of_members(quotes: DataFrame) -> DataFrame:
@@ -107,9 +107,13 @@ def index_history_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_year_price_series(spark: SparkSession, data_dir: str, days: int = YEAR_DAYS) -> DataFrame:
     """Each member's one-year chart: its closes on the latest complete days, numbered from 1."""
-    quotes = materialize(followed_quotes(spark, data_dir))
+    return year_charts(materialize(followed_quotes(spark, data_dir)), days)
+
+
+def year_charts(quotes: DataFrame, days: int = YEAR_DAYS) -> DataFrame:
+    """The rows of ``last_year_price_series``. ``quotes`` is read several times."""
     window = _latest(complete_days(quotes), days)
-    chart_days = spark.range(1).select(F.posexplode(window).alias("place", "date"))
+    chart_days = quotes.sparkSession.range(1).select(F.posexplode(window).alias("place", "date"))
     return (
         _of_members(quotes)
         .join(F.broadcast(chart_days), "date")
@@ -119,7 +123,11 @@ def last_year_price_series(spark: SparkSession, data_dir: str, days: int = YEAR_
 
 def candlestick_series(spark: SparkSession, data_dir: str, days: int = CANDLE_DAYS) -> DataFrame:
     """The candles of the market's last trading days, for members with all four price fields."""
-    quotes = materialize(followed_quotes(spark, data_dir, *CANDLE_FIELDS))
+    return candles(materialize(followed_quotes(spark, data_dir, *CANDLE_FIELDS)), days)
+
+
+def candles(quotes: DataFrame, days: int = CANDLE_DAYS) -> DataFrame:
+    """The rows of ``candlestick_series``. ``quotes`` is read several times."""
     first_day = F.get(_latest(quotes.select("date").distinct(), days), 0)
     close, opening = F.col("close"), F.col("open")
     direction = (

@@ -1,6 +1,6 @@
 """What the report knows about each company: profile, employer rating, ESG risk, yearly values."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import count_or_zero
@@ -8,10 +8,10 @@ from tickerloom.functions.signals import esg_band, rating_band
 from tickerloom.functions.text import clean_text, lower_key, title_case, title_or_unknown
 from tickerloom.operators.joins import join_skewed
 from tickerloom.plans.cleaning.companies import (
+    first_listings,
     keyed_companies,
     newest_assessments,
     rated_reviews,
-    read_companies,
     usable_assessments,
 )
 from tickerloom.plans.cleaning.prices import read_bars, year_range, yearly_values
@@ -20,10 +20,13 @@ from tickerloom.sources.tables import read_table
 
 def company_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per ticker. Of several listings, the one with the lowest id gives all columns."""
-    companies = read_companies(
-        spark, data_dir, "company_name", "sector", "industry", "employees", "description"
-    )
-    return companies.select(
+    return profiles_of(read_table(spark, data_dir, "company_info"))
+
+
+def profiles_of(listings: DataFrame) -> DataFrame:
+    """The rows of ``company_overview``, from listings under their raw column names."""
+    columns = ["company_name", "sector", "industry", "employees", "description"]
+    return first_listings(listings, *columns).select(
         "symbol",
         F.col("id").alias("company_id"),
         clean_text("company_name").alias("company_name"),
@@ -55,9 +58,13 @@ def company_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pairs = F.sum(F.col("pages") * F.col("listings"))
     points = F.sum(F.col("points") * F.col("listings"))
+    return mean_ratings(join_skewed(listings, pages, ["name_key"]), pairs, points)
+
+
+def mean_ratings(rated: DataFrame, pairs: Column, points: Column) -> DataFrame:
+    """The rows of ``company_rating``, from the aggregates of a name's ratings and their sum."""
     return (
-        join_skewed(listings, pages, ["name_key"])
-        .groupBy("company_name_key")
+        rated.groupBy("company_name_key")
         .agg(pairs.alias("review_count"), F.round(points / pairs, 6).alias("rating"))
         .withColumn("rating_band", rating_band(F.col("rating")))
     )
@@ -82,5 +89,9 @@ def company_value_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The return compares the year's last adjusted close with its first, in percent.
     """
-    yearly = yearly_values(read_bars(spark, data_dir, "high", "low"), *year_range())
-    return yearly.drop("first_close", "last_close")
+    return value_by_year(read_bars(spark, data_dir, "high", "low"))
+
+
+def value_by_year(bars: DataFrame) -> DataFrame:
+    """The rows of ``company_value_year``, from bars with their high and low."""
+    return yearly_values(bars, *year_range()).drop("first_close", "last_close")

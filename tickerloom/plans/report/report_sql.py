@@ -6,6 +6,7 @@ from tickerloom.plans.cleaning.cleaned_sql import (
     BARS,
     COMPANIES,
     HEADLINES,
+    PRICES,
     QUOTES,
     REVIEWS,
 )
@@ -201,3 +202,44 @@ UNION ALL SELECT 'v_top5_actions_industry', count(*), count(DISTINCT name), max(
 FROM top_five WHERE level = 'industry'
 UNION ALL SELECT 'v_top5_actions_sector', count(*), count(DISTINCT name), max(year)
 FROM top_five WHERE level = 'sector'"""
+
+REPORT_REFRESH_BY_LOAD_SQL = f"""WITH {PRICES},
+known AS (
+    SELECT l.loaded_at, p.* EXCLUDE (loaded_at)
+    FROM (SELECT DISTINCT loaded_at FROM company_stocks) l
+    JOIN prices p ON p.loaded_at <= l.loaded_at WHERE adj_close > 0
+    QUALIFY row_id = max(row_id) OVER (PARTITION BY l.loaded_at, symbol, date)),
+reports AS (
+    SELECT loaded_at, symbol, year(date)::INT AS year, count(*) AS days,
+           max(high) FILTER (high > 0) AS year_high, min(low) FILTER (low > 0) AS year_low,
+           (arg_max(adj_close, date) / arg_min(adj_close, date) - 1) * 100 AS annual_return
+    FROM known GROUP BY 1, 2, 3),
+ranked AS (
+    SELECT *, nullif(least(6, row_number() OVER (
+        PARTITION BY loaded_at, year ORDER BY annual_return DESC, symbol)), 6)::INT AS top_rank
+    FROM reports)
+SELECT loaded_at, symbol, year, if(lag(days) OVER w IS NULL, 'added', 'restated') AS change,
+       days, year_high, year_low, annual_return, top_rank,
+       lag(annual_return) OVER w AS previous_return, lag(top_rank) OVER w AS previous_rank
+FROM (SELECT *, [days, year_high, year_low, annual_return, top_rank] AS figures FROM ranked)
+WINDOW w AS (PARTITION BY symbol, year ORDER BY loaded_at)
+QUALIFY figures IS DISTINCT FROM lag(figures) OVER w"""
+
+TICKER_PAGE_LOOKUP_SQL = f"""WITH requests AS (
+    SELECT DISTINCT r.symbol AS request, {v.ticker("r.symbol")} AS symbol
+    FROM index_members r WHERE r.symbol IS NOT NULL),
+pages AS (
+    SELECT symbol, company_name, rating, f.esg_risk_score, f.annual_return, year_high, year_low,
+           base_recommendation, s.recommendation, coalesce(days, 0)::INT AS chart_days,
+           coalesce(sticks, 0)::INT AS candles, coalesce(titles, 0)::INT AS headlines,
+           last_close, latest_headline_id
+    FROM ({STOCK_FACT_SHEET_SQL}) f JOIN ({SIGNAL_SHEET_SQL}) s USING (symbol)
+    LEFT JOIN (SELECT symbol, count(*) AS days, arg_max(close, date) AS last_close
+               FROM ({LAST_YEAR_PRICE_SERIES_SQL}) GROUP BY 1) USING (symbol)
+    LEFT JOIN (SELECT symbol, count(*) AS sticks FROM ({CANDLESTICK_SERIES_SQL}) GROUP BY 1)
+        USING (symbol)
+    LEFT JOIN (SELECT ticker AS symbol, count(*) AS titles,
+                      arg_min(headline_id, rank_no) AS latest_headline_id
+               FROM ({RECENT_HEADLINES_SQL}) GROUP BY 1) USING (symbol))
+SELECT request, requests.symbol, pages.symbol IS NOT NULL AS found, pages.* EXCLUDE (symbol)
+FROM requests LEFT JOIN pages ON pages.symbol = requests.symbol"""

@@ -38,6 +38,11 @@ def _latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _own_latest_year(read_annual_returns(spark, data_dir))
 
 
+def latest_year_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, high and low of each symbol's own latest year."""
+    return _own_latest_year(company_value_year(spark, data_dir), "year_high", "year_low")
+
+
 def _complete_profiles(
     spark: SparkSession, data_dir: str, latest_year: DataFrame, quotes: DataFrame
 ) -> DataFrame:
@@ -65,8 +70,12 @@ def with_recommendation(stocks: DataFrame) -> DataFrame:
     )
 
 
-def _recommended_profiles(spark: SparkSession, data_dir: str, latest_year: DataFrame) -> DataFrame:
-    quotes = materialize(followed_quotes(spark, data_dir, *CANDLE_FIELDS))
+def recommended_profiles(
+    spark: SparkSession, data_dir: str, latest_year: DataFrame, quotes: DataFrame | None = None
+) -> DataFrame:
+    """What the sheets show of each ticker with full data. Pass ``quotes`` if they are stored."""
+    if quotes is None:
+        quotes = materialize(followed_quotes(spark, data_dir, *CANDLE_FIELDS))
     trending = latest_year.join(member_trends(quotes), "symbol")
     return with_recommendation(_complete_profiles(spark, data_dir, trending, quotes))
 
@@ -94,8 +103,12 @@ def stock_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of every ticker with full data: profile, rating, risk, year and recommendation."""
-    latest_year = _own_latest_year(company_value_year(spark, data_dir), "year_high", "year_low")
-    return _recommended_profiles(spark, data_dir, latest_year).select(
+    return fact_sheets(recommended_profiles(spark, data_dir, latest_year_values(spark, data_dir)))
+
+
+def fact_sheets(profiles: DataFrame) -> DataFrame:
+    """The rows of ``stock_fact_sheet``, from ``recommended_profiles``."""
+    return profiles.select(
         "symbol",
         "company_name",
         "sector_name",
@@ -123,12 +136,16 @@ def stock_fact_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live page of every ticker with full data: its recommendation adjusted by the news."""
-    news = sentiment_share(spark, data_dir).withColumnRenamed("ticker", "symbol")
-    returns_and_news = _latest_returns(spark, data_dir).join(news, "symbol", "left")
+    profiles = recommended_profiles(spark, data_dir, _latest_returns(spark, data_dir))
+    return signal_sheets(profiles, sentiment_share(spark, data_dir))
+
+
+def signal_sheets(profiles: DataFrame, shares: DataFrame) -> DataFrame:
+    """The rows of ``signal_sheet``, from ``recommended_profiles`` and ``sentiment_share``."""
     base, label = F.col("base_recommendation"), F.col("recommendation")
     positive_pct = F.col("positive_pct")
     return (
-        _recommended_profiles(spark, data_dir, returns_and_news)
+        profiles.join(shares.withColumnRenamed("ticker", "symbol"), "symbol", "left")
         .withColumnRenamed("recommendation", "base_recommendation")
         .withColumn("recommendation", signals.adjusted_for_news(base, positive_pct))
         .select(

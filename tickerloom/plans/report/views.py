@@ -1,7 +1,7 @@
 """Publishing the report's tables as SQL views and as files, and looking rows up in them."""
 
-from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from tickerloom.plans.report import fundamentals
 from tickerloom.plans.report.rankings import GROUP_LEVELS, yearly_rankings
 from tickerloom.sources.published import Draft, TableSet
 from tickerloom.sources.scratch import Scratch, output_folder
+from tickerloom.sources.sql_names import name_in_sql
 from tickerloom.steps import run_together
 
 # The views and their keys. The first key column is what a view is about.
@@ -38,6 +39,16 @@ ALIASES = {
 }
 
 
+class ReportTables(NamedTuple):
+    """What the views are made of. ``groups`` has each ``symbol``'s ``sector`` and ``industry``."""
+
+    overview: DataFrame
+    ratings: DataFrame
+    risk: DataFrame
+    years: DataFrame
+    groups: DataFrame
+
+
 def with_aliases(rows: DataFrame) -> DataFrame:
     """Add the further names of those aliased columns that the rows have."""
     present = [name for name in ALIASES if name in rows.columns]
@@ -51,39 +62,28 @@ def _export(draft: Draft, view: str, rows: DataFrame) -> DataFrame:
     return exported
 
 
-def _export_views(spark: SparkSession, data_dir: str, draft: Draft, scratch: Scratch) -> None:
+def _export_views(tables: ReportTables, draft: Draft, scratch: Scratch) -> None:
     def export_ranking(rankings: DataFrame, view: str) -> None:
         rows = rankings.where(F.col("level") == RANKING_LEVELS[view]).drop("level")
         _export(draft, view, rows.withColumnRenamed("name", VIEW_KEYS[view][0]))
 
     def export_years_and_rankings() -> None:
-        yearly = export("v_company_value_year", fundamentals.company_value_year)
-        companies = read_companies(spark, data_dir, *GROUP_LEVELS)
-        rankings = scratch.table(yearly_rankings(yearly, companies))
-        run_together(spark, {v: partial(export_ranking, rankings, v) for v in RANKING_LEVELS})
-
-    def export(view: str, job: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return _export(draft, view, job(spark, data_dir))
+        yearly = _export(draft, "v_company_value_year", tables.years)
+        rankings = scratch.table(yearly_rankings(yearly, tables.groups))
+        run_together(draft.spark, {v: partial(export_ranking, rankings, v) for v in RANKING_LEVELS})
 
     steps = {
         "years": export_years_and_rankings,
-        "overview": partial(export, "v_company_overview", fundamentals.company_overview),
-        "reviews": partial(export, "v_company_reviews", fundamentals.company_rating),
-        "risk": partial(export, "v_company_risk", fundamentals.company_esg_risk),
+        "overview": partial(_export, draft, "v_company_overview", tables.overview),
+        "reviews": partial(_export, draft, "v_company_reviews", tables.ratings),
+        "risk": partial(_export, draft, "v_company_risk", tables.risk),
     }
-    run_together(spark, steps)
+    run_together(draft.spark, steps)
 
 
 def register_views(spark: SparkSession, output_root: str, database: str | None = None) -> None:
     """Make the last export readable in SQL: in a catalog database, or else in this session."""
-    exports = TableSet(spark, f"{output_root}/report/views")
-    for view in VIEW_KEYS:
-        if database:
-            (folder,) = exports.locations(view)
-            source = "parquet.`{}`".format(folder.replace("`", "``"))
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS SELECT * FROM {source}")
-        else:
-            exports.read(view).createOrReplaceTempView(view)
+    name_in_sql(TableSet(spark, f"{output_root}/report/views"), database)
 
 
 def _measure(spark: SparkSession, view: str, database: str | None) -> DataFrame:
@@ -96,6 +96,15 @@ def _measure(spark: SparkSession, view: str, database: str | None) -> DataFrame:
     )
 
 
+def publish_views(tables: ReportTables, root: str, database: str | None = None) -> DataFrame:
+    """Export the seven views, make them readable in SQL, and measure each through its name."""
+    spark = tables.overview.sparkSession
+    with Scratch(spark) as scratch, TableSet(spark, f"{root}/report/views").update() as draft:
+        _export_views(tables, draft, scratch)
+    register_views(spark, root, database)
+    return union_all(_measure(spark, view, database) for view in VIEW_KEYS)
+
+
 def publish_report_views(
     spark: SparkSession, data_dir: str, output_root: str | None = None, database: str | None = None
 ) -> DataFrame:
@@ -104,11 +113,14 @@ def publish_report_views(
     The views read the exported files, so a dashboard's query does not repeat the cleaning. The
     export replaces the last one only once every view's key has proved filled and unique.
     """
-    root = output_folder(spark, output_root)
-    with Scratch(spark) as scratch, TableSet(spark, f"{root}/report/views").update() as draft:
-        _export_views(spark, data_dir, draft, scratch)
-    register_views(spark, root, database)
-    return union_all(_measure(spark, view, database) for view in VIEW_KEYS)
+    tables = ReportTables(
+        overview=fundamentals.company_overview(spark, data_dir),
+        ratings=fundamentals.company_rating(spark, data_dir),
+        risk=fundamentals.company_esg_risk(spark, data_dir),
+        years=fundamentals.company_value_year(spark, data_dir),
+        groups=read_companies(spark, data_dir, *GROUP_LEVELS),
+    )
+    return publish_views(tables, output_folder(spark, output_root), database)
 
 
 def look_up(view: DataFrame, value: str) -> DataFrame:

@@ -1,20 +1,29 @@
 """Jobs that run through all layers, from delivered files on. Each reads what the last wrote."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import integer
+from tickerloom.functions.signals import esg_band
+from tickerloom.functions.text import lower_key
+from tickerloom.operators.joins import join_skewed
 from tickerloom.operators.numbering import number_rows, number_within
 from tickerloom.operators.rows import last_per_key
-from tickerloom.plans.cleaning.prices import bars_of, year_range, yearly_values
+from tickerloom.operators.star import FlatRows, Star, read_star_or_empty
+from tickerloom.plans.cleaning.companies import first_listings
+from tickerloom.plans.cleaning.prices import bars_of
 from tickerloom.plans.ingest.bronze import load_all, load_raw_table
 from tickerloom.plans.ingest.deliveries import RAW_TABLES
-from tickerloom.plans.ingest.landing import land, landed_files
+from tickerloom.plans.ingest.landing import land_current_files, landed_files
+from tickerloom.plans.report.fundamentals import mean_ratings, profiles_of, value_by_year
+from tickerloom.plans.report.views import ReportTables, publish_views
+from tickerloom.plans.warehouse import stars
 from tickerloom.plans.warehouse.silver import Warehouse
-from tickerloom.plans.warehouse.stars import PRICE_STAR, price_rows
-from tickerloom.sources.published import TableSet
+from tickerloom.sources.published import TableSet, empty_table
 from tickerloom.sources.scratch import Scratch, output_folder
-from tickerloom.sources.tables import read_table
+from tickerloom.sources.tables import SCHEMAS, read_table
 
 
 def _in_arrival_order(loaded: TableSet, kind: str) -> DataFrame:
@@ -27,12 +36,12 @@ def price_files_to_report(
 ) -> DataFrame:
     """Take the price files through raw zone, raw table and star to the ranked yearly report."""
     root = output_folder(spark, output_root)
-    manifest = land(read_table(spark, data_dir, "source_files"), root, "stocks")
+    manifest = land_current_files(read_table(spark, data_dir, "source_files"), root, "stocks")
     loaded = load_raw_table(landed_files(manifest, root, "stocks"), "stocks", root)
     raw = _in_arrival_order(loaded, "stocks")
-    prices = Warehouse(spark, root).publish(PRICE_STAR, price_rows(raw))
+    prices = Warehouse(spark, root).publish(stars.PRICE_STAR, stars.price_rows(raw))
 
-    yearly = yearly_values(bars_of(prices, arrival=PRICE_STAR.key), *year_range()).select(
+    yearly = value_by_year(bars_of(prices, arrival=stars.PRICE_STAR.key)).select(
         "symbol", "year", "days", "year_high", "year_low", "annual_return"
     )
     with Scratch(spark) as scratch, TableSet(spark, f"{root}/report/prices").update() as draft:
@@ -44,13 +53,15 @@ def price_files_to_report(
 def with_unique_company_ids(listings: DataFrame, scratch: Scratch) -> DataFrame:
     """Listings from many files with an ``id`` that can serve as a primary key.
 
-    Of listings with the same id the last to arrive stays. Those without one are numbered on from
-    the greatest id, in order of arrival.
+    No listing is dropped. Of those with the same id, the first to arrive keeps it. The others, and
+    those without one, are numbered on from the greatest id, in order of arrival.
     """
     typed = listings.withColumn("id", integer("id"))
-    own = last_per_key(typed.where(F.isnotnull("id")), ["id"], ["row_id"])
-    greatest = max(typed.agg(F.max("id")).first()[0] or 0, 0)
-    added = number_rows(typed.where(F.isnull("id")), ["row_id"], "id", scratch)
+    owners = typed.where(F.isnotnull("id")).groupBy("id").agg(F.min("row_id").alias("row_id"))
+    owners = scratch.table(owners)
+    greatest = max(owners.agg(F.max("id")).first()[0] or 0, 0)
+    added = number_rows(typed.join(owners, "row_id", "left_anti"), ["row_id"], "id", scratch)
+    own = typed.join(owners, "row_id", "left_semi")
     return own.unionByName(added.withColumn("id", F.col("id") + greatest))
 
 
@@ -59,7 +70,7 @@ def files_to_warehouse(
 ) -> DataFrame:
     """Build the whole cleaned warehouse from the delivered files, and report on its 21 tables."""
     root = output_folder(spark, output_root)
-    manifest = land(read_table(spark, data_dir, "source_files"), root)
+    manifest = land_current_files(read_table(spark, data_dir, "source_files"), root)
     raw = {
         RAW_TABLES[kind]: _in_arrival_order(loaded, kind)
         for kind, loaded in load_all(manifest, root).items()
@@ -69,3 +80,47 @@ def files_to_warehouse(
         raw["company_info"] = with_unique_company_ids(raw["company_info"], scratch)
         warehouse.refresh(raw.__getitem__)
     return warehouse.audit()
+
+
+def report_tables(warehouse: Warehouse) -> ReportTables:
+    """The report's tables from the published stars, without parsing any raw text again.
+
+    A star that was never published counts as empty. The risk star knows the order of its rows
+    but not their loads, so a symbol's last assessment counts and ``loaded_at`` is null.
+    """
+
+    def read(star: Star, clean: Callable[..., FlatRows], *raw: str) -> DataFrame:
+        shape = clean(*(empty_table(warehouse.spark, SCHEMAS[name]) for name in raw))
+        return read_star_or_empty(star, warehouse.table_set(star.name), shape)
+
+    companies = read(stars.COMPANY_STAR, stars.company_rows, "company_info")
+    reviews = read(stars.REVIEW_STAR, stars.review_rows, "company_reviews", "company_info")
+    risk = read(stars.RISK_STAR, stars.risk_rows, "company_risk_analysis")
+    prices = read(stars.PRICE_STAR, stars.price_rows, "company_stocks")
+
+    listings = companies.withColumnsRenamed({"company_id": "id", "symbol": "company_ticker"})
+    listings = listings.withColumn("employees", F.col("employees").cast("string"))
+    names = companies.select("company_id", lower_key("company_name").alias("company_name_key"))
+    rated = join_skewed(reviews.select("company_id", "rating"), names.dropna(), ["company_id"])
+    scores = risk.select("symbol", "risk_id", "sector", "esg_risk_score", "esg_level")
+    bands = {"esg_band": esg_band(F.col("esg_risk_score")), "loaded_at": F.to_timestamp(F.lit(None))}
+    return ReportTables(
+        overview=profiles_of(listings),
+        ratings=mean_ratings(rated, F.count("*"), F.sum("rating")),
+        risk=last_per_key(scores, ["symbol"], ["risk_id"]).drop("risk_id").withColumns(bands),
+        years=value_by_year(bars_of(prices, arrival=stars.PRICE_STAR.key)),
+        groups=first_listings(listings, "sector", "industry"),
+    )
+
+
+def files_to_report_views(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_id: str | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Take the delivered files through the stars to the seven report views, and measure those."""
+    root = output_folder(spark, output_root)
+    files_to_warehouse(spark, data_dir, root, run_id)
+    return publish_views(report_tables(Warehouse(spark, root)), root, database)

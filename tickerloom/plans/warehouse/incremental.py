@@ -5,38 +5,35 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import month_number
 from tickerloom.functions.text import title_case
 from tickerloom.operators.joins import join_skewed
-from tickerloom.operators.loads import LEDGER, Backlog
+from tickerloom.operators.loads import Backlog
 from tickerloom.operators.numbering import number_rows
 from tickerloom.operators.rows import first_per_key
 from tickerloom.plans.cleaning.companies import usable_assessments
-from tickerloom.plans.cleaning.prices import PRICE_FIELDS, clean_prices
-from tickerloom.plans.cleaning.stored_prices import (
-    CORRECTIONS,
-    PRICES,
-    PRICE_KEY,
-    price_store,
-    read_current_prices,
-    winning_prices,
-)
+from tickerloom.plans.cleaning.prices import PRICE_FIELDS, loaded_prices
 from tickerloom.sources.published import Draft, Snapshot, TableSet
 from tickerloom.sources.scratch import Scratch, output_folder
+from tickerloom.sources.stored import PRICES, key_bucket, price_store
 from tickerloom.sources.tables import read_table
 from tickerloom.steps import run_together
 
 SYMBOLS = "dim_symbol"
 ESG_HISTORY = "esg_score_history"
 
-# A month is rewritten once its changes amount to this share of its rows.
-REWRITE_SHARE = 0.05
+# A new table of prices gets a bucket of symbols for every so many raw rows.
+ROWS_PER_SYMBOL_BUCKET = 1_000_000_000
 
 _PRICE_VALUES = ("symbol_id", "adj_close", *PRICE_FIELDS, "row_id", "loaded_at")
 _TRACKED_ESG_VALUES = ("esg_risk_score", "esg_level")
+_OPEN_VERSIONS = 0
 
 
-def _month() -> Column:
-    return F.year("date") * 100 + F.month("date")
+def price_partition(draft: Draft, period: Column, raw_rows: int) -> Column:
+    """A partition for each period and bucket of symbols. A table keeps its first bucket count."""
+    buckets = draft.notes.setdefault("symbol_buckets", raw_rows // ROWS_PER_SYMBOL_BUCKET + 1)
+    return period.cast("bigint") * buckets + key_bucket(buckets, "symbol")
 
 
 def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFrame:
@@ -55,39 +52,28 @@ def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFr
     return new.unionByName(known, allowMissingColumns=True)
 
 
-def _keyed_prices(target: Snapshot, scratch: Scratch, raw: DataFrame) -> DataFrame:
-    prices = clean_prices(raw, PRICE_FIELDS, ["row_id", "loaded_at"])
-    keys = clean_prices(raw, keep=["loaded_at"])
-    usable = F.col("adj_close") > 0
-    symbol_ids = _symbol_ids(keys.where(usable), target, scratch)
-    return join_skewed(prices.where(usable), symbol_ids, ["symbol"])
-
+def _as_stored_prices(load: DataFrame, symbol_ids: DataFrame) -> DataFrame:
+    return join_skewed(load, symbol_ids, ["symbol"]).select(
+        "symbol", "date", *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at")
+    )
 
-def _as_stored_prices(load: DataFrame) -> DataFrame:
-    return load.select(*PRICE_KEY, *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at"))
 
+def _winning_prices(candidates: DataFrame) -> DataFrame:
+    """Per symbol and date, the row that arrived last, with the time of the day's first load."""
+    return candidates.groupBy("symbol", "date").agg(
+        *[F.max_by(name, "row_id").alias(name) for name in _PRICE_VALUES],
+        F.min("first_loaded_at").alias("first_loaded_at"),
+    )
 
-def merge_prices(load: DataFrame, draft: Draft) -> None:
-    """Insert and correct the load's days, and add its new symbols.
 
-    A load corrects a few days in nearly every month, so rewriting all months that it touches
-    would rebuild the table. Such scattered rows wait in a small table of corrections instead.
-    """
-    arrived = _as_stored_prices(load)
-    changes = arrived.unionByName(draft.read_or_empty(CORRECTIONS, like=arrived))
-    merged_rows, due = draft.notes.setdefault("rows_merged_per_month", {}), []
-    for month, rows in changes.groupBy(_month()).count().collect():
-        before = merged_rows.get(str(month), 0)
-        if rows >= REWRITE_SHARE * before:
-            merged_rows[str(month)] = before + rows
-            due.append(month)
-
-    is_due = _month().isin(due)
-    introduced = load.where(F.col("loaded_at") == F.col("introduced_at"))
-    new_symbols = introduced.select("symbol_id", "symbol").distinct()
+def merge_prices(symbol_ids: DataFrame, raw_rows: int, load: DataFrame, draft: Draft) -> None:
+    """Insert and correct the load's days, and add its new symbols."""
+    partition = price_partition(draft, month_number("date"), raw_rows)
+    changes = _as_stored_prices(load, symbol_ids)
+    is_new = F.col("introduced_at") == load.select("loaded_at").limit(1).scalar()
+    new_symbols = symbol_ids.where(is_new).select("symbol_id", "symbol")
     steps = {
-        PRICES: partial(draft.merge, PRICES, changes.where(is_due), _month(), winning_prices, due),
-        CORRECTIONS: partial(draft.replace, CORRECTIONS, winning_prices(changes.where(~is_due))),
+        PRICES: partial(draft.merge, PRICES, changes, partition, _winning_prices),
         SYMBOLS: partial(draft.append, SYMBOLS, new_symbols),
     }
     run_together(draft.spark, steps)
@@ -99,26 +85,25 @@ def stock_prices_upsert(
     """Merge the loads that are not applied yet into the price table, and return that table.
 
     For each symbol and day the row that arrived last wins as a whole. Rows without a positive
-    adjusted close never overwrite anything, and a symbol keeps its id for good.
+    adjusted close never overwrite anything, and a symbol keeps its id for good. The table is
+    complete after every load, which rewrites only the months and symbol buckets that it touches.
     """
     target = price_store(spark, output_folder(spark, output_root))
     raw = read_table(spark, data_dir, "company_stocks")
     with Scratch(spark) as scratch:
-        backlog = Backlog(raw, partial(_keyed_prices, target, scratch), target, scratch)
-        backlog.apply(merge_prices)
-        if PRICES in target:
-            return read_current_prices(target)
-        return target.read_or_empty(PRICES, like=_as_stored_prices(backlog.rows))
+        backlog = Backlog(raw, partial(loaded_prices, fields=PRICE_FIELDS), target, scratch)
+        symbol_ids = _symbol_ids(backlog.rows, target, scratch)
+        backlog.apply(partial(merge_prices, symbol_ids, backlog.raw_rows))
+        return target.read_or_empty(PRICES, like=_as_stored_prices(backlog.rows, symbol_ids))
 
 
-def esg_versions(history: DataFrame, observed: DataFrame) -> DataFrame:
-    """The history continued by later observations: a change closes a version and opens one."""
+def esg_versions(open_versions: DataFrame, observed: DataFrame) -> DataFrame:
+    """Open versions continued by later observations: a change closes one and opens the next."""
     timeline = Window.partitionBy("symbol").orderBy("valid_from")
     values = F.struct(*_TRACKED_ESG_VALUES)
     versions_before = F.coalesce(F.first("version_no").over(timeline) - 1, F.lit(0))
-    continued = (
-        history.where("is_current")
-        .unionByName(observed)
+    return (
+        open_versions.unionByName(observed)
         .withColumn("changed", ~values.eqNullSafe(F.lag(values).over(timeline)))
         .where("changed")
         .withColumns(
@@ -130,7 +115,6 @@ def esg_versions(history: DataFrame, observed: DataFrame) -> DataFrame:
         .withColumn("is_current", F.isnull("valid_to"))
         .drop("changed")
     )
-    return history.where(~F.col("is_current")).unionByName(continued)
 
 
 def _as_observations(load: DataFrame) -> DataFrame:
@@ -145,10 +129,15 @@ def _as_observations(load: DataFrame) -> DataFrame:
 
 
 def merge_esg_scores(load: DataFrame, draft: Draft) -> None:
-    """Continue the stored history by a load that is newer than all applied ones."""
+    """Continue the stored history by a load that is newer than all applied ones.
+
+    Only the open versions are rewritten. Closed ones are appended, to a partition for each year.
+    """
     observed = _as_observations(load)
-    history = draft.read_or_empty(ESG_HISTORY, like=observed)
-    draft.replace(ESG_HISTORY, esg_versions(history, observed))
+    open_versions = draft.read_or_empty(ESG_HISTORY, observed, [_OPEN_VERSIONS])
+    partition = F.coalesce(F.year("valid_to"), F.lit(_OPEN_VERSIONS))
+    versions = esg_versions(open_versions, observed)
+    draft.replace_partitions(ESG_HISTORY, versions, partition, [_OPEN_VERSIONS])
 
 
 def _esg_loads(raw: DataFrame) -> DataFrame:
@@ -157,27 +146,17 @@ def _esg_loads(raw: DataFrame) -> DataFrame:
     return first_per_key(rows, ["symbol", "loaded_at"], ["row_id"])
 
 
-def _rebuild_esg_history(raw: DataFrame, target: TableSet) -> None:
-    with target.update() as draft:
-        draft.drop(ESG_HISTORY)
-        merge_esg_scores(_esg_loads(raw), draft)
-        draft.replace(LEDGER, raw.select("loaded_at").distinct())
-
-
 def esg_score_history(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Merge new ESG loads into the versioned history of each symbol's score, and return it.
 
     A version lasts until the score or level changes; absence from a load ends nothing. A load
-    that turns up after newer ones can split old versions, so the history is then rebuilt.
+    that grows or turns up after newer ones can split old versions, so the history is then rebuilt.
     """
     target = TableSet(spark, f"{output_folder(spark, output_root)}/silver/esg_history")
     raw = read_table(spark, data_dir, "company_risk_analysis")
     with Scratch(spark) as scratch:
-        backlog = Backlog(raw, _esg_loads, target, scratch)
-        if backlog.has_backdated_load():
-            _rebuild_esg_history(raw, target)
-        else:
-            backlog.apply(merge_esg_scores)
+        backlog = Backlog(raw, _esg_loads, target, scratch, in_order=True)
+        backlog.apply(merge_esg_scores)
         return target.read_or_empty(ESG_HISTORY, like=_as_observations(backlog.rows))

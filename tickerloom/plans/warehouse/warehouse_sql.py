@@ -7,6 +7,7 @@ from tickerloom.plans.cleaning.cleaned_sql import (
     ASSESSMENTS,
     BARS,
     COMPANIES,
+    HEADLINES,
     HISTORY,
     LEVELS,
     PRICES,
@@ -159,3 +160,31 @@ offers AS (
 SELECT symbol, date, source, (count(*) OVER w)::INT AS source_count, open, high, low, close, volume
 FROM offers WHERE close > 0
 WINDOW w AS (PARTITION BY symbol, date) QUALIFY place = min(place) OVER w"""
+
+COMPANY_MONTH_MART_SQL = f"""WITH {BARS}, {LEVELS}, {COMPANIES}, {ASSESSMENTS}, {HEADLINES},
+months AS (
+    SELECT symbol, date_trunc('month', date)::DATE AS month_start, count(*) AS days,
+           arg_max(adj_close, date) AS adj_close, max(high) FILTER (high > 0) AS month_high,
+           min(low) FILTER (low > 0) AS month_low, sum(volume) FILTER (volume >= 0) AS volume
+    FROM bars GROUP BY 1, 2),
+index_months AS (
+    SELECT date_trunc('month', date)::DATE AS month_start, arg_max(index_value, date) AS level
+    FROM levels GROUP BY 1),
+news AS (
+    SELECT ticker, date_trunc('month', date)::DATE AS month_start, count(*) AS total,
+           count(*) FILTER (label = 'Positivo') AS positive
+    FROM labelled GROUP BY 1, 2)
+SELECT m.symbol, m.month_start, company_id, coalesce(c.sector, 'Unknown') AS sector_name,
+       coalesce(c.industry, 'Unknown') AS industry_name, m.* EXCLUDE (symbol, month_start),
+       (m.adj_close / p.adj_close - 1) * 100 AS return_pct,
+       (i.level / j.level - 1) * 100 AS index_return_pct,
+       (SELECT first(esg_risk_score ORDER BY loaded_at DESC, row_id) FROM assessments a
+        WHERE a.symbol = m.symbol AND {v.utc_day("loaded_at")} <= last_day(m.month_start))
+       AS esg_risk_score,
+       coalesce(total, 0) AS headlines, coalesce(positive, 0) AS positive_headlines
+FROM months m
+LEFT JOIN months p ON p.symbol = m.symbol AND p.month_start = m.month_start - INTERVAL 1 MONTH
+LEFT JOIN index_months i ON i.month_start = m.month_start
+LEFT JOIN index_months j ON j.month_start = m.month_start - INTERVAL 1 MONTH
+LEFT JOIN companies c ON c.symbol = m.symbol
+LEFT JOIN news n ON n.ticker = m.symbol AND n.month_start = m.month_start"""

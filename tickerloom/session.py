@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share their cleaning steps, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stored table is read as a list of its partitions' folders. A few hundred need no job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 

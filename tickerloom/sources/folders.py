@@ -16,6 +16,11 @@ class Folder:
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(location).toString()
 
+    @property
+    def top(self) -> str:
+        """The URI of the file system's top folder."""
+        return self._fs.makeQualified(self._new_path("/")).toString()
+
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
@@ -26,6 +31,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
 
+    def files(self) -> dict[str, int]:
+        """The URI and size of each file here, whatever its name. The path may be a pattern."""
+        matches = self._fs.globStatus(self._new_path(self.uri))
+        if not matches:
+            raise FileNotFoundError(self.uri)
+        entries = (entry for match in matches for entry in self._fs.listStatus(match.getPath()))
+        return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._new_path(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()

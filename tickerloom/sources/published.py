@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import Counter, deque
+import time
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -25,9 +26,9 @@ from pyspark.sql.types import StructType
 
 from tickerloom.sources.folders import Folder
 
-# A long-running writer keeps the folders that it has replaced for this many further versions,
-# so that readers who started earlier can finish.
-RETAINED_VERSIONS = 10
+# A long-running writer keeps the folders that it has replaced for this long, so that readers who
+# started earlier can finish.
+RETENTION_SECONDS = 24 * 3_600
 # Rows for at most this many partitions are written without a shuffle to group them.
 FEW_PARTITIONS = 4
 # A partition that appends have spread over more folders than this is rewritten as one.
@@ -205,7 +206,7 @@ class TableSet(Snapshot):
             manifest = json.loads(folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
         super().__init__(spark, folder, manifest)
         self._own_writes: set[str] = set()
-        self._recently_in_use: deque[set[str]] = deque(maxlen=RETAINED_VERSIONS + 1)
+        self._replaced_at: dict[str, float] = {}
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
@@ -236,7 +237,9 @@ class TableSet(Snapshot):
         return {location.partition(f"/{_PART}=")[0] for table in tables for location in table}
 
     def _remove_own_expired_writes(self) -> None:
-        self._recently_in_use.append(self._writes_in_use())
-        for location in self._own_writes.difference(*self._recently_in_use):
-            self.folder.remove(location)
-            self._own_writes.remove(location)
+        now = time.monotonic()
+        for location in self._own_writes - self._writes_in_use():
+            if now - self._replaced_at.setdefault(location, now) > RETENTION_SECONDS:
+                self.folder.remove(location)
+                self._own_writes.remove(location)
+                del self._replaced_at[location]

@@ -10,17 +10,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _INCOMING = "_incoming"
 # Hadoop's URI schemes and Arrow's names for the same stores.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # Files are handed back to Spark in batches of about this size.
 _BATCH_BYTES = 32 << 20
+_TASK_BYTES = 128 << 20
 
 
-def _open_store(root_uri: str) -> tuple[fs.FileSystem, str]:
+def open_store(root_uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a Hadoop URI, and the path within it."""
     scheme, _, location = root_uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + location.lstrip("/")
@@ -34,10 +36,9 @@ def _read_bytes(store: fs.FileSystem, path: str) -> bytes:
 
 def _land(store: fs.FileSystem, root: str, path: str, content: bytes) -> bytes:
     """Put one file in place whole, and return the bytes that now lie there."""
-    # Concurrent attempts of a task stage under different names, while a rerun uses the same
-    # names again and so picks up what a stopped run left half written.
-    attempt = TaskContext.get().attemptNumber()
-    staged = f"{root}/{_INCOMING}/{hashlib.sha256(path.encode()).hexdigest()}.{attempt}"
+    # A file is always staged under the same name. Whatever a lost task or a stopped run left half
+    # written is therefore completed and put in place by the next attempt, and never stays behind.
+    staged = f"{root}/{_INCOMING}/{hashlib.sha256(path.encode()).hexdigest()}"
     with store.open_output_stream(staged, compression=None) as stream:
         stream.write(content)
     store.move(staged, f"{root}/{path}")
@@ -55,7 +56,7 @@ def write_files(files: DataFrame, root_uri: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_store(root_uri)
+        store, root = open_store(root_uri)
         for batch in batches:
             paths = batch["path"].to_pylist()
             for folder in {_INCOMING, *map(posixpath.dirname, paths)}:
@@ -76,14 +77,14 @@ def write_files(files: DataFrame, root_uri: str) -> DataFrame:
 
 
 def read_files(manifest: DataFrame, root_uri: str) -> DataFrame:
-    """``file_id`` and ``content`` of the files that a manifest lists, checked by their digests."""
+    """``file_id`` and ``content`` of the files that a manifest lists, checked by any digests."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _open_store(root_uri)
+        store, root = open_store(root_uri)
         files, held_bytes = [], 0
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             content = _read_bytes(store, f"{root}/{entry['path']}")
-            if hashlib.sha256(content).hexdigest() != entry["sha256"]:
+            if entry["sha256"] not in (None, hashlib.sha256(content).hexdigest()):
                 raise OSError(f"{entry['path']} has changed since it was landed")
             files.append({"file_id": entry["file_id"], "content": content.decode()})
             held_bytes += len(content)
@@ -94,6 +95,7 @@ def read_files(manifest: DataFrame, root_uri: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(files)
 
     # A manifest is tiny beside the files that it lists, so its own size must not set the tasks.
-    tasks = manifest.sparkSession.sparkContext.defaultParallelism
+    volume = manifest.agg(F.sum("size_bytes")).first()[0] or 0
+    tasks = max(manifest.sparkSession.sparkContext.defaultParallelism, volume // _TASK_BYTES)
     entries = manifest.select("file_id", "path", "sha256").repartition(tasks, "file_id")
     return entries.mapInArrow(read, "file_id BIGINT, content STRING")
