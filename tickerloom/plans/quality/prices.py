@@ -7,8 +7,9 @@ from tickerloom.operators.joins import join_intervals
 from tickerloom.operators.windows import along
 from tickerloom.plans.cleaning.prices import (
     OHLCV,
-    clean_prices,
+    PRICE_FIELDS,
     follows_closely,
+    loaded_prices,
     read_bars,
     read_history_days,
     read_levels,
@@ -20,6 +21,8 @@ from tickerloom.sources.tables import read_table
 JUMP_UP, JUMP_DOWN = 1.25, 0.8
 # Closes that differ by no more than half a cent agree.
 CLOSE_TOLERANCE = 0.005
+# Steps in the ratio of close to adjusted close: beyond what dividends cause, and within rounding.
+SMALLEST_SPLIT, STEADY_WITHIN = 1.15, 0.03
 
 
 def price_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,53 +95,63 @@ def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def price_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each load of prices brought: new days, corrected ones, mere repeats and unusable rows.
 
-    A day is corrected if its adjusted close differs from that in the last load that had the day.
+    A day is corrected if any of its six numbers differs from that in the last load that had the
+    day. A row is superseded if a later one of the same load has its day. The five counts add up
+    to ``raw_rows``.
     """
-    raw = read_table(spark, data_dir, "company_stocks")
-    usable = clean_prices(raw, keep=["row_id", "loaded_at"]).where(F.col("adj_close") > 0)
-    close, before = F.col("adj_close"), F.col("before")
-    days = (
-        usable.groupBy("symbol", "date", "loaded_at")
-        .agg(F.count("*").alias("rows"), F.max_by(close, "row_id").alias("adj_close"))
-        .withColumn(
-            "before", F.lag(close).over(Window.partitionBy("symbol", "date").orderBy("loaded_at"))
-        )
-    )
-    received = raw.groupBy("loaded_at").agg(F.count("*").alias("received"))
-    return (
-        days.unionByName(received, allowMissingColumns=True)
+    raw, fields = read_table(spark, data_dir, "company_stocks"), ["adj_close", *PRICE_FIELDS]
+    numbers, before = F.struct(*fields), F.col("before")
+    by_load = Window.partitionBy("symbol", "date").orderBy("loaded_at")
+    outcomes = (
+        loaded_prices(raw, PRICE_FIELDS)
+        .groupBy("symbol", "date", "loaded_at")
+        .agg(F.count("*").alias("rows"), *[F.max_by(name, "row_id").alias(name) for name in fields])
+        .withColumn("before", F.lag(numbers).over(by_load))
         .groupBy("loaded_at")
         .agg(
-            F.sum("received").alias("raw_rows"),
-            (F.sum("received") - F.coalesce(F.sum("rows"), F.lit(0))).alias("unusable_rows"),
-            (F.count(close) - F.count(before)).alias("new_days"),
-            F.count_if(close != before).alias("corrected_days"),
-            F.count_if(close == before).alias("repeated_days"),
+            F.sum("rows").alias("usable_rows"),
+            (F.sum("rows") - F.count("*")).alias("superseded_rows"),
+            F.count_if(before.isNull()).alias("new_days"),
+            F.count_if(numbers != before).alias("corrected_days"),
+            F.count_if(numbers == before).alias("repeated_days"),
             F.min("date").alias("oldest_date"),
             F.max("date").alias("newest_date"),
         )
     )
+    unusable = (F.col("raw_rows") - F.col("usable_rows")).alias("unusable_rows")
+    return (
+        raw.groupBy("loaded_at")
+        .agg(F.count("*").alias("raw_rows"))
+        .join(outcomes, "loaded_at", "left")
+        .fillna(0)
+        .select("loaded_at", "raw_rows", unusable, *outcomes.columns[2:])
+    )
 
 
 def stock_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a stock was split, after which its unadjusted highs and lows mislead.
 
-    A split makes the ratio of close to adjusted close jump, while that ratio is steady on either
-    side; a single wrong price does not. ``split_ratio`` is the new shares for each old one.
+    A split makes the ratio of close to adjusted close jump by more than a dividend does, and for
+    good; after a single wrong price it jumps back. ``split_ratio`` is the new shares for each old
+    one. A split is ``confirmed`` once the ratio is seen to be steady on both sides, which cannot
+    be so on a series' second bar, nor yet on its newest.
     """
 
     def step(offset: int) -> Column:
         factors = [F.lead("factor", at).over(along("symbol")) for at in (offset - 1, offset)]
         return F.try_divide(*factors)
 
-    def is_steady(name: str) -> Column:
-        return F.col(name).between(JUMP_DOWN, JUMP_UP)
+    def is_steady(ratio: Column) -> Column:
+        return F.coalesce(F.abs(ratio - 1) <= STEADY_WITHIN, F.lit(False))
 
+    before, ratio, after = map(F.col, ("step_before", "split_ratio", "step_after"))
+    confirmed = (is_steady(before) & is_steady(after)).alias("confirmed")
     return (
         read_bars(spark, data_dir, "close")
         .where(F.col("close") > 0)
         .withColumn("factor", F.col("close") / F.col("adj_close"))
         .withColumns({"step_before": step(-1), "split_ratio": step(0), "step_after": step(1)})
-        .where(is_steady("step_before") & ~is_steady("split_ratio") & is_steady("step_after"))
-        .select("symbol", "date", "split_ratio", "close")
+        .where(~ratio.between(1 / SMALLEST_SPLIT, SMALLEST_SPLIT))
+        .where(~is_steady(ratio * before) & ~is_steady(ratio * after))
+        .select("symbol", "date", ratio, "close", confirmed)
     )

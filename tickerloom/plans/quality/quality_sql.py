@@ -129,23 +129,32 @@ FROM compared GROUP BY symbol"""
 
 PRICE_LOAD_AUDIT_SQL = f"""WITH {PRICES},
 sent AS (
-    SELECT * FROM prices WHERE adj_close > 0
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY symbol, date, loaded_at)),
+    SELECT *, [adj_close, close, high, low, open, volume] AS numbers,
+           row_id < max(row_id) OVER (PARTITION BY symbol, date, loaded_at) AS superseded
+    FROM prices WHERE adj_close > 0),
 compared AS (
-    SELECT a.row_id, a.date AS day, a.adj_close = b.adj_close AS same
-    FROM sent a ASOF LEFT JOIN sent b
+    SELECT a.row_id, a.date AS day,
+           CASE WHEN a.superseded THEN 'superseded' WHEN b.row_id IS NULL THEN 'new'
+                WHEN a.numbers IS DISTINCT FROM b.numbers THEN 'corrected' ELSE 'repeated' END
+           AS outcome
+    FROM sent a ASOF LEFT JOIN (FROM sent WHERE NOT superseded) b
         ON a.symbol = b.symbol AND a.date = b.date AND a.loaded_at > b.loaded_at)
-SELECT loaded_at, count(*) AS raw_rows,
-       count(*) - count(symbol) FILTER (adj_close > 0 AND date IS NOT NULL) AS unusable_rows,
-       count(day) FILTER (same IS NULL) AS new_days, count(*) FILTER (NOT same) AS corrected_days,
-       count(*) FILTER (same) AS repeated_days, min(day) AS oldest_date, max(day) AS newest_date
+SELECT loaded_at, count(*) AS raw_rows, count(*) - count(outcome) AS unusable_rows,
+       count(*) FILTER (outcome = 'superseded') AS superseded_rows,
+       count(*) FILTER (outcome = 'new') AS new_days,
+       count(*) FILTER (outcome = 'corrected') AS corrected_days,
+       count(*) FILTER (outcome = 'repeated') AS repeated_days,
+       min(day) AS oldest_date, max(day) AS newest_date
 FROM typed_prices LEFT JOIN compared USING (row_id) GROUP BY loaded_at"""
 
 STOCK_SPLITS_SQL = f"""WITH {BARS}
-SELECT symbol, date, split_ratio, close
+SELECT symbol, date, split_ratio, close,
+       coalesce(abs(lag(split_ratio) OVER w - 1) <= 0.03
+                AND abs(lead(split_ratio) OVER w - 1) <= 0.03, false) AS confirmed
 FROM (SELECT *, lag(close / adj_close) OVER (PARTITION BY symbol ORDER BY date)
-                / (close / adj_close) AS split_ratio,
-             split_ratio BETWEEN 0.8 AND 1.25 AS steady
+                / (close / adj_close) AS split_ratio
       FROM bars WHERE close > 0)
 WINDOW w AS (PARTITION BY symbol ORDER BY date)
-QUALIFY NOT steady AND lag(steady) OVER w AND lead(steady) OVER w"""
+QUALIFY split_ratio NOT BETWEEN 1 / 1.15 AND 1.15
+    AND least(1, abs(split_ratio * lag(split_ratio) OVER w - 1),
+                 abs(split_ratio * lead(split_ratio) OVER w - 1)) > 0.03"""
