@@ -2,15 +2,17 @@
 
 import itertools
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain
+from tests.awkward_tables import delivery_rows
 from tests.support import (
     STATEMENTS,
     add_rows,
@@ -108,6 +110,52 @@ def test_a_running_stream_picks_up_new_quotes_and_new_closes(spark, tmp_path, ro
     assert running.result().count() == 2
 
 
+def test_a_small_batch_leaves_most_stored_trends_alone(spark, tmp_path, root):
+    data_dir, folders = write_tables(tmp_path), []
+    for day, tickers in ((1, 200), (2, 12)):
+        quote = {"quote_id": day, "quote_time": instant(f"2024-01-0{day}"), "close": float(day)}
+        add_rows(data_dir, "market_quotes", [{"ticker": f"T{n}", **quote} for n in range(tickers)])
+        trends = quotes.stream_live_trend(spark, data_dir, root)
+        folders.append(set(trends.inputFiles()))
+    assert len(folders[0] - folders[1]) <= 12 < len(folders[0]) / 4
+    assert trends.where("trend = 'ALCISTA'").count() == 12
+
+
+def test_a_new_file_is_parsed_once_and_leaves_the_rest_alone(spark, tmp_path, root, written_plans):
+    content = "Date,Symbol,Adj Close\n2024-01-02,AAA,1\nbad,AAA,1\n"
+    files = delivery_rows([("a/b", f"{n}.csv", "stocks", content) for n in range(20)])
+    data_dir, folders = write_tables(tmp_path), []
+    for arrival in (files[:-1], files[-1:]):
+        written_plans.clear()
+        add_rows(data_dir, "source_files", arrival)
+        prices = price_files.stream_stock_file_ingest(spark, data_dir, root)
+        stored = TableSet(spark, f"{root}/live/file_prices")
+        folders.append({folder for name in stored.table_names for folder in stored.locations(name)})
+        assert sum("regexp_extract_all" in plan for plan in written_plans) == 1
+    assert len(folders[0] - folders[1]) <= 1
+    assert prices.count() == 20
+
+
+def test_a_busy_hour_is_sorted_minute_by_minute(spark, tmp_path, root, written_plans):
+    start, chance = instant("2024-01-01T10:00"), random.Random(1)
+    quoted = sorted(chance.sample(range(3_600), 2_000) + [7_300, 7_300, 12_000])
+    asked = [*range(-3_700, 12_100, 97), 3_699, 3_700, 7_300]
+
+    def rows(key, time, seconds):
+        common = {"ticker": "^GSPC", "close": 1.0}
+        return [{key: n, time: start + timedelta(0, s), **common} for n, s in enumerate(seconds)]
+
+    data_dir = write_tables(
+        tmp_path,
+        market_quotes=rows("quote_id", "quote_time", quoted),
+        news_headlines=rows("headline_id", "published_at", asked),
+    )
+    joined = headlines.stream_headline_next_quote(spark, data_dir, root)
+    firsts = [next((n for n, s in enumerate(quoted) if 0 <= s - at <= 3_600), None) for at in asked]
+    assert_rows(joined.select("headline_id", "quote_id"), list(enumerate(firsts)))
+    assert re.search(r"Window .*\[ticker#\d+, minute#", written_plans[-1])
+
+
 def test_price_files_are_ingested(spark, data_dir):
     assert_rows(price_files.stream_stock_file_ingest(spark, data_dir), plain.file_prices(data_dir))
 

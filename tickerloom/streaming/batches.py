@@ -1,7 +1,7 @@
 """Folding the micro-batches of a stream into stored tables.
 
 No row may be dropped for lateness, so no watermark could ever clear Spark's state store. The
-state lives in the tables instead, partitioned by event time, and a batch reads and rewrites only
+state lives in the tables instead, partitioned by time or key, and a batch reads and rewrites only
 the partitions that it touches. All tables of a job are published together, and applying a batch
 again changes nothing, so a replay after a stop neither loses nor doubles rows.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.sources.published import Draft, TableSet, empty_table, partitions_of
 from tickerloom.sources.scratch import output_folder
+from tickerloom.sources.stored import key_bucket
 from tickerloom.sources.tables import stream_table
 
 
@@ -24,13 +25,15 @@ class Pace:
     By default a job catches up with what has arrived and stops; the next run resumes there. With
     ``interval_seconds`` it keeps running and looks for new files that often.
 
-    ``partition_days`` trades the number of files against the rows that a batch rewrites. Tables
-    keep the value that they were started with.
+    ``partition_days``, and ``key_buckets`` for tables that are kept by ticker or by file, trade
+    the number of files against the rows that a batch rewrites. Tables keep the values that they
+    were started with.
     """
 
     interval_seconds: int | None = None
     max_batch_bytes: int = 256 << 30
     partition_days: int = 7
+    key_buckets: int = 256
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
@@ -43,6 +46,11 @@ def time_partition(draft: Draft, day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / draft.notes["partition_days"])
 
 
+def key_partition(draft: Draft, *keys: str) -> Column:
+    """The partition in which a stream's tables keep a key."""
+    return key_bucket(draft.notes["key_buckets"], *keys)
+
+
 def follow(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, Draft], object],
@@ -57,6 +65,7 @@ def follow(
     def publish(batch: DataFrame, batch_id: int | None = None) -> None:
         with target.update() as draft:
             draft.notes.setdefault("partition_days", pace.partition_days)
+            draft.notes.setdefault("key_buckets", pace.key_buckets)
             apply_batch(batch, draft)
             draft.notes["batch_id"] = batch_id
 

@@ -66,29 +66,67 @@ def _partitions_near(draft: Draft, rows: DataFrame, instant: str, hours: int) ->
     return partitions_of(rows, F.explode(F.array(*ends)))
 
 
-def _next_quotes(instants: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each ``ticker`` and ``published_at``, the ``next`` quote within an hour, if any.
+def _minute(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / 60)
+
+
+def _first_from_here(
+    asking: DataFrame, offering: DataFrame, stretch: str, time: Column
+) -> DataFrame:
+    """Add to the asking rows the ``next`` offered quote of their ticker and stretch of time.
 
-    Instants and quotes are laid on one timeline per ticker and clock hour, which is read
-    backward. That forms no pairs, and spreads a busy ticker over its hours. An instant is also
-    laid before the start of the next hour, where its match may lie, so it can come back twice.
+    Both are laid on one timeline, which is read backward, so no pairs are formed.
     """
-    hours = F.array(*[hour_number("published_at") + later for later in (0, 1)])
-    asking = instants.select("*", F.explode(hours).alias("hour"))
-    offering = quotes.select(
-        "ticker", F.struct(*_QUOTE).alias("quote"), hour_number("quote_time").alias("hour")
-    )
-    time = F.coalesce("published_at", "quote.quote_time")
     backward = (
-        Window.partitionBy("ticker", "hour")
+        Window.partitionBy("ticker", stretch)
         .orderBy(time.desc(), F.desc_nulls_last("quote.quote_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         asking.unionByName(offering, allowMissingColumns=True)
         .withColumn("next", F.last("quote", ignorenulls=True).over(backward))
+        .where(F.isnull("quote") & F.isnotnull("next"))
+        .select(*asking.columns, "next")
+    )
+
+
+def _next_quotes(instants: DataFrame, quotes: DataFrame) -> DataFrame:
+    """For each ``ticker`` and ``published_at``, up to three quotes, among them the ``next`` one.
+
+    One is the first in the rest of its own minute. The others are the first after that minute in
+    this clock hour and in the next, and are chosen among each minute's first quote. So however
+    busy a ticker is, no task sorts more than a minute of its quotes together.
+    """
+    asking = instants.withColumn("minute", _minute("published_at"))
+    offering = quotes.select(
+        "ticker", _minute("quote_time").alias("minute"), F.struct(*_QUOTE).alias("quote")
+    )
+    time = F.coalesce("published_at", "quote.quote_time")
+    in_own_minute = _first_from_here(asking, offering, "minute", time)
+
+    minute, hour = ["ticker", "minute"], F.floor(F.col("minute") / 60)
+    asked = asking.select(minute).distinct().withColumn("hour", F.explode(F.array(hour, hour + 1)))
+    firsts = offering.groupBy(minute).agg(F.min("quote").alias("quote")).withColumn("hour", hour)
+    start = F.col("minute") + F.isnull("quote").cast("int")
+    later = _first_from_here(asked, firsts, "hour", start).drop("hour")
+    return (
+        in_own_minute.unionByName(asking.join(later, minute))
         .where(F.col("next.quote_time") <= _hours_after("published_at", 1))
-        .select("ticker", "published_at", "next")
+        .drop("minute")
+    )
+
+
+def _logged_quotes_for(headlines: DataFrame, log: DataFrame) -> DataFrame:
+    """The quotes of the headlines' tickers and hours. The bounds let the scan skip the rest."""
+    span = headlines.agg(*[F.unix_micros(end("published_at")) for end in (F.min, F.max)]).first()
+    first, last = (F.timestamp_micros(F.lit(end)) for end in span)
+    hours = F.array(*[hour_number("published_at") + later for later in (0, 1)])
+    wanted = headlines.select("ticker", F.explode(hours).alias("hour")).distinct()
+    return (
+        log.where(F.col("quote_time").between(first, last + F.make_dt_interval(hours=F.lit(1))))
+        .withColumn("hour", hour_number("quote_time"))
+        .join(wanted, ["ticker", "hour"], "left_semi")
+        .drop("hour")
     )
 
 
@@ -116,7 +154,7 @@ def merge_next_quotes(arrivals: DataFrame, draft: Draft) -> None:
         if NEXT_QUOTES in draft:
             ahead = _partitions_near(draft, headlines, "published_at", 1)
             touched = {*ahead, *_partitions_near(draft, quotes, "quote_time", -1)}
-            quotes = quotes.unionByName(draft.read(QUOTE_LOG, ahead))
+            quotes = quotes.unionByName(_logged_quotes_for(headlines, draft.read(QUOTE_LOG, ahead)))
             headlines = headlines.unionByName(draft.read(NEXT_QUOTES, touched))
         partition = time_partition(draft, utc_day("published_at"))
         matched = with_next_quote(headlines, quotes)

@@ -2,7 +2,8 @@
 
 Three tables change together: the cleaned rows, the records that were set aside, and a ledger of
 each file's current delivery. Rows are partitioned by their time of delivery, so new files are
-appended, and a redelivery rewrites only the partition of the file that it replaces.
+appended, and a redelivery rewrites only the partition of the file that it replaces. The ledger
+lies in buckets by file, of which a batch reads and rewrites only its own.
 """
 
 from functools import partial
@@ -11,28 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.dates import utc_day
-from tickerloom.operators.rows import evaluated_once, last_per_key
+from tickerloom.operators.rows import last_per_key
 from tickerloom.plans.cleaning.prices import PRICE_FIELDS, typed_prices
 from tickerloom.plans.ingest.deliveries import FILE_IDENTITY, read_records
 from tickerloom.sources.published import Draft, partitions_of
+from tickerloom.sources.scratch import Scratch
 from tickerloom.steps import run_together
-from tickerloom.streaming.batches import Pace, follow, read_feed, time_partition
+from tickerloom.streaming.batches import Pace, follow, key_partition, read_feed, time_partition
 
 FILE_PRICES, SET_ASIDE, CURRENT_FILES = "file_prices", "file_prices_set_aside", "current_files"
 
 _ORIGIN = ("file_id", "delivered_on")
 
 
-def _sorted_records(files: DataFrame) -> dict[str, DataFrame]:
+def _sorted_records(files: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
     """The files' usable prices, and their other records with the reason, by table name."""
     kept = [*_ORIGIN, "line_no", "record", "too_long"]
     lacking = [F.when(F.isnull(name), f"no_{name}") for name in ("date", "symbol", "adj_close")]
-    reason = F.coalesce(F.when(F.col("too_long"), "too_many_fields"), *lacking).alias("reason")
-    records = evaluated_once(typed_prices(read_records(files, "stocks"), PRICE_FIELDS, kept))
-    usable, unusable = records.where(reason.isNull()), records.where(reason.isNotNull())
+    reason = F.coalesce(F.when(F.col("too_long"), "too_many_fields"), *lacking)
+    records = scratch.table(
+        typed_prices(read_records(files, "stocks"), PRICE_FIELDS, kept)
+        .withColumn("reason", reason)
+        .withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+    )
+    usable, unusable = records.where(F.isnull("reason")), records.where(F.isnotnull("reason"))
     return {
         FILE_PRICES: usable.select(*_ORIGIN, "symbol", "date", "adj_close", *PRICE_FIELDS),
-        SET_ASIDE: unusable.select(*_ORIGIN, "line_no", "record", reason),
+        SET_ASIDE: unusable.select(*_ORIGIN, "line_no", "record", "reason"),
     }
 
 
@@ -40,10 +46,14 @@ def merge_deliveries(deliveries: DataFrame, draft: Draft) -> None:
     """Load the deliveries that are newer than the known ones, and drop what they replace."""
     partition = time_partition(draft, "delivered_on")
     arrived = deliveries.select(*FILE_IDENTITY, *_ORIGIN)
-    known = draft.read_or_empty(CURRENT_FILES, like=arrived)
-    newest = last_per_key(arrived.unionByName(known), FILE_IDENTITY, ["file_id"])
-    current = draft.replace(CURRENT_FILES, newest)
-    outdated = partitions_of(known.join(current, "file_id", "left_anti"), partition)
+    bucket = key_partition(draft, *FILE_IDENTITY)
+    buckets = partitions_of(arrived, bucket)
+    known = draft.read_or_empty(CURRENT_FILES, arrived, buckets)
+    newest = partial(last_per_key, keys=FILE_IDENTITY, order=["file_id"])
+    draft.merge(CURRENT_FILES, arrived, bucket, newest, buckets)
+    current = draft.read(CURRENT_FILES, buckets)
+    replaced = known.join(current, "file_id", "left_anti")
+    outdated = partitions_of(replaced, partition)
     new_files = (
         deliveries.where(F.col("kind") == "stocks")
         .join(current.join(known, "file_id", "left_anti"), "file_id", "left_semi")
@@ -52,11 +62,12 @@ def merge_deliveries(deliveries: DataFrame, draft: Draft) -> None:
 
     def store(table: str, rows: DataFrame) -> None:
         stored = draft.read_or_empty(table, like=rows, partitions=outdated)
-        remaining = stored.join(current, "file_id", "left_semi")
+        remaining = stored.join(replaced, "file_id", "left_anti")
         draft.replace_partitions(table, rows.unionByName(remaining), partition, outdated)
 
-    tables = _sorted_records(new_files)
-    run_together(draft.spark, {name: partial(store, name, rows) for name, rows in tables.items()})
+    with Scratch(draft.spark) as scratch:
+        tables = _sorted_records(new_files, scratch).items()
+        run_together(draft.spark, {name: partial(store, name, rows) for name, rows in tables})
 
 
 def stream_stock_file_ingest(

@@ -19,7 +19,14 @@ from tickerloom.plans.cleaning.feeds import CANDLE_FIELDS, clean_quotes, daily_q
 from tickerloom.plans.cleaning.prices import MAX_RETURN_GAP_DAYS, OHLCV, read_bars
 from tickerloom.sources.published import Draft, partitions_of
 from tickerloom.sources.scratch import Scratch
-from tickerloom.streaming.batches import Pace, follow, log_unseen, read_feed, time_partition
+from tickerloom.streaming.batches import (
+    Pace,
+    follow,
+    key_partition,
+    log_unseen,
+    read_feed,
+    time_partition,
+)
 
 DAILY_BARS = "daily_bars"
 HOURLY_STATS, SEEN_QUOTES = "hourly_quote_stats", "seen_quotes"
@@ -28,7 +35,6 @@ PRICE_ALERTS = "price_alerts"
 
 LATE_AFTER_SECONDS = 600
 ALERT_MOVE_PCT = 5
-TREND_BUCKETS = 16
 
 
 def merge_daily_bars(quotes: DataFrame, draft: Draft) -> None:
@@ -122,7 +128,7 @@ def merge_live_trends(quotes: DataFrame, draft: Draft) -> None:
     days = top_per_group(daily_quotes(quotes), ["ticker"], [F.desc("date")], TREND_CLOSES)
     recent = F.collect_list(F.struct("date", "quote_time", "quote_id", "close"))
     changes = _with_trend(days.groupBy("ticker").agg(recent.alias("recent")))
-    bucket = F.pmod(F.xxhash64("ticker"), TREND_BUCKETS)
+    bucket = key_partition(draft, "ticker")
     touched = partitions_of(quotes, bucket) if LIVE_TRENDS in draft else None
     draft.merge(LIVE_TRENDS, changes, bucket, _combine_trends, touched)
 
