@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, in_id_order, prose, spaced_words
 from tests.support import assert_rows
+from tickerloom.llm import jaccard
 from tickerloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tickerloom.llm.slabs import offsets_of
 from tickerloom.llm.sparse_product import overlap_counts
@@ -75,6 +76,29 @@ def test_the_join_equals_comparing_all_pairs(spark, width, percent, layout):
     assert found == brute_force(texts, width, percent)
 
 
+def test_dropping_without_counting_links_finds_the_same_components(spark):
+    texts = families()
+    kept = drop_near_duplicates(documents(spark, texts), 4, 0.85, block_rows=4)
+    firsts = {component for _, component, _ in brute_force(texts, 4, 85)}
+    assert_rows(kept.select("doc_id"), zip(firsts))
+
+
+def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, monkeypatch):
+    chance, visits, multiply = random.Random(6), [], jaccard._Matrix.multiply
+    original = prose(chance, 100)
+    texts = [f"{original} copy{n}" for n in range(2000)]
+    texts += [f"{original[:-60]} {prose(chance, 16)}" for _ in range(5)]
+
+    def counted(matrix, plan):
+        visits.append(plan.count())
+        return multiply(matrix, plan)
+
+    monkeypatch.setattr(jaccard._Matrix, "multiply", counted)
+    kept = drop_near_duplicates(documents(spark, texts), block_rows=20)
+    assert_rows(kept.select("doc_id"), zip([0, *range(2000, 2005)]))
+    assert sum(visits) < 5 * len(texts)
+
+
 def test_a_tie_with_the_threshold_links_and_ids_may_repeat_or_be_null(spark):
     def words(letter, count):
         return " ".join(f"{letter}{n}" for n in range(count))
@@ -89,7 +113,7 @@ def test_a_tie_with_the_threshold_links_and_ids_may_repeat_or_be_null(spark):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("tickerloom.llm.jaccard.MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(jaccard, "MAX_BROADCAST_ROWS", broadcast_rows)
     staying = [(1, "same text"), (2, "other"), (4, ""), (5, ""), (None, None), (None, "no id")]
     going = [(1, "same text"), (2, "SAME  text"), (None, "same text"), (None, "no id")]
     ids, texts = zip(*staying, *going)

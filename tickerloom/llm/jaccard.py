@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerloom.llm.incidence import incidence_rows, text_digest
 from tickerloom.llm.slabs import flat_lists, unused_name
 from tickerloom.llm.sparse_product import overlap_counts
+from tickerloom.llm.tiles import plan_all, plan_between, plan_neighbours, shared_entries
 from tickerloom.operators.components import connected_components, lowest_connected
 from tickerloom.operators.joins import join_skewed
 from tickerloom.sources.scratch import Scratch, materialize
@@ -27,8 +28,6 @@ SHARD_BYTES = 4 << 20
 BLOCK_ROWS = 1024
 MAX_BROADCAST_ROWS = 500_000
 
-# A row with more shingles takes the room of several in its block.
-_ROW_SHINGLES = 512
 _LINKS = "node BIGINT, root BIGINT, links BIGINT"
 
 
@@ -49,9 +48,15 @@ def jaccard_join(
     ones count whole. Rows with a repeated or null id are documents like any other, and a component
     of only null ids has a null id. Other columns are ignored, and no rows give no rows.
     """
-    grouped = _group_documents(docs, width, threshold, shard_bytes, block_rows)
-    component_id = F.col("first.doc_id").alias("component_id")
-    return grouped.select("doc_id", "n_shingles", component_id, "n_links")
+    with Scratch(docs.sparkSession) as scratch:
+        matrix = _Matrix(docs, width, threshold, shard_bytes, scratch)
+        links = matrix.multiply(plan_all(matrix.entries, matrix.threshold, block_rows, scratch))
+        counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+        sets = matrix.named_sets(_components(links)).join(counts, "node", "left")
+        n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
+        component_id = F.col("first.doc_id").alias("component_id")
+        rows = matrix.documents_of(sets).withColumn("n_links", n_links)
+        return materialize(rows.select("doc_id", "n_shingles", component_id, "n_links"))
 
 
 def drop_near_duplicates(
@@ -63,18 +68,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of ``jaccard_join`` keep the one row with the lowest id, with all columns.
 
+    Links need not be counted here. So neighbouring blocks are multiplied first, and then only rows
+    that are still apart, which takes linear work for a group of near copies of any size.
+
     A null id counts as the highest, and a row that is repeated stays once. Rows without words all
     stay. The rows that go are broadcast if a count shows them to be few, and joined otherwise.
     """
     key, leads = unused_name(), unused_name()
-    is_first = F.col("first").eqNullSafe(_precedence())
-    verdicts = materialize(
-        _group_documents(docs, width, threshold, shard_bytes, block_rows)
-        .where(F.col("n_links") > 0)
-        .groupBy(F.struct("doc_id", "digest").alias(key), is_first.alias(leads))
-        .count()
-        .where(~F.col(leads) | (F.col("count") > 1))
-    )
+    with Scratch(docs.sparkSession) as scratch:
+        matrix = _Matrix(docs, width, threshold, shard_bytes, scratch)
+        near = _components(matrix.multiply(plan_neighbours(matrix.entries, block_rows)))
+        rest = plan_between(matrix.entries, near, matrix.threshold, block_rows, scratch)
+        roots = _components(matrix.multiply(scratch.table(rest)).drop("links").unionByName(near))
+        is_first = F.col("first") == _precedence()
+        verdicts = materialize(
+            matrix.documents_of(matrix.named_sets(roots))
+            .where(F.col("n_shingles") > 0)
+            .groupBy(F.struct("doc_id", "digest").alias(key), is_first.alias(leads))
+            .count()
+            .where(~F.col(leads) | (F.col("count") > 1))
+        )
     if verdicts.count() <= MAX_BROADCAST_ROWS:
         verdicts = F.broadcast(verdicts)
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
@@ -88,89 +101,60 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
 
 
-def _group_documents(
-    docs: DataFrame, width: int, threshold: float, shard_bytes: int, block_rows: int
-) -> DataFrame:
-    """Each row with its ``n_links`` and the ``first`` row of its component."""
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    with Scratch(docs.sparkSession) as scratch:
-        matrix = incidence_rows(docs, width, exact, shard_bytes)
-        rows = scratch.table(matrix.withColumn("node", F.monotonically_increasing_id()))
-        worded = rows.where(F.col("n_shingles") > 0)
-        sets = scratch.table(
-            worded.groupBy("fingerprint").agg(
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where(F.col("node") != F.col("root")).select("node", "root"))
+
+
+class _Matrix:
+    """The stored incidence matrix. Each distinct shingle set is one ``node``."""
+
+    def __init__(
+        self, docs: DataFrame, width: int, threshold: float, shard_bytes: int, scratch: Scratch
+    ):
+        if not 0 < threshold <= 1 or width < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, the width at least 1")
+        self.threshold = Fraction(threshold).limit_denominator(10**6)
+        rows = incidence_rows(docs, width, self.threshold, shard_bytes)
+        self._scratch = scratch
+        self._rows = scratch.table(rows.withColumn("node", F.monotonically_increasing_id()))
+        self._sets = scratch.table(
+            self._rows.where(F.col("n_shingles") > 0)
+            .groupBy("fingerprint")
+            .agg(
                 F.min("node").alias("node"),
                 F.min(_precedence()).alias("first_copy"),
                 F.count("*").alias("copies"),
             )
         )
-        visits = _plan_tiles(rows.join(sets, "node", "left_semi"), exact, block_rows, scratch)
-        links = scratch.table(
-            visits.join(sets.select("node", "copies"), "node")
-            .join(rows.where(F.size("columns") > 0).select("node", "n_shingles", "columns"), "node")
+        distinct = self._rows.join(self._sets, "node", "left_semi")
+        self.entries = scratch.table(shared_entries(distinct))
+
+    def multiply(self, plan: DataFrame) -> DataFrame:
+        """For each linked ``node`` of each tile, its ``links`` there and the lowest ``root``."""
+        filled, threshold = self._rows.where(F.size("columns") > 0), self.threshold
+        return self._scratch.table(
+            filled.select("node", "n_shingles", "columns")
+            .join(plan, "node")
+            .join(self._sets.select("node", "copies"), "node")
             .groupBy("left_block", "right_block")
-            .applyInArrow(lambda tile: _multiply(tile, exact), _LINKS)
-        )
-        classes = join_skewed(
-            worded.select("doc_id", "digest", "n_shingles", "fingerprint"),
-            _classify(sets, links),
-            ["fingerprint"],
+            .applyInArrow(lambda tile: _multiply_tile(tile, threshold), _LINKS)
         )
-        blank = rows.where(F.col("n_shingles") == 0).withColumns(
-            {"first": _precedence(), "n_links": F.lit(0)}
-        )
-        columns = ["doc_id", "digest", "n_shingles", "first", "n_links"]
-        return materialize(classes.select(columns).union(blank.select(columns)))
-
-
-def _plan_tiles(
-    rows: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch
-) -> DataFrame:
-    """Each row's ``block``, once for each pair of blocks in whose product it may have a link."""
-    entries = rows.select("node", "n_shingles", F.explode("rarest").alias("column"))
-    shared = (
-        entries.groupBy("column")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
-        .drop("holders")
-    )
-    entries = scratch.table(join_skewed(entries, shared, ["column"]))
-    placed = scratch.table(entries.join(_assign_blocks(entries, block_rows), "node").drop("leader"))
-    in_blocks = placed.groupBy("column", F.col("block").alias("other_block")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    )
-    share, whole = threshold.as_integer_ratio()
-    return (
-        join_skewed(placed, in_blocks, ["column"])
-        .where(F.col("largest") * whole >= F.col("n_shingles") * share)
-        .where(F.col("n_shingles") * whole >= F.col("smallest") * share)
-        .select(
-            "node",
-            "block",
-            F.least("block", "other_block").alias("left_block"),
-            F.greatest("block", "other_block").alias("right_block"),
-        )
-        .distinct()
-    )
-
 
-def _assign_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Group rows by the lowest row that they share a rare shingle with, and split large groups.
+    def named_sets(self, roots: DataFrame) -> DataFrame:
+        """Each set with its number of ``copies`` and the ``first`` document of its component."""
+        rooted = self._sets.join(roots, "node", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+        names = rooted.groupBy("root").agg(F.min("first_copy").alias("first"))
+        return join_skewed(rooted, names, ["root"])
 
-    Any blocks would give the same links. These keep most of them in the products on the diagonal.
-    """
-    members = entries.groupBy("node").agg(
-        F.min("leader").alias("leader"), F.ceil(F.max("n_shingles") / _ROW_SHINGLES).alias("room")
-    )
-    groups = members.groupBy("leader").agg(F.ceil(F.sum("room") / block_rows).alias("blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return join_skewed(members, groups, ["leader"]).select("node", block.alias("block"))
+    def documents_of(self, sets: DataFrame) -> DataFrame:
+        """Each document with the columns of its set. One without words is its own ``first``."""
+        documents = self._rows.select("doc_id", "digest", "n_shingles", "fingerprint")
+        joined = join_skewed(documents, sets, ["fingerprint"], "left")
+        return joined.withColumn("first", F.coalesce("first", _precedence()))
 
 
-def _multiply(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked row of two blocks: the documents it links to, and the lowest row reached."""
+def _multiply_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     left = tile.filter(pc.equal(tile["block"], tile["left_block"]))
     right = tile.filter(pc.equal(tile["block"], tile["right_block"]))
     a_nodes, b_nodes = left["node"].to_numpy(), right["node"].to_numpy()
@@ -179,25 +163,11 @@ def _multiply(tile: pa.Table, threshold: Fraction) -> pa.Table:
     share, whole = threshold.as_integer_ratio()
     sizes = np.add.outer(left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy())
     linked = overlaps * (whole + share) >= sizes * share
-    a, b = np.nonzero(np.triu(linked, 1) if len(left) == len(right) == len(tile) else linked)
+    on_diagonal = tile["left_block"][0] == tile["right_block"][0]
+    a, b = np.nonzero(np.triu(linked, 1) if on_diagonal else linked)
 
     nodes, roots = lowest_connected(a_nodes[a], b_nodes[b])
     ends = np.searchsorted(nodes, np.concatenate([a_nodes[a], b_nodes[b]]))
     copies = np.concatenate([right["copies"].to_numpy()[b], left["copies"].to_numpy()[a]])
     links = np.bincount(ends, copies, len(nodes)).astype(np.int64)
     return pa.table({"node": nodes, "root": roots, "links": links})
-
-
-def _classify(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each ``fingerprint`` the ``first`` row of its component, and its rows' ``n_links``."""
-    forest = links.where(F.col("node") != F.col("root")).select("node", "root")
-    rooted = (
-        sets.join(connected_components(forest), "node", "left")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    names = rooted.groupBy("root").agg(F.min("first_copy").alias("first"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    return join_skewed(rooted, names, ["root"]).select(
-        "fingerprint", "first", n_links.alias("n_links")
-    )
