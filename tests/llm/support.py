@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "one",
-    "Ünï cödé 😀 日本語 no break \x00 İstanbul ΟΔΟΣ.",
-    "﻿starts with a mark\n\nline\nline\n",
+    "Ünï cödé 😀 日本語\xa0no\u2003break \x00 İstanbul ΟΔΟΣ.",
+    "\ufeffstarts with a mark\n\nline\nline\n",
     "x" * 70_000,
 ]
 
@@ -33,7 +33,8 @@ def slab(texts):
 
 
 def in_id_order(result, *columns):
-    return [row[1:] for row in sorted(tuples(result.select("doc_id", *columns)), key=lambda r: r[0])]
+    rows = tuples(result.select("doc_id", *columns))
+    return [row[1:] for row in sorted(rows, key=lambda row: row[0])]
 
 
 def jumbles(parts, count, longest, seed=0, joiner=""):

@@ -54,7 +54,8 @@ def test_hits_equal_comparing_every_window(spark, block_bytes):
     texts = [*ODD_TEXTS, *jumbles(parts, 150, 25, 1, " "), "a b é 7 " * 5000]
     items = list(enumerate(jumbles(parts, 12, 9, 2, " ")))
     items += [(3, "a b é 7"), (3, "a b é 7"), (None, "7 7"), (20, None), (21, "..."), (22, "ONE")]
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), 4, 2000, block_bytes)
+    tables = documents(spark, texts), benchmark(spark, items)
+    found = find_contamination(*tables, window=4, shard_bytes=2000, block_bytes=block_bytes)
     for text, row in zip(texts, in_id_order(found, "n_words", "n_hit", "item_ids", "spans")):
         *counts, hit_starts = brute_force(text, items, 4)
         assert list(row[:3]) == counts
@@ -69,11 +70,11 @@ def test_no_window_spans_two_documents_and_an_empty_benchmark_hits_nothing(spark
 
 
 def test_passages_are_cut_out_and_the_rest_is_kept(spark):
-    texts = ["﻿😀 kept: One, two three four! ﻿end", "one two three", "one two", None]
+    texts = ["\ufeff😀 kept: One, two three four! \ufeffend", "one two three", "one two", None]
     items = benchmark(spark, [(1, "one two three four")])
     cleaned = remove_contamination(documents(spark, texts, spans=list("abcd")), items, window=3)
     assert in_id_order(cleaned, "text", "spans") == [
-        ("﻿😀 kept: \n! ﻿end", "a"),
+        ("\ufeff😀 kept: \n! \ufeffend", "a"),
         ("one two", "c"),
         (None, "d"),
     ]

@@ -66,7 +66,8 @@ def test_counts_equal_plain_python(spark):
 
     texts = [*ODD_TEXTS, *jumbles([*"aAé#| \n\n\r\t\xa0", " a ", "a b c\n"], 500, 120)]
     texts += [unique(49), unique(50), "a " * 30 + unique(30), "a " * 31 + unique(30), "x\n" * 9000]
-    assert in_id_order(judge_quality(documents(spark, texts)), *COUNTS) == [*map(brute_force, texts)]
+    judged = judge_quality(documents(spark, texts))
+    assert in_id_order(judged, *COUNTS) == list(map(brute_force, texts))
 
 
 def test_the_share_of_content_decides(spark):
@@ -88,6 +89,7 @@ def test_labelled_lines_can_overturn_the_prior(spark):
         return "\n".join(s.upper() if content else s for s, content in zip(lines, kinds)), kinds
 
     pages = [page() for _ in range(8)]
-    model = fit_line_model(spark.createDataFrame(pages[1:], "text STRING, is_content ARRAY<BOOLEAN>"))
+    examples = spark.createDataFrame(pages[1:], "text STRING, is_content ARRAY<BOOLEAN>")
+    model = fit_line_model(examples)
     text, kinds = pages[0]
     assert in_id_order(judge_quality(documents(spark, [text]), model), "is_content") == [(kinds,)]

@@ -5,13 +5,13 @@ import re
 from tests.llm.support import ODD_TEXTS, documents, in_id_order, jumbles, span_tuples
 from tests.support import plan_of
 from tickerloom.llm.secret_scan import REACH, STRONG_KINDS, find_secrets, redact_secrets
-from tickerloom.sources.scratch import Scratch
 
 ACCESS_ID = "AKIA" + "EXAMPLE0" * 2
 BARE_KEY = "madeUp/K3y" * 4
 
+ASSIGNMENT = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 FORMS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (ASSIGNMENT, 8),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }
@@ -61,9 +61,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach_and_scope(spark
         assert [text[start:end] for _, start, end in spans] == expected
 
 
-def test_redaction_keeps_rows_and_columns_and_runs_no_python(spark, monkeypatch):
-    plans, write = [], Scratch.table
-    monkeypatch.setattr(Scratch, "table", lambda s, df: plans.append(plan_of(df)) or write(s, df))
+def test_redaction_keeps_rows_and_columns_and_runs_no_python(spark, written_plans):
     texts = [f'😀 token = "{"0a" * 20}" end', "nothing", None]
     masked = redact_secrets(documents(spark, texts, spans=list("abc"), row=list("def")))
     assert in_id_order(masked, "text", "spans", "row") == [
@@ -71,4 +69,5 @@ def test_redaction_keeps_rows_and_columns_and_runs_no_python(spark, monkeypatch)
         ("nothing", "b", "e"),
         (None, "c", "f"),
     ]
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans) + plan_of(masked))
+    plans = "".join([*written_plans, plan_of(masked)])
+    assert written_plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)

@@ -14,7 +14,7 @@ from tickerloom.llm.slabs import even_ranges
 from tickerloom.llm.tokens import count_tokens
 
 PARTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 　᠎​̸́'.,!#?\"<|>=aZé9Σßİ😀日",
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u180e\u200b\u0301\u0338'.,!#?\"<|>=aZé9Σßİ😀日",
     *("  ", "\n\n", "'s", "'ll", "the", " the", "<|endoftext|>", "<|startoftext|>"),
 ]
 

@@ -67,7 +67,8 @@ def test_labels_teach_a_stem_but_a_much_copied_text_teaches_nothing(spark):
     chance = random.Random(3)
 
     def toxic(words=80):
-        return sprinkled(chance, [f"grux{chance.randrange(999)}" for _ in range(words // 25)], words)
+        abuse = [f"grux{chance.randrange(999)}" for _ in range(words // 25)]
+        return sprinkled(chance, abuse, words)
 
     copied = f"{toxic(200)} harmless harmless"
     texts = [toxic() for _ in range(40)] + [f"{copied} {n}" for n in range(50)]

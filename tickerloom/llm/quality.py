@@ -170,9 +170,10 @@ def fit_on_document_labels(
             "example", "label", F.posexplode(F.split("text", "\n")).alias("place", "line")
         )
         is_new = F.row_number().over(Window.partitionBy("example", "line").orderBy("place")) == 1
+        is_prose = is_new & ~F.col("line").rlike(_NOTICE)
         examples = (
             lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("is_content", (F.col("label") == 1) & is_new & ~F.col("line").rlike(_NOTICE))
+            .withColumn("is_content", (F.col("label") == 1) & is_prose)
             .groupBy("example")
             .agg(F.sort_array(F.collect_list(F.struct("place", "line", "is_content"))).alias("all"))
             .select(F.array_join("all.line", "\n").alias("text"), "all.is_content")

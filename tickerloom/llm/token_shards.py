@@ -11,15 +11,14 @@ al., "Fewer Truncations Improve Language Modeling" (2024). Each shard is four ar
 """
 
 import io
+import os
 from collections.abc import Sequence
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -29,6 +28,7 @@ from tickerloom.llm.packing import POOL_BYTES
 from tickerloom.llm.slabs import lists_by_row, offsets_of, owners_of
 from tickerloom.llm.tokens import SEQUENCE_LENGTH, token_pieces
 from tickerloom.sources.folders import Folder
+from tickerloom.sources.raw_zone import open_store
 
 INDEX = (
     "shard STRING, row BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, doc_starts ARRAY<BIGINT>,"
@@ -160,14 +160,9 @@ def _write_shard(uri: str, padding: np.ndarray, pieces: pa.Table) -> pa.Table:
     )
 
 
-def _open_shard(path: str, shard: str) -> tuple[FileSystem, str]:
-    files, folder = FileSystem.from_uri(quote(path, safe=":/@") if ":/" in path else path)
-    return files, f"{folder}/{shard}"
-
-
-def _save(path: str, shard: str, name: str, array: np.ndarray) -> None:
+def _save(uri: str, shard: str, name: str, array: np.ndarray) -> None:
     """Make an array's file appear whole, even if two attempts of a task run at once."""
-    files, folder = _open_shard(path, shard)
+    files, folder = open_store(f"{uri}/{shard}")
     staged = f"{folder}/.{name}.{TaskContext.get().taskAttemptId()}"
     files.create_dir(folder)
     with files.open_output_stream(staged) as stream:
@@ -176,9 +171,9 @@ def _save(path: str, shard: str, name: str, array: np.ndarray) -> None:
 
 
 def load_array(path: str, shard: str, name: str) -> np.ndarray:
-    """One array of a shard that the index names. ``path`` is absolute or a URI."""
-    files, folder = _open_shard(path, shard)
-    with files.open_input_stream(f"{folder}/{name}.npy") as stream:
+    """One array of a shard that the index names. ``path`` is a local one or a URI."""
+    files, folder = open_store(path if ":/" in path else f"file:{os.path.abspath(path)}")
+    with files.open_input_stream(f"{folder}/{shard}/{name}.npy") as stream:
         return np.load(io.BytesIO(stream.read()))
 
 

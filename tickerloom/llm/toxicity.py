@@ -90,7 +90,8 @@ def fit_toxicity_model(
 
         sample = sample_texts(corpus.select("text", "label"), max_examples, scratch)
         voted = annotate(sample, soft_labels, "posterior DOUBLE", _SLAB_BYTES)
-        taught = scratch.table(voted.select("text", F.coalesce("label", "posterior").alias("label")))
+        label = F.coalesce("label", "posterior").alias("label")
+        taught = scratch.table(voted.select("text", label))
         own = telling_terms(taught, _MIN_PRECISION, _MIN_EVIDENCE, max_terms)
         terms = sorted({*own}.union(*(lexicon.terms for lexicon in voters.lexicons.values())))
         described = annotate(
