@@ -31,7 +31,10 @@ def test_downloads_overrule_quotes_until_they_are_replaced(spark, tmp_path, root
         add_rows(data_dir, table, rows)
         return price_downloads_refresh(spark, data_dir, root).drop("high", "low")
 
-    lasting = [("AAA", JANUARY, None, 1.0, 8.0, 7.0), ("^GSPC", FEBRUARY, index_id, None, 0.0, None)]
+    lasting = [
+        ("AAA", JANUARY, None, 1.0, 8.0, 7.0),
+        ("^GSPC", FEBRUARY, index_id, None, 0.0, None),
+    ]
     downloaded = [*lasting, ("AAA", FEBRUARY, wide_id, None, 12.0, None)]
     assert_rows(history_after("source_files", files[:2]), downloaded)
     downloaded.append(("BBB", FEBRUARY, wide_id, None, 5.0, None))

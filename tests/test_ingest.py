@@ -75,7 +75,8 @@ def test_landing_survives_a_task_that_dies_after_writing(spark, awkward_dir, roo
 
 def test_a_rerun_leaves_nothing_of_files_that_every_attempt_left_staged(spark, tmp_path, root):
     files = delivery_rows([("a/b", "x.csv", "stocks", "whole")])
-    data_dir, obstacle = write_tables(tmp_path, source_files=files), Path(root, "datasets/a_b/x.csv")
+    data_dir = write_tables(tmp_path, source_files=files)
+    obstacle = Path(root, "datasets/a_b/x.csv")
     obstacle.mkdir(parents=True)
     with pytest.raises(PythonException):
         landing.land_source_files(spark, data_dir, root)

@@ -81,7 +81,7 @@ def test_the_stored_prices_are_complete_after_every_load(spark, tmp_path, root,
         assert_rows(stored.read(PRICES).select("symbol", "date", "adj_close"), expected.values())
         folders.append(set(stored.locations(PRICES)))
     assert len(folders[0]) > 2 and len(folders[0] - folders[1]) == 1
-    assert_rows(stored.read(incremental.SYMBOLS), [*((n + 1, f"S{n}") for n in range(5)), (6, "NEW")])
+    assert_rows(stored.read(incremental.SYMBOLS), enumerate("S0 S1 S2 S3 S4 NEW".split(), 1))
 
 
 def test_each_load_of_a_long_backlog_is_merged_and_published_on_its_own(spark, tmp_path, root):
@@ -138,9 +138,10 @@ def test_the_change_log_holds_restated_figures_and_ranks_but_no_mere_repeat(spar
     rows += price_rows([("A", year_end, 10), ("E", year_end, 9)], 20, "2025-02-01")
     log = refresh.report_refresh_by_load(spark, write_tables(tmp_path, company_stocks=rows), root)
     assert_rows(
-        log.select("symbol", "change", "annual_return", "top_rank", "previous_return", "previous_rank"),
+        log.drop("loaded_at", "year", "days", "year_high", "year_low"),
         [
-            *((s, "added", 25.0, rank, None, None) for s, rank in zip("ABCDEF", [*range(1, 6), None])),
+            *((s, "added", 25.0, rank, None, None) for rank, s in enumerate("ABCDE", 1)),
+            ("F", "added", 25.0, None, None, None),
             ("E", "restated", 12.5, None, 25.0, 5),
             ("F", "restated", 25.0, 5, 25.0, None),
         ],

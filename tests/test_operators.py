@@ -133,8 +133,8 @@ def test_no_close_pair_is_missed_at_any_length(spark, chance):
 
 def test_two_edits_are_found_wherever_they_fall_among_wide_segments(spark, monkeypatch):
     def edits(word):
-        places = range(len(word) + 1)
-        return {word[:at] + new + word[at + n :] for at in places for new in ("", "#") for n in (0, 1)}
+        ways = itertools.product(range(len(word) + 1), ("", "#"), (0, 1))
+        return {word[:at] + new + word[at + removed :] for at, new, removed in ways}
 
     monkeypatch.setattr(edit_distance, "SEGMENTS", 4)
     target = "abcdefghijklm"

@@ -48,8 +48,8 @@ def land_current_files(deliveries: DataFrame, root: str, kind: str | None = None
     files = newest_deliveries(addressed)
     if kind:
         files = files.where(F.col("kind") == kind)
-    placed = files.join(holders, "file_id", "left").withColumn("path", F.coalesce("held", elsewhere))
-    return _publish(placed, root)
+    files = files.join(holders, "file_id", "left")
+    return _publish(files.withColumn("path", F.coalesce("held", elsewhere)), root)
 
 
 def landed_files(manifest: DataFrame, root: str, kind: str) -> DataFrame:

@@ -103,7 +103,10 @@ def report_tables(warehouse: Warehouse) -> ReportTables:
     names = companies.select("company_id", lower_key("company_name").alias("company_name_key"))
     rated = join_skewed(reviews.select("company_id", "rating"), names.dropna(), ["company_id"])
     scores = risk.select("symbol", "risk_id", "sector", "esg_risk_score", "esg_level")
-    bands = {"esg_band": esg_band(F.col("esg_risk_score")), "loaded_at": F.to_timestamp(F.lit(None))}
+    bands = {
+        "esg_band": esg_band(F.col("esg_risk_score")),
+        "loaded_at": F.lit(None).cast("timestamp"),
+    }
     return ReportTables(
         overview=profiles_of(listings),
         ratings=mean_ratings(rated, F.count("*"), F.sum("rating")),

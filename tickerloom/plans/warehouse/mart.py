@@ -84,6 +84,7 @@ _MONTH_KEY = ["symbol", "month_start"]
 
 def _staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     raw = partial(read_table, spark, data_dir)
+    headlines = labelled_headlines(raw("news_headlines"))
     return {
         "bars": read_bars(spark, data_dir, "high", "low", "volume"),
         "levels": read_levels(spark, data_dir),
@@ -93,7 +94,7 @@ def _staging(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
         "assessments": usable_assessments(raw("company_risk_analysis"), "loaded_at").select(
             "symbol", "loaded_at", "row_id", "esg_risk_score"
         ),
-        "headlines": labelled_headlines(raw("news_headlines")).withColumnRenamed("ticker", "symbol"),
+        "headlines": headlines.withColumnRenamed("ticker", "symbol"),
     }
 
 
