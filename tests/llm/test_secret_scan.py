@@ -56,6 +56,7 @@ def test_weak_parts_are_reported_only_with_a_complement_in_reach_and_scope(spark
         "user=ann https://example.org": [],
         f"pwd=hunt3r {BARE_KEY}": [],
         "user=ann pwd=${FROM_ENV}": [],
+        "compass: north, see https://example.org": [],
     }
     for (text, expected), spans in zip(cases.items(), scan(spark, list(cases))):
         assert [text[start:end] for _, start, end in spans] == expected

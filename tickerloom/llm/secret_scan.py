@@ -54,7 +54,7 @@ _WEAK = (
     _Part(
         "linked_password",
         _SECRET,
-        rf"""(?i:p(?:ass(?:word|wd|phrase)?|wd)|(?:secret|access)_?key){_ASSIGNED}"""
+        rf"(?i:pass(?:word|wd|phrase)|(?<![a-z])(?:pass|pwd)|(?:secret|access)_?key){_ASSIGNED}"
         r"""[^\s"',;<\[{$*][^\s"',;]{3,}""",
     ),
     _Part(
