@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.slabs import annotate, flat_lists, lists_by_row, owners_of
@@ -21,7 +21,7 @@ _SKETCH_WORDS = 3
 def sample_texts(
     rows: DataFrame, limit: int, scratch: Scratch, handicap: Column | int = 1
 ) -> DataFrame:
-    """At most ``limit`` rows with different texts, drawn by a hash of the text.
+    """At most ``limit`` rows with different texts that have a word, drawn by a hash of the text.
 
     A row with twice the ``handicap`` is half as likely to be drawn. Of texts that are nearly the
     same only one is kept, so that a much copied page cannot teach a model its accidents.
@@ -29,7 +29,8 @@ def sample_texts(
     drawn = rows.where(F.col("text").isNotNull()).withColumn(
         "draw", (F.xxhash64("text") / 2.0**64 + 0.5) * handicap
     )
-    last = drawn.select("draw").distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
+    first_draws = drawn.select("draw").distinct().orderBy("draw").limit(limit)
+    last = first_draws.agg(F.max("draw")).first()[0]
     distinct = (
         drawn.where(F.col("draw") <= F.lit(last))
         .groupBy("draw")
@@ -37,12 +38,15 @@ def sample_texts(
         .select("draw", "row.*")
     )
     sample = scratch.table(annotate(distinct, _sketches, "sketches ARRAY<BIGINT>"))
-    echoes = (
+    unlike_earlier = (
         sample.select("draw", F.explode("sketches").alias("sketch"))
-        .withColumn("first", F.min("draw").over(Window.partitionBy("sketch")))
-        .where(F.col("draw") > F.col("first"))
+        .groupBy("sketch")
+        .agg(F.min("draw").alias("draw"))
+        .groupBy("draw")
+        .count()
+        .where(F.col("count") == _SKETCHES)
     )
-    return sample.join(echoes, "draw", "left_anti").select(rows.columns)
+    return sample.join(F.broadcast(unlike_earlier), "draw", "left_semi").select(rows.columns)
 
 
 def _sketches(texts: pa.Array) -> dict:
