@@ -2,6 +2,8 @@
 
 from collections import deque
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -72,21 +74,39 @@ def bounded_labels(labels: DataFrame, column: str, limit: int) -> DataFrame:
     )
 
 
-def sparse_rows(matrix: np.ndarray) -> dict:
-    """A matrix as the columns of ``SPARSE_ROW``."""
-    rows, places = np.nonzero(matrix)
-    return {
-        "places": lists_by_row(rows, places.astype(np.int32), len(matrix)),
-        "values": lists_by_row(rows, matrix[rows, places], len(matrix)),
-    }
+@dataclass(frozen=True)
+class SparseMatrix:
+    """The ``values`` at some ``rows`` and ``places``, by row. It multiplies with vectors."""
 
+    rows: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
 
-def dense_matrix(table: pa.Table, width: int) -> np.ndarray:
-    """The matrix whose ``sparse_rows`` a table holds."""
-    places, offsets = flat_lists(table["places"])
-    matrix = np.zeros((len(table), width), np.float32)
-    matrix[owners_of(offsets), places] = flat_lists(table["values"])[0]
-    return matrix
+    dtype = np.dtype(np.float32)
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    @classmethod
+    def from_columns(cls, table: pa.Table, width: int) -> Self:
+        places, offsets = flat_lists(table["places"])
+        return cls(owners_of(offsets), places, flat_lists(table["values"])[0], (len(table), width))
+
+    def to_columns(self) -> dict:
+        """The rows as the columns of ``SPARSE_ROW``."""
+        columns = {"places": self.places.astype(np.int32), "values": self.values.astype(self.dtype)}
+        return {name: lists_by_row(self.rows, columns[name], self.shape[0]) for name in columns}
+
+    def to_dense(self) -> np.ndarray:
+        matrix = np.zeros(self.shape, self.dtype)
+        matrix[self.rows, self.places] = self.values
+        return matrix
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.places], self.shape[0])
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        return np.bincount(self.places, self.values * vector[self.rows], self.shape[1])
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -130,7 +150,7 @@ def _over_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
 
 
 def fit_logistic(
-    features: np.ndarray,
+    features: np.ndarray | SparseMatrix,
     targets: np.ndarray,
     penalty: float,
     importance: np.ndarray | float = 1,

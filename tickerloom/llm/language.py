@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.llm.fitting import SPARSE_ROW, dense_matrix, fit_logistic, sample_texts, sparse_rows
+from tickerloom.llm.fitting import SPARSE_ROW, SparseMatrix, fit_logistic, sample_texts
 from tickerloom.llm.slabs import annotate, owners_of, utf8_bytes
 from tickerloom.llm.words import translate
 from tickerloom.sources.scratch import Scratch
@@ -93,7 +93,8 @@ def fit_language_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         table = described.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
 
     languages, truth = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    code, features = codewords(len(languages)), dense_matrix(table, 1 << _BUCKET_BITS)
+    code = codewords(len(languages))
+    features = SparseMatrix.from_columns(table, 1 << _BUCKET_BITS).to_dense()
     importance = len(truth) / (len(languages) * np.bincount(truth)[truth, None])
     weights = fit_logistic(features, (code[truth] + 1) / 2, _PENALTY, importance)
 
@@ -104,7 +105,9 @@ def fit_language_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 
 
 def _sparse_features(texts: pa.Array) -> dict:
-    return sparse_rows(ngram_features(texts))
+    features = ngram_features(texts)
+    filled = np.nonzero(features)
+    return SparseMatrix(*filled, features[filled], features.shape).to_columns()
 
 
 def decode(margins: np.ndarray, code: np.ndarray, reliability: np.ndarray) -> np.ndarray:

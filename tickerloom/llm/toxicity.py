@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.fitting import (
     SPARSE_ROW,
+    SparseMatrix,
     bounded_labels,
-    dense_matrix,
     fit_logistic,
     sample_texts,
     sigmoid,
-    sparse_rows,
 )
 from tickerloom.llm.label_model import LabelModel, fit_label_model, posterior
 from tickerloom.llm.slabs import annotate
@@ -35,7 +34,6 @@ from tickerloom.llm.voters import (
 from tickerloom.sources.scratch import Scratch
 
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 1000
 
 # A pattern of votes is one number, and there can be no more of them than two to this power.
 MAX_VOTERS = 20
@@ -67,21 +65,20 @@ def fit_toxicity_model(
     labels: DataFrame,
     seeds: Voters = SEED_VOTERS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from a corpus and from ``labels`` (``doc_id``, ``toxic``), which may be empty.
 
     At most ``max_examples`` labelled documents are mined for further lexicons and anchor the label
     model, which counts the votes on all documents. The classifier is fitted on the posterior
-    labels of at most ``max_examples`` documents, and picks at most ``max_terms`` terms of its own
-    besides the voters'. Null and disputed labels are ignored.
+    labels of at most ``max_examples`` documents, over the voters' terms and all others that those
+    labels show to be telling. Null and disputed labels are ignored.
     """
     known = bounded_labels(labels, "toxic", max_examples)
     corpus = docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id", "left")
     with Scratch(docs.sparkSession) as scratch:
         labelled = corpus.where(F.col("label").isNotNull()).select("text", "label")
         examples = sample_texts(labelled, max_examples, scratch)
-        mined = telling_terms(examples, _MIN_PRECISION, _MIN_EVIDENCE, max_terms)
+        mined = telling_terms(examples, _MIN_PRECISION, _MIN_EVIDENCE)
         voters = _with_lexicons(seeds, mined)
         label_model = _fit_on_votes(corpus, voters)
 
@@ -92,13 +89,13 @@ def fit_toxicity_model(
         voted = annotate(sample, soft_labels, "posterior DOUBLE", _SLAB_BYTES)
         label = F.coalesce("label", "posterior").alias("label")
         taught = scratch.table(voted.select("text", label))
-        own = telling_terms(taught, _MIN_PRECISION, _MIN_EVIDENCE, max_terms)
+        own = telling_terms(taught, _MIN_PRECISION, _MIN_EVIDENCE)
         terms = sorted({*own}.union(*(lexicon.terms for lexicon in voters.lexicons.values())))
         described = annotate(
-            taught, lambda texts: sparse_rows(_features(texts, terms)), SPARSE_ROW, _SLAB_BYTES
+            taught, lambda texts: _features(texts, terms).to_columns(), SPARSE_ROW, _SLAB_BYTES
         )
         table = described.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
-    features = dense_matrix(table, len(terms) + 1)
+    features = SparseMatrix.from_columns(table, len(terms) + 1)
     is_seed = np.isin(terms, [term for each in seeds.lexicons.values() for term in each.terms])
     prior = np.append(np.where(is_seed, _SEED_WEIGHT, _LEARNED_WEIGHT), _WEIGHT_OF_ANY_TEXT)
     weights = fit_logistic(features, table["label"].to_numpy(), _PENALTY, prior=prior)
@@ -115,18 +112,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(texts: pa.Array) -> dict:
         features = _features(texts, terms)
-        rows, places = np.nonzero(features)
-        margins = np.bincount(rows, features[rows, places] * weights[places], len(texts))
-        return {"score": sigmoid(margins) * features.any(axis=1)}
+        has_words = np.bincount(features.rows, minlength=len(texts)) > 0
+        return {"score": sigmoid(features @ weights) * has_words}
 
     return annotate(docs, scores, "score DOUBLE", _SLAB_BYTES)
 
 
-def _features(texts: pa.Array, terms: list[str]) -> np.ndarray:
-    """The density of each term, and whether there is any word."""
+def _features(texts: pa.Array, terms: list[str]) -> SparseMatrix:
+    """The density of each term, and last whether there is any word."""
     words = lower_words(texts)
-    densities = np.minimum(term_densities(words, terms), _HIGHEST_DENSITY)
-    return np.column_stack([densities, np.diff(words.offsets) > 0])
+    doc, term, density = term_densities(words, terms)
+    worded = np.flatnonzero(np.diff(words.offsets))
+    ends = np.searchsorted(doc, worded, "right")
+    return SparseMatrix(
+        rows=np.insert(doc, ends, worded),
+        places=np.insert(term, ends, len(terms)),
+        values=np.insert(np.minimum(density, _HIGHEST_DENSITY), ends, 1),
+        shape=(len(texts), len(terms) + 1),
+    )
 
 
 def _with_lexicons(seeds: Voters, terms: list[str]) -> Voters:

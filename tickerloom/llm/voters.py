@@ -26,7 +26,7 @@ _PADDING_WORDS = 100
 
 
 class Lexicon(NamedTuple):
-    """Terms that vote toxic where their words reach a ``density``, or occur at all if that is 0."""
+    """Terms that vote toxic where a text has more than ``density`` of them per hundred words."""
 
     terms: Sequence[str]
     density: float = 0
@@ -93,13 +93,11 @@ def _per_hundred_words(words: Words) -> np.ndarray:
     return 100 / (np.diff(words.offsets) + _PADDING_WORDS)
 
 
-def term_densities(words: Words, terms: Sequence[str]) -> np.ndarray:
-    """How often each text has each of some distinct terms, per hundred words."""
+def term_densities(words: Words, terms: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """In order, each text with each of some distinct terms that it has, and how densely."""
     places, term = _term_hits(words, terms)
-    doc = np.searchsorted(words.offsets, places, "right") - 1
-    densities = np.zeros((len(words.offsets) - 1, len(terms)), np.float32)
-    np.add.at(densities, (doc, term), _per_hundred_words(words)[doc])
-    return densities
+    doc, term, count = _distinct_pairs(np.searchsorted(words.offsets, places, "right") - 1, term)
+    return doc, term, count * _per_hundred_words(words)[doc]
 
 
 def cast_votes(texts: pa.Array, voters: Voters) -> np.ndarray:
@@ -116,10 +114,8 @@ def cast_votes(texts: pa.Array, voters: Voters) -> np.ndarray:
     return np.column_stack(votes)
 
 
-def telling_terms(
-    examples: DataFrame, min_precision: float, min_evidence: float, limit: int
-) -> list[str]:
-    """The terms that go with a high ``label`` (0 to 1) of a ``text``, the most telling first.
+def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float) -> list[str]:
+    """The terms of a sample's ``text`` that go with a high ``label``, the most telling first.
 
     A term needs ``min_precision``, and a log-likelihood ratio of ``min_evidence`` against being
     spread over the labels as all terms are.
@@ -142,7 +138,6 @@ def telling_terms(
         .where(toxic >= max(min_precision, base_rate) * total)
         .where(F.col("evidence") >= min_evidence)
         .orderBy(F.round("evidence", 6).desc(), "term")
-        .limit(limit)
     )
     return [row.term for row in found.collect()]
 
