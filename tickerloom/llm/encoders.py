@@ -22,7 +22,7 @@ from tickerloom.llm.words import byte_class, translate
 
 MAX_TOKENIZER_BYTES = 128 << 20
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 _CALL_BYTES = 256 << 10
 
 _SPACE = byte_class(rb"[ \n]")

@@ -17,6 +17,8 @@ from tickerloom.llm.tokens import SEQUENCE_LENGTH, token_pieces
 # The text whose pieces are packed together. It fills thousands of sequences, of which one is
 # left part empty for want of further pieces.
 POOL_BYTES = 32 << 20
+# Half as much, where the ids travel with their pieces and a task must hold them.
+POOL_BYTES_WITH_IDS = POOL_BYTES // 2
 
 _SEQUENCE_BITS = 32
 
@@ -114,7 +116,7 @@ def pack_documents(
     tokenizer_path: str,
     end_id: int,
     capacity: int = SEQUENCE_LENGTH,
-    pool_bytes: int = POOL_BYTES,
+    pool_bytes: int = POOL_BYTES_WITH_IDS,
 ) -> DataFrame:
     """Tokenize documents and pack them into few sequences of ``capacity`` tokens at most.
 

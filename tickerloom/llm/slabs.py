@@ -7,7 +7,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -17,6 +17,17 @@ SLAB_BYTES = 2 << 20
 # What a row weighs besides its text, so that a slab of empty texts is bounded too.
 ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slabs at a time, unless the session sets a size of its own.
+
+    Each batch is held several times over outside the heap, and by default it may be 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * SLAB_BYTES)
+
 
 def even_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into ranges of even weight, none of which exceeds the limit by over one item."""
@@ -31,6 +42,9 @@ def text_slabs(texts: pa.Array, limit: int = SLAB_BYTES) -> Iterator[tuple[slice
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     for first, end in even_ranges(sizes + ROW_BYTES, limit):
         yield slice(first, end), as_slab(texts[first:end])
+    # A worker outlives its tasks, and would otherwise keep the most that each allocator ever held.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def as_slab(texts: pa.Array) -> pa.Array:
@@ -45,6 +59,7 @@ def annotate(
 
     Only ``text`` travels to Python, and nothing is shuffled.
     """
+    limit_arrow_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 

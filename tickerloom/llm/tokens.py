@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.llm.encoders import share_encoder
-from tickerloom.llm.slabs import annotate, offsets_of, owners_of, text_slabs
+from tickerloom.llm.slabs import annotate, limit_arrow_batches, offsets_of, owners_of, text_slabs
 
 SEQUENCE_LENGTH = 2048
 
-_SLAB_BYTES = 4 << 20
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
 
@@ -32,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def lengths(texts: pa.Array) -> dict:
         return {"n_bytes": pc.binary_length(texts), "n_tokens": encoder().lengths(texts)}
 
-    return annotate(docs, lengths, "n_bytes BIGINT, n_tokens BIGINT", _SLAB_BYTES)
+    return annotate(docs, lengths, "n_bytes BIGINT, n_tokens BIGINT")
 
 
 def token_pieces(
@@ -53,11 +52,12 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slabs(batch["text"], _SLAB_BYTES):
+            for rows, texts in text_slabs(batch["text"]):
                 ids, offsets = encoder().ids(texts)
                 ended = np.insert(ids.astype(id_type, copy=False), offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
+    limit_arrow_batches(docs.sparkSession)
     inputs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return inputs.mapInArrow(cut, _PIECES)
 
