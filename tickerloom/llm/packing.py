@@ -86,8 +86,8 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
 def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add to rows of ``token_pieces`` their ``sequence_id`` and their gapless ``offset`` in it.
 
-    Pieces are dealt to ``pools`` by a hash, so neither a large source nor copies of a text nor a
-    long document weigh on one, and the result does not depend on how the input is partitioned.
+    Pieces are dealt to ``pools`` by a hash of the whole row, so that no source, id, copied text or
+    long document weighs on one, and the result does not depend on how the input is partitioned.
     Equal lengths go by ``doc_id`` and ``piece``. Other columns are carried along, except those
     with the names of the new ones.
     """
@@ -107,7 +107,7 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_LENGTH)
         placed = rows.drop_columns(pool).append_column("sequence_id", [sequences])
         return placed.append_column("offset", [offsets])
 
-    dealt = pieces.withColumn(pool, shard_of(pools, "doc_id", "piece", "length"))
+    dealt = pieces.withColumn(pool, shard_of(pools, "*"))
     return dealt.groupBy(pool).applyInArrow(place, schema)
 
 
