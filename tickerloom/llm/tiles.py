@@ -15,7 +15,6 @@ from tickerloom.sources.scratch import Scratch
 
 # A row with more shingles takes the room of several in its block.
 _ROW_SHINGLES = 512
-_LOWEST_LONG = -(1 << 63)
 
 
 def shared_entries(rows: DataFrame) -> DataFrame:
@@ -50,24 +49,27 @@ def plan_between(
 ) -> DataFrame:
     """Tiles in which any two rows meet that could link and have different ``roots`` so far.
 
-    Of two such rows, at least one strays from the component that most holders of their column are
-    in. The rows of that component need not meet each other again, however many they are.
+    Of two such rows, at least one strays from the largest component that holds their column. The
+    rows of that component need not meet each other again, however many they are. Its strays are
+    grouped together, so that it has to meet few blocks.
     """
-    rooted = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = roots.union(roots.select("root", "root").distinct())
+    sizes = members.groupBy("root").agg(F.count("*").alias("size"))
+    component = F.struct(
+        (-F.coalesce("size", F.lit(1))).alias("rank"), F.coalesce("root", "node").alias("root")
+    )
+    rooted = entries.join(join_skewed(members, sizes, ["root"]), "node", "left")
     contested = (
-        rooted.groupBy("column", "root")
-        .count()
-        .groupBy("column")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("roots"))
-        .where(F.col("roots") > 1)
+        rooted.groupBy("column")
+        .agg(F.min(component).alias("largest"), F.max(component).alias("smallest"))
+        .where(F.col("largest") != F.col("smallest"))
     )
+    stray = component != F.col("largest")
+    leader = F.struct((~stray).alias("belongs"), "largest")
     remaining = join_skewed(rooted, contested, ["column"]).select(
-        *entries.columns, (F.col("root") != F.col("main")).alias("stray")
+        "node", "n_shingles", "column", stray.alias("stray"), leader.alias("leader")
     )
-    # Strays get groups of their own, so that they fill few blocks.
-    leader = F.col("leader") + F.when(F.col("stray"), _LOWEST_LONG).otherwise(0)
-    remaining = scratch.table(remaining.withColumn("leader", leader))
-    return _plan_strays(remaining, threshold, block_rows, scratch)
+    return _plan_strays(scratch.table(remaining), threshold, block_rows, scratch)
 
 
 def _plan_strays(
