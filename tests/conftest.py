@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward_tables import awkward_rows
 from tests.support import plan_of, write_tables
+from tickerloom.catalog import JOBS
 from tickerloom.session import build_session
 from tickerloom.sources.published import Draft
 from tickerloom.sources.scratch import Scratch
@@ -65,6 +66,12 @@ def root(tmp_path):
     return str(tmp_path / "out put")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job by name on raw tables that hold only the given rows."""
+    return lambda job, **tables: JOBS[job](spark, write_tables(tmp_path / job, **tables))
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The physical plans of all that a job writes on the way to its result."""

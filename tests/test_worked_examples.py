@@ -2,42 +2,11 @@
 
 from datetime import date
 
-import pytest
-
-from tests.support import assert_rows, instant, price_rows, write_tables
+from tests.support import assert_rows, instant, price_rows
+from tests.worked import daily, january, levels, listings, with_values
 from tickerloom.catalog import JOBS
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda job, **tables: JOBS[job](spark, write_tables(tmp_path / job, **tables))
-
-
-def january(day):
-    return date(2024, 1, day)
-
-
-def daily(**series):
-    """Price rows from each symbol's closes, from the first of January on; None is no row."""
-    days = ((s, january(n), close) for s in series for n, close in enumerate(series[s], 1))
-    return price_rows(row for row in days if row[2] is not None)
-
-
-def with_values(rows, **columns):
-    return [row | dict(zip(columns, map(str, own))) for row, *own in zip(rows, *columns.values())]
-
-
-def levels(*values):
-    return [
-        {"row_id": n, "date": str(january(n)), "index_value": str(value)}
-        for n, value in enumerate(values, 1)
-    ]
-
-
-def listings(column, **values):
-    return [{"id": n, "company_ticker": s, column: v} for n, (s, v) in enumerate(values.items())]
-
-
 def test_each_row_of_a_load_is_counted_once(run):
     first = daily(AAA=[1, 2, 3, 4])
     resent = [(1, 1), (2, 2), (3, 9), (3, 3), (5, 5), (6, 0)]
