@@ -69,11 +69,11 @@ def price_rows(closes, first_id=1, loaded_at="2025-01-01"):
     ]
 
 
-def run_sql(data_dir, statement):
+def run_sql(data_dir, statement, tables=SCHEMAS):
     """The result of a DuckDB statement over the raw tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
+        for table in tables:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return pa.table(connection.sql(statement))
 
@@ -117,12 +117,12 @@ def assert_rows(result, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows in place of {len(expected)}"
 
 
-def assert_matches_sql(result, data_dir, statement):
+def assert_matches_sql(result, data_dir, statement, tables=SCHEMAS):
     """The result has the statement's column names, types and rows."""
 
     def columns(table):
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    actual, expected = _as_table(result), run_sql(data_dir, statement)
+    actual, expected = _as_table(result), run_sql(data_dir, statement, tables)
     assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
     assert_rows(actual, tuples(expected))
