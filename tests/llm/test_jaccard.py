@@ -83,17 +83,41 @@ def test_dropping_without_counting_links_finds_the_same_components(spark):
     assert_rows(kept.select("doc_id"), zip(firsts))
 
 
-def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, monkeypatch):
-    chance, visits, multiply = random.Random(6), [], jaccard._Matrix.multiply
-    original = prose(chance, 100)
-    texts = [f"{original} copy{n}" for n in range(2000)]
-    texts += [f"{original[:-60]} {prose(chance, 16)}" for _ in range(5)]
+@pytest.fixture
+def visits(monkeypatch):
+    """For each product, how many rows go to its tiles in all."""
+    counts, multiply = [], jaccard._Matrix.multiply
 
     def counted(matrix, plan):
-        visits.append(plan.count())
+        counts.append(plan.count())
         return multiply(matrix, plan)
 
     monkeypatch.setattr(jaccard._Matrix, "multiply", counted)
+    return counts
+
+
+def test_the_links_of_a_large_group_of_close_copies_are_counted_in_linear_work(spark, visits):
+    chance = random.Random(8)
+    original = prose(chance, 150).split()
+
+    def edited(edits):
+        words = list(original)
+        for at in chance.sample(range(len(words)), edits):
+            words[at] = chance.choice("abcdef")
+        return " ".join(words)
+
+    texts = [edited(edits) for edits in [3, 2, 2, 3, 4, 9] + [1] * 700]
+    joined = jaccard_join(documents(spark, texts), 4, 0.85, block_rows=10)
+    found = in_id_order(joined, "n_shingles", "component_id", "n_links")
+    assert found == brute_force(texts, 4, 85)
+    assert sum(visits) < 3 * len(texts)
+
+
+def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, visits):
+    chance = random.Random(6)
+    original = prose(chance, 100)
+    texts = [f"{original} copy{n}" for n in range(2000)]
+    texts += [f"{original[:-60]} {prose(chance, 16)}" for _ in range(5)]
     kept = drop_near_duplicates(documents(spark, texts), block_rows=20)
     assert_rows(kept.select("doc_id"), zip([0, *range(2000, 2005)]))
     assert sum(visits) < 5 * len(texts)

@@ -3,7 +3,8 @@
 Documents with equal shingle sets become one row of the matrix. Rows that share rare shingles are
 put in the same block, and two blocks are multiplied only if they share one and their sizes allow
 a link. Each product stays in its task, which hands on link counts and a spanning forest, so that
-a group of near copies never turns into all of its pairs.
+a group of near copies never turns into all of its pairs. Rows of a large group whose sizes already
+prove their links are not multiplied with each other at all.
 """
 
 from fractions import Fraction
@@ -14,10 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.cliques import find_cliques
 from tickerloom.llm.incidence import incidence_rows, text_digest
 from tickerloom.llm.slabs import flat_lists, unused_name
 from tickerloom.llm.sparse_product import overlap_counts
-from tickerloom.llm.tiles import plan_all, plan_between, plan_neighbours, shared_entries
+from tickerloom.llm.tiles import (
+    plan_all,
+    plan_between,
+    plan_neighbours,
+    shared_entries,
+    split_groups,
+)
 from tickerloom.operators.components import connected_components, lowest_connected
 from tickerloom.operators.joins import join_skewed
 from tickerloom.sources.scratch import Scratch, materialize
@@ -50,7 +58,10 @@ def jaccard_join(
     """
     with Scratch(docs.sparkSession) as scratch:
         matrix = _Matrix(docs, width, threshold, shard_bytes, scratch)
-        links = matrix.multiply(plan_all(matrix.entries, matrix.threshold, block_rows, scratch))
+        crowded = matrix.rows_of(scratch.table(split_groups(matrix.entries, block_rows)))
+        cliques = find_cliques(crowded, matrix.threshold, scratch)
+        plan = plan_all(matrix.entries, cliques, matrix.threshold, block_rows, scratch)
+        links = matrix.multiply(plan).unionByName(cliques)
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
         sets = matrix.named_sets(_components(links)).join(counts, "node", "left")
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
@@ -129,13 +140,19 @@ class _Matrix:
         distinct = self._rows.join(self._sets, "node", "left_semi")
         self.entries = scratch.table(shared_entries(distinct))
 
+    def rows_of(self, nodes: DataFrame) -> DataFrame:
+        """Add to each ``node`` its ``n_shingles``, its ``columns`` and its number of ``copies``."""
+        filled = self._rows.where(F.size("columns") > 0).select("node", "n_shingles", "columns")
+        return filled.join(nodes, "node").join(self._sets.select("node", "copies"), "node")
+
     def multiply(self, plan: DataFrame) -> DataFrame:
-        """For each linked ``node`` of each tile, its ``links`` there and the lowest ``root``."""
-        filled, threshold = self._rows.where(F.size("columns") > 0), self.threshold
+        """For each linked ``node`` of each tile, its ``links`` there and the lowest ``root``.
+
+        If the plan names each row's ``clique``, links within one are left out.
+        """
+        threshold = self.threshold
         return self._scratch.table(
-            filled.select("node", "n_shingles", "columns")
-            .join(plan, "node")
-            .join(self._sets.select("node", "copies"), "node")
+            self.rows_of(plan)
             .groupBy("left_block", "right_block")
             .applyInArrow(lambda tile: _multiply_tile(tile, threshold), _LINKS)
         )
@@ -163,6 +180,8 @@ def _multiply_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     share, whole = threshold.as_integer_ratio()
     sizes = np.add.outer(left["n_shingles"].to_numpy(), right["n_shingles"].to_numpy())
     linked = overlaps * (whole + share) >= sizes * share
+    if "clique" in tile.column_names:
+        linked &= np.not_equal.outer(left["clique"].to_numpy(), right["clique"].to_numpy())
     on_diagonal = tile["left_block"][0] == tile["right_block"][0]
     a, b = np.nonzero(np.triu(linked, 1) if on_diagonal else linked)
 

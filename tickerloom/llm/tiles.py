@@ -29,11 +29,35 @@ def shared_entries(rows: DataFrame) -> DataFrame:
     return join_skewed(entries, shared, ["column"])
 
 
+def split_groups(entries: DataFrame, block_rows: int) -> DataFrame:
+    """The ``leader`` and the ``part`` of each ``node`` whose group takes several blocks."""
+    return _blocks(entries, block_rows).where(F.col("parts") > 1).select("node", "leader", "part")
+
+
 def plan_all(
-    entries: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch
+    entries: DataFrame, cliques: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch
 ) -> DataFrame:
-    """Tiles in which any two rows that could link meet exactly once."""
-    return _plan_strays(entries.withColumn("stray", F.lit(True)), threshold, block_rows, scratch)
+    """Tiles in which any two rows that could link meet exactly once, unless a clique has both.
+
+    Each column is hosted by the clique that has most of its rows, and all others stray there. The
+    plan names each row's ``clique`` by its root; a row outside the ``cliques`` is its own.
+    """
+    members = cliques.select("node", "root")
+    hosts = scratch.table(
+        entries.join(members, "node")
+        .groupBy("column", "root")
+        .count()
+        .groupBy("column")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("host"))
+    )
+    stray = F.coalesce(F.col("root") != F.col("host"), F.lit(True))
+    leader = F.struct(F.isnull("root").alias("alone"), F.coalesce("root", "leader").alias("node"))
+    hosted = join_skewed(entries.join(members, "node", "left"), hosts, ["column"], "left")
+    marked = hosted.select(
+        "node", "n_shingles", "column", stray.alias("stray"), leader.alias("leader")
+    )
+    plan = _plan_strays(marked, threshold, block_rows, scratch).join(members, "node", "left")
+    return plan.withColumn("clique", F.coalesce("root", "node")).drop("root")
 
 
 def plan_neighbours(entries: DataFrame, block_rows: int) -> DataFrame:
