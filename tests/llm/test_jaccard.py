@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, in_id_order, prose, spaced_words
 from tests.support import assert_rows
-from tickerloom.llm import jaccard
+from tickerloom.llm import commonness, jaccard
 from tickerloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tickerloom.llm.slabs import offsets_of
 from tickerloom.llm.sparse_product import overlap_counts
@@ -76,6 +76,13 @@ def test_the_join_equals_comparing_all_pairs(spark, width, percent, layout):
     assert found == brute_force(texts, width, percent)
 
 
+def test_the_join_is_as_exact_when_shingles_are_counted_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(commonness, "MAX_FAN_OUT", 4)
+    texts = families()
+    joined = jaccard_join(documents(spark, texts), 4, 0.85, shard_bytes=10_000)
+    assert in_id_order(joined, "n_shingles", "component_id", "n_links") == brute_force(texts, 4, 85)
+
+
 def test_dropping_without_counting_links_finds_the_same_components(spark):
     texts = families()
     kept = drop_near_duplicates(documents(spark, texts), 4, 0.85, block_rows=4)

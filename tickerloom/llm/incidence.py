@@ -1,9 +1,4 @@
-"""The matrix of documents by shingles, cut down to the entries that can make two rows similar.
-
-Shards of documents report their shingles to blocks of columns, which answer how common each is in
-the whole corpus. A shard names a shingle once however many of its documents have it, so a line
-that is in every document weighs on its block no more than a rare one in every shard.
-"""
+"""The matrix of documents by shingles, cut down to the entries that can make two rows similar."""
 
 import hashlib
 from fractions import Fraction
@@ -14,22 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.llm.commonness import Route, answer_reports, read_answers
 from tickerloom.llm.corpus import count_shards, shard_of
-from tickerloom.llm.slabs import as_slab, flat_lists, lists_by_row, offsets_of, owners_of
+from tickerloom.llm.slabs import as_slab, lists_by_row, offsets_of, owners_of
 from tickerloom.llm.words import shingle_hashes
 
-_REPORTS = "block BIGINT, sender BIGINT, keys ARRAY<INT>, counts ARRAY<TINYINT>"
-_ANSWERS = "sender BIGINT, block BIGINT, commonness ARRAY<TINYINT>"
 _ROWS = (
     "doc_id BIGINT, digest BIGINT, n_shingles BIGINT, fingerprint BINARY, columns ARRAY<BIGINT>,"
     " rarest ARRAY<BIGINT>"
 )
 
-# Shingles are counted under their block and 32 bits of their hash. Two that meet under one key
-# only seem more common than they are, which may cost a comparison but never a link.
-_KEY_BITS = 32
-_HIGHEST_BYTE = np.iinfo(np.int8).max
-
 
 def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, shard_bytes: int) -> DataFrame:
     """For each document its ``n_shingles``, a ``fingerprint`` of their set, and two lists.
@@ -46,13 +35,10 @@ def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, shard_bytes
         .withColumn("shard", shard_of(shards, "doc_id", "digest"))
         .groupBy("shard")
     )
-    answers = (
-        by_shard.applyInArrow(lambda shard: _report(shard, width, shards), _REPORTS)
-        .groupBy("block")
-        .applyInArrow(_answer, _ANSWERS)
-    )
-    return by_shard.cogroup(answers.groupBy("sender")).applyInArrow(
-        lambda shard, answered: _rows(shard, answered, width, shards, threshold), _ROWS
+    route = Route.among(shards)
+    reports = by_shard.applyInArrow(lambda shard: _report(shard, width, route), route.schema)
+    return by_shard.cogroup(answer_reports(reports, route).groupBy("sender")).applyInArrow(
+        lambda shard, answers: _rows(shard, answers, width, route, threshold), _ROWS
     )
 
 
@@ -72,46 +58,17 @@ def _shingle_sets(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new[:-1]], offsets_of(is_new[:-1])[offsets]
 
 
-def _keys(shingles: np.ndarray, blocks: int) -> np.ndarray:
-    return (shingles % np.uint64(blocks << _KEY_BITS)).view(np.int64)
-
-
-def _report(shard: pa.Table, width: int, blocks: int) -> pa.Table:
-    """The shard's keys in order, each with the logarithm of its count, in a row for each block."""
-    keys, counts = np.unique(_keys(_shingle_sets(shard, width)[0], blocks), return_counts=True)
-    block, sizes = np.unique(keys >> _KEY_BITS, return_counts=True)
-    offsets = offsets_of(sizes).astype(np.int32)
-    return pa.table(
-        {
-            "block": block,
-            "sender": np.full(len(block), shard["shard"][0].as_py()),
-            "keys": pa.ListArray.from_arrays(offsets, keys.astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, _to_logarithm(counts)),
-        }
-    )
-
-
-def _to_logarithm(counts: np.ndarray) -> np.ndarray:
-    """Counts in one byte, four steps to a doubling. It is 0 for a count of 1, and only then."""
-    return np.minimum(np.rint(4 * np.log2(counts, dtype=np.float32)), _HIGHEST_BYTE).astype(np.int8)
-
-
-def _answer(reports: pa.Table) -> pa.Table:
-    """For each key of each report, the logarithm of its count in all reports."""
-    keys, offsets = flat_lists(reports["keys"])
-    counts = np.exp2(flat_lists(reports["counts"])[0] / np.float32(4))
-    column = np.unique(keys, return_inverse=True)[1]
-    commonness = _to_logarithm(np.bincount(column, counts))[column]
-    lists = pa.ListArray.from_arrays(offsets.astype(np.int32), commonness)
-    return pa.table({"sender": reports["sender"], "block": reports["block"], "commonness": lists})
+def _report(shard: pa.Table, width: int, route: Route) -> pa.Table:
+    """A shard names a shingle once, however many of its documents have it."""
+    keys = route.keys(_shingle_sets(shard, width)[0])
+    return route.report(shard["shard"][0].as_py(), *np.unique(keys, return_counts=True))
 
 
 def _rows(
-    shard: pa.Table, answers: pa.Table, width: int, blocks: int, threshold: Fraction
+    shard: pa.Table, answers: pa.Table, width: int, route: Route, threshold: Fraction
 ) -> pa.Table:
     shingles, offsets = _shingle_sets(shard, width)
-    reported = np.unique(_keys(shingles, blocks), return_inverse=True)[1]
-    commonness = flat_lists(answers.sort_by("block")["commonness"])[0][reported]
+    commonness = read_answers(answers, route.keys(shingles))
 
     row, sizes = owners_of(offsets), np.diff(offsets)
     needed = -(-sizes * threshold.numerator // threshold.denominator)
