@@ -1,6 +1,8 @@
-"""Built-in expressions on lists of spans. A span counts code points from 0, its end excluded."""
+"""Built-in expressions on lists of spans. A span counts code points from 0, its end excluded.
 
-from collections.abc import Callable
+No lambda here uses a variable of an enclosing one: Spark can fail to plan a Python function whose
+argument does, and masked text is often such an argument.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +12,6 @@ LABELLED_SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 _UTF32_BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value, which a lambda that names it would otherwise compute for every element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 
@@ -35,12 +32,10 @@ def _gaps(spans: Column) -> Column:
 
 def merge_spans(spans: Column) -> Column:
     """The spans in order, with those that overlap or touch made one."""
-
-    def between(gaps: Column) -> Column:
-        later = F.slice(gaps, 2, F.size(gaps))
-        return F.transform(later, lambda gap, i: _span(gaps[i]["end"], gap["start"]))
-
-    return _computed_once(_gaps(spans), between)
+    gaps = _gaps(spans)
+    later = F.slice(gaps, 2, F.size(spans))
+    between = F.zip_with(gaps, later, lambda gap, following: _span(gap["end"], following["start"]))
+    return F.filter(between, lambda span: span["start"].isNotNull())
 
 
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
@@ -53,9 +48,9 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         piece = F.substring(wide, (start + 1).cast("int"), (end - start).cast("int"))
         return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), piece), "UTF-32")
 
-    kept = _computed_once(
-        F.encode(text, "UTF-32"), lambda wide: F.transform(_gaps(spans), lambda gap: cut(wide, gap))
-    )
+    # The repeats all refer to one encoding of the text.
+    gaps = _gaps(spans)
+    kept = F.zip_with(F.array_repeat(F.encode(text, "UTF-32"), F.size(gaps)), gaps, cut)
     return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
 
 
