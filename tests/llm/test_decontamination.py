@@ -74,7 +74,13 @@ def test_passages_are_cut_out_and_the_rest_is_kept(spark):
     items = benchmark(spark, [(1, "one two three four")])
     cleaned = remove_contamination(documents(spark, texts, spans=list("abcd")), items, window=3)
     assert in_id_order(cleaned, "text", "spans") == [
-        ("\ufeff😀 kept: \n! \ufeffend", "a"),
+        ("\ufeff😀 kept: \n[REMOVED]\n! \ufeffend", "a"),
         ("one two", "c"),
         (None, "d"),
     ]
+
+
+def test_a_cut_does_not_join_the_halves_of_another_item(spark):
+    items = benchmark(spark, [(1, "north east south west"), (2, "one two three")])
+    cleaned = remove_contamination(documents(spark, ["north east one two three south west"]), items)
+    assert in_id_order(find_contamination(cleaned, items), "n_words", "n_hit") == [(5, 0)]

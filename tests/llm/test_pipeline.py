@@ -30,7 +30,8 @@ def test_planted_cases_are_caught_and_clean_documents_are_packed_whole(spark, tm
         8: item,
         9: long_text,
     }
-    expected = {1: clean, 3: foreign, 4: f"{start} \n.", 5: f"{other} [REDACTED]", 9: long_text}
+    expected = {1: clean, 3: foreign, 9: long_text}
+    expected |= {4: f"{start} \n[REMOVED]\n.", 5: f"{other} [REDACTED]"}
     ids = [*given, 3]
     languages = ["zz" if doc_id == 3 else "kk" for doc_id in ids]
     columns = {"doc_id": ids, "text": [given[n] for n in ids], "lang": languages}

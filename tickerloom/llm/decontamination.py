@@ -26,6 +26,7 @@ from tickerloom.sources.scratch import Scratch
 WINDOW_WORDS = 10
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 8 << 20
+GAP_MARK = "\n[REMOVED]\n"
 
 _SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _FINDINGS = f"n_words BIGINT, word_spans {_SPANS}, spans {_SPANS}, item_ids ARRAY<STRING>"
@@ -79,14 +80,17 @@ def find_contamination(
     )
 
 
-def remove_contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The documents with a line break in place of each span that ``find_contamination`` marks.
+def remove_contamination(
+    docs: DataFrame, benchmark: DataFrame, gap_mark: str = GAP_MARK, **options: int
+) -> DataFrame:
+    """The documents with ``gap_mark`` in place of each span that ``find_contamination`` marks.
 
+    The mark holds a word, so that those on both sides of a cut cannot join into a new window.
     Documents that are hit in every word go; all others keep their row and their other columns.
     """
     row = unused_name()
     found = find_contamination(docs.select(F.struct("*").alias(row), "text"), benchmark, **options)
-    cleaned = F.col(row).withField("text", replace_spans(F.col("text"), F.col("spans"), "\n"))
+    cleaned = F.col(row).withField("text", replace_spans(F.col("text"), F.col("spans"), gap_mark))
     return (
         found.where((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
         .select(cleaned.alias(row))
