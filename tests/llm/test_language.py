@@ -53,6 +53,19 @@ def test_unseen_texts_get_their_language(spark):
     ]
 
 
+@pytest.mark.parametrize("count", [1, 2], ids=["one language", "two languages"])
+def test_unknown_scripts_are_unfamiliar_but_a_quotation_or_a_single_word_is_not(spark, count):
+    chance = random.Random(2)
+    tongues = {"kk": ("ka", "lo", "mi", "ren", "tu", "sha"), "zz": ("zä", "qui", "vy", "ix", "wo")}
+    names = [*tongues][:count] * 30
+    examples = documents(spark, [prose(chance, 60, tongues[name]) for name in names], lang=names)
+    foreign = [prose(chance, 40, script) for script in ("لغةمختف", "γλώσαεντ", "языкдр", "日本語")]
+    own = [f"{prose(chance, 60, tongues['kk'])} {foreign[1][:40]}", "Kalo."]
+    model = language.fit_language_model(examples)
+    judged = language.identify_language(documents(spark, [*foreign, None, *own]), model)
+    assert in_id_order(judged, "unfamiliar") == [(True,)] * 5 + [(False,)] * 2
+
+
 @pytest.mark.parametrize(("lang", "expected"), [("eo", ("eo", 1.0)), (None, ("und", 0.0))])
 def test_one_language_or_none(spark, lang, expected):
     docs = documents(spark, ["saluton mondo"], lang=[lang])

@@ -23,23 +23,33 @@ UNDETERMINED = "und"
 MAX_EXAMPLES = 4000
 MAX_LANGUAGES = 512
 MIN_LEAD = 0.2
+MIN_FAMILIARITY = 0.5
 
 _LONGEST_NGRAM = 3
 _BUCKET_BITS = 13
+# An n-gram is usual in a language from a quarter of the share that an even spread would give it.
+_USUAL_SHARE = 0.25 / (1 << _BUCKET_BITS)
 _SLAB_BYTES = 128 << 10
 _SHORTEST_CODE = 7
 _PENALTY = 0.002
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else _SPACE for b in range(256))
 
+_VERDICTS = "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN, unfamiliar BOOLEAN"
+
 
 class LanguageModel(NamedTuple):
-    """``code`` and ``reliability`` have a row for each language, ``weights`` a column per bit."""
+    """``weights`` has a column for each bit; all other fields have a row for each language.
+
+    ``usual`` marks a language's n-grams, and ``coverage`` is their share in a new text of it.
+    """
 
     languages: list[str]
     code: np.ndarray
     weights: np.ndarray
     reliability: np.ndarray
+    usual: np.ndarray
+    coverage: np.ndarray
 
 
 def codewords(languages: int) -> np.ndarray:
@@ -101,7 +111,23 @@ def fit_language_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     right = np.ones(code.shape)
     np.add.at(right, truth, features @ weights.astype(np.float32) * code[truth] > 0)
     reliability = right / right.sum(axis=1, keepdims=True)
-    return LanguageModel(languages.tolist(), code, weights.astype(np.float32), reliability)
+    habits = _usual_ngrams(features, truth)
+    return LanguageModel(languages.tolist(), code, weights.astype(np.float32), reliability, *habits)
+
+
+def _usual_ngrams(features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's usual n-grams, and how much of an example those of the others cover.
+
+    So a language with few examples expects little of a new text, and one with a single nothing.
+    """
+    sizes = np.bincount(truth)
+    totals, covered = np.zeros((len(sizes), features.shape[1])), np.zeros(len(sizes))
+    least = _USUAL_SHARE * sizes
+    for own, roots in zip(truth, features):
+        totals[own] += roots**2
+    for own, roots in zip(truth, features):
+        covered[own] += roots**2 @ (totals[own] - roots**2 >= least[own])
+    return totals >= least[:, None], covered / sizes
 
 
 def _sparse_features(texts: pa.Array) -> dict:
@@ -120,29 +146,41 @@ def decode(margins: np.ndarray, code: np.ndarray, reliability: np.ndarray) -> np
 
 
 def identify_language(
-    docs: DataFrame, model: LanguageModel, min_lead: float = MIN_LEAD
+    docs: DataFrame,
+    model: LanguageModel,
+    min_lead: float = MIN_LEAD,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """Add ``lang_pred``, its ``score`` from 0 to 1, and whether it is ``ambiguous``.
+    """Add ``lang_pred``, its ``score`` from 0 to 1, and the flags ``ambiguous`` and ``unfamiliar``.
 
     A prediction is ambiguous if its score leads the next language's by less than ``min_lead``; a
-    tie goes to the first language by name. Texts are read whole. A null text, one without a
-    letter, and any text under a model without languages is ``und`` with score 0, and ambiguous.
-    Repeated rows are each judged, no rows give no rows, and columns of these names are replaced.
+    tie goes to the first language by name. Some codeword is nearest even to a text in an unknown
+    script. It is unfamiliar: its share of the language's usual n-grams is under ``min_familiarity``
+    times what the language's own texts have.
+
+    Texts are read whole. A null text, one without a letter, and any text under a model without
+    languages is ``und`` with score 0 and both flags. Repeated rows are each judged, no rows give no
+    rows, and columns of these names are replaced.
     """
     names = np.array([*model.languages, UNDETERMINED, UNDETERMINED], object)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model[1:]))
 
     def predict(texts: pa.Array) -> dict:
-        code, weights, reliability = shared.value
-        beliefs = np.zeros((len(texts), len(names)))
+        code, weights, reliability, usual, coverage = shared.value
+        beliefs, unfamiliar = np.zeros((len(texts), len(names))), True
         if len(code):
-            beliefs[:, : len(code)] = decode(ngram_features(texts) @ weights, code, reliability)
+            features = ngram_features(texts)
+            beliefs[:, : len(code)] = decode(features @ weights, code, reliability)
+            nearest = beliefs.argmax(axis=1)
+            covered = np.vecdot(features, features * usual[nearest])
+            unfamiliar = covered < min_familiarity * coverage[nearest]
         beliefs[~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)] = 0
         second, best = np.sort(beliefs, axis=1)[:, -2:].T
         return {
             "lang_pred": names[np.where(best > 0, beliefs.argmax(axis=1), -1)],
             "score": best,
             "ambiguous": (best - second < min_lead) | (best == 0),
+            "unfamiliar": unfamiliar | (best == 0),
         }
 
-    return annotate(docs, predict, "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN", _SLAB_BYTES)
+    return annotate(docs, predict, _VERDICTS, _SLAB_BYTES)

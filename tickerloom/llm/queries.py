@@ -118,11 +118,11 @@ def token_shard_index(
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language, its ``score`` and whether it is ``ambiguous``."""
+    """Each document's predicted language, its ``score``, and two flags of doubt."""
     docs = read_documents(spark, data_dir)
     model = fit_language_model(docs.where(~is_held_out()))
     return identify_language(docs, model).select(
-        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "ambiguous"
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "ambiguous", "unfamiliar"
     )
 
 
