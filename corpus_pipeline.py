@@ -22,15 +22,15 @@ from tickerloom.sources.scratch import Scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that ``lang`` names anywhere.
 
-    Null, empty and letterless texts go, as does a tie between languages. A document's own
-    ``lang`` may be null or wrong, and repeated rows stay or go together. If no document has a
-    ``lang`` there is nothing to tell apart, and all texts with a letter stay.
+    Null, empty and letterless texts go, as do a tie between languages and an unknown script. A
+    document's own ``lang`` may be null or wrong, and repeated rows stay or go together. If no
+    document has a ``lang`` there is nothing to tell apart, and all texts with a letter stay.
     """
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs.select(F.struct("*").alias("document"), "text"), model)
-    return judged.where(~F.col("ambiguous")).select("document.*")
+    return judged.where(~F.col("ambiguous") & ~F.col("unfamiliar")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
