@@ -72,3 +72,18 @@ def test_redaction_keeps_rows_and_columns_and_runs_no_python(spark, written_plan
     ]
     plans = "".join([*written_plans, plan_of(masked)])
     assert written_plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
+
+
+def test_a_login_within_an_address_is_linked_to_it(spark):
+    # The logins are made up.
+    leaks = ["at postgres://ann:s3same@db.example/app now", "at redis://:s3same@cache.example now"]
+    harmless = [
+        "https://example.org:8443/people/@ann",
+        "ssh://git@example.org:22/tools",
+        "postgres://ann:${PASS}@db.example/app",
+    ]
+    docs = documents(spark, leaks + harmless)
+    masked = in_id_order(redact_secrets(docs), "text")
+    assert masked == list(zip(["at [REDACTED] now"] * 2 + harmless))
+    ((spans,), *_) = in_id_order(find_secrets(docs), "spans")
+    assert span_tuples(spans) == [("linked_endpoint", 3, 39), ("linked_login", 14, 24)]

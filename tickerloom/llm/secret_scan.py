@@ -43,6 +43,10 @@ _STRONG = (
     _Part("access", _IDENTIFIER, r"AKIA[A-Z0-9]{12,}"),
     _Part("hex", _SECRET, r"[0-9a-f]{32,}"),
 )
+# A name and password within an address: the one part that the endpoint around it completes.
+_LOGIN_IN_ADDRESS = _Part(
+    "linked_login", _SECRET, r"""(?<=://)[^\s"'/:@]*+:[^\s"'/@<\[{$*][^\s"'/@]*+(?=@)"""
+)
 # Parts that are reported only when they are linked.
 _WEAK = (
     _Part(
@@ -69,6 +73,7 @@ _WEAK = (
         r"""(?<![A-Za-z])(?i:[a-z]{2,12}://[^\s"'<>,;]+"""
         rf"|(?:host(?:name)?|server|endpoint){_ASSIGNED}[a-z0-9][a-z0-9.:/_-]{{2,}})",
     ),
+    _LOGIN_IN_ADDRESS,
 )
 # A blank line, or the heading of a section, begins a new scope.
 _SCOPE_BREAK = _Part("scope", _BREAK, r"\n[ \t\r]*+(?:\n|\[[A-Za-z0-9 _.-]++\](?=[ \t\r]*+\n))")
@@ -187,7 +192,9 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
     neighbours = by_stretch(parts, 0).withColumnRenamed("it", "other")
     weak, other = F.col("weak"), F.col("other")
     distance = F.greatest(other["start"] - weak["end"], weak["start"] - other["end"])
-    completes = ((weak["role"] == _SECRET) != (other["role"] == _SECRET)) & (distance >= 0)
+    may_overlap = F.lit(_PARTS.index(_LOGIN_IN_ADDRESS)).isin(weak["part"], other["part"])
+    complementary = (weak["role"] == _SECRET) != (other["role"] == _SECRET)
+    completes = complementary & ((distance >= 0) | may_overlap)
     covers = other["strong"] & (other["start"] <= weak["start"]) & (other["end"] >= weak["end"])
     return (
         candidates.join(neighbours, ["row", "scope", "stretch"])
