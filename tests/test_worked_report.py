@@ -98,6 +98,37 @@ def test_a_fact_sheet_needs_every_source_and_rounds_halves_up(run):
     )
 
 
+def test_every_spelling_of_a_ticker_finds_its_page_and_other_requests_find_nothing(run):
+    profile = {"company_name": "Tarvo", "shortname": "Tarvo", "sector": "x", "industry": "y"}
+    quotes = closing_quotes(A=[4, 4.5, 5], B=[4, None, 3], UNSCORED=[1, 1, 1])
+    headlines = [
+        {"headline_id": n, "ticker": "a", "title": "Sin cambios", "label": "Neutro"}
+        | dict.fromkeys(["published_at", "received_at"], instant(str(january(9 - n))))
+        for n in [1, 1, 2, 3, 4, 5, 6]
+    ]
+    answers = run(
+        "ticker_page_lookup",
+        company_info=[row | profile for row in listings("ceo", A=None, B=None, UNSCORED=None)],
+        company_reviews=[{"row_id": 1, "name": "tarvo", "rating": "4"}],
+        company_risk_analysis=assessments(A=12, B=40),
+        company_stocks=daily(A=[4, 5], B=[4, 3], UNSCORED=[4]),
+        index_members=members("A", "A", " a", "B", "UNSCORED", "nan", None),
+        market_quotes=[row | {"open": 1, "high": 1, "low": 1} for row in quotes],
+        news_headlines=headlines,
+    )
+    page = ("A", True, "Tarvo", 4.0, 12.0, 25.0, "COMPRA FUERTE", 2, 5, 5.0, 1)
+    assert_rows(
+        answers.drop("year_high", "year_low", "recommendation", "candles"),
+        [
+            ("A", *page),
+            (" a", *page),
+            ("B", "B", True, "Tarvo", 4.0, 40.0, -25.0, "VENTA / EVITAR", 2, 0, 3.0, None),
+            ("UNSCORED", "UNSCORED", False, *[None] * 9),
+            ("nan", None, False, *[None] * 9),
+        ],
+    )
+
+
 def test_an_hour_counts_corrections_but_not_repeats_and_late_is_over_ten_minutes(run):
     noon = instant("2024-01-02T12:00")
     sent = [(2, 0, 600, 5), (1, 0, 601, 4), (1, 0, 601, 4), (3, 3599, 0, 3), (4, 10, 0, 0)]
