@@ -5,6 +5,7 @@ Each language has a codeword, and one binary classifier on byte n-grams predicts
 et al., 2008), in which a bit counts by how reliably it was learned for that language.
 """
 
+import pickle
 from itertools import chain
 from typing import NamedTuple
 
@@ -88,7 +89,8 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
 def fit_language_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``max_examples`` rows, even among languages.
 
-    Rows with a null in either, or without a letter, teach nothing. Repeated texts count once.
+    Rows with a null in either, or without a letter, teach nothing. Repeated texts count once. The
+    sample's matrix takes 32 KB a row, so a task fits it and only the model is collected.
     """
     examples = examples.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull())
@@ -100,8 +102,15 @@ def fit_language_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         lettered = examples.where(F.col("text").rlike(r"\p{L}"))
         sample = sample_texts(lettered, max_examples, scratch, handicap=size_of)
         described = annotate(sample, _sparse_features, SPARSE_ROW, _SLAB_BYTES)
-        table = described.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
+        whole_sample = described.withColumn("text", F.xxhash64("text")).groupBy()
+        fitted = whole_sample.applyInArrow(_fit, "model BINARY").collect()
+    fields = pickle.loads(fitted[0].model) if fitted else ([], *[np.empty(0)] * 5)
+    return LanguageModel(*fields)
 
+
+def _fit(sample: pa.Table) -> pa.Table:
+    """One row with the fields of a ``LanguageModel``, whatever the order of the sample."""
+    table = sample.sort_by("text")
     languages, truth = np.unique(table["lang"].to_numpy(), return_inverse=True)
     code = codewords(len(languages))
     features = SparseMatrix.from_columns(table, 1 << _BUCKET_BITS).to_dense()
@@ -112,7 +121,8 @@ def fit_language_model(examples: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     np.add.at(right, truth, features @ weights.astype(np.float32) * code[truth] > 0)
     reliability = right / right.sum(axis=1, keepdims=True)
     habits = _usual_ngrams(features, truth)
-    return LanguageModel(languages.tolist(), code, weights.astype(np.float32), reliability, *habits)
+    fields = languages.tolist(), code, weights.astype(np.float32), reliability, *habits
+    return pa.table({"model": [pickle.dumps(fields)]})
 
 
 def _usual_ngrams(features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
