@@ -3,6 +3,7 @@
 import math
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -83,6 +84,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, work):
+    """How many rows the jobs that ``work`` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(core.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in stages)
+
+
 def _as_table(result):
     return result if isinstance(result, pa.Table) else result.toArrow()
 

@@ -12,6 +12,7 @@ from tests.support import (
     assert_rows,
     instant,
     price_rows,
+    shuffled_rows,
     weekdays,
     write_tables,
 )
@@ -84,6 +85,19 @@ def test_the_stored_prices_are_complete_after_every_load(spark, tmp_path, root,
     assert_rows(stored.read(incremental.SYMBOLS), enumerate("S0 S1 S2 S3 S4 NEW".split(), 1))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["stock_prices_upsert"])
+def test_scattered_corrections_do_not_shuffle_the_stored_prices(spark, tmp_path, root, job):
+    days = weekdays("2023-10-02", 120)
+    closes = [(f"S{n}", day, n + at + 1) for n in range(50) for at, day in enumerate(days)]
+    data_dir = write_tables(tmp_path, company_stocks=price_rows(closes, 1, "2024-04-01"))
+    JOBS[job](spark, data_dir, root)
+    corrections = [(f"S{n}", day, 0.5) for n, day in enumerate(days[::10])]
+    add_rows(data_dir, "company_stocks", price_rows(corrections, 10_000, "2024-05-01"))
+    assert 0 < shuffled_rows(spark, lambda: JOBS[job](spark, data_dir, root)) < len(closes) / 4
+    assert_matches_sql(JOBS[job](spark, data_dir, root), data_dir, STATEMENTS[job])
+
+
 def test_each_load_of_a_long_backlog_is_merged_and_published_on_its_own(spark, tmp_path, root):
     rows = [price_rows([("AAA", JANUARY, n)], n, f"2024-02-{n:02}") for n in range(17, 0, -1)]
     raw = read_table(spark, write_tables(tmp_path, company_stocks=sum(rows, [])), "company_stocks")

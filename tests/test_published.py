@@ -45,6 +45,37 @@ def test_a_merge_leaves_other_partitions_alone(spark, root):
     assert_rows(tables.read("numbers"), list(zip(range(-10, 22))))
 
 
+def upsert_highest(tables, values):
+    """Upsert ids with their values, ten ids to a partition; an id's highest value wins."""
+
+    def highest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    changes = tables.spark.createDataFrame(values, "id BIGINT, value BIGINT")
+    with tables.update() as draft:
+        draft.upsert("values", changes, ["id"], F.floor(F.col("id") / 10), highest)
+
+
+def test_an_upsert_loses_nothing_when_its_keys_exceed_one_broadcast(spark, root, monkeypatch):
+    monkeypatch.setattr(published, "MAX_BROADCAST_KEYS", 3)
+    tables, values = TableSet(spark, root), dict.fromkeys(range(-10, 40, 2), 5)
+    upsert_highest(tables, list(values.items()))
+    untouched = tables.locations("values", [3])
+    winners = {-10: 6, -9: 1, 2: 7, 10: 8, 11: 8, 20: 9, 21: 9, 22: 9, 23: 9, 55: 1}
+    upsert_highest(tables, [*winners.items(), (2, 6), (4, 1), (24, 1)])
+    assert_rows(tables.read("values"), (values | winners).items())
+    assert tables.locations("values", [3]) == untouched
+
+
+def test_an_often_patched_partition_is_rebuilt_as_one_file(spark, root, monkeypatch):
+    monkeypatch.setattr(published, "MAX_PATCHES", 2)
+    tables = TableSet(spark, root)
+    for number in range(4):
+        upsert_highest(tables, [(number, 1)])
+    assert len(tables.read("values").inputFiles()) == 1
+    assert_rows(tables.read("values"), [(number, 1) for number in range(4)])
+
+
 def test_many_small_appends_are_compacted(spark, root, monkeypatch):
     monkeypatch.setattr(published, "MAX_PARTITION_FOLDERS", 2)
     tables = TableSet(spark, root)

@@ -21,6 +21,7 @@ from tickerloom.steps import run_together
 
 SYMBOLS = "dim_symbol"
 ESG_HISTORY = "esg_score_history"
+PRICE_KEY = ("symbol", "date")
 
 # A new table of prices gets a bucket of symbols for every so many raw rows.
 ROWS_PER_SYMBOL_BUCKET = 1_000_000_000
@@ -60,7 +61,7 @@ def _as_stored_prices(load: DataFrame, symbol_ids: DataFrame) -> DataFrame:
 
 def _winning_prices(candidates: DataFrame) -> DataFrame:
     """Per symbol and date, the row that arrived last, with the time of the day's first load."""
-    return candidates.groupBy("symbol", "date").agg(
+    return candidates.groupBy(*PRICE_KEY).agg(
         *[F.max_by(name, "row_id").alias(name) for name in _PRICE_VALUES],
         F.min("first_loaded_at").alias("first_loaded_at"),
     )
@@ -73,7 +74,7 @@ def merge_prices(symbol_ids: DataFrame, raw_rows: int, load: DataFrame, draft: D
     is_new = F.col("introduced_at") == load.select("loaded_at").limit(1).scalar()
     new_symbols = symbol_ids.where(is_new).select("symbol_id", "symbol")
     steps = {
-        PRICES: partial(draft.merge, PRICES, changes, partition, _winning_prices),
+        PRICES: partial(draft.upsert, PRICES, changes, PRICE_KEY, partition, _winning_prices),
         SYMBOLS: partial(draft.append, SYMBOLS, new_symbols),
     }
     run_together(draft.spark, steps)

@@ -33,9 +33,14 @@ RETENTION_SECONDS = 24 * 3_600
 FEW_PARTITIONS = 4
 # A partition that appends have spread over more folders than this is rewritten as one.
 MAX_PARTITION_FOLDERS = 32
+# An upsert broadcasts at most this many changed keys at a time.
+MAX_BROADCAST_KEYS = 1_000_000
+# Each patch adds a small file to its partition, so after this many the partition is rebuilt.
+MAX_PATCHES = 32
 
 _VERSIONS = "_versions"
 _PART = "part"
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,6 +54,29 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
+def _broadcast_batches(key_counts: Mapping[int, int]) -> list[list[int]]:
+    """The partitions in batches whose keys fit one broadcast. There is always a first batch."""
+    batches, room = [[]], MAX_BROADCAST_KEYS
+    for part, count in sorted(key_counts.items()):
+        if count > room:
+            batches.append([])
+            room = MAX_BROADCAST_KEYS
+        batches[-1].append(part)
+        room -= count
+    return batches
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each partition, instead of sorting its rows by partition."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 class Snapshot:
     """One state of a set of tables, with free-form ``notes`` that are stored along with it."""
 
@@ -129,8 +157,7 @@ class Draft(Snapshot):
         self, name: str, rows: DataFrame, partition: Column, touched: Collection[int]
     ) -> None:
         """Put the rows in the place of the touched partitions."""
-        folders = self.manifest["folders"]
-        folders[name] = {k: v for k, v in folders.get(name, {}).items() if v not in touched}
+        self._drop_partitions(name, touched)
         self._add(name, rows, partition, touched)
 
     def merge(
@@ -150,6 +177,45 @@ class Draft(Snapshot):
             changes = changes.unionByName(self.read(name, touched), allowMissingColumns=True)
         self.replace_partitions(name, combine(changes), partition, touched or ())
 
+    def upsert(
+        self,
+        name: str,
+        changes: DataFrame,
+        keys: Sequence[str],
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """As ``merge``, for a large table with one row per key whose changes may be scattered.
+
+        A partition is patched: its changed keys are broadcast, and the other rows are copied from
+        file to file without a shuffle or a sort. One that is new, or has too many changes for a
+        broadcast, is rebuilt. The ``keys`` are never null and decide a row's partition.
+        """
+        counts = dict(changes.groupBy(partition).count().collect())
+        stored = set(self.manifest["folders"].get(name, {}).values())
+        patches = self.manifest.setdefault("patches", {}).setdefault(name, {})
+        few = {
+            part: counts[part]
+            for part in stored & counts.keys()
+            if counts[part] <= MAX_BROADCAST_KEYS and patches.get(str(part), 0) < MAX_PATCHES
+        }
+        for part in counts:
+            patches[str(part)] = patches.get(str(part), 0) + 1 if part in few else 0
+
+        rebuilt = [part for part in counts if part not in few]
+        for patched in _broadcast_batches(few):
+            touched = [*patched, *rebuilt]
+            old = self.read_or_empty(name, changes, patched)
+            changed = F.broadcast(changes.where(partition.isin(patched)).select(*keys))
+            candidates = (
+                changes.where(partition.isin(touched))
+                .unionByName(old.join(changed, list(keys), "left_semi"))
+                .unionByName(self.read_or_empty(name, changes, rebuilt))
+            )
+            kept = old.join(changed, list(keys), "left_anti")
+            self._rewrite(name, combine(candidates), kept, keys, partition, touched)
+            rebuilt = []
+
     def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass; ``target`` names the table of each row."""
         written = self._write_parts(next(iter(tables)), rows.withColumn(_PART, target))
@@ -163,6 +229,31 @@ class Draft(Snapshot):
         self.manifest["schemas"].pop(name, None)
         self.manifest["folders"].pop(name, None)
 
+    def _drop_partitions(self, name: str, partitions: Collection[int]) -> None:
+        folders = self.manifest["folders"]
+        folders[name] = {k: v for k, v in folders.get(name, {}).items() if v not in partitions}
+
+    def _rewrite(
+        self,
+        name: str,
+        merged: DataFrame,
+        kept: DataFrame,
+        keys: Sequence[str],
+        partition: Column,
+        touched: Collection[int],
+    ) -> None:
+        """Later patches copy these files again, so they are kept small: in key order, with zstd."""
+        rows = (
+            merged.withColumn(_PART, partition)
+            .hint("rebalance", _PART)
+            .sortWithinPartitions(_PART, *keys)
+            .unionByName(kept.withColumn(_PART, partition))
+        )
+        with _unsorted_writes(self.spark):
+            written = self._write_parts(name, rows, "zstd")
+        self._drop_partitions(name, touched)
+        self._register(name, merged.schema, {path: int(part) for part, path in written.items()})
+
     def _add(
         self, name: str, rows: DataFrame, partition: Column | None, touched: Collection[int]
     ) -> list[str]:
@@ -184,14 +275,16 @@ class Draft(Snapshot):
         self.manifest["schemas"][name] = schema.jsonValue()
         self.manifest["folders"].setdefault(name, {}).update(folders)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, codec: str | None = None
+    ) -> str:
         location = f"{name}/v{self.version}-{uuid4().hex[:12]}"
         self.written.append(location)
-        rows.write.parquet(self.folder / location, partitionBy=partition_by)
+        rows.write.parquet(self.folder / location, partitionBy=partition_by, compression=codec)
         return location
 
-    def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
-        location = self._write(name, rows, _PART)
+    def _write_parts(self, name: str, rows: DataFrame, codec: str | None = None) -> dict[str, str]:
+        location = self._write(name, rows, _PART, codec)
         parts = [entry for entry in self.folder.names(location) if entry.startswith(f"{_PART}=")]
         return {entry.partition("=")[2]: f"{location}/{entry}" for entry in parts}
 
