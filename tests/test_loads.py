@@ -86,7 +86,7 @@ def test_the_stored_prices_are_complete_after_every_load(spark, tmp_path, root,
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", ["stock_prices_upsert"])
+@pytest.mark.parametrize("job", ["stock_prices_upsert", "report_refresh_by_load"])
 def test_scattered_corrections_do_not_shuffle_the_stored_prices(spark, tmp_path, root, job):
     days = weekdays("2023-10-02", 120)
     closes = [(f"S{n}", day, n + at + 1) for n in range(50) for at, day in enumerate(days)]

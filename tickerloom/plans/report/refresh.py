@@ -12,8 +12,8 @@ from tickerloom.plans.cleaning.prices import bars_of, loaded_prices
 from tickerloom.plans.report.fundamentals import value_by_year
 from tickerloom.plans.report.rankings import TOP
 from tickerloom.plans.report.views import with_aliases
-from tickerloom.plans.warehouse.incremental import price_partition
-from tickerloom.sources.published import Draft, TableSet, empty_table
+from tickerloom.plans.warehouse.incremental import PRICE_KEY, price_partition
+from tickerloom.sources.published import MAX_BROADCAST_KEYS, Draft, TableSet, empty_table
 from tickerloom.sources.scratch import Scratch, output_folder
 from tickerloom.sources.tables import read_table
 
@@ -36,11 +36,14 @@ def _figures(yearly: DataFrame, ranking: DataFrame, name: str) -> DataFrame:
 def refresh_report(raw_rows: int, load: DataFrame, draft: Draft) -> None:
     """Merge a load's bars, recompute their symbols' years, rank those years and log the changes."""
     partition = price_partition(draft, F.year("date"), raw_rows)
-    places = load.select(F.year("date"), partition).distinct().collect()
-    years, partitions = {year for year, _ in places}, [part for _, part in places]
-    draft.merge(BARS, load.drop("loaded_at"), partition, bars_of, partitions)
+    places = load.groupBy(F.year("date"), partition).agg(F.count_distinct("symbol")).collect()
+    years, partitions = {year for year, _, _ in places}, [part for _, part, _ in places]
+    draft.upsert(BARS, load.drop("loaded_at"), PRICE_KEY, partition, bars_of)
 
     touched = load.select("symbol", F.year("date").alias("year")).distinct()
+    if sum(symbols for _, _, symbols in places) <= MAX_BROADCAST_KEYS:
+        # Left to itself, Spark shuffles every stored bar of these years to pick the touched ones.
+        touched = F.broadcast(touched)
     bars = draft.read(BARS, partitions).withColumn("year", F.year("date"))
     recomputed = with_aliases(value_by_year(bars.join(touched, _KEY, "left_semi")))
     old_years = draft.read_or_empty(YEARS, recomputed, years)
