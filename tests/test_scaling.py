@@ -5,8 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, plan_of
+from tests.support import (
+    STATEMENTS,
+    assert_matches_sql,
+    assert_rows,
+    plan_of,
+    price_rows,
+    weekdays,
+    write_tables,
+)
 from tickerloom.catalog import JOBS
+from tickerloom.operators import windows
 from tickerloom.operators.joins import join_skewed
 
 
@@ -29,6 +38,20 @@ def test_jobs_read_and_shuffle_no_more_than_needed(spark, sample_dir, name, colu
     assert plan.count("Exchange hashpartitioning") == shuffles
 
 
+@pytest.mark.parametrize("symbols", [400, 2_000])
+def test_a_task_of_the_rolling_range_gets_no_more_rows_from_a_larger_table(
+    spark, tmp_path, monkeypatch, symbols
+):
+    monkeypatch.setattr(windows, "RANGE_ROWS_PER_TASK", 200, raising=False)
+    closes = [(f"S{n}", day, 1) for n in range(symbols) for day in weekdays("2024-01-01", 3)]
+    rows = [row | {"high": str(row["row_id"] % 7), "low": "1"} for row in price_rows(closes)]
+    data_dir = write_tables(tmp_path, company_stocks=rows)
+    ranges = JOBS["rolling_52_week_range"](spark, data_dir)
+    tasks = ranges.select(F.spark_partition_id().alias("task"), "high_52w").groupBy("task")
+    assert max(bars for _, bars in tasks.agg(F.count("high_52w")).collect()) < 400
+    assert_matches_sql(ranges, data_dir, STATEMENTS["rolling_52_week_range"])
+
+
 def test_falls_and_recoveries_share_one_scan_of_the_prices(spark, sample_dir):
     falls = JOBS["crisis_fall_and_recovery"](spark, sample_dir)
     falls.collect()

@@ -5,11 +5,14 @@ key was in the raw data. Spark adds up a sliding frame anew for every row; the l
 cost a few operations per row instead.
 """
 
-from math import isqrt
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Both sorts of a range hold a task's rows and their echoes at once, about 400 bytes for each row.
+RANGE_ROWS_PER_TASK = 250_000
+
 
 def along(*series: str) -> WindowSpec:
     """The rows of a series in date order."""
@@ -44,16 +47,23 @@ def with_moving_means(rows: DataFrame, series: str, value: str, **points: int) -
     return rows.withColumns(stretches).withColumns(means)
 
 
-def with_earlier_range(rows: DataFrame, series: str, high: str, low: str, days: int) -> DataFrame:
+def with_earlier_range(
+    rows: DataFrame, series: str, high: str, low: str, days: int, row_count: int | None = None
+) -> DataFrame:
     """Add ``earlier_rows``, ``earlier_high`` and ``earlier_low`` of the ``days`` before each row.
 
     The calendar is cut into blocks of that many days. A row's window is then the start of its
     own block plus the end of the previous one: two running aggregates in opposite directions
     (van Herk, 1992). For that, each row is echoed into the block after its own.
+
+    The number of tasks follows the rows, whose shuffled size says little about the memory that
+    their sorts take. Pass ``row_count``, or an upper bound of it, to spare counting them.
     """
+    row_count = rows.count() if row_count is None else row_count
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     echo, day_no = F.col("echo"), F.unix_date("date")
     placed = (
-        rows.repartition(series)
+        rows.repartition(max(cores, ceil(row_count / RANGE_ROWS_PER_TASK)), series)
         .withColumn("echo", F.explode(F.lit([False, True])))
         .withColumn("block", F.floor(day_no / days) + echo.cast("int"))
         .withColumn("place", F.pmod(day_no, F.lit(days)) * 2 + echo.cast("int"))

@@ -18,7 +18,7 @@ from tickerloom.operators.windows import (
     with_earlier_range,
     with_moving_means,
 )
-from tickerloom.plans.cleaning.prices import read_bars, read_levels, read_series
+from tickerloom.plans.cleaning.prices import count_price_rows, read_bars, read_levels, read_series
 
 GRAINS = ("month", "quarter", "year")
 # Moving averages that differ by less than this fraction are equal.
@@ -131,7 +131,8 @@ def rolling_52_week_range(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = read_bars(spark, data_dir, "high", "low").select(
         "symbol", "date", positive("high").alias("high"), positive("low").alias("low")
     )
-    return with_earlier_range(bars, "symbol", "high", "low", RANGE_DAYS - 1).select(
+    row_count = count_price_rows(spark, data_dir)
+    return with_earlier_range(bars, "symbol", "high", "low", RANGE_DAYS - 1, row_count).select(
         "symbol",
         "date",
         (F.col("earlier_rows") + 1).cast("int").alias("window_days"),

@@ -70,6 +70,12 @@ def read_bars(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     return bars_of(clean_prices(read_table(spark, data_dir, "company_stocks"), fields))
 
 
+def count_price_rows(spark: SparkSession, data_dir: str) -> int:
+    """The rows that ``read_bars`` starts from: a bound on the bars, found without parsing any."""
+    stored = stored_bars(spark, data_dir)
+    return (read_table(spark, data_dir, "company_stocks") if stored is None else stored).count()
+
+
 def read_latest_year_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the latest year that has any. Earlier rows never reach a shuffle."""
     stored = stored_bars(spark, data_dir)
