@@ -3,8 +3,11 @@
 import itertools
 import random
 import statistics
+import tracemalloc
 from datetime import date, timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +178,31 @@ def test_best_partners_do_not_depend_on_the_blocks(spark, chance):
     for block_size in (2, 100):
         assert_rows(correlation.most_correlated(observations, 3, 13, block_size), expected)
     assert "flat" not in {name for row in expected for name in row[1:3]}
+
+
+def test_a_full_tile_is_correlated_exactly_in_little_memory():
+    size, slots = correlation.BLOCK_SIZE, 250
+    values = np.random.default_rng(3).normal(size=(2 * size, slots))
+    fields = [np.tile(np.arange(slots), len(values)), values.ravel()]
+    points = pa.StructArray.from_arrays(fields, ["slot", "value"])
+    tile = pa.table(
+        {
+            "series": [f"{n:04}" for n in range(len(values))],
+            "points": pa.ListArray.from_arrays(np.arange(0, values.size + 1, slots), points),
+            "block": np.repeat([0, 1], size),
+            "low_block": [0] * len(values),
+            "high_block": [1] * len(values),
+        }
+    )
+    tracemalloc.start()
+    try:
+        found = list(correlation._best_of_tile(tile, 3, 40))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    exact = np.corrcoef(values)
+    exact[:size, :size] = exact[size:, size:] = -np.inf
+    best = [(own, other) for own, row in enumerate(exact) for other in np.argsort(row)[-3:]]
+    pairs = [(int(own), int(other)) for columns in found for own, other in zip(*columns[:2])]
+    assert sorted(pairs) == sorted(best)
+    assert peak_bytes < 50e6

@@ -21,7 +21,8 @@ from tickerloom.sources.scratch import materialize
 BLOCK_SIZE = 1_000
 # Correlations that agree to this many decimals tie, and the partner's name decides.
 TIE_DECIMALS = 9
-# Slots are multiplied this many at a time, which bounds a task's memory.
+# Series and slots are multiplied this many at a time, which bounds a task's memory.
+_SERIES_CHUNK = 128
 _SLOT_CHUNK = 1_024
 
 _PARTNERS = pa.schema(
@@ -36,7 +37,7 @@ _PARTNERS = pa.schema(
 
 
 @dataclass
-class _Block:
+class _Chunk:
     """Some series in the order of their names, with one array entry per observation."""
 
     names: np.ndarray
@@ -56,12 +57,17 @@ class _Block:
         return layers
 
 
-def _unpack(rows: pa.Table) -> _Block:
-    rows = rows.sort_by("series")
+def _chunks(block: pa.Table) -> list[_Chunk]:
+    order = pc.sort_indices(block["series"])
+    starts = range(0, len(block), _SERIES_CHUNK)
+    return [_unpack(block.take(order[start : start + _SERIES_CHUNK])) for start in starts]
+
+
+def _unpack(rows: pa.Table) -> _Chunk:
     lengths = pc.list_value_length(rows["points"]).to_numpy()
     slots, values = (field.to_numpy() for field in pc.list_flatten(rows["points"]).flatten())
     each = np.split(values, np.cumsum(lengths)[:-1])
-    return _Block(
+    return _Chunk(
         names=rows["series"].to_numpy(),
         owners=np.repeat(np.arange(len(lengths)), lengths),
         slots=slots,
@@ -70,7 +76,7 @@ def _unpack(rows: pa.Table) -> _Block:
     )
 
 
-def _correlate(left: _Block, right: _Block, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
+def _correlate(left: _Chunk, right: _Chunk, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
     """Shared observations and correlations of left by right series; NaN for no candidate.
 
     Whether a series is constant over the shared slots is decided on small integer codes of its
@@ -98,26 +104,43 @@ def _correlate(left: _Block, right: _Block, min_shared: int) -> tuple[np.ndarray
     return count, np.clip(covariance / np.sqrt(scale), -1, 1)
 
 
+def _correlate_blocks(
+    left: list[_Chunk], right: list[_Chunk], min_shared: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_correlate``. Only the two results are as large as the tile; the sums never are."""
+    shape = [sum(len(chunk.names) for chunk in block) for block in (left, right)]
+    count, correlation = np.empty(shape, np.int32), np.empty(shape)
+    for i, own in enumerate(left):
+        rows = slice(i * _SERIES_CHUNK, (i + 1) * _SERIES_CHUNK)
+        for j, other in enumerate(right):
+            columns = slice(j * _SERIES_CHUNK, (j + 1) * _SERIES_CHUNK)
+            count[rows, columns], correlation[rows, columns] = _correlate(own, other, min_shared)
+    return count, correlation
+
+
 def _best_of_tile(tile: pa.Table, limit: int, min_shared: int) -> Iterator[list[np.ndarray]]:
     """The best partners that each series of a tile has in the tile's other block."""
-    blocks = [_unpack(tile.filter(pc.field("block") == b)) for b in pc.unique(tile["block"])]
+    blocks = [_chunks(tile.filter(pc.equal(tile["block"], b))) for b in pc.unique(tile["block"])]
     on_diagonal = tile["low_block"][0] == tile["high_block"][0]
     if len(blocks) == 1 and not on_diagonal:
         return
-    left, right = blocks[0], blocks[-1]
-    count, correlation = _correlate(left, right, min_shared)
+    left, right = (np.concatenate([chunk.names for chunk in blocks[side]]) for side in (0, -1))
+    count, correlation = _correlate_blocks(blocks[0], blocks[-1], min_shared)
     directions = [(left, right, count, correlation)]
     if on_diagonal:
         np.fill_diagonal(correlation, np.nan)
     else:
         directions.append((right, left, count.T, correlation.T))
     for own, other, shared, values in directions:
-        standing = np.nan_to_num(values.round(TIE_DECIMALS), nan=-np.inf)
-        for _ in range(limit):
-            rows = np.flatnonzero(standing.max(axis=1) > -np.inf)
-            best = standing.argmax(axis=1)[rows]
-            standing[rows, best] = -np.inf
-            yield [own.names[rows], other.names[best], shared[rows, best], values[rows, best]]
+        for start in range(0, len(own), _SERIES_CHUNK):
+            strip = values[start : start + _SERIES_CHUNK]
+            standing = np.nan_to_num(strip.round(TIE_DECIMALS), nan=-np.inf)
+            for _ in range(limit):
+                rows = np.flatnonzero(standing.max(axis=1) > -np.inf)
+                best = standing.argmax(axis=1)[rows]
+                standing[rows, best] = -np.inf
+                rows += start
+                yield [own[rows], other[best], shared[rows, best], values[rows, best]]
 
 
 def most_correlated(
