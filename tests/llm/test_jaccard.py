@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -12,6 +13,8 @@ from tickerloom.llm import commonness, jaccard
 from tickerloom.llm.jaccard import drop_near_duplicates, jaccard_join
 from tickerloom.llm.slabs import offsets_of
 from tickerloom.llm.sparse_product import overlap_counts
+from tickerloom.llm.tiles import plan_all
+from tickerloom.sources.scratch import Scratch
 
 
 def brute_force(texts, width, percent):
@@ -120,6 +123,28 @@ def test_the_links_of_a_large_group_of_close_copies_are_counted_in_linear_work(s
     assert sum(visits) < 3 * len(texts)
 
 
+def test_cliques_are_looked_up_for_each_row_and_not_for_each_of_its_shingles(spark, monkeypatch):
+    rows, columns = 30, 20
+    entries = spark.range(rows * columns).selectExpr(
+        f"id % {rows} AS node", "100L AS n_shingles", f"id DIV {rows} AS column", "0L AS leader"
+    )
+    cliques = spark.range(rows - 1).selectExpr("id AS node", "0L AS root")
+    lookups, join = [], type(entries).join
+
+    def noted(left, right, *how):
+        joined = join(left, right, *how)
+        if right.columns == cliques.columns:
+            lookups.append(joined)
+        return joined
+
+    monkeypatch.setattr(type(entries), "join", noted)
+    plan = plan_all(entries, cliques, Fraction(85, 100), 1_000, Scratch(spark))
+    # The row outside the clique goes to two tiles: its own block's and the one with the clique.
+    expected = [(node, 0) for node in range(rows - 1)] + [(rows - 1, rows - 1)] * 2
+    assert_rows(plan.select("node", "clique"), expected)
+    assert [lookup.count() for lookup in lookups] == [rows, len(expected)]
+
+
 def test_a_large_group_of_near_copies_is_dropped_in_linear_work(spark, visits):
     chance = random.Random(6)
     original = prose(chance, 100)

@@ -43,8 +43,9 @@ def plan_all(
     plan names each row's ``clique`` by its root; a row outside the ``cliques`` is its own.
     """
     members = cliques.select("node", "root")
+    rooted = scratch.table(_with_roots(entries, members))
     hosts = scratch.table(
-        entries.join(members, "node")
+        rooted.where(F.isnotnull("root"))
         .groupBy("column", "root")
         .count()
         .groupBy("column")
@@ -52,7 +53,7 @@ def plan_all(
     )
     stray = F.coalesce(F.col("root") != F.col("host"), F.lit(True))
     leader = F.struct(F.isnull("root").alias("alone"), F.coalesce("root", "leader").alias("node"))
-    hosted = join_skewed(entries.join(members, "node", "left"), hosts, ["column"], "left")
+    hosted = join_skewed(rooted, hosts, ["column"], "left")
     marked = hosted.select(
         "node", "n_shingles", "column", stray.alias("stray"), leader.alias("leader")
     )
@@ -96,6 +97,19 @@ def plan_between(
     return _plan_strays(scratch.table(remaining), threshold, block_rows, scratch)
 
 
+def _with_roots(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """The entries with their row's ``root``, if it has one, and their row's lowest ``leader``.
+
+    The root is looked up once for a row, not for each of its entries. One text bounds those.
+    """
+    rows = entries.groupBy("node").agg(
+        F.max("n_shingles").alias("n_shingles"),
+        F.min("leader").alias("leader"),
+        F.collect_list("column").alias("column"),
+    )
+    return rows.join(members, "node", "left").withColumn("column", F.explode("column"))
+
+
 def _plan_strays(
     entries: DataFrame, threshold: Fraction, block_rows: int, scratch: Scratch
 ) -> DataFrame:
