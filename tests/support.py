@@ -84,8 +84,7 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(spark, work):
-    """How many rows the jobs that ``work`` starts write to shuffles."""
+def _stages_of(spark, work):
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -96,7 +95,17 @@ def shuffled_rows(spark, work):
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(core.statusStore().lastStageAttempt(each).shuffleWriteRecords() for each in stages)
+    return [core.statusStore().lastStageAttempt(each) for each in stages]
+
+
+def shuffled_rows(spark, work):
+    """How many rows the jobs that ``work`` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def scanned_rows(spark, work):
+    """How many rows the jobs that ``work`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
 
 
 def _as_table(result):

@@ -12,6 +12,7 @@ from tests.support import (
     assert_rows,
     instant,
     price_rows,
+    scanned_rows,
     shuffled_rows,
     weekdays,
     write_tables,
@@ -98,6 +99,38 @@ def test_scattered_corrections_do_not_shuffle_the_stored_prices(spark, tmp_path,
     assert_matches_sql(JOBS[job](spark, data_dir, root), data_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize(("job", "first_scans", "later_scans"), [("stock_prices_upsert", 4, 2)])
+def test_the_prices_are_read_no_more_often_than_needed(
+    spark, tmp_path, root, job, first_scans, later_scans
+):
+    """One scan of every run counts the raw rows of each load, to find those that have grown."""
+
+    def scans():
+        return round(scanned_rows(spark, lambda: JOBS[job](spark, data_dir, root)) / len(closes))
+
+    days = weekdays("2023-10-02", 120)
+    closes = [(f"S{n}", day, n + at + 1) for n in range(50) for at, day in enumerate(days)]
+    data_dir = write_tables(tmp_path, company_stocks=price_rows(closes, 1, "2024-04-01"))
+    assert scans() == first_scans
+    corrections = [(f"S{n}", day, 0.5) for n, day in enumerate(days[::10])]
+    add_rows(data_dir, "company_stocks", price_rows(corrections, 10_000, "2024-05-01"))
+    assert scans() == later_scans
+
+
+@pytest.mark.parametrize("job", ["stock_prices_upsert"])
+def test_unusable_loads_null_keys_and_repeated_rows_change_no_price(spark, tmp_path, job):
+    # These broken rows are made up for the test.
+    unusable = [(None, JANUARY, 1), (" ", JANUARY, 1), ("MMM", None, 1), ("MMM", JANUARY, None)]
+    rows = [
+        *price_rows(unusable, 100, "2024-01-15"),
+        *itertools.chain(*PRICE_LOADS, *PRICE_LOADS),
+        *price_rows([*unusable, ("MMM", DECEMBER, 7)], 200, "2024-03-01"),
+        *price_rows(unusable, 300, "2024-03-15"),
+    ]
+    data_dir = write_tables(tmp_path, company_stocks=rows)
+    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, STATEMENTS[job])
+
+
 def test_each_load_of_a_long_backlog_is_merged_and_published_on_its_own(spark, tmp_path, root):
     rows = [price_rows([("AAA", JANUARY, n)], n, f"2024-02-{n:02}") for n in range(17, 0, -1)]
     raw = read_table(spark, write_tables(tmp_path, company_stocks=sum(rows, [])), "company_stocks")

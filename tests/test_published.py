@@ -67,6 +67,17 @@ def test_an_upsert_loses_nothing_when_its_keys_exceed_one_broadcast(spark, root,
     assert tables.locations("values", [3]) == untouched
 
 
+def test_a_patch_keeps_the_earlier_version_and_leaves_no_stray_files(spark, root):
+    tables = TableSet(spark, root)
+    upsert_highest(tables, [(1, 5), (2, 5), (11, 5)])
+    earlier = tables.read("values")
+    upsert_highest(tables, [(1, 6), (1, 6), (3, 1), (11, 4)])
+    assert_rows(earlier, [(1, 5), (2, 5), (11, 5)])
+    assert_rows(tables.read("values"), [(1, 6), (2, 5), (3, 1), (11, 5)])
+    in_use = {*earlier.inputFiles(), *tables.read("values").inputFiles()}
+    assert len(list(Path(root).rglob("*.parquet"))) == len(in_use)
+
+
 def test_an_often_patched_partition_is_rebuilt_as_one_file(spark, root, monkeypatch):
     monkeypatch.setattr(published, "MAX_PATCHES", 2)
     tables = TableSet(spark, root)

stock_prices_upsert: read the stored prices once per load

Symptom: Merging eight loads read 18 times as many rows as the price table holds.
Evidence: Each load scanned its stored months twice, for the corrected rows and for the others. The load itself was scanned again to look up its time and to count keys with nothing stored, and was joined to the symbol ids three times.
Fix: Drop the repeated scans. One pass copies the unchanged rows and sets the corrected ones aside for the merge, the ids are joined once, and the load's time comes from the backlog.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1766 -> 1964 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 3.86 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 642 -> 642 MB; at 6 GB of input CPU 9555 -> 6916 s, shuffle 20.13 -> 20.13 GB, spill 6.80 -> 6.13 GB, read 41.68 -> 24.90 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 1791 -> 1762 MB; with hot keys, at 1 GB of input CPU 1988 -> 1292 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 3.86 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.sources.published import Draft, TableSet
@@ -28,6 +28,11 @@ def _sizes(loads: DataFrame) -> dict[int, int]:
     return dict(sorted(loads.select(F.unix_micros("loaded_at"), "raw_rows").collect()))
 
 
+def load_time(draft: Draft) -> Column:
+    """The ``loaded_at`` of the load that is being merged into the draft."""
+    return F.timestamp_micros(F.lit(draft.notes["load"]))
+
+
 class Backlog:
     """The loads of a raw table that a target lacks. ``rows`` holds them, cleaned only once.
 
@@ -73,8 +78,9 @@ class Backlog:
                     self._apply_one(load, merge, draft)
 
     def _apply_one(self, load: int, merge: Merge, draft: Draft) -> None:
+        draft.notes["load"] = load
         entry = draft.spark.range(1, numPartitions=1).select(
-            F.timestamp_micros(F.lit(load)).alias("loaded_at"),
+            load_time(draft).alias("loaded_at"),
             F.lit(self._due[load]).cast("bigint").alias("raw_rows"),
         )
         steps = {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import month_number
 from tickerloom.functions.text import title_case
 from tickerloom.operators.joins import join_skewed
-from tickerloom.operators.loads import Backlog
+from tickerloom.operators.loads import Backlog, load_time
 from tickerloom.operators.numbering import number_rows
 from tickerloom.operators.rows import first_per_key
 from tickerloom.plans.cleaning.companies import usable_assessments
@@ -53,9 +53,13 @@ def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFr
     return new.unionByName(known, allowMissingColumns=True)
 
 
-def _as_stored_prices(load: DataFrame, symbol_ids: DataFrame) -> DataFrame:
-    return join_skewed(load, symbol_ids, ["symbol"]).select(
-        "symbol", "date", *_PRICE_VALUES, F.col("loaded_at").alias("first_loaded_at")
+def _as_changes(load: DataFrame) -> DataFrame:
+    return load.withColumn("first_loaded_at", F.col("loaded_at"))
+
+
+def _as_stored_prices(prices: DataFrame, symbol_ids: DataFrame) -> DataFrame:
+    return join_skewed(prices.drop("symbol_id"), symbol_ids, ["symbol"]).select(
+        "symbol", "date", *_PRICE_VALUES, "first_loaded_at"
     )
 
 
@@ -69,12 +73,16 @@ def _winning_prices(candidates: DataFrame) -> DataFrame:
 
 def merge_prices(symbol_ids: DataFrame, raw_rows: int, load: DataFrame, draft: Draft) -> None:
     """Insert and correct the load's days, and add its new symbols."""
+
+    def combine(candidates: DataFrame) -> DataFrame:
+        # The ids are joined only here, so counting and broadcasting the changed keys need no join.
+        return _winning_prices(_as_stored_prices(candidates, symbol_ids))
+
     partition = price_partition(draft, month_number("date"), raw_rows)
-    changes = _as_stored_prices(load, symbol_ids)
-    is_new = F.col("introduced_at") == load.select("loaded_at").limit(1).scalar()
+    is_new = F.col("introduced_at") == load_time(draft)
     new_symbols = symbol_ids.where(is_new).select("symbol_id", "symbol")
     steps = {
-        PRICES: partial(draft.upsert, PRICES, changes, PRICE_KEY, partition, _winning_prices),
+        PRICES: partial(draft.upsert, PRICES, _as_changes(load), PRICE_KEY, partition, combine),
         SYMBOLS: partial(draft.append, SYMBOLS, new_symbols),
     }
     run_together(draft.spark, steps)
@@ -95,7 +103,8 @@ def stock_prices_upsert(
         backlog = Backlog(raw, partial(loaded_prices, fields=PRICE_FIELDS), target, scratch)
         symbol_ids = _symbol_ids(backlog.rows, target, scratch)
         backlog.apply(partial(merge_prices, symbol_ids, backlog.raw_rows))
-        return target.read_or_empty(PRICES, like=_as_stored_prices(backlog.rows, symbol_ids))
+        like = _as_stored_prices(_as_changes(backlog.rows), symbol_ids)
+        return target.read_or_empty(PRICES, like)
 
 
 def esg_versions(open_versions: DataFrame, observed: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ MAX_PATCHES = 32
 
 _VERSIONS = "_versions"
 _PART = "part"
+_CONTESTED = "contested"
 _OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 64
 
 
@@ -55,8 +56,8 @@ def partitions_of(rows: DataFrame, partition: Column) -> list[int]:
 
 
 def _broadcast_batches(key_counts: Mapping[int, int]) -> list[list[int]]:
-    """The partitions in batches whose keys fit one broadcast. There is always a first batch."""
-    batches, room = [[]], MAX_BROADCAST_KEYS
+    """The partitions in batches whose keys fit one broadcast."""
+    batches, room = [], 0
     for part, count in sorted(key_counts.items()):
         if count > room:
             batches.append([])
@@ -187,13 +188,15 @@ class Draft(Snapshot):
     ) -> None:
         """As ``merge``, for a large table with one row per key whose changes may be scattered.
 
-        A partition is patched: its changed keys are broadcast, and the other rows are copied from
-        file to file without a shuffle or a sort. One that is new, or has too many changes for a
-        broadcast, is rebuilt. The ``keys`` are never null and decide a row's partition.
+        A partition is patched: its changed keys are broadcast, and one pass copies the other rows
+        from file to file without a shuffle or a sort. One that is new, or has too many changes for
+        a broadcast, is rebuilt. The ``keys`` are never null and decide a row's partition.
         """
-        counts = dict(changes.groupBy(partition).count().collect())
         stored = set(self.manifest["folders"].get(name, {}).values())
+        counts = dict(changes.groupBy(partition).count().collect()) if stored else {}
         patches = self.manifest.setdefault("patches", {}).setdefault(name, {})
+        if not stored:
+            patches.clear()
         few = {
             part: counts[part]
             for part in stored & counts.keys()
@@ -203,18 +206,20 @@ class Draft(Snapshot):
             patches[str(part)] = patches.get(str(part), 0) + 1 if part in few else 0
 
         rebuilt = [part for part in counts if part not in few]
+        candidates = changes.unionByName(
+            self.read_or_empty(name, changes, rebuilt), allowMissingColumns=True
+        )
+        self._drop_partitions(name, rebuilt)
+        contested = []
         for patched in _broadcast_batches(few):
-            touched = [*patched, *rebuilt]
-            old = self.read_or_empty(name, changes, patched)
-            changed = F.broadcast(changes.where(partition.isin(patched)).select(*keys))
-            candidates = (
-                changes.where(partition.isin(touched))
-                .unionByName(old.join(changed, list(keys), "left_semi"))
-                .unionByName(self.read_or_empty(name, changes, rebuilt))
-            )
-            kept = old.join(changed, list(keys), "left_anti")
-            self._rewrite(name, combine(candidates), kept, keys, partition, touched)
-            rebuilt = []
+            changed = changes.where(partition.isin(patched)).select(*keys)
+            contested += self._take_out(name, changed, partition, patched)
+        if contested:
+            old = self._read(name, [self.folder / location for location in contested])
+            candidates = candidates.unionByName(old)
+        self._rewrite(name, combine(candidates), keys, partition)
+        for location in contested:
+            self.folder.remove(location)
 
     def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass; ``target`` names the table of each row."""
@@ -233,25 +238,30 @@ class Draft(Snapshot):
         folders = self.manifest["folders"]
         folders[name] = {k: v for k, v in folders.get(name, {}).items() if v not in partitions}
 
+    def _take_out(
+        self, name: str, changed: DataFrame, partition: Column, patched: Collection[int]
+    ) -> list[str]:
+        """Take the rows with a changed key out of the partitions; return where they now lie."""
+        old = self.read(name, patched)
+        is_changed = F.struct(*changed.columns).isin(F.broadcast(changed))
+        place = F.when(is_changed, _CONTESTED).otherwise(partition.cast("string"))
+        with _unsorted_writes(self.spark):
+            written = self._write_parts(name, old.withColumn(_PART, place), "zstd")
+        contested = [written.pop(_CONTESTED)] if _CONTESTED in written else []
+        self._drop_partitions(name, patched)
+        self._register(name, old.schema, {path: int(part) for part, path in written.items()})
+        return contested
+
     def _rewrite(
-        self,
-        name: str,
-        merged: DataFrame,
-        kept: DataFrame,
-        keys: Sequence[str],
-        partition: Column,
-        touched: Collection[int],
+        self, name: str, merged: DataFrame, keys: Sequence[str], partition: Column
     ) -> None:
         """Later patches copy these files again, so they are kept small: in key order, with zstd."""
         rows = (
             merged.withColumn(_PART, partition)
             .hint("rebalance", _PART)
             .sortWithinPartitions(_PART, *keys)
-            .unionByName(kept.withColumn(_PART, partition))
         )
-        with _unsorted_writes(self.spark):
-            written = self._write_parts(name, rows, "zstd")
-        self._drop_partitions(name, touched)
+        written = self._write_parts(name, rows, "zstd")
         self._register(name, merged.schema, {path: int(part) for part, path in written.items()})
 
     def _add(
