@@ -99,7 +99,10 @@ def test_scattered_corrections_do_not_shuffle_the_stored_prices(spark, tmp_path,
     assert_matches_sql(JOBS[job](spark, data_dir, root), data_dir, STATEMENTS[job])
 
 
-@pytest.mark.parametrize(("job", "first_scans", "later_scans"), [("stock_prices_upsert", 4, 2)])
+@pytest.mark.parametrize(
+    ("job", "first_scans", "later_scans"),
+    [("stock_prices_upsert", 4, 2), ("report_refresh_by_load", 4, 3)],
+)
 def test_the_prices_are_read_no_more_often_than_needed(
     spark, tmp_path, root, job, first_scans, later_scans
 ):
@@ -117,18 +120,19 @@ def test_the_prices_are_read_no_more_often_than_needed(
     assert scans() == later_scans
 
 
-@pytest.mark.parametrize("job", ["stock_prices_upsert"])
+@pytest.mark.parametrize("job", ["stock_prices_upsert", "report_refresh_by_load"])
 def test_unusable_loads_null_keys_and_repeated_rows_change_no_price(spark, tmp_path, job):
     # These broken rows are made up for the test.
     unusable = [(None, JANUARY, 1), (" ", JANUARY, 1), ("MMM", None, 1), ("MMM", JANUARY, None)]
     rows = [
         *price_rows(unusable, 100, "2024-01-15"),
-        *itertools.chain(*PRICE_LOADS, *PRICE_LOADS),
+        *itertools.chain(*PRICE_LOADS),
         *price_rows([*unusable, ("MMM", DECEMBER, 7)], 200, "2024-03-01"),
         *price_rows(unusable, 300, "2024-03-15"),
     ]
-    data_dir = write_tables(tmp_path, company_stocks=rows)
-    assert_matches_sql(JOBS[job](spark, data_dir), data_dir, STATEMENTS[job])
+    once = write_tables(tmp_path / "once", company_stocks=rows)
+    twice = write_tables(tmp_path / "twice", company_stocks=rows * 2)
+    assert_matches_sql(JOBS[job](spark, twice), once, STATEMENTS[job])
 
 
 def test_each_load_of_a_long_backlog_is_merged_and_published_on_its_own(spark, tmp_path, root):
@@ -195,3 +199,23 @@ def test_the_change_log_holds_restated_figures_and_ranks_but_no_mere_repeat(spar
     )
     best = TableSet(spark, f"{root}/report/by_load").read(refresh.RANKING)
     assert_rows(best.select("rank_no", "symbol"), list(enumerate("ABCDF", 1)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_large_loads_restate_only_their_years_of_a_bucketed_report(
+    spark, tmp_path, root, monkeypatch
+):
+    monkeypatch.setattr(incremental, "ROWS_PER_SYMBOL_BUCKET", 5)
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_KEYS", 1)
+    data_dir, folders_of_2023 = write_tables(tmp_path), []
+    arrivals = [
+        price_rows([(s, day, 8) for s in "ABCDEF" for day in (DECEMBER, JANUARY)], 1, "2024-02-01"),
+        price_rows([("F", "2024-01-03", 9), ("A", "2024-01-03", 7)], 20, "2024-03-01"),
+    ]
+    for rows in arrivals:
+        add_rows(data_dir, "company_stocks", rows)
+        log = refresh.report_refresh_by_load(spark, data_dir, root)
+        stored = TableSet(spark, f"{root}/report/by_load")
+        folders_of_2023.append(stored.locations(refresh.YEARS, [2023]))
+    assert_matches_sql(log, data_dir, STATEMENTS["report_refresh_by_load"])
+    assert folders_of_2023[0] == folders_of_2023[1] != []

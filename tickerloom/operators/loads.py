@@ -33,6 +33,11 @@ def load_time(draft: Draft) -> Column:
     return F.timestamp_micros(F.lit(draft.notes["load"]))
 
 
+def load_size(draft: Draft) -> int:
+    """The number of raw rows in the load that is being merged into the draft."""
+    return draft.notes["load_rows"]
+
+
 class Backlog:
     """The loads of a raw table that a target lacks. ``rows`` holds them, cleaned only once.
 
@@ -78,7 +83,7 @@ class Backlog:
                     self._apply_one(load, merge, draft)
 
     def _apply_one(self, load: int, merge: Merge, draft: Draft) -> None:
-        draft.notes["load"] = load
+        draft.notes.update(load=load, load_rows=self._due[load])
         entry = draft.spark.range(1, numPartitions=1).select(
             load_time(draft).alias("loaded_at"),
             F.lit(self._due[load]).cast("bigint").alias("raw_rows"),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerloom.operators.loads import Backlog
+from tickerloom.operators.loads import Backlog, load_size, load_time
 from tickerloom.operators.rows import top_per_group
 from tickerloom.plans.cleaning.prices import bars_of, loaded_prices
 from tickerloom.plans.report.fundamentals import value_by_year
 from tickerloom.plans.report.rankings import TOP
 from tickerloom.plans.report.views import with_aliases
-from tickerloom.plans.warehouse.incremental import PRICE_KEY, price_partition
+from tickerloom.plans.warehouse.incremental import PRICE_KEY, price_partition, price_period
 from tickerloom.sources.published import MAX_BROADCAST_KEYS, Draft, TableSet, empty_table
 from tickerloom.sources.scratch import Scratch, output_folder
 from tickerloom.sources.tables import read_table
@@ -33,22 +33,31 @@ def _figures(yearly: DataFrame, ranking: DataFrame, name: str) -> DataFrame:
     return yearly.join(ranks, _KEY, "left").select(*_KEY, F.struct(*_FIGURES).alias(name))
 
 
+def _symbol_years(load: DataFrame, draft: Draft) -> DataFrame:
+    """The symbols and years of a load. They are counted only if the load itself is large."""
+    touched = load.select("symbol", F.year("date").alias("year")).distinct()
+    if load_size(draft) <= MAX_BROADCAST_KEYS or touched.count() <= MAX_BROADCAST_KEYS:
+        # Left to itself, Spark shuffles every stored bar of these years to pick the touched ones.
+        return F.broadcast(touched)
+    return touched
+
+
 def refresh_report(raw_rows: int, load: DataFrame, draft: Draft) -> None:
     """Merge a load's bars, recompute their symbols' years, rank those years and log the changes."""
     partition = price_partition(draft, F.year("date"), raw_rows)
-    places = load.groupBy(F.year("date"), partition).agg(F.count_distinct("symbol")).collect()
-    years, partitions = {year for year, _, _ in places}, [part for _, part, _ in places]
-    draft.upsert(BARS, load.drop("loaded_at"), PRICE_KEY, partition, bars_of)
+    partitions = draft.upsert(BARS, load.drop("loaded_at"), PRICE_KEY, partition, bars_of)
+    years = {price_period(draft, part) for part in partitions}
 
-    touched = load.select("symbol", F.year("date").alias("year")).distinct()
-    if sum(symbols for _, _, symbols in places) <= MAX_BROADCAST_KEYS:
-        # Left to itself, Spark shuffles every stored bar of these years to pick the touched ones.
-        touched = F.broadcast(touched)
     bars = draft.read(BARS, partitions).withColumn("year", F.year("date"))
-    recomputed = with_aliases(value_by_year(bars.join(touched, _KEY, "left_semi")))
-    old_years = draft.read_or_empty(YEARS, recomputed, years)
-    untouched = old_years.join(touched, _KEY, "left_anti")
-    draft.replace_partitions(YEARS, recomputed.unionByName(untouched), F.col("year"), years)
+    if YEARS in draft:
+        touched = _symbol_years(load, draft)
+        recomputed = with_aliases(value_by_year(bars.join(touched, _KEY, "left_semi")))
+        yearly = recomputed.unionByName(draft.read(YEARS, years).join(touched, _KEY, "left_anti"))
+    else:
+        # All stored bars come from this first load, so there are none to leave out.
+        yearly = with_aliases(value_by_year(bars))
+    old_years = draft.read_or_empty(YEARS, yearly, years)
+    draft.replace_partitions(YEARS, yearly, F.col("year"), years)
 
     new_years = draft.read(YEARS, years)
     best = top_per_group(new_years, ["year"], [F.desc("annual_return"), "symbol"], TOP)
@@ -61,7 +70,7 @@ def refresh_report(raw_rows: int, load: DataFrame, draft: Draft) -> None:
         .join(_figures(old_years, old_ranking, "before"), _KEY, "left")
         .where(~F.col("after").eqNullSafe(F.col("before")))
         .select(
-            load.select("loaded_at").limit(1).scalar().alias("loaded_at"),
+            load_time(draft).alias("loaded_at"),
             *_KEY,
             F.when(F.isnull("before"), "added").otherwise("restated").alias("change"),
             "after.*",

@@ -37,6 +37,11 @@ def price_partition(draft: Draft, period: Column, raw_rows: int) -> Column:
     return period.cast("bigint") * buckets + key_bucket(buckets, "symbol")
 
 
+def price_period(draft: Draft, partition: int) -> int:
+    """The period that a ``price_partition`` belongs to."""
+    return partition // draft.notes["symbol_buckets"]
+
+
 def _symbol_ids(prices: DataFrame, target: Snapshot, scratch: Scratch) -> DataFrame:
     """``symbol_id`` of all symbols, with ``introduced_at`` for those that the dimension lacks.
 

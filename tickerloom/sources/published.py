@@ -185,12 +185,14 @@ class Draft(Snapshot):
         keys: Sequence[str],
         partition: Column,
         combine: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    ) -> list[int]:
         """As ``merge``, for a large table with one row per key whose changes may be scattered.
 
         A partition is patched: its changed keys are broadcast, and one pass copies the other rows
         from file to file without a shuffle or a sort. One that is new, or has too many changes for
         a broadcast, is rebuilt. The ``keys`` are never null and decide a row's partition.
+
+        Returns the partitions that hold the combined rows.
         """
         stored = set(self.manifest["folders"].get(name, {}).values())
         counts = dict(changes.groupBy(partition).count().collect()) if stored else {}
@@ -217,9 +219,10 @@ class Draft(Snapshot):
         if contested:
             old = self._read(name, [self.folder / location for location in contested])
             candidates = candidates.unionByName(old)
-        self._rewrite(name, combine(candidates), keys, partition)
+        touched = self._rewrite(name, combine(candidates), keys, partition)
         for location in contested:
             self.folder.remove(location)
+        return touched
 
     def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass; ``target`` names the table of each row."""
@@ -254,7 +257,7 @@ class Draft(Snapshot):
 
     def _rewrite(
         self, name: str, merged: DataFrame, keys: Sequence[str], partition: Column
-    ) -> None:
+    ) -> list[int]:
         """Later patches copy these files again, so they are kept small: in key order, with zstd."""
         rows = (
             merged.withColumn(_PART, partition)
@@ -263,6 +266,7 @@ class Draft(Snapshot):
         )
         written = self._write_parts(name, rows, "zstd")
         self._register(name, merged.schema, {path: int(part) for part, path in written.items()})
+        return [int(part) for part in written]
 
     def _add(
         self, name: str, rows: DataFrame, partition: Column | None, touched: Collection[int]
