@@ -19,8 +19,10 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     instant,
+    plan_of,
     price_rows,
     raw_rows,
+    shuffled_rows,
     tuples,
     write_tables,
 )
@@ -156,6 +158,65 @@ def test_a_busy_hour_is_sorted_minute_by_minute(spark, tmp_path, root, written_p
     assert re.search(r"Window .*\[ticker#\d+, minute#", written_plans[-1])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_quotes_far_from_any_headline_are_not_matched(spark, tmp_path, root, monkeypatch):
+    """Such a quote is shuffled twice on its way into the log, and once to be ruled out."""
+    merge, shuffled = headlines.merge_next_quotes, []
+
+    def measured_merge(*arguments):
+        shuffled.append(shuffled_rows(spark, lambda: merge(*arguments)))
+
+    monkeypatch.setattr(headlines, "merge_next_quotes", measured_merge)
+    data_dir, start, size = write_tables(tmp_path), instant("2024-01-01"), 3_000
+    for first in (0, size):
+        times = {n: start + timedelta(minutes=10 * n) for n in range(first, first + size)}
+        quoted = [{"quote_id": n, "quote_time": at, "close": 1.0} for n, at in times.items()]
+        headline = {"headline_id": first, "published_at": times[first + 9]}
+        add_rows(data_dir, "market_quotes", [{"ticker": "AAA", **row} for row in quoted])
+        add_rows(data_dir, "news_headlines", [{"ticker": "AAA", **headline}])
+        joined = headlines.stream_headline_next_quote(spark, data_dir, root)
+    assert_rows(joined.select("headline_id", "quote_id"), [(0, 9), (size, size + 9)])
+    assert len(shuffled) == 2 and all(0 < rows < 3.1 * size for rows in shuffled)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_busy_hour_is_split_among_tasks_when_the_log_is_searched(spark):
+    log = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "'AAA' AS ticker",
+        "timestamp_seconds(if(id % 3 = 0, id % 3600, id * 7200)) AS quote_time",
+        "xxhash64(id) AS quote_id",
+    )
+    asked = [("AAA", instant("1970-01-01")), ("BBB", instant("2024-01-01"))]
+    asked = spark.createDataFrame(asked, "ticker STRING, published_at TIMESTAMP")
+    found = headlines._logged_quotes_for(asked, log)
+    assert len(found.collect()) == 20_000
+    assert "skew=true" in plan_of(found)
+
+
+@pytest.mark.parametrize("pace", [Pace(), FILE_BY_FILE], ids=["one batch", "file by file"])
+def test_repeated_tied_and_unusable_rows_leave_the_right_next_quote(spark, tmp_path, root, pace):
+    # These partly broken feeds are made up for the test.
+    start, chance = instant("2024-01-03T18:00"), random.Random(2)
+
+    def deliver(feed, key, time, value, choices):
+        rows = [
+            {
+                key: n,
+                "ticker": chance.choices(["AAA", " aaa", "BBB", "CCC", None], [30, 9, 5, 1, 4])[0],
+                time: start + timedelta(seconds=20 * chance.randrange(2_000)),
+                value: chance.choice(choices),
+            }
+            for n in range(1_000)
+        ]
+        for delivery in (rows[600:], rows[:400] * 2, rows[300:700]):
+            add_rows(tmp_path, feed, delivery)
+
+    deliver("news_headlines", "headline_id", "published_at", "label", ["Neutro", "", None])
+    deliver("market_quotes", "quote_id", "quote_time", "close", [1.0, 2.0, 0.0, float("nan"), None])
+    joined = headlines.stream_headline_next_quote(spark, write_tables(tmp_path), root, pace)
+    assert_matches_sql(joined, tmp_path, STATEMENTS["stream_headline_next_quote"])
+
+
 def test_price_files_are_ingested(spark, data_dir):
     assert_rows(price_files.stream_stock_file_ingest(spark, data_dir), plain.file_prices(data_dir))
 

stream_headline_next_quote: match only quotes near a headline

Symptom: The join shuffled seven times the size of its two feeds.
Evidence: After it was logged, every quote crossed three more exchanges, for the minute's window, the minute's first quote and the hour's window: 298 of 496 MB. Most quotes have no headline in the hour before them.
Fix: Keep only the quotes of the headlines' tickers and hours, by a semi join that Spark can split on a busy hour and that needs no broadcast. The minute's window now feeds the hour's, so that join runs once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1792 -> 967 s, shuffle 5.20 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.16 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5166 -> 2892 s, shuffle 30.82 -> 17.98 GB, spill 0.00 -> 0.00 GB, read 10.37 -> 7.50 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 1185 -> 773 s, shuffle 4.58 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.12 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -70,49 +70,43 @@ def _minute(instant: str) -> Column:
     return F.floor(F.unix_seconds(instant) / 60)
 
 
-def _first_from_here(
-    asking: DataFrame, offering: DataFrame, stretch: str, time: Column
-) -> DataFrame:
-    """Add to the asking rows the ``next`` offered quote of their ticker and stretch of time.
+def _first_from_here(timeline: DataFrame, stretch: str) -> DataFrame:
+    """Give each ``published_at`` the first ``quote`` from then on in its ticker's stretch of time.
 
-    Both are laid on one timeline, which is read backward, so no pairs are formed.
+    The timeline is read backward, so no pairs are formed. Of the quotes' own rows, which have no
+    ``published_at``, only the first of each stretch remains.
     """
-    backward = (
-        Window.partitionBy("ticker", stretch)
-        .orderBy(time.desc(), F.desc_nulls_last("quote.quote_id"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    time = F.coalesce("published_at", "quote.quote_time")
+    backward = Window.partitionBy("ticker", stretch).orderBy(time.desc())
+    from_here = backward.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = backward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.col("quote.quote_time") == F.min("quote.quote_time").over(whole)
     return (
-        asking.unionByName(offering, allowMissingColumns=True)
-        .withColumn("next", F.last("quote", ignorenulls=True).over(backward))
-        .where(F.isnull("quote") & F.isnotnull("next"))
-        .select(*asking.columns, "next")
+        timeline.withColumns({"quote": F.min("quote").over(from_here), "is_first": is_first})
+        .where(F.isnotnull("published_at") | F.col("is_first"))
+        .drop("is_first")
     )
 
 
 def _next_quotes(instants: DataFrame, quotes: DataFrame) -> DataFrame:
-    """For each ``ticker`` and ``published_at``, up to three quotes, among them the ``next`` one.
+    """For each ``ticker`` and ``published_at``, up to two quotes, among them the ``next`` one.
 
-    One is the first in the rest of its own minute. The others are the first after that minute in
-    this clock hour and in the next, and are chosen among each minute's first quote. So however
-    busy a ticker is, no task sorts more than a minute of its quotes together.
+    An instant takes the first quote in the rest of its own minute. Failing that, it takes the first
+    later one in this clock hour and in the next, chosen among each minute's first quote. So however
+    busy a ticker is, no window holds more than a minute of its quotes.
     """
     asking = instants.withColumn("minute", _minute("published_at"))
     offering = quotes.select(
         "ticker", _minute("quote_time").alias("minute"), F.struct(*_QUOTE).alias("quote")
     )
-    time = F.coalesce("published_at", "quote.quote_time")
-    in_own_minute = _first_from_here(asking, offering, "minute", time)
+    minutes = _first_from_here(asking.unionByName(offering, allowMissingColumns=True), "minute")
 
-    minute, hour = ["ticker", "minute"], F.floor(F.col("minute") / 60)
-    asked = asking.select(minute).distinct().withColumn("hour", F.explode(F.array(hour, hour + 1)))
-    firsts = offering.groupBy(minute).agg(F.min("quote").alias("quote")).withColumn("hour", hour)
-    start = F.col("minute") + F.isnull("quote").cast("int")
-    later = _first_from_here(asked, firsts, "hour", start).drop("hour")
+    hour = F.floor(F.col("minute") / 60)
+    hours = F.when(F.isnull("quote"), F.array(hour, hour + 1)).otherwise(F.array(hour))
     return (
-        in_own_minute.unionByName(asking.join(later, minute))
-        .where(F.col("next.quote_time") <= _hours_after("published_at", 1))
-        .drop("minute")
+        _first_from_here(minutes.withColumn("hour", F.explode(hours)), "hour")
+        .where(F.col("quote.quote_time") <= _hours_after("published_at", 1))
+        .select(*instants.columns, F.col("quote").alias("next"))
     )
 
 
@@ -120,14 +114,14 @@ def _logged_quotes_for(headlines: DataFrame, log: DataFrame) -> DataFrame:
     """The quotes of the headlines' tickers and hours. The bounds let the scan skip the rest."""
     span = headlines.agg(*[F.unix_micros(end("published_at")) for end in (F.min, F.max)]).first()
     first, last = (F.timestamp_micros(F.lit(end)) for end in span)
-    hours = F.array(*[hour_number("published_at") + later for later in (0, 1)])
-    wanted = headlines.select("ticker", F.explode(hours).alias("hour")).distinct()
-    return (
-        log.where(F.col("quote_time").between(first, last + F.make_dt_interval(hours=F.lit(1))))
-        .withColumn("hour", hour_number("quote_time"))
-        .join(wanted, ["ticker", "hour"], "left_semi")
-        .drop("hour")
-    )
+    # The next hour is added after the repeats are gone: Spark does not split a busy hour in a join
+    # that shares its partitioning with an aggregate.
+    asked = headlines.select("ticker", hour_number("published_at").alias("hour")).distinct()
+    hours = F.explode(F.array("hour", F.col("hour") + 1))
+    wanted = asked.select(F.col("ticker").alias("wanted"), hours.alias("hour"))
+    is_wanted = (F.col("ticker") == F.col("wanted")) & (hour_number("quote_time") == F.col("hour"))
+    in_span = F.col("quote_time").between(first, last + F.make_dt_interval(hours=F.lit(1)))
+    return log.where(in_span).join(wanted, is_wanted, "left_semi")
 
 
 def with_next_quote(headlines: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -150,12 +144,15 @@ def merge_next_quotes(arrivals: DataFrame, draft: Draft) -> None:
     with Scratch(draft.spark) as scratch:
         headlines = scratch.table(arrivals.where(F.isnotnull("headline_id")))
         quotes = draft.append(QUOTE_LOG, new_quotes, time_partition(draft, utc_day("quote_time")))
-        touched = set()
         if NEXT_QUOTES in draft:
             ahead = _partitions_near(draft, headlines, "published_at", 1)
             touched = {*ahead, *_partitions_near(draft, quotes, "quote_time", -1)}
-            quotes = quotes.unionByName(_logged_quotes_for(headlines, draft.read(QUOTE_LOG, ahead)))
-            headlines = headlines.unionByName(draft.read(NEXT_QUOTES, touched))
+            stored = draft.read(NEXT_QUOTES, touched)
+            for_new = _logged_quotes_for(headlines, draft.read(QUOTE_LOG, ahead))
+            quotes = _logged_quotes_for(stored, quotes).unionByName(for_new)
+            headlines = headlines.unionByName(stored)
+        else:
+            touched, quotes = set(), _logged_quotes_for(headlines, quotes)
         partition = time_partition(draft, utc_day("published_at"))
         matched = with_next_quote(headlines, quotes)
         draft.replace_partitions(NEXT_QUOTES, matched, partition, touched)
